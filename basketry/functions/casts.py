@@ -14,8 +14,8 @@ DECIMAL_TEXT = r"^ *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *
 
 def strict_integer(text: Column, data_type: IntegralType) -> Column:
     """The integer that ``text`` spells, or null if it is malformed or out of range. Bytes may not be negative."""
-    number = F.when(text.rlike(INTEGER_TEXT), text.try_cast(data_type))
-    return F.when(text.try_cast(data_type) >= 0, number) if isinstance(data_type, ByteType) else number
+    number, well_formed = text.try_cast(data_type), text.rlike(INTEGER_TEXT)
+    return F.when(well_formed & (number >= 0) if isinstance(data_type, ByteType) else well_formed, number)
 
 
 def finite_double(text: Column) -> Column:

@@ -101,8 +101,9 @@ def number_lines(text: DataFrame, drops: Sequence[Drop]) -> DataFrame:
         [(*drop.key, part_no, part.uri) for drop in drops for part_no, part in enumerate(drop.parts)],
         "file_name string, dropped_at timestamp_ntz, part_no int, uri string",
     )
-    positioned = text.withColumn("position", F.monotonically_increasing_id())
-    lines = materialize(positioned.join(parts, "uri").drop("uri"))
+    positioned = text.withColumn("position", F.monotonically_increasing_id()).join(parts, "uri", "left")
+    file_name = F.coalesce("file_name", F.raise_error(F.concat(F.lit("text of no known drop: "), "uri")))
+    lines = materialize(positioned.withColumn("file_name", file_name).drop("uri"))
 
     split_key = [*FILE_KEY, "part_no", "split_start"]
     splits = lines.groupBy(*split_key).agg(F.count("*").alias("lines"), F.max("position").alias("last_position"))

@@ -55,16 +55,7 @@ class FileSystem:
         """What a folder holds, by name. As everywhere in Spark, names that start with '_' or '.' are hidden."""
         if not self.exists(folder):
             return []
-        found = (
-            Entry(
-                status.getPath().toString(),
-                status.getPath().toUri().toString(),
-                status.isDirectory(),
-                status.getLen(),
-                _EPOCH + timedelta(milliseconds=status.getModificationTime()),
-            )
-            for status in self._fs.listStatus(self._path(folder))
-        )
+        found = (self._entry(status) for status in self._fs.listStatus(self._path(folder)))
         return sorted((entry for entry in found if not entry.name.startswith(("_", "."))), key=lambda e: e.name)
 
     def make_folder(self, path: str) -> None:
@@ -96,6 +87,11 @@ class FileSystem:
             stream.close()
         self.move(draft, path)
 
+    def _entry(self, status) -> Entry:
+        path = status.getPath().toString()
+        modified_at = _EPOCH + timedelta(milliseconds=status.getModificationTime())
+        return Entry(path, self._path(path).toUri().toString(), status.isDirectory(), status.getLen(), modified_at)
+
 
 class TemporaryFolder:
     """A new folder with a random name, removed at exit at the latest. It is the only thing the library ever deletes."""

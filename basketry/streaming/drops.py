@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from basketry.plans.bronze import load_drops
@@ -26,7 +27,8 @@ def stream_drops(inbound: str, warehouse: Warehouse, every: str | None = None) -
         uris = {row.uri for row in arrived.select("uri").distinct().toLocalIterator()}
 
         def lines_of(drops: Sequence[Drop]) -> DataFrame:
-            return number_lines(arrived, drops)
+            wanted = F.col("uri").isin([part.uri for drop in drops for part in drop.parts])
+            return number_lines(arrived.where(wanted), drops)
 
         complete = [drop for drop in list_drops(spark, inbound) if all(part.uri in uris for part in drop.parts)]
         load_drops(complete, lines_of, warehouse)
