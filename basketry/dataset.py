@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketry import schemas
 from basketry.operators import star
-from basketry.operators.versions import current_orders, latest_rows
+from basketry.operators.versions import current_orders, latest_rows, with_order_keys
 from basketry.sources.store import Store
 from basketry.sources.tables import TableFolder
 from basketry.sources.warehouse import Warehouse, is_warehouse
@@ -59,20 +59,25 @@ class Dataset:
         return star.dim_products(self.products, self.departments, self.aisles)
 
 
-def silver_dataset(silver: Store) -> Dataset:
-    """A silver layer as a dataset. Silver keeps every delivery, so all but the lines are cut to their latest rows."""
+class SilverDataset(Dataset):
+    """A warehouse's silver layer. It keeps every delivery, even conflicting ones in one load; here the latest wins."""
 
-    def read(table: str) -> DataFrame:
-        rows = silver.read(table, schemas.SILVER[table])
-        return rows if table == "order_products" else latest_rows(rows, key=rows.columns[0])
+    def __init__(self, silver: Store):
+        def read(table: str) -> DataFrame:
+            rows = silver.read(table, schemas.SILVER[table])
+            return rows if table in ("orders", "order_products") else latest_rows(rows, key=rows.columns[0])
 
-    return Dataset(read)
+        super().__init__(read)
+
+    @cached_property
+    def orders(self) -> DataFrame:
+        return with_order_keys(latest_rows(self.headers, "order_id")).drop(schemas.LOADED_AT)
 
 
 def open_dataset(spark: SparkSession, folder: str) -> Dataset:
     """The typed tables in ``folder``, which is either a warehouse or a folder of Parquet tables."""
     if is_warehouse(spark, folder):
-        return silver_dataset(Warehouse(spark, folder).silver)
+        return SilverDataset(Warehouse(spark, folder).silver)
     return Dataset(TableFolder(spark, folder).typed_table)
 
 

@@ -43,19 +43,24 @@ def is_blank(line: Column) -> Column:
     return line.isNull() | (F.trim(line) == "")
 
 
-def split_fields(line: Column) -> Column:
-    """The unquoted fields of a line as an array, or null if its quoting is broken."""
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",", -1)).when(
-        line.rlike(_WELL_QUOTED_LINE), F.transform(quoted_fields, _unquote)
-    )
+def field_count(line: Column) -> Column:
+    """The number of fields in a line, or null if its quoting is broken."""
+    commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
+    return F.when(~line.contains('"'), commas + 1).when(line.rlike(_WELL_QUOTED_LINE), F.size(split_fields(line)))
 
 
-def field_value(field: Column) -> Column:
-    """The text of an unquoted field, or null for a null marker."""
-    return F.when(~field.isin(*NULL_MARKERS), field)
+def split_fields(line: Column) -> Column:
+    """The fields of a well-quoted line as an array, still with their quotes."""
+    matched = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    return F.when(line.contains('"'), matched).otherwise(F.split(line, ",", -1))
 
 
-def _unquote(field: Column) -> Column:
+def unquote(field: Column) -> Column:
+    """A field without its enclosing quotes, and with each doubled quote inside them as one."""
     inside = field.substr(F.lit(2), F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+
+
+def field_value(field: Column) -> Column:
+    """The text of a field, or null for a null marker, quoted or not."""
+    return F.when(~field.isin(*NULL_MARKERS, *(f'"{marker}"' for marker in NULL_MARKERS)), unquote(field))

@@ -23,12 +23,12 @@ def is_held_out(user_id: Column) -> Column:
 def fit_classifier(examples: DataFrame, features: Sequence[str]) -> PipelineModel:
     """Fit on all examples. One neutral example of each label is added, so that a fit exists for any input."""
     columns = examples.select(*(F.col(name).cast("double") for name in ("label", *features)))
-    neutral = local_frame(examples.sparkSession, [[label] + [0.0] * len(features) for label in (0.0, 1.0)], columns.schema)
+    neutral = [[label] + [0.0] * len(features) for label in (0.0, 1.0)]
     stages = [
         VectorAssembler(inputCols=list(features), outputCol="features"),
         LogisticRegression(family="binomial", regParam=1e-3, tol=1e-5),
     ]
-    return Pipeline(stages=stages).fit(columns.union(neutral))
+    return Pipeline(stages=stages).fit(columns.union(local_frame(examples.sparkSession, neutral, columns.schema)))
 
 
 def with_probability(model: PipelineModel, rows: DataFrame) -> DataFrame:

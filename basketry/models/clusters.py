@@ -60,9 +60,8 @@ def _department_shares(items: DataFrame, products: DataFrame, departments: DataF
         .groupBy("user_id", F.zeroifnull("position").alias("position"))
         .count()
     )
-    users = cells.groupBy("user_id").agg(
-        F.sum("count").alias("line_count"), F.map_from_entries(F.collect_list(F.struct("position", "count"))).alias("lines")
-    )
+    lines_by_position = F.map_from_entries(F.collect_list(F.struct("position", "count")))
+    users = cells.groupBy("user_id").agg(F.sum("count").alias("line_count"), lines_by_position.alias("lines"))
     positions = F.sequence(F.lit(0).cast("bigint"), F.lit(departments.count()))
     shares = F.transform(positions, lambda at: F.zeroifnull(F.try_element_at("lines", at)) / F.col("line_count"))
     return users.select("user_id", "line_count", shares.alias("shares"))

@@ -13,7 +13,7 @@ FEATURES = ("has_gaps", "evidence", "usual_gap", "weighted_usual_gap", "weighted
 
 
 def lapse_examples(orders: DataFrame, lapse_days: float = LAPSE_DAYS) -> DataFrame:
-    """One row per order with features of the customer's gaps up to it. ``label`` says whether the next gap is a lapse."""
+    """One row per order with features of the gaps up to it. ``label`` says whether the next gap is a lapse."""
     gap = F.col(GAP)
     flags = (gap.isNotNull().cast("int").alias("gaps"), (gap >= lapse_days).cast("int").alias("lapses"))
     columns = orders.select("order_id", "user_id", "order_number", gap.alias("days"), *flags)

@@ -41,7 +41,10 @@ def recommend_products(history: DataFrame, k: int = 10, neighbours: int = 10, mo
         .join(lists, "rank", "left")
         .select("user_id", "group_size", F.inline(entries))
         .groupBy("user_id", "rank")
-        .agg(F.sum(F.col("affinity") / F.sqrt("group_size")).alias("taste"), F.every(F.isnotnull("affinity")).alias("new"))
+        .agg(
+            F.sum(F.col("affinity") / F.sqrt("group_size")).alias("taste"),
+            F.every(F.isnotnull("affinity")).alias("new"),
+        )
     )
     scored = candidates.where("new").join(products, "rank").withColumn("score", F.col("share") + F.col("taste"))
     top = top_rows(scored, [F.desc("score"), "product_id"], k, per=["user_id"])

@@ -12,6 +12,7 @@ from basketry.functions.labels import PRIOR, TEST, TRAIN
 from basketry.models.classifier import fit_classifier, is_held_out, with_probability
 from basketry.operators.ordering import scan_in_order
 from basketry.operators.sequences import purchases
+from basketry.operators.skew import join_many
 from basketry.sources.scratch import materialize
 
 FEATURES = (
@@ -28,51 +29,42 @@ FEATURES = (
 # A repeat rate is computed as if there were this many more first purchases, so that a few rows cannot make it extreme.
 RATE_SMOOTHING = 5
 
-PRODUCTS_PER_PAGE = 256
-
 
 def reorder_candidates(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """The stored features of each customer and product in their prior orders.
 
     ``label`` says whether a train order of the customer holds the product. It is null if they have no train basket.
     """
-    orders = materialize(orders.select("order_id", "user_id", "order_category_id", "order_number").dropna(subset="user_id"))
-    is_prior, is_train = F.col("order_category_id") == PRIOR, F.col("order_category_id") == TRAIN
-    prior_number = F.when(is_prior, F.col("order_number").cast("bigint"))
-    bought = materialize(
-        purchases(lines)
-        .join(orders.where(is_prior | is_train), "order_id")
-        .distinct()
-        .groupBy("user_id", "product_id")
-        .agg(
-            F.count_if(is_prior).alias("times"),
-            F.min(prior_number).alias("first_number"),
-            F.max(prior_number).alias("last_number"),
-            F.bool_or(is_train).alias("in_train"),
-        )
-    )
-    times = F.col("times")
+    columns = ["order_id", "user_id", "order_category_id", F.col("order_number").cast("bigint")]
+    orders = materialize(orders.where(F.col("user_id").isNotNull()).select(*columns))
+    bought = materialize(_purchase_histories(orders, lines))
+
+    times, latest = F.col("times"), F.col("latest_number")
     repeat_rate = (F.sum(times) - F.count_if(times > 0)) / (F.sum(times) + RATE_SMOOTHING)
-    histories = orders.where(is_prior).groupBy("user_id").agg(F.count("*").alias("orders"), F.max(prior_number).alias("latest"))
-    habits = bought.groupBy("user_id").agg(repeat_rate.alias("user_repeat_rate"), F.bool_or("in_train").alias("labelled"))
     products = bought.groupBy("product_id").agg(
         repeat_rate.alias("product_repeat_rate"), F.log1p(F.count_if(times > 0)).alias("log_product_buyers")
     )
-    orders_since_first = F.greatest(F.col("latest") - F.col("first_number") + 1, times)
+    habits = bought.groupBy("user_id").agg(
+        repeat_rate.alias("user_repeat_rate"), F.bool_or("in_train").alias("labelled")
+    )
+    tenures = (
+        orders.where(F.col("order_category_id") == PRIOR)
+        .groupBy("user_id")
+        .agg(F.count("*").alias("orders"), F.max("order_number").alias("latest_number"))
+    )
+    derived = {
+        "label": F.when(F.col("labelled"), F.col("in_train").cast("int")),
+        "prior_share": times / F.col("orders"),
+        "share_since_first": times / F.greatest(latest - F.col("first_number") + 1, times),
+        "log_times_bought": F.log(times),
+        "log_orders": F.log("orders"),
+        "log_orders_since": F.log1p(F.coalesce(latest - F.col("last_number"), F.col("orders") - times)),
+    }
     return materialize(
         bought.where(times > 0)
         .join(materialize(products), "product_id")
-        .join(materialize(histories.join(habits, "user_id")), "user_id")
-        .withColumns(
-            {
-                "label": F.when(F.col("labelled"), F.col("in_train").cast("int")),
-                "prior_share": times / F.col("orders"),
-                "share_since_first": times / orders_since_first,
-                "log_times_bought": F.log(times),
-                "log_orders": F.log("orders"),
-                "log_orders_since": F.log1p(F.coalesce(F.col("latest") - F.col("last_number"), F.col("orders") - times)),
-            }
-        )
+        .join(materialize(tenures.join(habits, "user_id")), "user_id")
+        .withColumns(derived)
         .select("user_id", "product_id", "label", *FEATURES)
     )
 
@@ -95,11 +87,20 @@ def predict_next_baskets(model: PipelineModel, candidates: DataFrame, orders: Da
     targets = materialize(orders.where(F.col("order_category_id") == TEST).select("order_id", "user_id"))
     scored = with_probability(model, candidates.join(targets, "user_id", "left_semi").drop("label"))
     keyed = scored.select("user_id", "product_id", "prior_share", "probability", (-F.col("probability")).alias("doubt"))
-    ranked = scan_in_order(materialize(keyed), ["user_id"], ["doubt", "product_id"])
+    ranked = scan_in_order(materialize(keyed), ["user_id"], ["doubt", "product_id"]).select(
+        "product_id", "user_id", "prior_share", "probability", F.col("position").cast("int").alias("rank_no")
+    )
+    return join_many(targets, materialize(ranked), ["user_id"]).select("order_id", *ranked.columns)
 
-    # A shared account has many test orders and many products. Joining page by page spreads its rows over the cluster.
-    paged = materialize(ranked.withColumn("page", F.ceil(F.col("position") / PRODUCTS_PER_PAGE)))
-    order_pages = targets.join(paged.select("user_id", "page").distinct(), "user_id")
-    return order_pages.join(paged, ["user_id", "page"]).select(
-        "order_id", "product_id", "user_id", "prior_share", "probability", F.col("position").cast("int").alias("rank_no")
+
+def _purchase_histories(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per customer and product: in how many and which prior orders it was, and whether it is in a train order."""
+    is_prior, is_train = F.col("order_category_id") == PRIOR, F.col("order_category_id") == TRAIN
+    prior_number = F.when(is_prior, F.col("order_number"))
+    held = purchases(lines).join(orders.where(is_prior | is_train), "order_id").distinct()
+    return held.groupBy("user_id", "product_id").agg(
+        F.count_if(is_prior).alias("times"),
+        F.min(prior_number).alias("first_number"),
+        F.max(prior_number).alias("last_number"),
+        F.bool_or(is_train).alias("in_train"),
     )

@@ -36,7 +36,7 @@ def as_pair_table(counts: DataFrame) -> DataFrame:
 
 
 def find_product(products: DataFrame, name: str) -> int | None:
-    """The id of the product with this name, ignoring case and trailing spaces. None if absent, an error if ambiguous."""
+    """The id of the product so named, ignoring case and trailing spaces. None if absent, an error if ambiguous."""
     matches = products.where(comparable(F.col("product_name")) == comparable(F.lit(name))).select("product_id").take(2)
     if len(matches) > 1:
         raise ValueError(f"several products are named {name!r}")

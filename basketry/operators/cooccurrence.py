@@ -6,16 +6,17 @@ are in more than t wide groups, so only such *recurring* items are paired up, in
 Every other pair is already known from the narrow groups and is simply looked up in the at most t wide groups of its
 rarer item. An order that holds the whole catalogue therefore costs one lookup per known pair.
 
-Two row shapes are used. *Members* are ``group, item``. *Sides* are ``group, a, b``: a row puts ``a`` on the group's
-left, ``b`` on its right, or both, and a pair takes one item from each side. Repeated rows never change a count.
+Two row shapes are used. *Members* are ``group, item``, neither of them null. *Sides* are ``group, a, b``: a row puts
+``a`` on the group's left, ``b`` on its right, or both, and a pair takes one item from each side. Repeated rows never
+change a count.
 """
 
-from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketry.operators.skew import join_lookup, split_large_groups, spread
+from basketry.operators.skew import join_many, split_large_groups, spread
 from basketry.sources.scratch import materialize
 
 GROUP_WIDTH = 512
@@ -23,28 +24,29 @@ GROUP_WIDTH = 512
 
 def count_pairs(members: DataFrame, more_than: int, width: int = GROUP_WIDTH) -> DataFrame:
     """``a, b, shared`` for the items a < b that are together in more than ``more_than`` groups."""
-    members = members.dropna()
     # An item with too few rows cannot be in a pair that passes, whatever its partners.
     frequent = materialize(members.groupBy("item").count().where(F.col("count") > more_than).select("item"))
     narrow, wide = split_large_groups(members, ["group"], width)
     counts = _tally(_narrow_pairs(narrow.join(frequent, "item", "left_semi")))
     if wide is None:
         return counts.where(F.col("shared") > more_than)
-    return add_wide_groups(materialize(counts), wide.join(frequent, "item", "left_semi"), more_than, width)
+    return add_wide_groups(counts, wide.join(frequent, "item", "left_semi"), more_than, width)
 
 
 def add_wide_groups(narrow_counts: DataFrame, wide: DataFrame, more_than: int, width: int = GROUP_WIDTH) -> DataFrame:
     """Finish :func:`count_pairs`, given all pair counts of the narrow groups and the members of the wide ones."""
-    return _with_wide_groups(narrow_counts, _on_both_sides(wide), F.col("a") < F.col("b"), more_than, width)
+    return _with_wide_groups(narrow_counts, *_as_sides(wide), F.col("a") < F.col("b"), more_than, width)
 
 
 def count_links(sides: DataFrame, more_than: int, width: int = GROUP_WIDTH) -> DataFrame:
     """``a, b, shared`` for the left and right items that face each other in more than ``more_than`` groups."""
     narrow, wide = split_large_groups(sides, ["group"], width)
-    counts = _tally(_narrow_links(narrow, ["group"]))
+    groups = spread(narrow, "group").groupBy("group").agg(F.collect_set("a").alias("a"), F.collect_set("b").alias("b"))
+    counts = _tally(groups.withColumn("a", F.explode("a")).withColumn("b", F.explode("b")))
     if wide is None:
         return counts.where(F.col("shared") > more_than)
-    return _with_wide_groups(materialize(counts), wide, F.lit(True), more_than, width)
+    lefts, rights = (materialize(wide.select("group", side).dropna().distinct()) for side in ("a", "b"))
+    return _with_wide_groups(counts, lefts, rights, F.lit(True), more_than, width)
 
 
 def list_pairs(members: DataFrame, width: int = GROUP_WIDTH) -> DataFrame:
@@ -53,15 +55,7 @@ def list_pairs(members: DataFrame, width: int = GROUP_WIDTH) -> DataFrame:
     pairs = _narrow_pairs(narrow)
     if wide is None:
         return pairs
-    tiled = _tiled_links(materialize(_on_both_sides(wide).distinct()), ["group"], width)
-    return pairs.unionByName(tiled.where(F.col("a") < F.col("b")))
-
-
-def list_links(sides: DataFrame, group: Sequence[str], width: int = GROUP_WIDTH) -> DataFrame:
-    """The ``group`` columns with ``a, b``, for callers that need each occurrence of a left and a right item."""
-    narrow, wide = split_large_groups(sides, group, width)
-    links = _narrow_links(narrow, group)
-    return links if wide is None else links.unionByName(_tiled_links(materialize(wide.distinct()), group, width))
+    return pairs.unionByName(join_many(*_as_sides(wide), ["group"], width).where(F.col("a") < F.col("b")))
 
 
 def pairs_in_array(rows: DataFrame, items: str, *keep: str) -> DataFrame:
@@ -75,8 +69,9 @@ def _tally(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("a", "b").agg(F.count("*").alias("shared"))
 
 
-def _on_both_sides(members: DataFrame) -> DataFrame:
-    return members.select("group", F.col("item").alias("a"), F.col("item").alias("b"))
+def _as_sides(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    stored = materialize(members.select("group", "item").distinct())
+    return stored.toDF("group", "a"), stored.toDF("group", "b")
 
 
 def _narrow_pairs(members: DataFrame) -> DataFrame:
@@ -84,47 +79,28 @@ def _narrow_pairs(members: DataFrame) -> DataFrame:
     return pairs_in_array(groups, "items", "group")
 
 
-def _narrow_links(sides: DataFrame, group: Sequence[str]) -> DataFrame:
-    groups = spread(sides, *group).groupBy(*group).agg(F.collect_set("a").alias("a"), F.collect_set("b").alias("b"))
-    return groups.withColumn("a", F.explode("a")).withColumn("b", F.explode("b"))
-
-
-def _tiled_links(sides: DataFrame, group: Sequence[str], width: int) -> DataFrame:
-    """Cut each group's grid of left by right items into tiles of about ``width`` a side. ``sides`` is distinct."""
-    grids = sides.groupBy(*group).agg(
-        F.ceil(F.count("a") / width).alias("_rows"), F.ceil(F.count("b") / width).alias("_columns")
-    )
-    sized = join_lookup(sides, grids.where((F.col("_rows") > 0) & (F.col("_columns") > 0)), group)
-
-    def placed(item: str, own_axis: str, other_axis: str) -> DataFrame:
-        return sized.where(F.col(item).isNotNull()).select(
-            *group,
-            item,
-            F.pmod(F.xxhash64(item), F.col(own_axis)).alias(own_axis),
-            F.explode(F.sequence(F.lit(0), F.col(other_axis) - 1)).alias(other_axis),
-        )
-
-    tiles = placed("a", "_rows", "_columns").unionByName(placed("b", "_columns", "_rows"), allowMissingColumns=True)
-    return _narrow_links(tiles, [*group, "_rows", "_columns"]).drop("_rows", "_columns")
-
-
-def _with_wide_groups(counts: DataFrame, wide: DataFrame, wanted: Column, more_than: int, width: int) -> DataFrame:
-    wide = materialize(wide.distinct())
-    lefts, rights = wide.select("group", "a").dropna(), wide.select("group", "b").dropna()
+def _with_wide_groups(
+    counts: DataFrame, lefts: DataFrame, rights: DataFrame, wanted: Column, more_than: int, width: int
+) -> DataFrame:
+    """Add what the wide groups contribute. An item's *reach* is the number of wide groups that hold it."""
     left_reach = materialize(lefts.groupBy("a").agg(F.count("*").alias("reach_a")))
     right_reach = materialize(rights.groupBy("b").agg(F.count("*").alias("reach_b")))
     a_recurs, b_recurs = F.col("reach_a") > more_than, F.col("reach_b") > more_than
 
-    recurring = lefts.join(left_reach.where(a_recurs), "a", "left_semi").unionByName(
-        rights.join(right_reach.where(b_recurs), "b", "left_semi"), allowMissingColumns=True
+    promising = materialize(
+        counts.join(left_reach, "a", "left")
+        .join(right_reach, "b", "left")
+        .fillna(0, ["reach_a", "reach_b"])
+        .where(F.col("shared") + F.least("reach_a", "reach_b") > more_than)
     )
-    paired_up = _tiled_links(recurring, ["group"], width).where(wanted)
-
-    known = counts.join(left_reach, "a").join(right_reach, "b")
-    promising = known.where(F.col("shared") + F.least("reach_a", "reach_b") > more_than)
-    via_a = promising.where(~a_recurs).join(lefts, "a").join(rights, ["group", "b"], "left_semi")
-    via_b = promising.where(a_recurs & ~b_recurs).join(rights, "b").join(lefts, ["group", "a"], "left_semi")
-
-    found = paired_up.select("a", "b").union(via_a.select("a", "b")).union(via_b.select("a", "b"))
-    both = counts.unionByName(found.withColumn("shared", F.lit(1)))
-    return both.groupBy("a", "b").agg(F.sum("shared").alias("shared")).where(F.col("shared") > more_than)
+    occurrences = [promising.where(~a_recurs).join(lefts, "a").join(rights, ["group", "b"], "left_semi")]
+    if not left_reach.where(a_recurs).isEmpty():
+        recurring_lefts = lefts.join(left_reach.where(a_recurs), "a", "left_semi")
+        recurring_rights = rights.join(right_reach.where(b_recurs), "b", "left_semi")
+        occurrences += [
+            promising.where(a_recurs & ~b_recurs).join(rights, "b").join(lefts, ["group", "a"], "left_semi"),
+            join_many(recurring_lefts, recurring_rights, ["group"], width).where(wanted),
+        ]
+    parts = (found.select("a", "b", F.lit(1)) for found in occurrences)
+    everything = reduce(DataFrame.union, parts, promising.select("a", "b", "shared"))
+    return everything.groupBy("a", "b").agg(F.sum("shared").alias("shared")).where(F.col("shared") > more_than)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from basketry.functions.casts import DECIMAL_TEXT, strict_integer
-from basketry.functions.csv_text import field_value, is_blank, split_fields
+from basketry.functions.csv_text import field_count, field_value, is_blank, split_fields, unquote
 from basketry.operators.ordering import scan_in_order
 from basketry.operators.skew import join_lookup
 from basketry.schemas import LINEAGE, LOADED_AT, SOURCE_FILE
@@ -31,17 +31,18 @@ def inspect_files(lines: DataFrame) -> DataFrame:
     text = F.col("line_text")
     shapes = (
         lines.where(~is_blank(text))
-        .groupBy(*FILE_KEY, F.array_size(split_fields(text)).alias("width"))
+        .groupBy(*FILE_KEY, field_count(text).alias("width"))
         .agg(F.min("line_no").alias("line_no"), F.min_by(text, "line_no").alias("text"), F.count("*").alias("lines"))
     )
     # A file has one shape per distinct field count, so there are few however long it is.
     files = shapes.groupBy(*FILE_KEY).agg(
-        split_fields(F.min_by("text", "line_no")).alias("header"),
+        F.transform(split_fields(F.min_by("text", "line_no")), unquote).alias("header"),
         F.min("line_no").alias("header_line"),
+        F.min_by("width", "line_no").alias("header_width"),
         (F.sum("lines") - 1).alias("record_count"),
         F.collect_list(F.struct("width", "line_no", "lines")).alias("shapes"),
     )
-    bad = F.filter("shapes", lambda shape: shape.width.isNull() | (shape.width > F.array_size("header")))
+    bad = F.filter("shapes", lambda shape: shape.width.isNull() | (shape.width > F.col("header_width")))
     broken = F.exists("shapes", lambda shape: shape.width.isNull())
     return files.select(
         *FILE_KEY,
@@ -85,12 +86,12 @@ def storable_names(columns: Sequence[str]) -> list[str]:
 def profile_columns(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Per file and header field, the narrowest type that fits every value, and the counts of rows and values."""
     fields = _records(lines, files.select(*FILE_KEY, "header_line")).select(*FILE_KEY, F.posexplode("fields"))
-    value = F.col("col")
+    value = F.col("value")
     kind = F.when(strict_integer(value, LongType()).isNotNull(), 1).when(value.rlike(DECIMAL_TEXT), 2).otherwise(3)
     seen = (
-        fields.where(field_value(value).isNotNull())
+        fields.withColumn("value", field_value(F.col("col")))
         .groupBy(*FILE_KEY, "pos")
-        .agg(F.max(kind).alias("kind"), F.count("*").alias("values"))
+        .agg(F.max(F.when(value.isNotNull(), kind)).alias("kind"), F.count(value).alias("values"))
     )
     header_fields = files.select(*FILE_KEY, "record_count", F.posexplode("header").alias("pos", "column_name"))
     return header_fields.join(seen, [*FILE_KEY, "pos"], "left").select(

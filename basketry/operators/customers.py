@@ -7,7 +7,7 @@ from basketry.functions.labels import user_segment
 from basketry.functions.measures import cumulative_share, reorder_rate, share, summed_line_counts
 from basketry.operators.ordering import MAX_WINDOW_ROWS
 from basketry.operators.sales import with_line_counts
-from basketry.operators.sequences import basket_sequence, basket_steps, order_sequence, purchases
+from basketry.operators.sequences import basket_sequence, basket_steps, dated_orders, order_sequence, purchases
 from basketry.operators.skew import join_lookup
 from basketry.operators.star import GAP, dim_users, order_items
 from basketry.sources.scratch import materialize
@@ -153,10 +153,25 @@ def basket_repeat_overlap(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return sequence.select("order_id", "user_id", "previous_order_id").join(changes, "order_id")
 
 
+def replenishment_due(orders: DataFrame, lines: DataFrame, min_purchases: int = 3) -> DataFrame:
+    """Products to remind a customer of: bought regularly, but by their latest order not for longer than usual."""
+    habits = (
+        purchases(lines)
+        .join(dated_orders(orders), "order_id")
+        .groupBy("user_id", "product_id")
+        .agg(
+            F.count_distinct("order_id").alias("purchase_count"),
+            F.try_divide(F.max("day") - F.min("day"), F.count_distinct("order_id") - 1).alias("usual_days"),
+            (F.max("last_day") - F.max("day")).alias("days_since"),
+        )
+    )
+    return habits.where((F.col("purchase_count") >= min_purchases) & (F.col("days_since") > F.col("usual_days")))
+
+
 def _stretch(first: Column, last: Column, bought: Column, opening: Column, closing: Column, longest: Column) -> Column:
     """Purchases between two positions: their number, and the streaks at the start, at the end and anywhere."""
-    fields = {"first": first, "last": last, "bought": bought, "opening": opening, "closing": closing, "longest": longest}
-    return F.struct(*(value.alias(name) for name, value in fields.items()))
+    streaks = opening.alias("opening"), closing.alias("closing"), longest.alias("longest")
+    return F.struct(first.alias("first"), last.alias("last"), bought.alias("bought"), *streaks)
 
 
 def _single_purchase(position: Column) -> Column:

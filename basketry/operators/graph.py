@@ -4,6 +4,8 @@ Each iteration is a join and an aggregate, so a hub is pre-aggregated like any h
 gathered. Iterations are stored in the shared checkpoint folder, which keeps plans short and survives lost executors.
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,7 +38,8 @@ def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     """``node, degree, strength, score``: weighted PageRank after a fixed number of iterations. Scores add up to 1."""
     edges = both_directions(links)
     nodes = materialize(edges.groupBy("node").agg(F.count("*").alias("degree"), F.sum("weight").alias("strength")))
-    flows = materialize(edges.join(nodes, "node").select("node", "other", (edges.weight / nodes.strength).alias("part")))
+    part = F.col("weight") / F.col("strength")
+    flows = materialize(edges.join(nodes, "node").select("node", "other", part.alias("part")))
     uniform = 1 / max(nodes.count(), 1)
 
     scores = nodes.select("node", F.lit(uniform).alias("score"))
@@ -48,28 +51,30 @@ def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     return nodes.join(scores, "node")
 
 
-def communities(links: DataFrame, sweeps: int = 4, min_gain: float = 1e-3) -> DataFrame:
+def communities(links: DataFrame, resolution: float = 1.0, sweeps: int = 6, min_gain: float = 0.01) -> DataFrame:
     """``node, community``: groups with more weight inside than chance would give, by the Louvain method.
 
     Nodes move to the neighbouring community that raises modularity most. After ``sweeps`` such moves each community
     becomes a single node of a smaller graph. This repeats until modularity grows by less than ``min_gain``.
+    A higher ``resolution`` gives smaller communities.
     """
-    edges = materialize(both_directions(links))
+    edges = both_directions(links)
     membership = edges.select("node", F.col("node").alias("community")).distinct()
-    reached = modularity(edges)
-    while True:
-        moved = _move_nodes(edges, sweeps).select("node", F.col("community").alias("target"))
-        edges = materialize(contract(edges, moved))
-        gain = modularity(edges) - reached
+    reached = modularity(edges, resolution)
+    for level in count():
+        moved = _move_nodes(edges, resolution, range(level * sweeps, (level + 1) * sweeps))
+        edges = materialize(merge_nodes(edges, moved))
+        gain = modularity(edges, resolution) - reached
         if gain > 0:
-            merged = join_lookup(membership, moved.withColumnRenamed("node", "community"), "community")
-            membership = merged.select("node", F.col("target").alias("community"))
+            merged = join_lookup(membership, moved.toDF("community", "merged"), "community")
+            membership = merged.select("node", F.col("merged").alias("community"))
         if gain < min_gain:
-            return membership
+            break
         reached += gain
+    return membership
 
 
-def contract(edges: DataFrame, groups: DataFrame) -> DataFrame:
+def merge_nodes(edges: DataFrame, groups: DataFrame) -> DataFrame:
     """The graph of the groups in ``groups`` (a node, then its group). Weight inside a group becomes a loop."""
     return (
         edges.join(groups.toDF("node", "source"), "node")
@@ -79,12 +84,13 @@ def contract(edges: DataFrame, groups: DataFrame) -> DataFrame:
     )
 
 
-def modularity(edges: DataFrame) -> float:
-    """Newman's modularity of a contracted graph: the share of weight in loops, less the share that chance would give."""
+def modularity(edges: DataFrame, resolution: float = 1.0) -> float:
+    """Newman's modularity after :func:`merge_nodes`: the share of weight in loops, less what chance would give."""
     loop = F.when(F.col("node") == F.col("other"), F.col("weight")).otherwise(0)
     nodes = edges.groupBy("node").agg(F.sum("weight").alias("strength"), F.sum(loop).alias("inside"))
     whole = F.sum("strength")
-    return nodes.agg(F.sum("inside") / whole - F.sum(F.pow("strength", 2)) / F.pow(whole, 2)).first()[0] or 0.0
+    by_chance = F.sum(F.pow("strength", 2)) / F.pow(whole, 2)
+    return nodes.agg(F.sum("inside") / whole - resolution * by_chance).first()[0] or 0.0
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -106,28 +112,29 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return nodes.where((F.col("lowest") < F.col("node")) & (F.col("degree") > 1)).isEmpty()
 
 
-def _move_nodes(edges: DataFrame, sweeps: int) -> DataFrame:
+def _move_nodes(edges: DataFrame, resolution: float, sweeps: range) -> DataFrame:
+    """``node, community`` after local moves that start from one community per node."""
     nodes = materialize(edges.groupBy("node").agg(F.sum("weight").cast("double").alias("strength")))
     whole = nodes.agg(F.sum("strength")).first()[0]
     state = nodes.withColumn("community", F.col("node"))
-    between_nodes = edges.where(F.col("node") != F.col("other"))
 
     stays = F.col("target") == F.col("community")
     others_strength = F.col("volume") - F.when(stays, F.col("strength")).otherwise(0)
-    gain = F.col("pull") - F.col("strength") * others_strength / F.lit(whole)
-    for sweep in range(sweeps):
+    gain = F.col("pull") - resolution * F.col("strength") * others_strength / F.lit(whole)
+    best = F.max(F.struct(gain.alias("gain"), stays.alias("stays"), "target")).target
+    for sweep in sweeps:
+        # Only half of the nodes may move at a time. Otherwise neighbours would swap places forever.
+        may_move = (F.xxhash64("node", F.lit(sweep)) > 0) & (F.col("node") != F.col("other"))
         homes = state.select(F.col("node").alias("other"), F.col("community").alias("target"))
         pulls = (
-            between_nodes.join(homes, "other")
+            edges.where(may_move)
+            .join(homes, "other")
             .select("node", "target", "weight")
             .union(homes.withColumn("weight", F.lit(0)))
             .groupBy("node", "target")
             .agg(F.sum("weight").alias("pull"))
         )
         volumes = state.groupBy(F.col("community").alias("target")).agg(F.sum("strength").alias("volume"))
-        # All nodes move at once, so moves go one way per sweep. Otherwise two nodes would swap places forever.
-        direction = F.col("target") > F.col("community") if sweep % 2 else F.col("target") < F.col("community")
-        options = join_lookup(pulls, volumes, "target").join(state, "node").where(stays | direction)
-        best = F.max(F.struct(gain.alias("gain"), stays.alias("stays"), "target")).target
+        options = join_lookup(pulls, volumes, "target").join(state, "node")
         state = materialize(options.groupBy("node", "strength").agg(best.alias("community")))
-    return state
+    return state.select("node", "community")

@@ -4,8 +4,10 @@ FP-growth would hold each product's conditional tree in one task's memory. Here
 spills like any other, and after each level a basket is cut down to the products that can still extend a frequent set.
 """
 
+from collections.abc import Iterator
 from fractions import Fraction
 from functools import reduce
+from itertools import islice
 from math import ceil
 
 from pyspark.sql import DataFrame
@@ -34,26 +36,13 @@ def frequent_itemsets(
 
     counts = members.groupBy("item").agg(F.count_distinct("group").alias("shared"))
     singles = materialize(counts.where(F.col("shared") >= least))
-    members = members.join(singles, "item", "left_semi").select("group", "item")
-    no_items = F.array().cast("array<bigint>")
-    baskets = spread(members, "group").groupBy("group").agg(F.collect_set("item").alias("rest"))
-    projected = baskets.select(no_items.alias("prefix"), "rest", F.lit(1).alias("baskets"))
-
     found = [singles.select(F.array("item").alias("items"), "shared")]
-    level = None
-    while len(found) != max_size:
-        if level is None:
-            level = count_pairs(members, least - 1).withColumn("prefix", no_items)
-        else:
-            projected = materialize(_project(projected, _extensions(level, singles)))
-            level = _count_next_level(projected).where(F.col("shared") >= least)
-        level = materialize(level)
-        if level.isEmpty():
-            break
-        found.append(level.select(F.sort_array(F.concat("prefix", F.array("a", "b"))).alias("items"), "shared"))
-
-    support = F.try_divide("shared", F.lit(basket_total))
-    return reduce(DataFrame.union, found).select("items", F.col("shared").alias("basket_count"), support.alias("support"))
+    levels = _levels(members.join(singles, "item", "left_semi"), singles, least)
+    for level in islice(levels, None if max_size is None else max_size - 1):
+        found.append(level.select(F.sort_array(F.concat("prefix", F.array("a", "b"))), "shared"))
+
+    itemsets = reduce(DataFrame.union, found).withColumnRenamed("shared", "basket_count")
+    return itemsets.withColumn("support", F.try_divide("basket_count", F.lit(basket_total)))
 
 
 def combo_rules(
@@ -79,30 +68,46 @@ def combo_rules(
     )
 
 
+def _levels(members: DataFrame, singles: DataFrame, least: int) -> Iterator[DataFrame]:
+    """The frequent sets of two, three and more products, each as ``prefix, a, b, shared``, until there are none.
+
+    A projected row stands for ``baskets`` baskets that hold ``prefix`` and could extend it by the products in ``rest``.
+    """
+    no_items = F.array().cast("array<bigint>")
+    projected = members.groupBy("group").agg(F.collect_set("item").alias("rest"))
+    projected = projected.select(no_items.alias("prefix"), "rest", F.lit(1).alias("baskets"))
+    level = materialize(count_pairs(members, least - 1).withColumn("prefix", no_items))
+    while not level.isEmpty():
+        yield level
+        projected = materialize(_project(projected, _extensions(level, singles)))
+        candidates = pairs_in_array(spread(projected, "prefix", "rest"), "rest", "prefix", "baskets")
+        counts = candidates.groupBy("prefix", "a", "b").agg(F.sum("baskets").alias("shared"))
+        level = materialize(counts.where(F.col("shared") >= least))
+
+
 def _extensions(level: DataFrame, singles: DataFrame) -> DataFrame:
     """For each frequent set without its most popular product, the products that complete it to a set of ``level``.
 
     Growing sets from their rarest product keeps these lists short: a best seller comes last and extends nothing.
     """
-    ranked = level.join(singles.toDF("a", "count_a"), "a").join(singles.toDF("b", "count_b"), "b")
-    a_first = F.col("count_a") <= F.col("count_b")
-    rarer, commoner = F.when(a_first, F.col("a")).otherwise(F.col("b")), F.when(a_first, F.col("b")).otherwise(F.col("a"))
-    grouped = ranked.groupBy(F.array_append("prefix", rarer).alias("prefix"))
-    return materialize(grouped.agg(F.collect_list(commoner).alias("extensions")).where(F.size("extensions") > 1))
+    a, b, a_is_rarer = F.col("a"), F.col("b"), F.col("count_a") <= F.col("count_b")
+    lists = (
+        level.join(singles.toDF("a", "count_a"), "a")
+        .join(singles.toDF("b", "count_b"), "b")
+        .groupBy(F.array_append("prefix", F.when(a_is_rarer, a).otherwise(b)).alias("prefix"))
+        .agg(F.collect_list(F.when(a_is_rarer, b).otherwise(a)).alias("extensions"))
+    )
+    return materialize(lists.where(F.size("extensions") > 1))
 
 
 def _project(projected: DataFrame, extensions: DataFrame) -> DataFrame:
     """Move one product from ``rest`` to ``prefix``, keep only what extends the new prefix, and merge equal rows."""
-    grown = projected.withColumn("item", F.explode("rest")).withColumn("prefix", F.array_append("prefix", F.col("item")))
     return (
-        grown.join(extensions, "prefix")
+        projected.withColumn("item", F.explode("rest"))
+        .withColumn("prefix", F.array_append("prefix", F.col("item")))
+        .join(extensions, "prefix")
         .withColumn("rest", F.sort_array(F.array_intersect("extensions", "rest")))
         .where(F.size("rest") > 1)
         .groupBy("prefix", "rest")
         .agg(F.sum("baskets").alias("baskets"))
     )
-
-
-def _count_next_level(projected: DataFrame) -> DataFrame:
-    candidates = pairs_in_array(projected, "rest", "prefix", "baskets")
-    return candidates.groupBy("prefix", "a", "b").agg(F.sum("baskets").alias("shared"))

@@ -44,15 +44,16 @@ def product_centrality(lines: DataFrame, more_than: int = PAIR_THRESHOLD, iterat
     return scores.toDF("product_id", "companion_count", "total_weight", "score")
 
 
-def shelf_zones(lines: DataFrame, products: DataFrame, more_than: int = 1) -> DataFrame:
+def shelf_zones(lines: DataFrame, products: DataFrame, more_than: int = 1, resolution: float = 2.0) -> DataFrame:
     """A shelf zone for every listed or linked product, such that products that sell together stand together.
 
-    Zones are the communities of the network and are named after their ``anchor``, the product with the most link weight.
+    Zones are the communities of the network, each named after its anchor, the product with the most link weight.
     ``placed_by`` is 'baskets' for a linked product, and ``inside_share`` is then the part of its link weight that stays
     in its zone. A product without links follows most of its 'aisle'; if that has none either, it is 'unplaced'.
+    At a ``resolution`` of 1, the zone around the best sellers would take half of the shop.
     """
     links = product_links(lines, more_than)
-    zones = materialize(graph.communities(links))
+    zones = materialize(graph.communities(links, resolution))
     stays_inside = F.when(F.col("community") == F.col("other_community"), F.col("weight")).otherwise(0)
     linked = materialize(
         graph.both_directions(links)

@@ -1,6 +1,7 @@
 """Order-dependent columns and top lists that never send a large group through one task."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,6 +12,14 @@ from basketry.sources.scratch import materialize
 MAX_WINDOW_ROWS = 32_768
 
 
+class _Sum(NamedTuple):
+    """The names of a running sum and of its total, and the aggregate that adds it up for one range."""
+
+    so_far: str
+    total: str
+    of_range: Column
+
+
 def top_rows(rows: DataFrame, order: Sequence[Column | str], k: int, per: Sequence[str] = ()) -> DataFrame:
     """The first ``k`` rows, overall or per group, numbered by ``rank_no``.
 
@@ -66,28 +75,38 @@ def _scan_ranges(
     rows: DataFrame, by: Sequence[str], order: Sequence[str], running: Sequence[str], neighbours: Sequence[str]
 ) -> DataFrame:
     # Range bounds come from a random sample, so the cut is stored: both passes below must see the same one.
-    cut = rows.repartitionByRange(shuffle_partitions(rows), *by, *order)
+    partitions = shuffle_partitions(rows)
+    cut = rows.repartitionByRange(partitions, *by, *order)
     ranges = materialize(cut.withColumn("_range", F.spark_partition_id()))
     range_key = [*by, "_range"]
 
+    sums = [_Sum("position", "group_size", F.count("*"))]
+    sums += [_Sum(f"running_{name}", f"total_{name}", F.sum(F.zeroifnull(name))) for name in running]
+    carries = materialize(ranges.groupBy(*range_key).agg(_carried(by, order, sums, neighbours).alias("_carried")))
+
+    carried, position = F.col("_carried"), F.col("position")
+    stitched = {}
+    for so_far, total, _ in sums:
+        stitched[so_far] = carried[so_far] + F.col(so_far)
+        stitched[total] = carried[total]
+    for name in neighbours:
+        for column, edge in ((f"previous_{name}", F.lit(1)), (f"next_{name}", F.col("group_size"))):
+            stitched[column] = F.when(position == edge, carried[column]).otherwise(F.col(column))
+
+    scanned = _scan_window(ranges.repartitionById(partitions, "_range"), range_key, order, running, neighbours)
+    return scanned.join(carries, range_key).withColumns(stitched).drop("_range", "_carried")
+
+
+def _carried(by: Sequence[str], order: Sequence[str], sums: Sequence[_Sum], neighbours: Sequence[str]) -> Column:
+    """What a range needs from the other ranges of its group: their sums, and the values just beyond its two ends."""
     ordered = Window.partitionBy(*by).orderBy("_range")
     before = ordered.rowsBetween(Window.unboundedPreceding, -1)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    sums = [("position", "group_size", F.count("*"))]
-    sums += [(f"running_{name}", f"total_{name}", F.sum(F.zeroifnull(name))) for name in running]
-
-    carried, stitched = [], {}
-    for so_far, total, range_sum in sums:
-        carried += [F.zeroifnull(F.sum(range_sum).over(before)).alias(so_far), F.sum(range_sum).over(whole).alias(total)]
-        stitched[so_far] = F.col(f"_carried.{so_far}") + F.col(so_far)
-        stitched[total] = F.col(f"_carried.{total}")
+    fields = []
+    for so_far, total, of_range in sums:
+        fields.append(F.zeroifnull(F.sum(of_range).over(before)).alias(so_far))
+        fields.append(F.sum(of_range).over(whole).alias(total))
     for name in neighbours:
-        previous, following = f"previous_{name}", f"next_{name}"
-        carried.append(F.lag(F.max_by(name, F.struct(*order))).over(ordered).alias(previous))
-        carried.append(F.lead(F.min_by(name, F.struct(*order))).over(ordered).alias(following))
-        for column, at_edge in ((previous, F.col("position") == 1), (following, F.col("position") == F.col("group_size"))):
-            stitched[column] = F.when(at_edge, F.col(f"_carried.{column}")).otherwise(F.col(column))
-
-    carries = materialize(ranges.groupBy(*range_key).agg(F.struct(*carried).alias("_carried")))
-    scanned = _scan_window(ranges, range_key, order, running, neighbours)
-    return scanned.join(carries, range_key).withColumns(stitched).drop("_range", "_carried")
+        fields.append(F.lag(F.max_by(name, F.struct(*order))).over(ordered).alias(f"previous_{name}"))
+        fields.append(F.lead(F.min_by(name, F.struct(*order))).over(ordered).alias(f"next_{name}"))
+    return F.struct(*fields)

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketry.functions.labels import HIGH_FREQUENCY_ORDERS
 from basketry.functions.measures import line_counts, reorder_rate
 from basketry.operators.baskets import top_companions
-from basketry.operators.cooccurrence import list_links
 from basketry.operators.ordering import MAX_WINDOW_ROWS, scan_in_order, top_rows
-from basketry.operators.sequences import basket_sequence, basket_steps, order_sequence, purchases
-from basketry.operators.skew import join_lookup
-from basketry.operators.star import GAP, with_categories
+from basketry.operators.sequences import basket_sequence, basket_steps, dated_orders, purchases
+from basketry.operators.skew import join_many
+from basketry.operators.star import dim_users, with_categories
 from basketry.sources.scratch import materialize
 
 # The percentage of all lines that the products of class A, and of classes A and B together, account for.
@@ -75,11 +75,12 @@ def product_abc_classes(items: DataFrame, products: DataFrame) -> DataFrame:
 
 def item_deep_dive(items: DataFrame, pairs: DataFrame, products: DataFrame) -> DataFrame:
     """One drill-down row per sold product, with its top companion from ``pairs``, the market basket fact."""
+    position = F.col("add_to_cart_order")
     # Two steps, because an order has one customer: two distinct counts at once would shuffle every line three times.
     per_order = (
         items.where(F.col("product_id").isNotNull())
         .groupBy("product_id", "user_id", "order_id")
-        .agg(*line_counts(), F.sum("add_to_cart_order").alias("positions"), F.count("add_to_cart_order").alias("placed"))
+        .agg(*line_counts(), F.sum(position).alias("positions"), F.count(position).alias("placed"))
     )
     measures = per_order.groupBy("product_id").agg(
         F.count("*").alias("order_count"),
@@ -97,15 +98,12 @@ def item_deep_dive(items: DataFrame, pairs: DataFrame, products: DataFrame) -> D
 def repurchase_intervals(orders: DataFrame, lines: DataFrame, block_size: int = MAX_WINDOW_ROWS) -> DataFrame:
     """``user_id, product_id, days`` for every time that a customer bought a product again.
 
-    Orders have no dates, so an order's day is the sum of the customer's gaps up to it. Purchases are gathered in blocks
-    of ``block_size`` orders; for the few customers with several blocks, a second step links each block to the next.
+    Purchases are gathered in blocks of ``block_size`` orders. For the few customers with several blocks, a second step
+    links each block to the next.
     """
-    sequence = order_sequence(orders.select("order_id", "user_id", "order_number", GAP), running=[GAP])
-    dated = materialize(
-        sequence.select("order_id", "user_id", "position", "group_size", F.col(f"running_{GAP}").alias("day"))
-    )
     key = ["user_id", "product_id"]
-    bought = purchases(lines).join(dated, "order_id").withColumn("block", F.ceil(F.col("position") / block_size))
+    block = F.ceil(F.col("position") / block_size)
+    bought = purchases(lines).join(dated_orders(orders), "order_id").withColumn("block", block)
 
     blocks = bought.groupBy(*key, "block").agg(F.sort_array(F.collect_set(F.struct("position", "day"))).day.alias("on"))
     differences = F.transform(F.slice("on", 2, F.size("on")), lambda day, index: day - F.get("on", index))
@@ -144,23 +142,58 @@ def product_repurchase_interval(intervals: DataFrame) -> DataFrame:
 
 def product_substitutes(orders: DataFrame, lines: DataFrame, products: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` products that most often replace each product: it leaves a basket as one from its aisle comes in."""
+    steps = basket_steps(basket_sequence(orders, lines), lines)
     aisles = products.select("product_id", "aisle_id").dropna()
-    changed = basket_steps(basket_sequence(orders, lines), lines).where(F.col("before") != F.col("after"))
-    group = ["order_id", "user_id", "aisle_id"]
-    sides = join_lookup(changed, aisles, "product_id").select(
-        *group,
-        F.when(F.col("before"), F.col("product_id")).alias("a"),
-        F.when(F.col("after"), F.col("product_id")).alias("b"),
-    )
+    changed = materialize(steps.where(F.col("before") != F.col("after")).join(aisles, "product_id"))
+    dropped = changed.where("before").select("order_id", "aisle_id", "user_id", "product_id")
+    added = changed.where("after").select("order_id", "aisle_id", F.col("product_id").alias("substitute_id"))
     swaps = (
-        list_links(materialize(sides), group)
-        .groupBy(F.col("a").alias("product_id"), F.col("b").alias("substitute_id"))
+        join_many(dropped, added, ["order_id", "aisle_id"])
+        .groupBy("product_id", "substitute_id")
         .agg(F.count("*").alias("swap_count"), F.count_distinct("user_id").alias("user_count"))
     )
     top = top_rows(swaps, [F.desc("swap_count"), "substitute_id"], k, per=["product_id"])
     return top.select("product_id", "rank_no", "substitute_id", "swap_count", "user_count")
 
 
+def product_retention(history: DataFrame) -> DataFrame:
+    """How well each product keeps its buyers, from ``user_product_history`` rather than the sender's reorder flag.
+
+    Only ``returning_buyers``, who shopped again after first buying the product, had the chance to repeat it.
+    """
+    counts = history.groupBy("product_id").agg(
+        F.count("*").alias("buyer_count"),
+        F.count_if(F.col("last_seen") + F.col("orders_since") > F.col("first_seen")).alias("returning_buyers"),
+        F.count_if(F.col("order_count") > 1).alias("repeat_buyers"),
+    )
+    return counts.withColumn("retention_rate", F.try_divide("repeat_buyers", "returning_buyers"))
+
+
+def gateway_products(orders: DataFrame, lines: DataFrame, products: DataFrame, min_customers: int = 5) -> DataFrame:
+    """Which products in a customer's first basket go with becoming a high-frequency customer.
+
+    ``lift`` compares a product's ``loyal_rate`` with that of all customers who have a first basket.
+    """
+    firsts = materialize(
+        orders.dropna(subset=["user_id", "order_number"])
+        .join(purchases(lines).select("order_id").distinct(), "order_id")
+        .groupBy("user_id")
+        .agg(F.min(F.struct("order_number", "order_id")).order_id.alias("order_id"))
+        .join(dim_users(orders), "user_id")
+        .select("order_id", (F.col("total_lifetime_orders") >= HIGH_FREQUENCY_ORDERS).cast("int").alias("loyal"))
+    )
+    rates = (
+        purchases(lines)
+        .join(firsts, "order_id")
+        .distinct()
+        .groupBy("product_id")
+        .agg(F.count("*").alias("customer_count"), F.avg("loyal").alias("loyal_rate"))
+        .where(F.col("customer_count") >= min_customers)
+    )
+    lift = F.try_divide("loyal_rate", firsts.agg(F.avg("loyal")).scalar()).alias("lift")
+    return _named(rates, products).select("product_id", "product_name", "customer_count", "loyal_rate", lift)
+
+
 def _sales(items: DataFrame) -> DataFrame:
     return items.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(*line_counts())
 

@@ -4,10 +4,10 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketry.functions.labels import TEST, UNCATEGORISED, order_category_id
+from basketry.functions.labels import TEST, UNCATEGORISED, comparable, order_category_id
 from basketry.functions.measures import cumulative_share, total
 from basketry.operators.skew import join_lookup
 from basketry.operators.star import GAP
@@ -139,7 +139,8 @@ def cart_position_audit(lines: DataFrame) -> DataFrame:
 def reorder_flag_audit(items: DataFrame) -> DataFrame:
     """Lines whose ``reordered`` flag is missing or contradicts the customer's own earlier orders."""
     key = ["user_id", "product_id"]
-    lines = materialize(items.dropna(subset=[*key, "order_number"]).select("order_id", *key, "order_number", "reordered"))
+    columns = items.select("order_id", *key, "order_number", "reordered")
+    lines = materialize(columns.dropna(subset=[*key, "order_number"]))
     firsts = lines.groupBy(*key).agg(F.min("order_number").alias("first_order_number"))
     expected = (F.col("order_number") > F.col("first_order_number")).cast("tinyint")
     return (
@@ -164,6 +165,37 @@ def late_line_report(lines: DataFrame, headers: DataFrame) -> DataFrame:
     return lags.withColumn("cumulative_share", so_far).drop("has_header")
 
 
+def load_volumes(rows: DataFrame, history_days: int = 14, factor: float = 2.0) -> DataFrame:
+    """The rows loaded on every calendar day from the first load to the last, against the median of the days before.
+
+    ``status`` is 'missing' for a day without rows, 'low' or 'high' if it is off by more than ``factor``, else 'normal'.
+    """
+    loaded = rows.groupBy(F.col(LOADED_AT).cast("date").alias("day")).count()
+    until = F.coalesce(F.date_sub(F.lead("day").over(Window.orderBy("day")), 1), "day")
+    calendar = loaded.withColumn("until", until).withColumn("load_date", F.explode(F.sequence("day", "until")))
+    count = F.when(F.col("load_date") == F.col("day"), F.col("count")).otherwise(0)
+    usual = F.percentile(count, 0.5).over(Window.orderBy("load_date").rowsBetween(-history_days, -1))
+    status = F.when(count == 0, "missing").when(count * factor < usual, "low").when(count > usual * factor, "high")
+    return calendar.select(
+        "load_date", count.alias("row_count"), usual.alias("usual_rows"), status.otherwise("normal").alias("status")
+    )
+
+
+def ambiguous_product_names(products: DataFrame, lines: DataFrame) -> DataFrame:
+    """Products that share a name, so that a lookup by name fails. ``main_product_id`` is the one that sells most."""
+    sales = lines.groupBy("product_id").agg(F.count("*").alias("line_count"))
+    named = materialize(
+        products.select("product_id", "product_name", comparable(F.col("product_name")).alias("name"))
+        .join(sales, "product_id", "left")
+        .fillna(0, ["line_count"])
+    )
+    names = named.groupBy("name").agg(
+        F.count("*").alias("namesakes"),
+        F.min_by("product_id", F.struct(-F.col("line_count"), "product_id")).alias("main_product_id"),
+    )
+    return join_lookup(named, names.where(F.col("namesakes") > 1), "name").drop("name")
+
+
 def any_null(columns: Sequence[str]) -> Column:
     """Whether a row is null in at least one of the columns."""
     return reduce(or_, (F.col(name).isNull() for name in columns))

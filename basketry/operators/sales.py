@@ -77,7 +77,8 @@ def department_daypart(items: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 def category_distribution(items: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Lines by department and aisle, as a share of all lines and of the department's."""
-    aisles = _product_sales(items, catalogue).groupBy("department", "aisle").agg(total("line_count").alias("line_count"))
+    sales = _product_sales(items, catalogue)
+    aisles = sales.groupBy("department", "aisle").agg(total("line_count").alias("line_count"))
     return aisles.withColumns(
         {"total_share": share("line_count"), "department_share": share("line_count", "department")}
     )
@@ -100,6 +101,12 @@ def category_hourly_performance(items: DataFrame, catalogue: DataFrame) -> DataF
     return cells.select("*", reorder_rate()).drop("reordered_lines")
 
 
+def cart_position_reorders(items: DataFrame) -> DataFrame:
+    """The reorder rate at each cart position. It shows how far habit fills the cart before new products get a look."""
+    positions = items.where(F.col("add_to_cart_order") >= 1).groupBy("add_to_cart_order").agg(*line_counts())
+    return positions.select("*", reorder_rate())
+
+
 def order_category_summary(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Orders, customers, lines and gaps of each of the four order categories, also of an empty one."""
     counts = ["order_count", "user_count", "line_count"]

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.operators.ordering import scan_in_order
+from basketry.operators.star import GAP
 from basketry.sources.scratch import materialize
 
 
@@ -21,6 +22,15 @@ def order_sequence(orders: DataFrame, running: Sequence[str] = (), neighbours: S
     return scan_in_order(numbered, ["user_id"], ["order_number", "order_id"], running, neighbours)
 
 
+def dated_orders(orders: DataFrame) -> DataFrame:
+    """The stored sequence with a calendar per customer. Orders have no dates, so ``day`` adds up the gaps so far.
+
+    ``last_day`` is the day of the customer's latest order.
+    """
+    sequence = order_sequence(orders.select("order_id", "user_id", "order_number", GAP), running=[GAP])
+    return materialize(sequence.withColumnsRenamed({f"running_{GAP}": "day", f"total_{GAP}": "last_day"}).drop(GAP))
+
+
 def basket_sequence(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """The stored sequence of the orders that hold a product, with ``previous_order_id`` and ``next_order_id``."""
     filled = purchases(lines).select("order_id").distinct()

@@ -28,12 +28,13 @@ def approx_buyer_reach(items: DataFrame, products: DataFrame, precision: int = 1
     )
     ids = {grain: F.col(f"{grain}_id") for grain in ("product", "aisle", "department")} | {"total": F.lit(None)}
     groups = (F.struct(F.lit(grain).alias("grain"), key.cast("bigint").alias("group_id")) for grain, key in ids.items())
+    buyers = F.hll_sketch_estimate(F.hll_union_agg("buyers"))
     return (
         sketches.join(products, "product_id", "left")
         .select(F.inline(F.array(*groups)), "lines", "buyers")
         .where(F.col("group_id").isNotNull() | (F.col("grain") == "total"))
         .groupBy("grain", "group_id")
-        .agg(F.sum("lines").alias("line_count"), F.hll_sketch_estimate(F.hll_union_agg("buyers")).alias("approx_buyers"))
+        .agg(F.sum("lines").alias("line_count"), buyers.alias("approx_buyers"))
     )
 
 

@@ -9,6 +9,9 @@ from basketry.session import local_frame
 from basketry.sources.scratch import materialize
 
 MAX_BROADCAST_KEYS = 10_000
+MAX_BROADCAST_ROWS = 500_000
+SALTS = 64
+TILE_WIDTH = 512
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -22,6 +25,47 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: str | Sequence[str], ho
     return rows.join(lookup.withColumns({name: F.greatest(name, name) for name in names}), names, how)
 
 
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str, max_broadcast: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """Join many rows to a narrow lookup without the help of adaptive execution.
+
+    The lookup is counted and, up to ``max_broadcast`` rows, broadcast. A larger one is copied once per salt, and the
+    rows of every key are dealt out over the copies.
+    """
+    if lookup.count() <= max_broadcast:
+        return rows.join(F.broadcast(lookup), key, how)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(SALTS)))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return salted.join(copies.hint("merge"), [key, "_salt"], how).drop("_salt")
+
+
+def join_many(left: DataFrame, right: DataFrame, key: Sequence[str], width: int = TILE_WIDTH) -> DataFrame:
+    """Inner join for keys that may have many rows on both sides, where the output is skewed although the input is not.
+
+    Such a key's grid of left by right rows is cut into tiles of about ``width`` a side, each of which can go to another
+    task. Both sides are evaluated twice, so they should be cheap to read.
+    """
+    key = list(key)
+
+    def strips(rows: DataFrame, axis: str) -> DataFrame:
+        return rows.groupBy(*key).agg(F.ceil(F.count("*") / width).alias(axis)).where(F.col(axis) > 1)
+
+    grids = materialize(strips(left, "_row").join(strips(right, "_column"), key, "full"))
+    tile = [*key, "_row", "_column"]
+
+    def tiled(rows: DataFrame, own_axis: str, other_axis: str) -> DataFrame:
+        placed = (
+            rows.join(grids, key, "left")
+            .fillna(1, [own_axis, other_axis])
+            .withColumn(own_axis, F.pmod(F.xxhash64(*rows.columns), own_axis))
+            .withColumn(other_axis, F.explode(F.sequence(F.lit(0), F.col(other_axis) - 1)))
+        )
+        return spread(placed, *tile)
+
+    return tiled(left, "_row", "_column").join(tiled(right, "_column", "_row"), tile).drop("_row", "_column")
+
+
 def split_large_groups(rows: DataFrame, key: Sequence[str], limit: int) -> tuple[DataFrame, DataFrame | None]:
     """The rows of groups with at most ``limit`` rows, and those of larger groups, or None if there are none.
 

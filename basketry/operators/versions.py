@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions.labels import order_category_id, time_slot_id
 from basketry.operators.ordering import scan_in_order
-from basketry.schemas import LOADED_AT, ORDER_HEADERS, data_columns
+from basketry.schemas import LOADED_AT
 from basketry.sources.scratch import materialize
 
 PRODUCT_VALUES = ("product_name", "aisle_id", "department_id")
@@ -17,10 +17,19 @@ def current_orders(headers: DataFrame) -> DataFrame:
     Headers of one order with the same load time must be identical. That lets each column be picked on its own, so that
     a report reads and shuffles only the columns it uses.
     """
-    values = {name: F.col(name) for name in data_columns(ORDER_HEADERS) if name != "order_id"}
-    values["order_category_id"] = order_category_id(F.col("eval_set"))
-    values["time_slot_id"] = time_slot_id(F.col("order_dow"), F.col("order_hour_of_day"))
-    return headers.groupBy("order_id").agg(*(F.max_by(value, LOADED_AT).alias(name) for name, value in values.items()))
+    keyed = with_order_keys(headers)
+    values = keyed.drop("order_id", LOADED_AT).columns
+    return keyed.groupBy("order_id").agg(*(F.max_by(name, LOADED_AT).alias(name) for name in values))
+
+
+def with_order_keys(headers: DataFrame) -> DataFrame:
+    """Add the keys by which an order joins the category and time slot dimensions."""
+    return headers.withColumns(
+        {
+            "order_category_id": order_category_id(F.col("eval_set")),
+            "time_slot_id": time_slot_id(F.col("order_dow"), F.col("order_hour_of_day")),
+        }
+    )
 
 
 def latest_rows(rows: DataFrame, key: str) -> DataFrame:
@@ -36,13 +45,15 @@ def with_load_span(rows: DataFrame) -> DataFrame:
 
 
 def merge_deliveries(rows: DataFrame, key: str) -> DataFrame:
-    """Per key, the values loaded last and the whole span of load times.
+    """Per non-null key, the values loaded last (ties as in :func:`latest_rows`) and the whole span of load times.
 
     The result can be merged again with further rows. Neither their order nor repeats change the outcome.
     """
-    span = {"first_loaded_at": F.min("first_loaded_at"), "last_loaded_at": F.max("last_loaded_at")}
-    merged = (span.get(name, F.max_by(name, "last_loaded_at")).alias(name) for name in rows.columns if name != key)
-    return rows.groupBy(key).agg(*merged)
+    values = rows.drop(key, "first_loaded_at", "last_loaded_at").columns
+    merged = rows.groupBy(key).agg(
+        F.min("first_loaded_at").alias("first_loaded_at"), F.max(F.struct("last_loaded_at", *values)).alias("latest")
+    )
+    return merged.where(F.col(key).isNotNull()).select(key, "first_loaded_at", "latest.*").select(*rows.columns)
 
 
 def merge_products(products: DataFrame, exports: DataFrame) -> DataFrame:

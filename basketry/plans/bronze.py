@@ -9,7 +9,7 @@ import logging
 import posixpath
 import uuid
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 from typing import NamedTuple
@@ -55,8 +55,7 @@ class Verdict(NamedTuple):
 
 def load_bronze(inbound: str, warehouse: Warehouse) -> DataFrame:
     """Load every file that waits in ``inbound``, and return the file log."""
-    spark = warehouse.spark
-    load_drops(list_drops(spark, inbound), partial(read_lines, spark), warehouse)
+    load_drops(list_drops(warehouse.spark, inbound), warehouse)
     return file_log(warehouse)
 
 
@@ -69,15 +68,15 @@ def file_log(warehouse: Warehouse) -> DataFrame:
     return warehouse.bronze.read(FILE_LOG, FILE_LOG_SCHEMA)
 
 
-def load_drops(drops: Sequence[Drop], lines_of: Callable[[Sequence[Drop]], DataFrame], warehouse: Warehouse) -> None:
-    """Load ``drops``, which come oldest first, taking their numbered lines from ``lines_of``."""
+def load_drops(drops: Sequence[Drop], warehouse: Warehouse) -> None:
+    """Load ``drops``, which come oldest first, and file them away."""
     for start in range(0, len(drops), FILES_PER_BATCH):
         batch = drops[start : start + FILES_PER_BATCH]
         verdicts = _logged_verdicts(batch, warehouse)
         new = list({drop.key: drop for drop in batch if drop.key not in verdicts}.values())
         if new:
             with scratch_scope(warehouse.spark):
-                verdicts |= _load_new(new, lines_of([drop for drop in new if drop.table_name is not None]), warehouse)
+                verdicts |= _load_new(new, warehouse)
         files = FileSystem(warehouse.spark, warehouse.archive_folder)
         for drop in batch:
             _file_away(drop, verdicts[drop.key], warehouse, files)
@@ -89,8 +88,9 @@ def _logged_verdicts(drops: Sequence[Drop], warehouse: Warehouse) -> dict[tuple,
     return {(row.file_name, row.dropped_at): Verdict(*row) for row in logged}
 
 
-def _load_new(drops: Sequence[Drop], lines: DataFrame, warehouse: Warehouse) -> dict[tuple, Verdict]:
+def _load_new(drops: Sequence[Drop], warehouse: Warehouse) -> dict[tuple, Verdict]:
     spark = warehouse.spark
+    lines = read_lines(spark, [drop for drop in drops if drop.table_name is not None])
     inspection = inspect_files(lines)
     findings = {(row.file_name, row.dropped_at): row for row in inspection.collect()}
     names = local_frame(spark, {(drop.file_name,) for drop in drops}, "file_name string")

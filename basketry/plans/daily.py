@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry import schemas
-from basketry.dataset import silver_dataset
+from basketry.dataset import SilverDataset
 from basketry.operators.quality import stack
 from basketry.plans.bronze import load_bronze
 from basketry.plans.gold import refresh_gold
@@ -33,7 +33,7 @@ def run_daily(spark: SparkSession, inbound: str, warehouse_folder: str) -> DataF
     with _layer("silver"):
         refresh_silver({table: warehouse.text_table(table) for table in schemas.BRONZE}, warehouse.silver)
     with _layer("gold"):
-        refresh_gold(silver_dataset(warehouse.silver), warehouse.gold, with_pairs=True)
+        refresh_gold(SilverDataset(warehouse.silver), warehouse.gold, with_pairs=True)
     return table_sizes(warehouse)
 
 
@@ -44,10 +44,8 @@ def table_sizes(warehouse: Warehouse) -> DataFrame:
         "silver": {table: warehouse.silver.read(table, schema) for table, schema in schemas.SILVER.items()},
         "gold": {table: warehouse.gold.read(table) for table in warehouse.gold.tables()},
     }
-    sizes = {
-        layer: stack({table: _size(rows) for table, rows in tables.items()}) for layer, tables in layers.items() if tables
-    }
-    return stack(sizes, "layer")
+    sizes = {layer: {name: _size(rows) for name, rows in tables.items()} for layer, tables in layers.items()}
+    return stack({layer: stack(tables) for layer, tables in sizes.items() if tables}, "layer")
 
 
 def _size(rows: DataFrame) -> DataFrame:

@@ -91,4 +91,4 @@ def flatten_v1(gold: Store) -> DataFrame:
 
 
 def _pair_table(lines: DataFrame) -> DataFrame:
-    return clustered(baskets.fact_market_basket(lines), *baskets.PAIR_KEY)
+    return clustered(materialize(baskets.fact_market_basket(lines)), *baskets.PAIR_KEY)

@@ -14,12 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry import schemas
-from basketry.functions.labels import time_slot_id
 from basketry.operators import cleansing
 from basketry.operators.baskets import PAIR_THRESHOLD, as_pair_table, basket_members
 from basketry.operators.cooccurrence import GROUP_WIDTH, add_wide_groups, pairs_in_array
 from basketry.operators.skew import spread
-from basketry.operators.versions import merge_deliveries, merge_products, with_load_span
+from basketry.operators.versions import merge_deliveries, merge_products, with_load_span, with_order_keys
 from basketry.plans.silver import quarantine_of
 from basketry.schemas import LOADED_AT
 from basketry.sources.scratch import materialize, scratch_scope
@@ -45,7 +44,7 @@ def backfill(store: Store, step: Step, *inputs: DataFrame, batches: int = 3) ->
     span = (last - first) // batches + timedelta(microseconds=1)
     for start, end in pairwise(first + number * span for number in range(batches + 1)):
         in_span = (F.col(LOADED_AT) >= _load_time(start)) & (F.col(LOADED_AT) < _load_time(end))
-        apply_once(store, f"{start:%Y%m%dT%H%M%S.%f}-{end:%Y%m%dT%H%M%S.%f}", step, *(rows.where(in_span) for rows in inputs))
+        apply_once(store, f"loads from {start} to {end}", step, *(rows.where(in_span) for rows in inputs))
     return store
 
 
@@ -72,10 +71,9 @@ def upsert_products(store: Store, batch: Batch, exports: DataFrame) -> None:
 
 def update_order_items(store: Store, batch: Batch, headers: DataFrame, lines: DataFrame) -> None:
     """Step: keep ``fact_order_items``. Lines wait in ``pending_lines`` for their header, and follow its corrections."""
-    slot = time_slot_id(F.col("order_dow"), F.col("order_hour_of_day")).alias("time_slot_id")
-    before, after = merge_by_order(store, batch, "orders", headers.select("order_id", "user_id", slot, LOADED_AT))
-    inherited = ["order_id", "user_id", "time_slot_id", "first_loaded_at"]
-    corrected = materialize(before.select(*inherited).subtract(after.select(*inherited)).select("order_id"))
+    inherited = ["order_id", "user_id", "time_slot_id"]
+    before, after = merge_by_order(store, batch, "orders", with_order_keys(headers).select(*inherited, LOADED_AT))
+    corrected = materialize(before.drop("last_loaded_at").subtract(after.drop("last_loaded_at")).select("order_id"))
 
     lines = lines.select(*schemas.data_columns(schemas.ORDER_LINES), LOADED_AT)
     untouched = lines.select("order_id").distinct().join(after, "order_id", "left_anti")
@@ -83,7 +81,7 @@ def update_order_items(store: Store, batch: Batch, headers: DataFrame, lines: Da
 
     def as_fact(rows: DataFrame) -> DataFrame:
         available_at = F.greatest(LOADED_AT, "first_loaded_at").alias("available_at")
-        return rows.join(orders, "order_id").select(*inherited[:3], *lines.columns[1:], available_at)
+        return rows.join(orders, "order_id").select(*inherited, *lines.drop("order_id").columns, available_at)
 
     released = materialize(store.read("pending_lines", lines.schema, matching=after.select("order_id")))
     restated = store.read("fact_order_items", as_fact(lines).schema, matching=corrected).select(*lines.columns)
@@ -114,11 +112,12 @@ def update_pair_counts(store: Store, batch: Batch, lines: DataFrame, width: int
 
     old, new = F.when(~F.col("is_new"), -1), F.when(size <= width, 1)
     versions = members.join(changed, "group").withColumn("sign", F.explode(F.array(old, new))).dropna(subset="sign")
-    baskets = spread(versions, "group").groupBy("group", "sign").agg(F.sort_array(F.collect_list("item")).alias("items"))
-    changes = pairs_in_array(baskets, "items", "sign").groupBy("a", "b").agg(F.sum("sign").alias("shared"))
-    changes = materialize(changes.where(F.col("shared") != 0))
-    stored = store.read("pair_counts", changes.schema, matching=changes.select("a", "b"))
-    batch.upsert("pair_counts", stored.union(changes).groupBy("a", "b").agg(F.sum("shared").alias("shared")), ["a", "b"])
+    items = F.sort_array(F.collect_list("item"))
+    baskets = spread(versions, "group").groupBy("group", "sign").agg(items.alias("items"))
+    changes = pairs_in_array(baskets, "items", "sign").select("a", "b", "sign")
+    # The counts grow with the catalogue, not with history, and a batch touches most of them. So they are rewritten.
+    merged = store.read("pair_counts", "a bigint, b bigint, shared bigint").union(changes)
+    batch.replace("pair_counts", merged.groupBy("a", "b").agg(F.sum("shared").alias("shared")))
 
 
 def stored_market_basket(store: Store, more_than: int = PAIR_THRESHOLD) -> DataFrame:

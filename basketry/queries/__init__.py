@@ -1,9 +1,13 @@
 """Ready-to-run reports and jobs. Each is a function of a session and a data folder that returns a DataFrame.
 
 Jobs that write do so in scratch space here; the functions in ``plans`` and ``streaming`` take a lasting location.
-Where plain SQL can state a result, ``sql/<name>.sql`` does so for DuckDB, and the tests hold the two against each other.
+Where plain SQL can state a result, ``sql/<name>.sql`` does so for DuckDB, and the tests compare the two.
 """
 
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
 from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +17,17 @@ from basketry.sources.scratch import scratch_path
 from basketry.sources.store import Store
 
 
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of this package's modules, by name."""
+    modules = (import_module(f"{__package__}.{found.name}") for found in pkgutil.iter_modules(__path__))
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
 def plain_sql(name: str) -> str:
     """The DuckDB statement of a query, over views that are named like the Parquet tables."""
     folder = files(__package__) / "sql"

@@ -39,5 +39,6 @@ def order_items_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_basket_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the product pair table batch by batch, without recounting unchanged orders."""
-    store = incremental.backfill(scratch_store(spark), incremental.update_pair_counts, open_dataset(spark, data_dir).lines)
+    lines = open_dataset(spark, data_dir).lines
+    store = incremental.backfill(scratch_store(spark), incremental.update_pair_counts, lines)
     return incremental.stored_market_basket(store)

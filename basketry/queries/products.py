@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from basketry.dataset import open_dataset
 from basketry.operators import products
 from basketry.operators.baskets import fact_market_basket
+from basketry.operators.customers import user_product_history
 
 
 def best_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,3 +54,15 @@ def product_substitutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What customers buy instead of a product, from swaps within an aisle between consecutive orders."""
     data = open_dataset(spark, data_dir)
     return products.product_substitutes(data.orders, data.lines, data.products)
+
+
+def product_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each product's buyers who bought it again, among those who came back to the shop."""
+    data = open_dataset(spark, data_dir)
+    return products.product_retention(user_product_history(data.orders, data.lines))
+
+
+def gateway_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products in first baskets, with the share of their buyers who became high-frequency customers."""
+    data = open_dataset(spark, data_dir)
+    return products.gateway_products(data.orders, data.lines, data.products)

@@ -97,3 +97,16 @@ def late_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long before or after their header lines are loaded, which tells how long a load must wait."""
     data = open_dataset(spark, data_dir)
     return quality.late_line_report(data.lines, data.headers)
+
+
+def load_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's load of headers and of lines against the two weeks before, to catch lost and doubled deliveries."""
+    data = open_dataset(spark, data_dir)
+    tables = {"order_headers": data.headers, "order_products": data.lines}
+    return stack({table: quality.load_volumes(rows) for table, rows in tables.items()})
+
+
+def ambiguous_product_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that cannot be told apart by name, with their sales and the one that should keep the name."""
+    data = open_dataset(spark, data_dir)
+    return quality.ambiguous_product_names(data.products, data.lines)

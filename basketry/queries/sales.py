@@ -69,3 +69,8 @@ def approx_basket_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quartiles and tail of basket size and of days between orders, per weekday."""
     data = open_dataset(spark, data_dir)
     return sketches.approx_basket_quantiles(data.orders, data.lines)
+
+
+def cart_position_reorders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the reorder rate changes from the first product in the cart to the last."""
+    return sales.cart_position_reorders(open_dataset(spark, data_dir).items)

@@ -1,8 +1,10 @@
 WITH firsts AS (
-    SELECT *, count(*) OVER (PARTITION BY product_id) AS n FROM (SELECT order_id, unnest(earlier) AS product_id FROM steps)
+    SELECT *, count(*) OVER (PARTITION BY product_id) AS n
+    FROM (SELECT order_id, unnest(earlier) AS product_id FROM steps)
 ),
 thens AS (
-    SELECT *, count(*) OVER (PARTITION BY product_id) AS n FROM (SELECT order_id, unnest(later) AS product_id FROM steps)
+    SELECT *, count(*) OVER (PARTITION BY product_id) AS n
+    FROM (SELECT order_id, unnest(later) AS product_id FROM steps)
 )
 SELECT
     firsts.product_id,

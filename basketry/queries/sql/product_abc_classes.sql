@@ -6,7 +6,9 @@ SELECT
          WHEN 100 * (so_far - line_count) < 95 * total THEN 'B'
          ELSE 'C' END AS abc_class
 FROM (
-    SELECT *, row_number() OVER ranking AS rank_no, sum(line_count) OVER ranking AS so_far, sum(line_count) OVER () AS total
-    FROM (SELECT product_id, count(order_id) AS line_count FROM products LEFT JOIN items USING (product_id) GROUP BY ALL)
+    SELECT *, row_number() OVER ranking
+        AS rank_no, sum(line_count) OVER ranking AS so_far, sum(line_count) OVER () AS total
+    FROM (SELECT product_id, count(order_id) AS line_count
+          FROM products LEFT JOIN items USING (product_id) GROUP BY ALL)
     WINDOW ranking AS (ORDER BY line_count DESC, product_id)
 )

@@ -1,5 +1,6 @@
 WITH RECURSIVE nodes AS (
-    SELECT a AS product_id, count(*) AS companion_count, CAST(sum(shared) AS BIGINT) AS total_weight, count(*) OVER () AS m
+    SELECT a AS product_id, count(*) AS companion_count, CAST(sum(shared) AS BIGINT) AS total_weight,
+        count(*) OVER () AS m
     FROM pairs
     GROUP BY a
 ),

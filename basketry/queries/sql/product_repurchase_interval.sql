@@ -1,5 +1,6 @@
 WITH dated AS (
-    SELECT *, sum(coalesce(days_since_prior_order, 0)) OVER (PARTITION BY user_id ORDER BY order_number, order_id) AS on_day
+    SELECT *,
+        sum(coalesce(days_since_prior_order, 0)) OVER (PARTITION BY user_id ORDER BY order_number, order_id) AS on_day
     FROM current_orders
     WHERE user_id IS NOT NULL AND order_number IS NOT NULL
 ),

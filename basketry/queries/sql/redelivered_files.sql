@@ -1,5 +1,6 @@
 WITH files AS (
-    SELECT file_name, dropped_at, list(coalesce(line_text, '') ORDER BY line_no) AS content FROM inbound_lines GROUP BY ALL
+    SELECT file_name, dropped_at, list(coalesce(line_text, '') ORDER BY line_no) AS content
+    FROM inbound_lines GROUP BY ALL
 )
 SELECT
     file_name, dropped_at,

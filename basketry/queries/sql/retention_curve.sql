@@ -9,5 +9,6 @@ FROM (
     FROM current_orders
     WHERE user_id IS NOT NULL AND order_number IS NOT NULL
 )
-LEFT JOIN (SELECT order_id, count(*) AS lines, sum(is_reorder) AS reorders FROM items GROUP BY order_id) USING (order_id)
+LEFT JOIN (SELECT order_id, count(*) AS lines, sum(is_reorder) AS reorders FROM items GROUP BY order_id)
+    USING (order_id)
 GROUP BY nth_order

@@ -60,7 +60,8 @@ pairs AS (
     HAVING a <> b AND shared > 10
 ),
 companions AS (
-    SELECT a, b, shared, product_name, CAST(row_number() OVER (PARTITION BY a ORDER BY shared DESC, b) AS INTEGER) AS rank_no
+    SELECT a, b, shared, product_name, CAST(row_number() OVER (PARTITION BY a ORDER BY shared DESC, b) AS INTEGER)
+        AS rank_no
     FROM pairs JOIN products ON product_id = b
 ),
 numbered_baskets AS (

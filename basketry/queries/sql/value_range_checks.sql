@@ -8,7 +8,8 @@ WITH verdicts AS (
         ]) AS allowed
     FROM order_headers
     UNION ALL
-    SELECT _etl_load_datetime, unnest(['add_to_cart_order', 'reordered']), unnest([add_to_cart_order >= 1, reordered IN (0, 1)])
+    SELECT _etl_load_datetime, unnest(['add_to_cart_order', 'reordered']),
+        unnest([add_to_cart_order >= 1, reordered IN (0, 1)])
     FROM order_products
 )
 SELECT

@@ -21,8 +21,9 @@ def silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_aisles_departments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed rows of both lookup tables; rows with an invalid id are quarantined."""
-    store = _cleaned(spark, data_dir, "aisles", "departments")
-    return stack({name: store.read(name).toDF("lookup_id", "lookup_name", LOADED_AT) for name in ("aisles", "departments")})
+    tables = ("aisles", "departments")
+    store = _cleaned(spark, data_dir, *tables)
+    return stack({table: store.read(table).toDF("lookup_id", "lookup_name", LOADED_AT) for table in tables})
 
 
 def clean_products(spark: SparkSession, data_dir: str) -> DataFrame:

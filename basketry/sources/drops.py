@@ -77,33 +77,24 @@ def route_files(spark: SparkSession, inbound: str) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, drops: Sequence[Drop]) -> DataFrame:
-    """The text of the drops as ``file_name, dropped_at, line_no, line_text``, with lines numbered from 1."""
-    text = spark.read.text([escape_glob(part.path) for drop in drops for part in drop.parts])
-    return number_lines(with_origin(text), drops)
+    """The text of the drops as ``file_name, dropped_at, line_no, line_text``, with lines numbered from 1.
 
-
-def with_origin(text: DataFrame) -> DataFrame:
-    """Label the rows of a text source, batch or stream, with the file and the split that they were read from."""
-    return text.select(
-        F.col("_metadata.file_path").alias("uri"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("line_text"),
-    )
-
-
-def number_lines(text: DataFrame, drops: Sequence[Drop]) -> DataFrame:
-    """Turn the unshuffled output of :func:`with_origin` into numbered lines, without gathering a file in one task.
-
-    Lines are numbered within their split as they are read. The line counts of the splits before it give the offset.
+    Files are read once, in parallel splits, into scratch space. Lines are numbered within their split as they are read,
+    and the line counts of the splits before it give the offset, so no file is gathered in one task.
     """
     parts = local_frame(
-        text.sparkSession,
+        spark,
         [(*drop.key, part_no, part.uri) for drop in drops for part_no, part in enumerate(drop.parts)],
         "file_name string, dropped_at timestamp_ntz, part_no int, uri string",
     )
-    positioned = text.withColumn("position", F.monotonically_increasing_id()).join(parts, "uri", "left")
+    text = spark.read.text([escape_glob(part.path) for drop in drops for part in drop.parts]).select(
+        F.col("_metadata.file_path").alias("uri"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("position"),
+        F.col("value").alias("line_text"),
+    )
     file_name = F.coalesce("file_name", F.raise_error(F.concat(F.lit("text of no known drop: "), "uri")))
-    lines = materialize(positioned.withColumn("file_name", file_name).drop("uri"))
+    lines = materialize(text.join(parts, "uri", "left").withColumn("file_name", file_name).drop("uri"))
 
     split_key = [*FILE_KEY, "part_no", "split_start"]
     splits = lines.groupBy(*split_key).agg(F.count("*").alias("lines"), F.max("position").alias("last_position"))

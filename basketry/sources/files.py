@@ -47,6 +47,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def any_match(self, pattern: str) -> bool:
+        """Whether a path with wildcards matches anything."""
+        return bool(self._fs.globStatus(self._path(pattern)))
+
     def size(self, path: str) -> int:
         """The bytes in a file, or in everything below a folder."""
         return self._fs.getContentSummary(self._path(path)).getLength()

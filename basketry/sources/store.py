@@ -59,8 +59,10 @@ class Store:
             raise ValueError(f"batch {name!r} is already published in {self.root}")
         batch = Batch(self)
         yield batch
-        manifest = f"{self.root}/_manifests/{len(self._batches):012d}-{safe_name(name)}.json"
-        self._files.write_text(manifest, json.dumps(batch.tables, indent=1))
+        numbered = f"{self.root}/_manifests/{len(self._batches):012d}"
+        if self._files.any_match(f"{escape_glob(numbered)}-*"):
+            raise RuntimeError(f"another job has published to {self.root} since it was opened")
+        self._files.write_text(f"{numbered}-{safe_name(name)}.json", json.dumps(batch.tables, indent=1))
         self._batches.add(safe_name(name))
         self._tables = batch.tables
 

@@ -1,6 +1,7 @@
 """A folder of plain Parquet tables, such as an export from another warehouse: one ``<name>.parquet`` per table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from basketry import schemas
@@ -19,10 +20,18 @@ TEXT_TABLES = {table: "bronze_" + table.replace("__", "_") for table in schemas.
 MAX_BYTES_PER_TRIGGER = 256 * 2**30
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes every new file. By default, Spark skips one that is a week older than the newest."""
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
 class TableFolder:
     """Reads the tables with their declared schemas, as batches or, with ``streaming``, as streams of their files."""
 
     def __init__(self, spark: SparkSession, folder: str, streaming: bool = False):
+        if streaming and escape_glob(folder) != folder:
+            # Spark's file stream would read every file of a micro-batch several times.
+            raise ValueError(f"cannot stream from a path with wildcard characters: {folder}")
         self._spark = spark
         self._folder = escape_glob(folder.rstrip("/"))
         self._streaming = streaming
@@ -41,5 +50,5 @@ class TableFolder:
         if not self._streaming:
             return self._spark.read.schema(schema).parquet(f"{self._folder}/{name}.parquet")
         # A stream takes a folder or a pattern. The braces make it a pattern, so that a single file works too.
-        reader = self._spark.readStream.schema(schema).option("maxBytesPerTrigger", MAX_BYTES_PER_TRIGGER)
+        reader = file_stream(self._spark).schema(schema).option("maxBytesPerTrigger", MAX_BYTES_PER_TRIGGER)
         return reader.parquet(f"{self._folder}/{{{name}.parquet}}")

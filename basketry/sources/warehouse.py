@@ -29,7 +29,7 @@ class Warehouse:
         return [name.removeprefix(_TEXT_TABLE_PREFIX) for name in stored if name.startswith(_TEXT_TABLE_PREFIX)]
 
     def text_table(self, table: str) -> DataFrame:
-        """One of the usual bronze tables in its declared schema: empty if never loaded, null in columns that it lacks."""
+        """One of the six usual text tables in its declared schema: empty if never loaded, null in missing columns."""
         schema = schemas.BRONZE[table]
         stored = self.bronze.read(stored_text_table(table), schema)
         missing = F.lit(None).cast("string")

@@ -1,36 +1,34 @@
 """Load CSV drops as they arrive."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from basketry.plans.bronze import load_drops
-from basketry.sources.drops import CSV_ENDING, Drop, list_drops, number_lines, with_origin
+from basketry.sources.drops import CSV_ENDING, list_drops
 from basketry.sources.files import escape_glob
+from basketry.sources.tables import file_stream
 from basketry.sources.warehouse import Warehouse
 from basketry.streaming.runner import start_writer
 
+# A stream must declare its source's fixed schema. No file content is read through it.
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def stream_drops(inbound: str, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Read the inbound folder as a stream of text, and load or set aside each CSV file by the rules of the batch load.
+    """Follow the inbound folder as a stream of CSV files, and load each as text or set it aside, like the batch load.
 
-    The stream's checkpoint remembers which paths were consumed, so new content needs a new delivery folder. The file
-    log guards against a micro-batch that is delivered twice; files that it had already archived are skipped.
+    The stream's rows are files, not lines, because a file is judged whole and brings its own columns. The checkpoint
+    remembers which paths were consumed, so new content needs a new delivery folder. The file log guards against a
+    micro-batch that is delivered twice.
     """
     spark = warehouse.spark
-    pattern = f"{escape_glob(inbound.rstrip('/'))}/{{*{CSV_ENDING},*/*{CSV_ENDING}}}"
-    text = with_origin(spark.readStream.option("ignoreMissingFiles", True).option("maxFileAge", "36500d").text(pattern))
+    loose_or_delivered = f"{escape_glob(inbound.rstrip('/'))}/{{*,*[0-9]/*}}{CSV_ENDING}"
+    reader = file_stream(spark).format("binaryFile").schema(BINARY_FILE_SCHEMA).option("ignoreMissingFiles", True)
+    files = reader.load(loose_or_delivered).select("_metadata.file_path")
 
     def on_batch(arrived: DataFrame, _: int) -> None:
-        uris = {row.uri for row in arrived.select("uri").distinct().toLocalIterator()}
-
-        def lines_of(drops: Sequence[Drop]) -> DataFrame:
-            wanted = F.col("uri").isin([part.uri for drop in drops for part in drop.parts])
-            return number_lines(arrived.where(wanted), drops)
-
-        complete = [drop for drop in list_drops(spark, inbound) if all(part.uri in uris for part in drop.parts)]
-        load_drops(complete, lines_of, warehouse)
+        uris = {row.file_path for row in arrived.collect()}
+        waiting = list_drops(spark, inbound)
+        load_drops([drop for drop in waiting if all(part.uri in uris for part in drop.parts)], warehouse)
 
-    return start_writer(text.writeStream.foreachBatch(on_batch), f"{warehouse.bronze.root}/_stream", every)
+    return start_writer(files.writeStream.foreachBatch(on_batch), f"{warehouse.bronze.root}/_stream", every)

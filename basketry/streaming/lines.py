@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from basketry.functions.labels import time_slot_id
+from basketry.functions.labels import UNKNOWN
 from basketry.functions.measures import line_counts
 from basketry.operators import cleansing
-from basketry.operators.star import with_categories
+from basketry.operators.skew import join_salted
 from basketry.operators.time_joins import join_latest_within
+from basketry.operators.versions import with_order_keys
 from basketry.plans.silver import quarantine_of
 from basketry.schemas import LOADED_AT, ORDER_LINES
+from basketry.sources.scratch import materialize
 from basketry.sources.store import Batch, Store
 from basketry.streaming.runner import start_stream
 
@@ -53,10 +55,11 @@ def stream_order_items(
     A line is written at once, as unmatched if need be, and is revised when a header of its order arrives. Spark's own
     stream-stream join would instead drop what comes after the watermark and hold back the last unmatched lines.
     """
-    slot = time_slot_id(F.col("order_dow"), F.col("order_hour_of_day")).alias("time_slot_id")
     line = F.struct("order_id", "product_id", "add_to_cart_order", F.col(LOADED_AT).alias("line_loaded_at"))
-    header = F.struct("order_id", F.col(LOADED_AT).alias("header_loaded_at"), "user_id", slot)
-    both = lines.select(line.alias("line")).unionByName(headers.select(header.alias("header")), allowMissingColumns=True)
+    header = F.struct("order_id", F.col(LOADED_AT).alias("header_loaded_at"), "user_id", "time_slot_id")
+    both = lines.select(line.alias("line")).unionByName(
+        with_order_keys(headers).select(header.alias("header")), allowMissingColumns=True
+    )
 
     def step(store: Store, batch: Batch, arrived: DataFrame) -> None:
         new_lines = arrived.where(F.col("line").isNotNull()).select("line.*")
@@ -83,8 +86,10 @@ def stream_department_weeks(
 
     The state is a row per week and department, so it needs no watermark and a late line counts in its own week.
     """
+    # Stateful streams run without adaptive execution, so nothing would split a best seller's lines in the join.
+    labelled = join_salted(lines, materialize(catalogue.select("product_id", "department")), "product_id", "left")
     week_start = F.trunc(F.col(LOADED_AT).cast("date"), "week").alias("week_start")
-    totals = with_categories(lines, catalogue).groupBy(week_start, "department").agg(*line_counts())
+    totals = labelled.fillna(UNKNOWN, ["department"]).groupBy(week_start, "department").agg(*line_counts())
 
     def step(_: Store, batch: Batch, changed: DataFrame) -> None:
         batch.upsert("department_weeks", changed, ["week_start", "department"])

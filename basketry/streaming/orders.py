@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from basketry.functions.labels import time_slot_id, user_segment
+from basketry.functions.labels import user_segment
 from basketry.operators.star import GAP
+from basketry.operators.versions import with_order_keys
 from basketry.plans.incremental import merge_by_order
 from basketry.schemas import LOADED_AT
 from basketry.sources.scratch import materialize
@@ -15,8 +16,8 @@ from basketry.streaming.runner import start_stream
 
 def stream_order_trend(headers: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep ``slot_counts``: the orders per time slot. A corrected header moves its order from one slot to another."""
-    slot = time_slot_id(F.col("order_dow"), F.col("order_hour_of_day")).alias("time_slot_id")
-    return start_stream(headers.select("order_id", slot, LOADED_AT), store, _update_slot_counts, every)
+    slots = with_order_keys(headers).select("order_id", "time_slot_id", LOADED_AT)
+    return start_stream(slots, store, _update_slot_counts, every)
 
 
 def stream_user_profiles(headers: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:

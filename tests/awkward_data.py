@@ -18,7 +18,7 @@ from basketry.sources.tables import TEXT_TABLES, TYPED_TABLES
 
 # Half past two does not exist on this day in North American time zones.
 START = datetime(2025, 3, 9, 2, 30, 0, 250)
-BEST_SELLER, GUEST, HUGE_ORDER, PRODUCT_COUNT = 1, 7, 2**40, 640
+BEST_SELLER, UNLISTED, GUEST, HUGE_ORDER, PRODUCT_COUNT = 1, 5, 7, 2**40, 640
 
 ODD_INTEGERS = (
     *(None, "", " ", " 7", "+7 ", "007", "-0", "-3", "0" * 30 + "5", "127", "128", "2147483648", str(2**63 - 1)),
@@ -57,9 +57,9 @@ def _typed_tables(chance: random.Random) -> dict[str, list[tuple]]:
         return chance.choice(odd or (None,)) if chance.random() < 0.06 else value
 
     products = [(BEST_SELLER, FEATURED_PRODUCT.upper() + "  ", 1, 1, START)] + [
-        (number, sometimes(f"product {number}", *ODD_NAMES), sometimes(number % 7, None, 99), sometimes(number % 5), START)
-        for number in range(2, PRODUCT_COUNT)
-        if number != 5
+        (n, sometimes(f"product {n}", *ODD_NAMES), sometimes(n % 7, None, 99), sometimes(n % 5), START)
+        for n in range(2, PRODUCT_COUNT)
+        if n != UNLISTED
     ]
     headers, lines = [], []
     order_ids = iter(chance.sample(range(-50, 5000), 2000))
@@ -85,9 +85,9 @@ def _typed_tables(chance: random.Random) -> dict[str, list[tuple]]:
         headers.append((HUGE_ORDER + number, GUEST, "prior", 40, 3, 9, 1.0, day(5)))
         held = range(number, PRODUCT_COUNT, 1 + number)
         lines += [(HUGE_ORDER + number, product, product, 0, "bulk.csv", day(product % 50)) for product in held] * 2
-    long_name = "long " * 25
+    aisles = ("fruit", "Fruit ", None, "long " * 25 + "a", "long " * 25 + "b", "")
     return {
-        "aisles": [(n, name, START) for n, name in enumerate(("fruit", "Fruit ", None, long_name + "a", long_name + "b", ""))],
+        "aisles": [(n, name, START) for n, name in enumerate(aisles)],
         "departments": [(n, name, START) for n, name in enumerate(("fresh", None, "Unknown", "🥛" * 120))],
         "products": products,
         "orders": headers,
@@ -126,9 +126,10 @@ def _file_lines(text: dict[str, list[tuple]], chance: random.Random) -> list[tup
         first = ["﻿" + ",".join(columns), *(",".join(record) for record in records[::2]), "9", ",".join(columns)]
         second = [None, "  ", ",".join(columns[::-1]), *(",".join(record[::-1]) for record in records[1::2]), ""]
         files += [(f"{table}.csv", 1, first), (f"{table}.csv", 2, second)]
+    long_field = field('b",' * 9000)
     files += [
         ("products.csv", 0, ["product_id,colour", '1,"unclosed', "2,red,extra"]),
-        ("products.csv", 3, ["product_id,product_name,colour", '1,5" nail "x",red', '2, "a",', '3,"""","' + 'b""' * 9000 + '"']),
+        ("products.csv", 3, ["product_id,product_name,colour", '1,5" a""b,red', '2, "a",', f'3,"""",{long_field}']),
         ("products.csv", 4, ["product_name,product_id,product_name", "first,1,second", "\t"]),
         ("orders.csv", 3, ["order_id", "1", "2,", "3,,"]),
         ("orders.csv", 4, ['"order_id"x', "1,2,3", '"4" ']),

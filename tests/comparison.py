@@ -1,6 +1,9 @@
-"""Holding a Spark result against a DuckDB statement."""
+"""Helpers for holding a Spark result against DuckDB or plain Python, and for looking at its plan."""
 
+import io
 import math
+from collections import defaultdict
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -34,6 +37,22 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def grouped_sets(pairs) -> dict:
+    """The set of values of each key, without nulls on either side."""
+    sets = defaultdict(set)
+    for key, value in pairs:
+        if key is not None and value is not None:
+            sets[key].add(value)
+    return sets
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan. After ``collect``, it is the one that adaptive execution settled on."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def _sort_key(row: tuple) -> tuple:
     return tuple((value is None, round(value, 7) if isinstance(value, float) else value) for value in row)
 
