@@ -63,7 +63,6 @@ def user_segment(orders: Column, high: int = HIGH_FREQUENCY_ORDERS, medium: int
 
 
 def order_category_id(eval_set: Column) -> Column:
-    """The category id of an ``eval_set`` value; 0 for null and for anything unrecognised."""
-    text = comparable(eval_set)
-    matches = (F.when(text == name, category) for name, category in CATEGORY_OF_EVAL_SET.items())
+    """The category id of an ``eval_set`` value, ignoring case and trailing spaces; 0 for anything unrecognised."""
+    matches = (F.when(eval_set.rlike(rf"(?i)^{name} *\z"), category) for name, category in CATEGORY_OF_EVAL_SET.items())
     return F.coalesce(*matches, F.lit(UNCATEGORISED)).cast("tinyint")

@@ -6,7 +6,7 @@ spills like any other, and after each level a basket is cut down to the products
 
 from collections.abc import Iterator
 from fractions import Fraction
-from functools import reduce
+from functools import partial, reduce
 from itertools import islice
 from math import ceil
 
@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.operators.baskets import PAIR_THRESHOLD, basket_members
-from basketry.operators.cooccurrence import count_pairs, pairs_in_array
-from basketry.operators.skew import spread
+from basketry.operators.cooccurrence import GROUP_WIDTH, count_pairs, pairs_in_array
+from basketry.operators.skew import split_large_groups, spread
 from basketry.sources.scratch import materialize
 
 
@@ -73,16 +73,17 @@ def _levels(members: DataFrame, singles: DataFrame, least: int) -> Iterator[Data
 
     A projected row stands for ``baskets`` baskets that hold ``prefix`` and could extend it by the products in ``rest``.
     """
-    no_items = F.array().cast("array<bigint>")
-    projected = members.groupBy("group").agg(F.collect_set("item").alias("rest"))
-    projected = projected.select(no_items.alias("prefix"), "rest", F.lit(1).alias("baskets"))
-    level = materialize(count_pairs(members, least - 1).withColumn("prefix", no_items))
+    level = materialize(count_pairs(members, least - 1).withColumn("prefix", F.array().cast("array<bigint>")))
+    project = partial(_project_baskets, members)
     while not level.isEmpty():
         yield level
-        projected = materialize(_project(projected, _extensions(level, singles)))
+        extensible = project(_extensions(level, singles)).where(F.size("rest") > 1)
+        equal_rows = extensible.groupBy("prefix", F.sort_array("rest").alias("rest"))
+        projected = materialize(equal_rows.agg(F.sum("baskets").alias("baskets")))
         candidates = pairs_in_array(spread(projected, "prefix", "rest"), "rest", "prefix", "baskets")
         counts = candidates.groupBy("prefix", "a", "b").agg(F.sum("baskets").alias("shared"))
         level = materialize(counts.where(F.col("shared") >= least))
+        project = partial(_project, projected)
 
 
 def _extensions(level: DataFrame, singles: DataFrame) -> DataFrame:
@@ -100,14 +101,30 @@ def _extensions(level: DataFrame, singles: DataFrame) -> DataFrame:
     return materialize(lists.where(F.size("extensions") > 1))
 
 
+def _project_baskets(members: DataFrame, extensions: DataFrame) -> DataFrame:
+    """The first projection. A wide basket is never gathered; the extensions of its products are looked up in it."""
+    narrow, wide = split_large_groups(members, ["group"], GROUP_WIDTH)
+    baskets = spread(narrow, "group").groupBy("group").agg(F.collect_set("item").alias("rest"))
+    projected = _project(baskets.select(F.array().alias("prefix"), "rest", F.lit(1).alias("baskets")), extensions)
+    if wide is None:
+        return projected
+    wide = materialize(wide.distinct())
+    looked_up = (
+        wide.select("group", F.array("item").alias("prefix"))
+        .join(extensions, "prefix")
+        .withColumn("item", F.explode("extensions"))
+        .join(wide, ["group", "item"], "left_semi")
+        .groupBy("group", "prefix")
+        .agg(F.collect_list("item").alias("rest"))
+    )
+    return projected.union(looked_up.select("prefix", "rest", F.lit(1)))
+
+
 def _project(projected: DataFrame, extensions: DataFrame) -> DataFrame:
-    """Move one product from ``rest`` to ``prefix``, keep only what extends the new prefix, and merge equal rows."""
+    """Move one product from ``rest`` to ``prefix`` in every way, and keep only what extends the new prefix."""
     return (
         projected.withColumn("item", F.explode("rest"))
         .withColumn("prefix", F.array_append("prefix", F.col("item")))
         .join(extensions, "prefix")
-        .withColumn("rest", F.sort_array(F.array_intersect("extensions", "rest")))
-        .where(F.size("rest") > 1)
-        .groupBy("prefix", "rest")
-        .agg(F.sum("baskets").alias("baskets"))
+        .select("prefix", F.array_intersect("extensions", "rest").alias("rest"), "baskets")
     )

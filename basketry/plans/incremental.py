@@ -51,7 +51,7 @@ def backfill(store: Store, step: Step, *inputs: DataFrame, batches: int = 3) ->
 def merge_by_order(store: Store, batch: Batch, table: str, headers: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Merge header deliveries into a table with a row per order. Returns those orders as they were and as they are."""
     deliveries = with_load_span(headers)
-    before = materialize(store.read(table, deliveries.schema, matching=headers.select("order_id").distinct()))
+    before = materialize(store.read(table, deliveries.schema, matching=headers.select("order_id")))
     return before, batch.upsert(table, merge_deliveries(before.union(deliveries), "order_id"), ["order_id"])
 
 
@@ -96,7 +96,7 @@ def update_pair_counts(store: Store, batch: Batch, lines: DataFrame, width: int
     pair above it. A basket that grows wider takes its pairs out again and is listed in ``wide_baskets`` instead.
     """
     arriving = basket_members(lines)
-    known = store.read("basket_members", arriving.schema, matching=arriving.select("group").distinct())
+    known = store.read("basket_members", arriving.schema, matching=arriving.select("group"))
     members = materialize(
         known.withColumn("is_new", F.lit(False))
         .union(arriving.withColumn("is_new", F.lit(True)))

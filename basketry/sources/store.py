@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from basketry.session import local_frame
 from basketry.sources.files import FileSystem, escape_glob, safe_name
+from basketry.sources.scratch import materialize
 
 # An upsert writes only the rows it changes. After this many, they are folded together to keep reads cheap.
 MAX_UPSERT_SEGMENTS = 16
@@ -43,13 +44,16 @@ class Store:
     def read(self, table: str, schema: StructType | str | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows of a table. A table that was never written is empty if its ``schema`` is given.
 
-        With ``matching``, only rows that equal one of its rows in all of its columns are returned.
+        With ``matching``, only rows that equal one of its rows in all of its columns are returned. Those keys are
+        computed first, so that Spark knows their size and need not shuffle the table if they are few.
         """
-        if table in self._tables:
-            return self._current_rows(self._tables[table], matching)
-        if schema is None:
-            raise LookupError(f"no table {table!r} in {self.root}")
-        return local_frame(self.spark, [], schema)
+        if table not in self._tables:
+            if schema is None:
+                raise LookupError(f"no table {table!r} in {self.root}")
+            return local_frame(self.spark, [], schema)
+        if matching is not None and not matching.isLocal():
+            matching = materialize(matching.distinct())
+        return self._current_rows(self._tables[table], matching)
 
     @contextmanager
     def batch(self, name: str | None = None) -> Iterator["Batch"]:

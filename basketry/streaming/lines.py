@@ -40,7 +40,7 @@ def stream_first_deliveries(lines: DataFrame, store: Store, every: str | None =
     precedence = F.struct("first_loaded_at", *nulls_last)
 
     def step(store: Store, batch: Batch, arrived: DataFrame) -> None:
-        known = store.read("first_deliveries", arrived.schema, matching=arrived.select(*key).distinct())
+        known = store.read("first_deliveries", arrived.schema, matching=arrived.select(*key))
         firsts = known.union(arrived).groupBy(*key).agg(F.min(precedence).alias("first"))
         batch.upsert("first_deliveries", firsts.select(*key, "first.*").select(*arrived.columns), key)
 
@@ -64,8 +64,8 @@ def stream_order_items(
     def step(store: Store, batch: Batch, arrived: DataFrame) -> None:
         new_lines = arrived.where(F.col("line").isNotNull()).select("line.*")
         new_headers = batch.append("headers", arrived.where(F.col("header").isNotNull()).select("header.*").distinct())
-        revised = new_headers.select("order_id").distinct()
-        touched = arrived.select(F.coalesce("line.order_id", "header.order_id").alias("order_id")).distinct()
+        revised = new_headers.select("order_id")
+        touched = arrived.select(F.coalesce("line.order_id", "header.order_id").alias("order_id"))
         known_headers = store.read("headers", new_headers.schema, matching=touched).union(new_headers)
 
         def match(waiting: DataFrame) -> DataFrame:
