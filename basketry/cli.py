@@ -1,6 +1,7 @@
 """Load a warehouse and run reports from the command line."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Sequence
 
@@ -78,7 +79,12 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run one of the listed queries on a warehouse or on a folder of Parquet tables."""
-    return all_queries()[options.name](spark, options.data)
+    query = all_queries()[options.name]
+    if not options.store:
+        return query(spark, options.data)
+    if "store_dir" not in inspect.signature(query).parameters:
+        raise SystemExit(f"{options.name} keeps no tables; use --output to save its result")
+    return query(spark, options.data, store_dir=options.store)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -109,4 +115,5 @@ def _parser() -> argparse.ArgumentParser:
     query = command("query", _query)
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("data")
+    query.add_argument("--store", help="a folder of its own in which a job keeps its tables between runs")
     return parser

@@ -1,39 +1,54 @@
 """Logistic regression on a ``label`` column, and how its quality is measured."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.session import local_frame
+from basketry.sources.store import Store
 
 HOLDOUT_FOLDS = 5
 SCORE_BINS = 10_000
 
 
+@dataclass(frozen=True)
+class Classifier:
+    """A fitted model. It is no more than its weights, so it is stored as a table and scores without a UDF."""
+
+    intercept: float
+    weights: dict[str, float]
+
+    def probability(self) -> Column:
+        """The probability that the label is 1, for rows that have the feature columns."""
+        terms = (F.col(feature) * weight for feature, weight in sorted(self.weights.items()))
+        return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
+
+    def save(self, store: Store, table: str) -> None:
+        schema = "intercept double, weights map<string, double>"
+        with store.batch() as batch:
+            batch.replace(table, local_frame(store.spark, [(self.intercept, self.weights)], schema))
+
+    @classmethod
+    def load(cls, store: Store, table: str) -> "Classifier":
+        return cls(*store.read(table).first())
+
+
 def is_held_out(user_id: Column) -> Column:
     """Whether a customer belongs to the fifth that is kept from training. It depends on nothing but the id."""
     return F.pmod(F.xxhash64(F.lit("holdout"), user_id), F.lit(HOLDOUT_FOLDS)) == 0
 
 
-def fit_classifier(examples: DataFrame, features: Sequence[str]) -> PipelineModel:
+def fit_classifier(examples: DataFrame, features: Sequence[str]) -> Classifier:
     """Fit on all examples. One neutral example of each label is added, so that a fit exists for any input."""
-    columns = examples.select(*(F.col(name).cast("double") for name in ("label", *features)))
-    neutral = [[label] + [0.0] * len(features) for label in (0.0, 1.0)]
-    stages = [
-        VectorAssembler(inputCols=list(features), outputCol="features"),
-        LogisticRegression(family="binomial", regParam=1e-3, tol=1e-5),
-    ]
-    return Pipeline(stages=stages).fit(columns.union(local_frame(examples.sparkSession, neutral, columns.schema)))
-
-
-def with_probability(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Add the model's ``probability`` that the label is 1."""
-    return model.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias("probability"))
+    rows = examples.select("label", F.array(*features).alias("features"))
+    neutral = local_frame(examples.sparkSession, [(label, [0.0] * len(features)) for label in (0, 1)], rows.schema)
+    training = rows.union(neutral).withColumn("features", array_to_vector("features"))
+    fitted = LogisticRegression(family="binomial", regParam=1e-3, tol=1e-5).fit(training)
+    return Classifier(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist(), strict=True)))
 
 
 def score_quality(scored: DataFrame, scores: Sequence[str]) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketry.models.classifier import fit_classifier, is_held_out, with_probability
+from basketry.models.classifier import fit_classifier, is_held_out
 from basketry.operators.sequences import order_sequence
 from basketry.operators.star import GAP
 from basketry.sources.scratch import materialize
@@ -48,5 +48,5 @@ def lapse_scores(orders: DataFrame, lapse_days: float = LAPSE_DAYS) -> DataFrame
     """
     examples = materialize(lapse_examples(orders, lapse_days).withColumn("held_out", is_held_out(F.col("user_id"))))
     model = fit_classifier(examples.where(F.col("label").isNotNull() & ~F.col("held_out")), FEATURES)
-    scored = with_probability(model, examples)
+    scored = examples.withColumn("probability", model.probability())
     return scored.select("order_id", "user_id", "avg_gap_so_far", "label", "held_out", "probability")

@@ -4,15 +4,14 @@ Features come only from 'prior' orders. Labels come from the customer's 'train'
 'test' orders, whose lines are withheld.
 """
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions.labels import PRIOR, TEST, TRAIN
-from basketry.models.classifier import fit_classifier, is_held_out, with_probability
+from basketry.models.classifier import Classifier, fit_classifier, is_held_out
 from basketry.operators.ordering import scan_in_order
 from basketry.operators.sequences import purchases
-from basketry.operators.skew import join_many
+from basketry.operators.skew import join_lookup, join_many
 from basketry.sources.scratch import materialize
 
 FEATURES = (
@@ -69,23 +68,24 @@ def reorder_candidates(orders: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def validate_reorder_model(candidates: DataFrame) -> tuple[PipelineModel, DataFrame]:
+def validate_reorder_model(candidates: DataFrame) -> tuple[Classifier, DataFrame]:
     """Fit on four fifths of the labelled customers. Returns the model and all labelled rows, scored by it."""
     labelled = candidates.where(F.col("label").isNotNull()).withColumn("held_out", is_held_out(F.col("user_id")))
     model = fit_classifier(labelled.where(~F.col("held_out")), FEATURES)
-    scored = with_probability(model, labelled)
+    scored = labelled.withColumn("probability", model.probability())
     return model, scored.select("user_id", "product_id", "prior_share", "label", "held_out", "probability")
 
 
-def fit_reorder_model(candidates: DataFrame) -> PipelineModel:
+def fit_reorder_model(candidates: DataFrame) -> Classifier:
     """Fit on all labelled customers."""
     return fit_classifier(candidates.where(F.col("label").isNotNull()), FEATURES)
 
 
-def predict_next_baskets(model: PipelineModel, candidates: DataFrame, orders: DataFrame) -> DataFrame:
+def predict_next_baskets(model: Classifier, candidates: DataFrame, orders: DataFrame) -> DataFrame:
     """Rank all of a customer's earlier products for each of their test orders, the most probable first."""
     targets = materialize(orders.where(F.col("order_category_id") == TEST).select("order_id", "user_id"))
-    scored = with_probability(model, candidates.join(targets, "user_id", "left_semi").drop("label"))
+    wanted = join_lookup(candidates, targets.select("user_id").distinct(), "user_id")
+    scored = wanted.withColumn("probability", model.probability())
     keyed = scored.select("user_id", "product_id", "prior_share", "probability", (-F.col("probability")).alias("doubt"))
     ranked = scan_in_order(materialize(keyed), ["user_id"], ["doubt", "product_id"]).select(
         "product_id", "user_id", "prior_share", "probability", F.col("position").cast("int").alias("rank_no")

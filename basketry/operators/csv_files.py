@@ -61,13 +61,21 @@ def read_records(lines: DataFrame, files: DataFrame, columns: Sequence[str]) ->
     Fields are matched to ``columns`` by header name, file by file. Null markers and missing fields become null.
     """
     positions = F.array(*(F.array_position("header", name).cast("int") - 1 for name in columns))
-    layouts = files.select(*FILE_KEY, "header_line", positions.alias("positions"), _archive_name().alias(SOURCE_FILE))
-    records = _records(lines, layouts)
+    layouts = add_audit_columns(files.select(*FILE_KEY, "header_line", positions.alias("positions")))
     values = (
         field_value(F.get("fields", F.col("positions")[number])).alias(name)
         for number, name in enumerate(storable_names(columns))
     )
-    return records.select(*values, SOURCE_FILE, F.col("dropped_at").alias(LOADED_AT))
+    return _records(lines, layouts).select(*values, *LINEAGE)
+
+
+def add_audit_columns(rows: DataFrame) -> DataFrame:
+    """Add the lineage of rows that have a file key: the name under which the file is archived, and its load time."""
+    # Formatted from the timestamp's own text, because date_format would pass it through the session's time zone.
+    stamp = F.translate(F.substring(F.col("dropped_at").cast("string"), 1, 19), " -:", "_")
+    table = F.left("file_name", F.length("file_name") - len(CSV_ENDING))
+    archive_name = F.concat(table, F.lit("_"), stamp, F.lit(CSV_ENDING))
+    return rows.withColumns({SOURCE_FILE: archive_name, LOADED_AT: F.col("dropped_at")})
 
 
 def storable_names(columns: Sequence[str]) -> list[str]:
@@ -153,12 +161,5 @@ def _records(lines: DataFrame, files: DataFrame) -> DataFrame:
     return after_header.where(~is_blank(text)).withColumn("fields", split_fields(text))
 
 
-def _archive_name() -> Column:
-    # Formatted from the timestamp's own text, because date_format would pass it through the session's time zone.
-    stamp = F.translate(F.substring(F.col("dropped_at").cast("string"), 1, 19), " -:", "_")
-    table = F.left("file_name", F.length("file_name") - len(CSV_ENDING))
-    return F.concat(table, F.lit("_"), stamp, F.lit(CSV_ENDING))
-
-
 def _named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")

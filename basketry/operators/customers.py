@@ -1,13 +1,20 @@
 """Who the customers are: their rhythm, value, loyalty and risk of leaving."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.labels import user_segment
 from basketry.functions.measures import cumulative_share, reorder_rate, share, summed_line_counts
 from basketry.operators.ordering import MAX_WINDOW_ROWS
 from basketry.operators.sales import with_line_counts
-from basketry.operators.sequences import basket_sequence, basket_steps, dated_orders, order_sequence, purchases
+from basketry.operators.sequences import (
+    basket_sequence,
+    basket_steps,
+    dated_orders,
+    follow_products,
+    order_sequence,
+    purchases,
+)
 from basketry.operators.skew import join_lookup
 from basketry.operators.star import GAP, dim_users, order_items
 from basketry.sources.scratch import materialize
@@ -108,32 +115,25 @@ def order_gap_distribution(orders: DataFrame) -> DataFrame:
     )
 
 
-def user_product_history(orders: DataFrame, lines: DataFrame, block_size: int = MAX_WINDOW_ROWS) -> DataFrame:
-    """Per customer and product: how often it was bought, how recently, and in how many consecutive baskets at most.
+def user_product_history(orders: DataFrame, lines: DataFrame, max_window_rows: int = MAX_WINDOW_ROWS) -> DataFrame:
+    """Per customer and product: how often it was bought, how recently, and in how many consecutive baskets at most."""
+    key = ["user_id", "product_id", "user_orders"]
 
-    A customer's baskets are taken in blocks of ``block_size``. Each block is reduced to a fixed-size summary of its
-    streaks, and only the summaries meet in one task.
-    """
-    key = ["user_id", "product_id", "group_size"]
-    positions = F.sort_array(F.collect_set("position"))
-    blocks = (
-        purchases(lines)
-        .join(basket_sequence(orders, lines), "order_id")
-        .groupBy(*key, F.floor(F.col("position") / block_size))
-        .agg(_join_stretches(F.transform(positions, _single_purchase)).alias("stretch"))
-    )
-    whole = blocks.groupBy(*key).agg(_join_stretches(F.sort_array(F.collect_list("stretch"))).alias("stretch"))
-    stretch = F.col("stretch")
-    return whole.select(
-        "user_id",
-        "product_id",
-        stretch.bought.alias("order_count"),
-        (stretch.bought / F.col("group_size")).alias("order_share"),
-        stretch.first.alias("first_seen"),
-        stretch.last.alias("last_seen"),
-        (F.col("group_size") - stretch.last).alias("orders_since"),
-        stretch.longest.alias("longest_streak"),
-    )
+    def summarise(bought: DataFrame) -> DataFrame:
+        # During a streak, the number of baskets without the product stands still.
+        streaks = bought.groupBy(*key, F.col("nth_order") - F.col("position")).agg(
+            F.count("*").alias("length"), F.min("nth_order").alias("first"), F.max("nth_order").alias("last")
+        )
+        return streaks.groupBy(*key).agg(
+            F.sum("length").alias("order_count"),
+            (F.sum("length") / F.col("user_orders")).alias("order_share"),
+            F.min("first").alias("first_seen"),
+            F.max("last").alias("last_seen"),
+            (F.col("user_orders") - F.max("last")).alias("orders_since"),
+            F.max("length").alias("longest_streak"),
+        )
+
+    return follow_products(lines, basket_sequence(orders, lines), summarise, (), max_window_rows).drop("user_orders")
 
 
 def basket_repeat_overlap(orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -166,31 +166,3 @@ def replenishment_due(orders: DataFrame, lines: DataFrame, min_purchases: int =
         )
     )
     return habits.where((F.col("purchase_count") >= min_purchases) & (F.col("days_since") > F.col("usual_days")))
-
-
-def _stretch(first: Column, last: Column, bought: Column, opening: Column, closing: Column, longest: Column) -> Column:
-    """Purchases between two positions: their number, and the streaks at the start, at the end and anywhere."""
-    streaks = opening.alias("opening"), closing.alias("closing"), longest.alias("longest")
-    return F.struct(first.alias("first"), last.alias("last"), bought.alias("bought"), *streaks)
-
-
-def _single_purchase(position: Column) -> Column:
-    one = F.lit(1).cast("bigint")
-    return _stretch(position, position, one, one, one, one)
-
-
-def _join_stretches(stretches: Column) -> Column:
-    """Fold a non-empty array of stretches in position order into one."""
-
-    def join(left: Column, right: Column) -> Column:
-        bridge = F.when(left.last + 1 == right.first, left.closing + right.opening)
-        return _stretch(
-            left.first,
-            right.last,
-            left.bought + right.bought,
-            F.coalesce(F.when(left.opening == left.bought, bridge), left.opening),
-            F.coalesce(F.when(right.closing == right.bought, bridge), right.closing),
-            F.greatest(left.longest, right.longest, bridge),
-        )
-
-    return F.aggregate(F.slice(stretches, 2, F.size(stretches)), stretches[0], join)

@@ -51,13 +51,14 @@ def scan_in_order(
         whole = rows.withColumn("_whole", F.lit(True))
         return scan_in_order(whole, ["_whole"], order, running, neighbours, max_window_rows).drop("_whole")
     small, large = split_large_groups(rows, by, max_window_rows)
-    scanned = _scan_window(small, by, order, running, neighbours)
-    return scanned if large is None else scanned.unionByName(_scan_ranges(large, by, order, running, neighbours))
+    scanned = scan_small_groups(small, by, order, running, neighbours)
+    return scanned if large is None else scanned.union(scan_large_groups(large, by, order, running, neighbours))
 
 
-def _scan_window(
+def scan_small_groups(
     rows: DataFrame, by: Sequence[str], order: Sequence[str], running: Sequence[str], neighbours: Sequence[str]
 ) -> DataFrame:
+    """:func:`scan_in_order` for groups that are known to be small."""
     ordered = Window.partitionBy(*by).orderBy(*order)
     so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -71,9 +72,10 @@ def _scan_window(
     return rows.withColumns(columns)
 
 
-def _scan_ranges(
+def scan_large_groups(
     rows: DataFrame, by: Sequence[str], order: Sequence[str], running: Sequence[str], neighbours: Sequence[str]
 ) -> DataFrame:
+    """:func:`scan_in_order` by ranges, for groups of any size."""
     # Range bounds come from a random sample, so the cut is stored: both passes below must see the same one.
     partitions = shuffle_partitions(rows)
     cut = rows.repartitionByRange(partitions, *by, *order)
@@ -93,7 +95,7 @@ def _scan_ranges(
         for column, edge in ((f"previous_{name}", F.lit(1)), (f"next_{name}", F.col("group_size"))):
             stitched[column] = F.when(position == edge, carried[column]).otherwise(F.col(column))
 
-    scanned = _scan_window(ranges.repartitionById(partitions, "_range"), range_key, order, running, neighbours)
+    scanned = scan_small_groups(ranges.repartitionById(partitions, "_range"), range_key, order, running, neighbours)
     return scanned.join(carries, range_key).withColumns(stitched).drop("_range", "_carried")
 
 

@@ -1,13 +1,13 @@
 """How single products perform. ``items`` is the result of ``order_items``."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions.labels import HIGH_FREQUENCY_ORDERS
 from basketry.functions.measures import line_counts, reorder_rate
 from basketry.operators.baskets import top_companions
 from basketry.operators.ordering import MAX_WINDOW_ROWS, scan_in_order, top_rows
-from basketry.operators.sequences import basket_sequence, basket_steps, dated_orders, purchases
+from basketry.operators.sequences import basket_sequence, basket_steps, dated_orders, follow_products, purchases
 from basketry.operators.skew import join_many
 from basketry.operators.star import dim_users, with_categories
 from basketry.sources.scratch import materialize
@@ -95,27 +95,14 @@ def item_deep_dive(items: DataFrame, pairs: DataFrame, products: DataFrame) -> D
     return named.join(companions, "product_id", "left")
 
 
-def repurchase_intervals(orders: DataFrame, lines: DataFrame, block_size: int = MAX_WINDOW_ROWS) -> DataFrame:
-    """``user_id, product_id, days`` for every time that a customer bought a product again.
+def repurchase_intervals(orders: DataFrame, lines: DataFrame, max_window_rows: int = MAX_WINDOW_ROWS) -> DataFrame:
+    """``user_id, product_id, days`` for every time that a customer bought a product again."""
 
-    Purchases are gathered in blocks of ``block_size`` orders. For the few customers with several blocks, a second step
-    links each block to the next.
-    """
-    key = ["user_id", "product_id"]
-    block = F.ceil(F.col("position") / block_size)
-    bought = purchases(lines).join(dated_orders(orders), "order_id").withColumn("block", block)
-
-    blocks = bought.groupBy(*key, "block").agg(F.sort_array(F.collect_set(F.struct("position", "day"))).day.alias("on"))
-    differences = F.transform(F.slice("on", 2, F.size("on")), lambda day, index: day - F.get("on", index))
-    within_blocks = blocks.select(*key, F.explode(differences).alias("days"))
-
-    previous_block_end = F.lag(F.max_by("day", "position")).over(Window.partitionBy(*key).orderBy("block"))
-    across_blocks = (
-        bought.where(F.col("group_size") > block_size)
-        .groupBy(*key, "block")
-        .agg((F.min_by("day", "position") - previous_block_end).alias("days"))
-    )
-    return within_blocks.unionByName(across_blocks.drop("block").dropna())
+    def intervals(bought: DataFrame) -> DataFrame:
+        days = F.col("day") - F.col("previous_day")
+        return bought.where(F.col("position") > 1).select("user_id", "product_id", days.alias("days"))
+
+    return follow_products(lines, dated_orders(orders), intervals, ["day"], max_window_rows)
 
 
 def product_repurchase_interval(intervals: DataFrame) -> DataFrame:

@@ -3,12 +3,12 @@
 A shared guest account can hold a large part of all orders, so nothing here uses a plain window per customer.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.operators.ordering import scan_in_order
+from basketry.operators.ordering import MAX_WINDOW_ROWS, scan_in_order, scan_large_groups, scan_small_groups
 from basketry.operators.star import GAP
 from basketry.sources.scratch import materialize
 
@@ -56,6 +56,32 @@ def basket_steps(sequence: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def follow_products(
+    lines: DataFrame,
+    sequence: DataFrame,
+    summarise: Callable[[DataFrame], DataFrame],
+    neighbours: Sequence[str] = (),
+    max_window_rows: int = MAX_WINDOW_ROWS,
+) -> DataFrame:
+    """Scan each customer's purchases of each product in the order of a stored sequence, and ``summarise`` them.
+
+    It sees the columns of ``scan_in_order`` per customer and product; the sequence's own are ``nth_order`` and
+    ``user_orders``. Customers with very many orders are scanned and summarised apart, so that for all others the
+    summary reuses the window's shuffle.
+    """
+    orders = sequence.withColumnsRenamed({"position": "nth_order", "group_size": "user_orders"})
+    orders = orders.select("order_id", "user_id", "nth_order", "user_orders", *neighbours)
+    is_large = F.col("user_orders") > max_window_rows
+
+    def summary(scan: Callable[..., DataFrame], chosen: DataFrame) -> DataFrame:
+        bought = purchases(lines).join(chosen, "order_id").distinct()
+        return summarise(scan(bought, ["user_id", "product_id"], ["nth_order"], (), neighbours))
+
+    small = summary(scan_small_groups, orders.where(~is_large))
+    large = orders.where(is_large)
+    return small if large.isEmpty() else small.union(summary(scan_large_groups, large))
+
+
 def purchases(lines: DataFrame) -> DataFrame:
     """``order_id, product_id`` of the lines that have both. Repeats stay, for the next aggregate to absorb."""
     return lines.select("order_id", "product_id").where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull())

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from basketry.operators.csv_files import inspect_files, read_records
 from basketry.session import local_frame, map_concurrently
-from basketry.sources.drops import DELIVERY_FORMAT, Drop, list_drops, read_lines
+from basketry.sources.drops import CSV_ENDING, DELIVERY_FORMAT, Drop, list_drops, read_lines
 from basketry.sources.files import FileSystem, safe_name
 from basketry.sources.scratch import scratch_scope
 from basketry.sources.warehouse import Warehouse, stored_text_table
@@ -105,14 +105,13 @@ def _load_new(drops: Sequence[Drop], warehouse: Warehouse) -> dict[tuple, Verdic
             columns[drop.table_name] = verdict.table_columns
             accepted[drop.table_name].append(findings[drop.key])
 
-    writes = {FILE_LOG: local_frame(spark, verdicts.values(), FILE_LOG_SCHEMA).coalesce(1)}
-    for table, files in accepted.items():
-        own_lines = lines.where(F.col("file_name") == files[0].file_name)
-        writes[stored_text_table(table)] = read_records(
-            own_lines, local_frame(spark, files, inspection.schema), columns[table]
-        )
+    def rows_of(table: str) -> DataFrame:
+        own_lines = lines.where(F.col("file_name") == table + CSV_ENDING)
+        return read_records(own_lines, local_frame(spark, accepted[table], inspection.schema), columns[table])
+
     with warehouse.bronze.batch() as batch:
-        map_concurrently(spark, lambda table: batch.append(table, writes[table]), writes)
+        map_concurrently(spark, lambda table: batch.append(stored_text_table(table), rows_of(table)), accepted)
+        batch.append(FILE_LOG, local_frame(spark, verdicts.values(), FILE_LOG_SCHEMA).coalesce(1))
     return verdicts
 
 

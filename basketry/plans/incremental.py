@@ -1,8 +1,8 @@
 """Tables that are kept current batch by batch instead of being rebuilt.
 
 A *step* reads the store as it was before the batch and writes its changes into the batch. It looks up only the stored
-rows that the batch touches and writes only those that change. :func:`apply_once` publishes all changes together with
-the batch's name, so a job can stop at any point and resume, and a replayed batch changes nothing.
+rows that the batch touches. :func:`apply_once` publishes all changes together with the batch's name, so a job can stop
+at any point and resume, and a replayed batch changes nothing.
 """
 
 from collections.abc import Callable
@@ -26,6 +26,8 @@ from basketry.sources.store import Batch, Store
 
 Step = Callable[..., None]
 
+_UNTIL = "until-"
+
 
 def apply_once(store: Store, name: str, step: Step, *inputs: DataFrame) -> None:
     """Run ``step(store, batch, *inputs)`` and publish its writes, unless a batch of this name is already published."""
@@ -34,17 +36,19 @@ def apply_once(store: Store, name: str, step: Step, *inputs: DataFrame) -> None:
             step(store, batch, *inputs)
 
 
-def backfill(store: Store, step: Step, *inputs: DataFrame, batches: int = 3) -> Store:
-    """Apply the whole history of the inputs, cut into equal spans of load time. Run it again to resume it."""
+def catch_up(store: Store, step: Step, *inputs: DataFrame, batches: int = 3) -> Store:
+    """Apply the input rows that were loaded since the store's last batch, cut into equal spans of load time."""
+    done = [name.removeprefix(_UNTIL) for name in store.batches() if name.startswith(_UNTIL)]
     load_times = reduce(DataFrame.union, (rows.select(LOADED_AT) for rows in inputs))
-    first, last = load_times.agg(F.min(LOADED_AT), F.max(LOADED_AT)).first()
-    if first is None:
-        apply_once(store, "no loads", step, *inputs)
-        return store
-    span = (last - first) // batches + timedelta(microseconds=1)
-    for start, end in pairwise(first + number * span for number in range(batches + 1)):
-        in_span = (F.col(LOADED_AT) >= _load_time(start)) & (F.col(LOADED_AT) < _load_time(end))
-        apply_once(store, f"loads from {start} to {end}", step, *(rows.where(in_span) for rows in inputs))
+    waiting = load_times.where(~_loaded_before(max(map(datetime.fromisoformat, done)))) if done else load_times
+    first, last = waiting.agg(F.min(LOADED_AT), F.max(LOADED_AT)).first()
+    if first is not None:
+        span = (last - first) // batches + timedelta.resolution
+        for start, end in pairwise(first + number * span for number in range(batches + 1)):
+            in_span = _loaded_before(end) & ~_loaded_before(start)
+            apply_once(store, f"{_UNTIL}{end.isoformat()}", step, *(rows.where(in_span) for rows in inputs))
+    elif not done:
+        apply_once(store, "empty tables", step, *inputs)
     return store
 
 
@@ -61,8 +65,8 @@ def upsert_orders(store: Store, batch: Batch, headers: DataFrame) -> None:
 
 
 def upsert_products(store: Store, batch: Batch, exports: DataFrame) -> None:
-    """Step: merge text exports into ``products``, and keep what that did to each product in ``product_changes``."""
-    batch.append(quarantine_of("products"), cleansing.rejects(exports, schemas.PRODUCTS, required="product_id"))
+    """Step: merge text exports into ``products``. ``product_changes`` and the quarantine describe the last merge."""
+    batch.replace(quarantine_of("products"), cleansing.rejects(exports, schemas.PRODUCTS, required="product_id"))
     typed = cleansing.clean(exports, schemas.PRODUCTS)
     stored = store.read("products", typed.drop(LOADED_AT).schema)
     merged = batch.replace("product_changes", merge_products(stored, typed))
@@ -128,5 +132,5 @@ def stored_market_basket(store: Store, more_than: int = PAIR_THRESHOLD) -> DataF
     return as_pair_table(add_wide_groups(counts, store.read("basket_members", matching=wide), more_than))
 
 
-def _load_time(moment: datetime) -> Column:
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+def _loaded_before(moment: datetime) -> Column:
+    return F.col(LOADED_AT) < F.lit(moment.isoformat()).cast("timestamp_ntz")

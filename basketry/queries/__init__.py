@@ -1,6 +1,6 @@
 """Ready-to-run reports and jobs. Each is a function of a session and a data folder that returns a DataFrame.
 
-Jobs that write do so in scratch space here; the functions in ``plans`` and ``streaming`` take a lasting location.
+Those that write tables keep them in scratch space, or in ``store_dir``, where a later run resumes or replaces them.
 Where plain SQL can state a result, ``sql/<name>.sql`` does so for DuckDB, and the tests compare the two.
 """
 
@@ -35,13 +35,13 @@ def plain_sql(name: str) -> str:
     return f"{shared}SELECT * FROM (\n{own})"
 
 
-def scratch_store(spark: SparkSession) -> Store:
-    """An empty store that lasts as long as the application."""
-    return Store(spark, scratch_path(spark, "store"))
+def open_store(spark: SparkSession, store_dir: str | None) -> Store:
+    """The store in ``store_dir`` or, without one, an empty store that lasts as long as the application."""
+    return Store(spark, store_dir or scratch_path(spark, "store"))
 
 
-def published(table: str, rows: DataFrame) -> DataFrame:
-    """Publish ``rows`` in a scratch store, with the table's key check if it has one, and read them back."""
-    store = scratch_store(rows.sparkSession)
+def published(table: str, rows: DataFrame, store_dir: str | None) -> DataFrame:
+    """Replace a table with ``rows``, after its key check if it has one, and read it back."""
+    store = open_store(rows.sparkSession, store_dir)
     publish({table: rows}, store)
     return store.read(table)

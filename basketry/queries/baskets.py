@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from basketry.dataset import open_dataset
 from basketry.operators import baskets, itemsets, network, sketches
 from basketry.plans import gold
-from basketry.queries import published, scratch_store
+from basketry.queries import open_store, published
 
 FEATURED_PRODUCT = "Ombrelo Snack Bananas"
 
 
-def fact_market_basket(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_market_basket(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Store the pairs of products that were bought together in more than ten orders."""
-    store = scratch_store(spark)
+    store = open_store(spark, store_dir)
     gold.refresh_pairs(open_dataset(spark, data_dir).lines, store)
     return store.read(gold.PAIR_TABLE)
 
@@ -25,10 +25,11 @@ def related_items(spark: SparkSession, data_dir: str, product_name: str = FEATUR
     return baskets.related_items(baskets.pairs_of_product(data.lines, product_id), data.products, product_id)
 
 
-def related_items_all(spark: SparkSession, data_dir: str) -> DataFrame:
+def related_items_all(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Store the ten most frequent companions of every product."""
     data = open_dataset(spark, data_dir)
-    return published("related_items", baskets.related_items_all(baskets.fact_market_basket(data.lines), data.products))
+    lists = baskets.related_items_all(baskets.fact_market_basket(data.lines), data.products)
+    return published("related_items", lists, store_dir)
 
 
 def basket_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Tables that are maintained batch by batch, built here from the whole history."""
+"""Tables that are maintained batch by batch. A new store is built from the whole history."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,38 +7,40 @@ from basketry.dataset import open_dataset, open_text_tables
 from basketry.operators import cleansing, versions
 from basketry.plans import incremental
 from basketry.plans.gold import publish
-from basketry.queries import published, scratch_store
+from basketry.queries import open_store, published
 
 
-def orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def orders_upsert(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Merge the header deliveries, batch by batch, into one current row per order."""
     headers = open_dataset(spark, data_dir).headers
-    return incremental.backfill(scratch_store(spark), incremental.upsert_orders, headers).read("orders")
+    return incremental.catch_up(open_store(spark, store_dir), incremental.upsert_orders, headers).read("orders")
 
 
-def products_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def products_upsert(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Merge the newer product exports into a stored copy of the catalogue, and say what changed."""
-    store = scratch_store(spark)
-    publish({"products": open_dataset(spark, data_dir).products.drop(schemas.LOADED_AT)}, store)
-    incremental.apply_once(store, "exports", incremental.upsert_products, open_text_tables(spark, data_dir)["products"])
+    store = open_store(spark, store_dir)
+    if "products" not in store.tables():
+        publish({"products": open_dataset(spark, data_dir).products.drop(schemas.LOADED_AT)}, store)
+    with store.batch() as batch:
+        incremental.upsert_products(store, batch, open_text_tables(spark, data_dir)["products"])
     return store.read("products").join(store.read("product_changes").select("product_id", "change_type"), "product_id")
 
 
-def product_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dated versions of each product's name and placement, from the repeated exports."""
+def product_history(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Store the dated versions of each product's name and placement, from the repeated exports."""
     exports = cleansing.clean(open_text_tables(spark, data_dir)["products"], schemas.PRODUCTS)
-    return published("product_history", versions.product_history(exports))
+    return published("product_history", versions.product_history(exports), store_dir)
 
 
-def order_items_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_items_incremental(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Build the line fact batch by batch, holding lines until their header comes and applying corrections."""
-    data = open_dataset(spark, data_dir)
-    store = incremental.backfill(scratch_store(spark), incremental.update_order_items, data.headers, data.lines)
+    data, store = open_dataset(spark, data_dir), open_store(spark, store_dir)
+    incremental.catch_up(store, incremental.update_order_items, data.headers, data.lines)
     return store.read("fact_order_items").drop(schemas.LOADED_AT)
 
 
-def market_basket_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_basket_incremental(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Build the product pair table batch by batch, without recounting unchanged orders."""
     lines = open_dataset(spark, data_dir).lines
-    store = incremental.backfill(scratch_store(spark), incremental.update_pair_counts, lines)
+    store = incremental.catch_up(open_store(spark, store_dir), incremental.update_pair_counts, lines)
     return incremental.stored_market_basket(store)

@@ -53,10 +53,10 @@ def order_category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.order_category_summary(data.orders, data.lines)
 
 
-def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_cube(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Store the measures for every combination of the segment, department and day type filters."""
     data = open_dataset(spark, data_dir)
-    return published("dashboard_cube", sales.dashboard_cube(data.orders, data.lines, data.catalogue))
+    return published("dashboard_cube", sales.dashboard_cube(data.orders, data.lines, data.catalogue), store_dir)
 
 
 def approx_buyer_reach(spark: SparkSession, data_dir: str) -> DataFrame:

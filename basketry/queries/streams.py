@@ -6,15 +6,15 @@ from pyspark.sql import functions as F
 from basketry.dataset import open_dataset
 from basketry.operators.quality import stack
 from basketry.plans.silver import quarantine_of
-from basketry.queries import scratch_store
+from basketry.queries import open_store
 from basketry.schemas import SOURCE_FILE
 from basketry.sources.tables import TableFolder
 from basketry.streaming import lines, orders
 
 
-def stream_silver_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_silver_lines(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Type order lines as they reach the text tables, and count the accepted and rejected ones per source file."""
-    source, store = TableFolder(spark, data_dir, streaming=True), scratch_store(spark)
+    source, store = TableFolder(spark, data_dir, streaming=True), open_store(spark, store_dir)
     prior, train = source.text_table("order_products__prior"), source.text_table("order_products__train")
     lines.stream_silver_lines(prior, train, store).awaitTermination()
     outcomes = {
@@ -26,38 +26,38 @@ def stream_silver_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.agg(*counts, F.count_distinct("order_id").alias("order_count"))
 
 
-def stream_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_line_dedup(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Reduce the stream of lines to the first delivery of each order and product."""
-    store = scratch_store(spark)
+    store = open_store(spark, store_dir)
     lines.stream_first_deliveries(_stream(spark, data_dir, "order_products"), store).awaitTermination()
     return store.read("first_deliveries")
 
 
-def stream_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_order_items(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Match the stream of lines with the stream of headers, allowing three days either way."""
-    store = scratch_store(spark)
+    store = open_store(spark, store_dir)
     line_stream, header_stream = _stream(spark, data_dir, "order_products"), _stream(spark, data_dir, "orders")
     lines.stream_order_items(line_stream, header_stream, store).awaitTermination()
     return store.read("order_items")
 
 
-def stream_department_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_department_weeks(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Weekly lines and reorders per department, from the stream of lines."""
-    store, catalogue = scratch_store(spark), open_dataset(spark, data_dir).catalogue
+    store, catalogue = open_store(spark, store_dir), open_dataset(spark, data_dir).catalogue
     lines.stream_department_weeks(_stream(spark, data_dir, "order_products"), catalogue, store).awaitTermination()
     return store.read("department_weeks")
 
 
-def stream_order_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_order_trend(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Live order counts per time slot, from the stream of headers."""
-    store = scratch_store(spark)
+    store = open_store(spark, store_dir)
     orders.stream_order_trend(_stream(spark, data_dir, "orders"), store).awaitTermination()
     return store.read("slot_counts")
 
 
-def stream_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_user_profiles(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Each customer's order count, rhythm and segment, from the stream of headers."""
-    store = scratch_store(spark)
+    store = open_store(spark, store_dir)
     orders.stream_user_profiles(_stream(spark, data_dir, "orders"), store).awaitTermination()
     return store.read("user_profiles")
 

@@ -7,43 +7,43 @@ from basketry.dataset import open_dataset, open_text_tables
 from basketry.operators import star
 from basketry.operators.quality import any_null, stack
 from basketry.plans import gold, silver
-from basketry.queries import published, scratch_store
+from basketry.queries import open_store, published
 from basketry.schemas import LOADED_AT
 from basketry.sources.store import Store
 
 
-def silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_refresh(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Rebuild all five typed tables, and account for every text row as written or rejected."""
-    bronze, store = open_text_tables(spark, data_dir), scratch_store(spark)
+    bronze, store = open_text_tables(spark, data_dir), open_store(spark, store_dir)
     silver.refresh_silver(bronze, store)
     return silver.account_for_rows(bronze, store)
 
 
-def clean_aisles_departments(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_aisles_departments(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The typed rows of both lookup tables; rows with an invalid id are quarantined."""
     tables = ("aisles", "departments")
-    store = _cleaned(spark, data_dir, *tables)
+    store = _cleaned(spark, data_dir, store_dir, *tables)
     return stack({table: store.read(table).toDF("lookup_id", "lookup_name", LOADED_AT) for table in tables})
 
 
-def clean_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_products(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The typed product rows; rows with an invalid id are quarantined."""
-    return _cleaned(spark, data_dir, "products").read("products")
+    return _cleaned(spark, data_dir, store_dir, "products").read("products")
 
 
-def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_orders(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The typed order headers, with unreadable gaps as null; rows with an invalid integer are quarantined."""
-    return _cleaned(spark, data_dir, "orders").read("orders")
+    return _cleaned(spark, data_dir, store_dir, "orders").read("orders")
 
 
-def clean_order_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_order_products(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The prior and train lines as one typed table; rows with an invalid integer are quarantined."""
-    return _cleaned(spark, data_dir, "order_products").read("order_products")
+    return _cleaned(spark, data_dir, store_dir, "order_products").read("order_products")
 
 
-def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_refresh(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Rebuild the star schema, and count each table's rows and those that hold a null."""
-    store = scratch_store(spark)
+    store = open_store(spark, store_dir)
     gold.refresh_gold(open_dataset(spark, data_dir), store)
 
     def counts(rows: DataFrame) -> DataFrame:
@@ -52,24 +52,24 @@ def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack({table: counts(store.read(table)) for table in store.tables()})
 
 
-def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_products(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The product dimension, after its key check."""
-    return published("dim_products", open_dataset(spark, data_dir).catalogue)
+    return published("dim_products", open_dataset(spark, data_dir).catalogue, store_dir)
 
 
-def dim_time_slot(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_time_slot(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The dimension of weekday and hour slots, after its key check."""
-    return published("dim_time_slot", star.dim_time_slot(open_dataset(spark, data_dir).orders))
+    return published("dim_time_slot", star.dim_time_slot(open_dataset(spark, data_dir).orders), store_dir)
 
 
-def dim_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_users(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The customer dimension, after its key check."""
-    return published("dim_users", star.dim_users(open_dataset(spark, data_dir).orders))
+    return published("dim_users", star.dim_users(open_dataset(spark, data_dir).orders), store_dir)
 
 
-def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_orders(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The order fact, after its key check."""
-    return published("fact_orders", star.fact_orders(open_dataset(spark, data_dir).orders))
+    return published("fact_orders", star.fact_orders(open_dataset(spark, data_dir).orders), store_dir)
 
 
 def fact_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,21 +78,21 @@ def fact_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.fact_order_items(data.lines, data.orders)
 
 
-def gold_refresh_v1(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_refresh_v1(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Rebuild the first star schema, and read it back as one flat table."""
-    store = scratch_store(spark)
+    store = open_store(spark, store_dir)
     gold.refresh_gold_v1(open_dataset(spark, data_dir), store)
     return gold.flatten_v1(store)
 
 
-def dim_users_v1(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_users_v1(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The first schema's customer dimension, after its key check."""
-    return published("dim_users", star.dim_users_v1(open_dataset(spark, data_dir).orders))
+    return published("dim_users", star.dim_users_v1(open_dataset(spark, data_dir).orders), store_dir)
 
 
-def dim_time_slot_v1(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_time_slot_v1(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The first schema's time slots, whose weekend is days 0 and 1, after their key check."""
-    return published("dim_time_slot", star.dim_time_slot_v1(open_dataset(spark, data_dir).orders))
+    return published("dim_time_slot", star.dim_time_slot_v1(open_dataset(spark, data_dir).orders), store_dir)
 
 
 def fact_order_items_v1(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,9 +101,10 @@ def fact_order_items_v1(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.fact_order_items_v1(data.lines, data.orders)
 
 
-def write_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_clustered(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Store the order lines sorted by product and order, and summarise the stored copy per product."""
-    stored = published("order_products", gold.clustered(open_dataset(spark, data_dir).lines, "product_id", "order_id"))
+    lines = open_dataset(spark, data_dir).lines
+    stored = published("order_products", gold.clustered(lines, "product_id", "order_id"), store_dir)
     return stored.groupBy("product_id").agg(
         F.count("*").alias("line_count"),
         F.min("order_id").alias("min_order_id"),
@@ -112,7 +113,7 @@ def write_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _cleaned(spark: SparkSession, data_dir: str, *tables: str) -> Store:
-    store = scratch_store(spark)
+def _cleaned(spark: SparkSession, data_dir: str, store_dir: str | None, *tables: str) -> Store:
+    store = open_store(spark, store_dir)
     silver.refresh_silver(open_text_tables(spark, data_dir), store, tables)
     return store

@@ -10,6 +10,7 @@ import json
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +20,8 @@ from basketry.session import local_frame
 from basketry.sources.files import FileSystem, escape_glob, safe_name
 from basketry.sources.scratch import materialize
 
-# An upsert writes only the rows it changes. After this many, they are folded together to keep reads cheap.
-MAX_UPSERT_SEGMENTS = 16
+# Each append or upsert adds a folder, a *segment*, to its table. Beyond this many, some are merged to keep reads cheap.
+MAX_SEGMENTS = 32
 
 
 class Store:
@@ -37,6 +38,10 @@ class Store:
     def tables(self) -> list[str]:
         return sorted(self._tables)
 
+    def batches(self) -> list[str]:
+        """The names of the published batches."""
+        return sorted(map(unquote, self._batches))
+
     def has_batch(self, name: str) -> bool:
         """Whether a batch of this name has been published. Jobs ask so that a replayed batch changes nothing."""
         return safe_name(name) in self._batches
@@ -132,10 +137,7 @@ class Batch:
         segment = {"rows": folder}
         if table in self.tables:
             segment["replaces"] = folder if replacing is None else self._write(table, replacing.select(*key).distinct())
-        written = self._add(table, rows.schema, segment, key)
-        if len(self.tables[table]["segments"]) > MAX_UPSERT_SEGMENTS:
-            self._fold(table)
-        return written
+        return self._add(table, rows.schema, segment, key)
 
     def _write(self, table: str, rows: DataFrame) -> str:
         folder = f"{safe_name(table)}/{uuid.uuid4().hex}"
@@ -148,21 +150,20 @@ class Batch:
         if StructType.fromJson(before["schema"]).simpleString() != schema.simpleString():
             raise ValueError(f"rows of {schema.simpleString()} do not fit table {table!r}")
         self.tables[table] = {**before, "key": list(key) or before["key"], "segments": [*before["segments"], segment]}
+        if len(before["segments"]) >= MAX_SEGMENTS:
+            self._fold(table, schema)
         return self._store._scan(schema, [segment["rows"]])
 
-    def _fold(self, table: str) -> None:
-        """Merge the upserts into one segment, and into the first segment only once they have outgrown it."""
+    def _fold(self, table: str, schema: StructType) -> None:
+        """Merge the newest segments. An older one joins in only once they outweigh it, so a row is rarely rewritten."""
         store, state = self._store, self.tables[table]
-        base, *changes = state["segments"]
-        base_size, *change_sizes = (store._files.size(f"{store.root}/{part['rows']}") for part in state["segments"])
-        if sum(change_sizes) >= base_size:
-            segments = [{"rows": self._write(table, store._current_rows(state))}]
-        else:
-            schema = StructType.fromJson(state["schema"])
-            keys = store._scan(schema, [part["replaces"] for part in changes if "replaces" in part])
-            merged = {
-                "rows": self._write(table, store._current_rows({**state, "segments": changes})),
-                "replaces": self._write(table, keys.select(*state["key"]).distinct()),
-            }
-            segments = [base, merged]
-        self.tables[table] = {**state, "segments": segments}
+        sizes = [store._files.size(f"{store.root}/{segment['rows']}") for segment in state["segments"]]
+        start = len(sizes) - 2
+        while start > 0 and sizes[start - 1] <= sum(sizes[start:]):
+            start -= 1
+        kept, newest = state["segments"][:start], state["segments"][start:]
+        merged = {"rows": self._write(table, store._current_rows({**state, "segments": newest}))}
+        replaced = [segment["replaces"] for segment in newest if "replaces" in segment]
+        if kept and replaced:
+            merged["replaces"] = self._write(table, store._scan(schema, replaced).select(*state["key"]).distinct())
+        self.tables[table] = {**state, "segments": [*kept, merged]}

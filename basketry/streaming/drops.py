@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from basketry.plans.bronze import load_drops
+from basketry.plans.bronze import FILES_PER_BATCH, load_drops
 from basketry.sources.drops import CSV_ENDING, list_drops
 from basketry.sources.files import escape_glob
 from basketry.sources.tables import file_stream
@@ -23,12 +23,15 @@ def stream_drops(inbound: str, warehouse: Warehouse, every: str | None = None) -
     """
     spark = warehouse.spark
     loose_or_delivered = f"{escape_glob(inbound.rstrip('/'))}/{{*,*[0-9]/*}}{CSV_ENDING}"
-    reader = file_stream(spark).format("binaryFile").schema(BINARY_FILE_SCHEMA).option("ignoreMissingFiles", True)
-    files = reader.load(loose_or_delivered).select("_metadata.file_path")
+    reader = file_stream(spark).options(maxFilesPerTrigger=FILES_PER_BATCH, ignoreMissingFiles=True)
+    files = reader.load(loose_or_delivered, "binaryFile", BINARY_FILE_SCHEMA).select("_metadata.file_path")
 
     def on_batch(arrived: DataFrame, _: int) -> None:
         uris = {row.file_path for row in arrived.collect()}
-        waiting = list_drops(spark, inbound)
-        load_drops([drop for drop in waiting if all(part.uri in uris for part in drop.parts)], warehouse)
+        waiting = [drop for drop in list_drops(spark, inbound) if drop.table_name is not None]
+        # An empty file gives the stream no row. Older files come along, so that files always load in drop order.
+        announced = [drop for drop in waiting if not drop.parts or any(part.uri in uris for part in drop.parts)]
+        if announced:
+            load_drops([drop for drop in waiting if drop.dropped_at <= announced[-1].dropped_at], warehouse)
 
     return start_writer(files.writeStream.foreachBatch(on_batch), f"{warehouse.bronze.root}/_stream", every)

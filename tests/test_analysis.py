@@ -1,4 +1,4 @@
-"""Graph algorithms, estimates and block-wise operators against brute force."""
+"""Graph algorithms, estimates and the paths for large groups against brute force."""
 
 import itertools
 import random
@@ -18,10 +18,10 @@ def data(request, spark):
     return open_dataset(spark, request.getfixturevalue(request.param))
 
 
-def test_long_histories_give_the_same_results_when_cut_into_blocks(spark, awkward_dir):
+def test_long_histories_give_the_same_results_when_cut_into_ranges(spark, awkward_dir):
     data = open_dataset(spark, awkward_dir)
-    history = customers.user_product_history(data.orders, data.lines, block_size=3)
-    intervals = products.repurchase_intervals(data.orders, data.lines, block_size=3)
+    history = customers.user_product_history(data.orders, data.lines, max_window_rows=3)
+    intervals = products.repurchase_intervals(data.orders, data.lines, max_window_rows=3)
 
     assert_matches_sql(history, awkward_dir, plain_sql("user_product_history"))
     summary = products.product_repurchase_interval(intervals)

@@ -1,5 +1,6 @@
 """Incremental and streaming jobs reach the result of a full rebuild, however their input arrives."""
 
+import itertools
 import os
 from datetime import timedelta
 from functools import partial
@@ -75,11 +76,14 @@ def test_merging_the_same_product_exports_again_changes_nothing(spark, store, aw
     assert {"missing product_id", "invalid aisle_id"} <= reasons
 
 
-def test_a_finished_backfill_is_not_applied_again(spark, store, awkward_dir):
+def test_catching_up_applies_every_row_once_as_the_input_grows(spark, store, awkward_dir):
     lines, seen = open_dataset(spark, awkward_dir).lines, []
-    for _ in range(2):
-        incremental.backfill(Store(spark, store.root), lambda store, batch, rows: seen.append(rows.count()), lines)
-    assert len(seen) == 3 and sum(seen) == lines.count()
+    early = lines.where(F.col(LOADED_AT).cast("date") < day(20).date())
+    for rows in (early, early, lines, lines):
+        incremental.catch_up(Store(spark, store.root), lambda store, batch, new: seen.append(new.collect()), rows)
+
+    assert len(seen) == 6
+    assert_same_rows(itertools.chain(*seen), lines.collect())
 
 
 @pytest.mark.parametrize(
@@ -94,7 +98,6 @@ def test_a_finished_backfill_is_not_applied_again(spark, store, awkward_dir):
     ],
 )
 def test_stream_with_late_files_and_a_redelivered_batch(spark, store, awkward_dir, tmp_path, monkeypatch, query):
-    monkeypatch.setattr(streams, "scratch_store", lambda spark: Store(spark, store.root))
     growing = ("order_headers", "order_products", "bronze_order_products_prior", "bronze_order_products_train")
     for wave in range(3):
         for source in Path(awkward_dir).glob("*.parquet"):
@@ -108,8 +111,8 @@ def test_stream_with_late_files_and_a_redelivered_batch(spark, store, awkward_di
         if wave == 1:
             with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="connection lost"):
                 patch.setattr(runner, "apply_once", publish_then_fail)
-                query(spark, str(tmp_path))
-        result = query(spark, str(tmp_path))
+                query(spark, str(tmp_path), store.root)
+        result = query(spark, str(tmp_path), store.root)
 
     assert_matches_sql(result, awkward_dir, plain_sql(query.__name__))
 

@@ -72,7 +72,7 @@ def test_rows_of_another_schema_are_refused(store):
 
 @pytest.mark.parametrize("first_rows", [3, 3000], ids=["changes outgrow the table", "changes stay small"])
 def test_upserts_and_deletes_behave_like_a_dictionary_across_folds(store, monkeypatch, first_rows):
-    monkeypatch.setattr(store_module, "MAX_UPSERT_SEGMENTS", 3)
+    monkeypatch.setattr(store_module, "MAX_SEGMENTS", 3)
     chance = random.Random(2)
     expected = {key: f"first {chance.random()}" for key in range(first_rows)}
     with store.batch() as batch:
@@ -92,6 +92,16 @@ def test_upserts_and_deletes_behave_like_a_dictionary_across_folds(store, monkey
     assert_same_rows(wanted.collect(), updates.collect())
 
 
+def test_many_appends_are_merged_without_losing_repeats(store, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_SEGMENTS", 2)
+    for _ in range(5):
+        with store.batch() as batch:
+            batch.append("t", rows(store, (1, "a")))
+
+    assert stored(store) == [(1, "a")] * 5
+    assert len(store.folders("t")) <= 2
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_a_scope_frees_only_its_own(spark):
     def file_of(table):
         return Path(table.inputFiles()[0].removeprefix("file:"))
