@@ -1,21 +1,18 @@
-"""Checking, parsing and profiling of CSV files given as ``file_name, dropped_at, line_no, line_text``.
+"""Checking, parsing and profiling of CSV files, given their ``lines`` from ``read_lines``.
 
 Everything is an aggregate over lines or a join to a per-file summary, so a file may be of any size.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from basketry.functions.casts import DECIMAL_TEXT, strict_integer
 from basketry.functions.csv_text import field_count, field_value, is_blank, split_fields, unquote
-from basketry.operators.ordering import scan_in_order
-from basketry.operators.skew import join_lookup
 from basketry.schemas import LINEAGE, LOADED_AT, SOURCE_FILE
 from basketry.sources.drops import CSV_ENDING, FILE_KEY
-from basketry.sources.scratch import materialize
 
 # The kinds of value in a column, from the narrowest to the widest, with the Spark type that holds each.
 INFERRED_TYPES = {"empty": "string", "integer": "bigint", "float": "double", "text": "string"}
@@ -24,34 +21,21 @@ INFERRED_TYPES = {"empty": "string", "integer": "bigint", "float": "double", "te
 def inspect_files(lines: DataFrame) -> DataFrame:
     """Check every line. One row per file that is not entirely blank.
 
-    ``header`` holds the fields of the first non-blank line, found at ``header_line``, and ``record_count`` counts the
-    non-blank lines after it. A line is bad if its quoting is broken or it is longer than the header; short records are
-    fine. ``fault`` is 'broken_quoting', 'too_many_fields' or, for a sound file, null.
+    ``header_text`` is the first non-blank line, ``header`` its fields, and ``record_count`` counts the non-blank lines
+    after it. A line is bad if its quoting is broken or it is longer than the header; short records are fine. ``fault``
+    is 'broken_quoting', 'too_many_fields' or, for a sound file, null.
     """
-    text = F.col("line_text")
-    shapes = (
-        lines.where(~is_blank(text))
-        .groupBy(*FILE_KEY, field_count(text).alias("width"))
-        .agg(F.min("line_no").alias("line_no"), F.min_by(text, "line_no").alias("text"), F.count("*").alias("lines"))
-    )
-    # A file has one shape per distinct field count, so there are few however long it is.
-    files = shapes.groupBy(*FILE_KEY).agg(
-        F.transform(split_fields(F.min_by("text", "line_no")), unquote).alias("header"),
-        F.min("line_no").alias("header_line"),
-        F.min_by("width", "line_no").alias("header_width"),
+    header_width = F.first("width").over(Window.partitionBy(*FILE_KEY).orderBy("line_no"))
+    broken = F.col("width").isNull()
+    shapes = _line_shapes(lines).withColumn("bad", broken | (F.col("width") > header_width))
+    header_text, bad = F.min_by("text", "line_no"), F.col("bad")
+    return shapes.groupBy(*FILE_KEY).agg(
+        header_text.alias("header_text"),
+        F.transform(split_fields(header_text), unquote).alias("header"),
         (F.sum("lines") - 1).alias("record_count"),
-        F.collect_list(F.struct("width", "line_no", "lines")).alias("shapes"),
-    )
-    bad = F.filter("shapes", lambda shape: shape.width.isNull() | (shape.width > F.col("header_width")))
-    broken = F.exists("shapes", lambda shape: shape.width.isNull())
-    return files.select(
-        *FILE_KEY,
-        "header",
-        "header_line",
-        "record_count",
-        F.when(broken, "broken_quoting").when(F.size(bad) > 0, "too_many_fields").alias("fault"),
-        F.aggregate(bad, F.lit(0).cast("bigint"), lambda count, shape: count + shape.lines).alias("bad_lines"),
-        F.array_min(bad.line_no).alias("first_bad_line"),
+        F.when(F.bool_or(broken), "broken_quoting").when(F.bool_or(bad), "too_many_fields").alias("fault"),
+        F.sum(F.when(bad, F.col("lines")).otherwise(0)).alias("bad_lines"),
+        F.min(F.when(bad, F.col("line_no"))).alias("first_bad_line"),
     )
 
 
@@ -61,7 +45,7 @@ def read_records(lines: DataFrame, files: DataFrame, columns: Sequence[str]) ->
     Fields are matched to ``columns`` by header name, file by file. Null markers and missing fields become null.
     """
     positions = F.array(*(F.array_position("header", name).cast("int") - 1 for name in columns))
-    layouts = add_audit_columns(files.select(*FILE_KEY, "header_line", positions.alias("positions")))
+    layouts = add_audit_columns(files.select(*FILE_KEY, "header_text", positions.alias("positions")))
     values = (
         field_value(F.get("fields", F.col("positions")[number])).alias(name)
         for number, name in enumerate(storable_names(columns))
@@ -93,7 +77,7 @@ def storable_names(columns: Sequence[str]) -> list[str]:
 
 def profile_columns(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Per file and header field, the narrowest type that fits every value, and the counts of rows and values."""
-    fields = _records(lines, files.select(*FILE_KEY, "header_line")).select(*FILE_KEY, F.posexplode("fields"))
+    fields = _records(lines, files.select(*FILE_KEY, "header_text")).select(*FILE_KEY, F.posexplode("fields"))
     value = F.col("value")
     kind = F.when(strict_integer(value, LongType()).isNotNull(), 1).when(value.rlike(DECIMAL_TEXT), 2).otherwise(3)
     seen = (
@@ -127,38 +111,30 @@ def read_inferred(lines: DataFrame, files: DataFrame) -> DataFrame:
     return text.select(*typed, *LINEAGE)
 
 
-def redelivered_files(lines: DataFrame) -> DataFrame:
-    """Files whose lines equal those of an earlier file of the same name, so that loading them would double its rows.
-
-    A cheap digest that ignores line order finds the suspects. Only those are numbered and compared in order, by a
-    SHA-256 digest of every line with its position.
-    """
-    lines = lines.withColumn("line_text", F.coalesce("line_text", F.lit("")))
-    rough = _digests(lines, [F.xxhash64("line_text")])
-    repeated = rough.groupBy("file_name", "digest").count().where(F.col("count") > 1)
-    suspects = materialize(join_lookup(rough, repeated, ["file_name", "digest"], "left_semi").select(*FILE_KEY))
-
-    numbered = scan_in_order(lines.join(suspects, FILE_KEY, "left_semi"), FILE_KEY, ["line_no"])
-    hashed = numbered.withColumn("hash", F.sha2(F.concat_ws(":", "position", "line_text"), 256))
-    exact = _digests(hashed, [F.conv(F.substring("hash", start, 16), 16, 10) for start in (1, 17, 33, 49)])
-    originals = exact.groupBy("file_name", "digest").agg(F.min("dropped_at").alias("first_dropped_at"))
-    return (
-        join_lookup(exact, originals, ["file_name", "digest"])
-        .where(F.col("dropped_at") > F.col("first_dropped_at"))
-        .select(*FILE_KEY, "first_dropped_at", "digest.line_count")
+def _line_shapes(lines: DataFrame) -> DataFrame:
+    """Per split and number of fields, how many non-blank ``lines`` there are, and the text and number of the first."""
+    text = F.col("line_text")
+    width = F.when(is_blank(text), 0).otherwise(field_count(text))
+    shapes = lines.groupBy(*FILE_KEY, "split", width.alias("width")).agg(
+        F.count("*").alias("lines"), F.min("position").alias("position"), F.min_by(text, "position").alias("text")
     )
-
-
-def _digests(lines: DataFrame, words: Sequence[Column]) -> DataFrame:
-    """Per file, its line count and the sums of 64-bit hash words. Sums can be added up from any split of the file."""
-    sums = (F.sum(word.cast("decimal(28, 0)")).alias(f"sum_{number}") for number, word in enumerate(words))
-    return lines.groupBy(*FILE_KEY).agg(F.struct(F.count("*").alias("line_count"), *sums).alias("digest"))
+    up_to_split = F.sum("lines").over(Window.partitionBy(*FILE_KEY).orderBy("split"))
+    split = Window.partitionBy(*FILE_KEY, "split")
+    within_split = F.col("position") - F.min("position").over(split) + 1
+    numbered = shapes.withColumn("line_no", up_to_split - F.sum("lines").over(split) + within_split)
+    return numbered.where(~F.col("width").eqNullSafe(0))
 
 
 def _records(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """The ``fields`` of each record of ``files``, with the columns of its file.
+
+    Lines are not numbered here, so the header is known by its text. Of the lines with that text, all but one stay.
+    """
     text = F.col("line_text")
-    after_header = lines.join(files, FILE_KEY).where(F.col("line_no") > F.col("header_line"))
-    return after_header.where(~is_blank(text)).withColumn("fields", split_fields(text))
+    filled = lines.select(*FILE_KEY, text).where(~is_blank(text)).join(files, FILE_KEY)
+    headers = files.withColumn("line_text", F.col("header_text")).select(*filled.columns)
+    repeated_headers = filled.where(text == F.col("header_text")).exceptAll(headers)
+    return filled.where(text != F.col("header_text")).union(repeated_headers).withColumn("fields", split_fields(text))
 
 
 def _named(name: str) -> Column:

@@ -19,9 +19,8 @@ from pyspark.sql import functions as F
 
 from basketry.operators.csv_files import inspect_files, read_records
 from basketry.session import local_frame, map_concurrently
-from basketry.sources.drops import CSV_ENDING, DELIVERY_FORMAT, Drop, list_drops, read_lines
+from basketry.sources.drops import DELIVERY_FORMAT, Drop, list_drops, read_lines
 from basketry.sources.files import FileSystem, safe_name
-from basketry.sources.scratch import scratch_scope
 from basketry.sources.warehouse import Warehouse, stored_text_table
 
 logger = logging.getLogger(__name__)
@@ -75,8 +74,7 @@ def load_drops(drops: Sequence[Drop], warehouse: Warehouse) -> None:
         verdicts = _logged_verdicts(batch, warehouse)
         new = list({drop.key: drop for drop in batch if drop.key not in verdicts}.values())
         if new:
-            with scratch_scope(warehouse.spark):
-                verdicts |= _load_new(new, warehouse)
+            verdicts |= _load_new(new, warehouse)
         files = FileSystem(warehouse.spark, warehouse.archive_folder)
         for drop in batch:
             _file_away(drop, verdicts[drop.key], warehouse, files)
@@ -88,26 +86,29 @@ def _logged_verdicts(drops: Sequence[Drop], warehouse: Warehouse) -> dict[tuple,
     return {(row.file_name, row.dropped_at): Verdict(*row) for row in logged}
 
 
+def _logged_columns(drops: Sequence[Drop], warehouse: Warehouse) -> dict[str, list[str]]:
+    """The columns that earlier files have set for the tables of ``drops``."""
+    names = local_frame(warehouse.spark, {(drop.file_name,) for drop in drops}, "file_name string")
+    loaded = warehouse.bronze.read(FILE_LOG, FILE_LOG_SCHEMA, matching=names).where(F.col("status") == LOADED)
+    return dict(loaded.select("table_name", "table_columns").distinct().collect())
+
+
 def _load_new(drops: Sequence[Drop], warehouse: Warehouse) -> dict[tuple, Verdict]:
+    """Read the files twice: first to check every line, then to parse those that passed into their tables."""
     spark = warehouse.spark
-    lines = read_lines(spark, [drop for drop in drops if drop.table_name is not None])
-    inspection = inspect_files(lines)
+    inspection = inspect_files(read_lines(spark, [drop for drop in drops if drop.table_name is not None]))
     findings = {(row.file_name, row.dropped_at): row for row in inspection.collect()}
-    names = local_frame(spark, {(drop.file_name,) for drop in drops}, "file_name string")
-    known = warehouse.bronze.read(FILE_LOG, FILE_LOG_SCHEMA, matching=names).where(F.col("status") == LOADED)
-    columns = dict(known.select("table_name", "table_columns").distinct().collect())
 
-    verdicts = {}
-    accepted = defaultdict(list)
+    columns, verdicts, accepted = _logged_columns(drops, warehouse), {}, defaultdict(list)
     for drop in drops:
         verdict = verdicts[drop.key] = _judge(drop, findings.get(drop.key), columns.get(drop.table_name))
         if verdict.status == LOADED:
             columns[drop.table_name] = verdict.table_columns
-            accepted[drop.table_name].append(findings[drop.key])
+            accepted[drop.table_name].append(drop)
 
     def rows_of(table: str) -> DataFrame:
-        own_lines = lines.where(F.col("file_name") == table + CSV_ENDING)
-        return read_records(own_lines, local_frame(spark, accepted[table], inspection.schema), columns[table])
+        files = local_frame(spark, (findings[drop.key] for drop in accepted[table]), inspection.schema)
+        return read_records(read_lines(spark, accepted[table]), files, columns[table])
 
     with warehouse.bronze.batch() as batch:
         map_concurrently(spark, lambda table: batch.append(stored_text_table(table), rows_of(table)), accepted)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from basketry import schemas
 from basketry.dataset import open_dataset, open_text_tables
-from basketry.operators import cleansing, csv_files, quality
+from basketry.operators import cleansing, quality, redeliveries
 from basketry.operators.quality import stack
 from basketry.sources.tables import TEXT_TABLES, TableFolder
 
@@ -28,7 +28,7 @@ def cast_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files that were dropped again with the same content."""
-    return csv_files.redelivered_files(TableFolder(spark, data_dir).file_lines())
+    return redeliveries.redelivered_files(TableFolder(spark, data_dir).file_lines())
 
 
 def null_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:

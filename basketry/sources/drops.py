@@ -1,4 +1,4 @@
-"""CSV drops in an inbound folder, read as numbered lines.
+"""CSV drops in an inbound folder, and their lines.
 
 A drop lies directly in the inbound folder and is dated by its modification time, or it lies in a delivery folder named
 ``yyyyMMdd_HHmmss`` (optionally with ``_`` and microseconds), which dates it and lets the same name come many times.
@@ -14,12 +14,11 @@ from dataclasses import dataclass
 from datetime import datetime
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.session import local_frame
 from basketry.sources.files import Entry, FileSystem, escape_glob
-from basketry.sources.scratch import materialize
 
 CSV_ENDING = ".csv"
 DELIVERY_FORMAT = "%Y%m%d_%H%M%S_%f"
@@ -77,10 +76,10 @@ def route_files(spark: SparkSession, inbound: str) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, drops: Sequence[Drop]) -> DataFrame:
-    """The text of the drops as ``file_name, dropped_at, line_no, line_text``, with lines numbered from 1.
+    """The text of the drops, read in parallel splits: ``file_name, dropped_at, split, position, line_text``.
 
-    Files are read once, in parallel splits, into scratch space. Lines are numbered within their split as they are read,
-    and the line counts of the splits before it give the offset, so no file is gathered in one task.
+    A file's splits sort in reading order. ``position`` goes up by one per line within a split, from an arbitrary start
+    that may differ each time the result is evaluated.
     """
     parts = local_frame(
         spark,
@@ -94,14 +93,9 @@ def read_lines(spark: SparkSession, drops: Sequence[Drop]) -> DataFrame:
         F.col("value").alias("line_text"),
     )
     file_name = F.coalesce("file_name", F.raise_error(F.concat(F.lit("text of no known drop: "), "uri")))
-    lines = materialize(text.join(parts, "uri", "left").withColumn("file_name", file_name).drop("uri"))
-
-    split_key = [*FILE_KEY, "part_no", "split_start"]
-    splits = lines.groupBy(*split_key).agg(F.count("*").alias("lines"), F.max("position").alias("last_position"))
-    lines_so_far = F.sum("lines").over(Window.partitionBy(*FILE_KEY).orderBy("part_no", "split_start"))
-    offsets = materialize(splits.select(*split_key, (lines_so_far - F.col("last_position")).alias("offset")))
-    return lines.join(offsets, split_key).select(
-        *FILE_KEY, (F.col("position") + F.col("offset")).alias("line_no"), "line_text"
+    split = F.struct("part_no", "split_start")
+    return text.join(parts, "uri", "left").select(
+        file_name.alias("file_name"), "dropped_at", split.alias("split"), "position", "line_text"
     )
 
 
