@@ -52,7 +52,9 @@ def scan_in_order(
         return scan_in_order(whole, ["_whole"], order, running, neighbours, max_window_rows).drop("_whole")
     small, large = split_large_groups(rows, by, max_window_rows)
     scanned = scan_small_groups(small, by, order, running, neighbours)
-    return scanned if large is None else scanned.union(scan_large_groups(large, by, order, running, neighbours))
+    if large is None:
+        return scanned
+    return scanned.unionByName(scan_large_groups(large, by, order, running, neighbours))
 
 
 def scan_small_groups(

@@ -65,8 +65,8 @@ def follow_products(
 ) -> DataFrame:
     """Scan each customer's purchases of each product in the order of a stored sequence, and ``summarise`` them.
 
-    It sees the columns of ``scan_in_order`` per customer and product; the sequence's own are ``nth_order`` and
-    ``user_orders``. Customers with very many orders are scanned and summarised apart, so that for all others the
+    The summary gets the columns of ``scan_in_order`` per customer and product; the sequence's own are ``nth_order``
+    and ``user_orders``. Customers with very many orders are scanned and summarised apart, so that for all others the
     summary reuses the window's shuffle.
     """
     orders = sequence.withColumnsRenamed({"position": "nth_order", "group_size": "user_orders"})
@@ -79,7 +79,7 @@ def follow_products(
 
     small = summary(scan_small_groups, orders.where(~is_large))
     large = orders.where(is_large)
-    return small if large.isEmpty() else small.union(summary(scan_large_groups, large))
+    return small if large.isEmpty() else small.unionByName(summary(scan_large_groups, large))
 
 
 def purchases(lines: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The rules for single values."""
+"""The rules for single values. The malformed ones are made up for the tests."""
 
 import csv
 import io

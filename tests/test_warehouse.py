@@ -1,4 +1,4 @@
-"""The daily run on a shop that is small enough to work out by hand."""
+"""The daily run on a made-up shop, faulty rows included, that is small enough to work out by hand."""
 
 from itertools import pairwise
 from pathlib import Path
