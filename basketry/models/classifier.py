@@ -14,6 +14,9 @@ from basketry.sources.store import Store
 HOLDOUT_FOLDS = 5
 SCORE_BINS = 10_000
 
+# The most that one customer weighs in a fit, in examples, so that a shared guest account cannot set the model.
+MAX_USER_WEIGHT = 500
+
 
 @dataclass(frozen=True)
 class Classifier:
@@ -43,11 +46,15 @@ def is_held_out(user_id: Column) -> Column:
 
 
 def fit_classifier(examples: DataFrame, features: Sequence[str]) -> Classifier:
-    """Fit on all examples. One neutral example of each label is added, so that a fit exists for any input."""
-    rows = examples.select("label", F.array(*features).alias("features"))
-    neutral = local_frame(examples.sparkSession, [(label, [0.0] * len(features)) for label in (0, 1)], rows.schema)
+    """Fit on all examples. Beside the label and features, each has ``user_examples``, the number of its customer's.
+
+    One neutral example of each label is added, so that a fit exists for any input.
+    """
+    weight = F.least(F.lit(1.0), MAX_USER_WEIGHT / F.col("user_examples"))
+    rows = examples.select("label", weight.alias("weight"), F.array(*features).alias("features"))
+    neutral = local_frame(examples.sparkSession, [(label, 1.0, [0.0] * len(features)) for label in (0, 1)], rows.schema)
     training = rows.union(neutral).withColumn("features", array_to_vector("features"))
-    fitted = LogisticRegression(family="binomial", regParam=1e-3, tol=1e-5).fit(training)
+    fitted = LogisticRegression(family="binomial", weightCol="weight", regParam=1e-3, tol=1e-5).fit(training)
     return Classifier(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist(), strict=True)))
 
 

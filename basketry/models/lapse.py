@@ -29,6 +29,7 @@ def lapse_examples(orders: DataFrame, lapse_days: float = LAPSE_DAYS) -> DataFra
     return sequence.select(
         "order_id",
         "user_id",
+        F.col("group_size").alias("user_examples"),
         average.alias("avg_gap_so_far"),
         (F.col("next_days") >= lapse_days).cast("int").alias("label"),
         (seen > 0).cast("double").alias("has_gaps"),

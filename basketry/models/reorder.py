@@ -44,7 +44,9 @@ def reorder_candidates(orders: DataFrame, lines: DataFrame) -> DataFrame:
         repeat_rate.alias("product_repeat_rate"), F.log1p(F.count_if(times > 0)).alias("log_product_buyers")
     )
     habits = bought.groupBy("user_id").agg(
-        repeat_rate.alias("user_repeat_rate"), F.bool_or("in_train").alias("labelled")
+        repeat_rate.alias("user_repeat_rate"),
+        F.count_if(times > 0).alias("user_examples"),
+        F.bool_or("in_train").alias("labelled"),
     )
     tenures = (
         orders.where(F.col("order_category_id") == PRIOR)
@@ -64,7 +66,7 @@ def reorder_candidates(orders: DataFrame, lines: DataFrame) -> DataFrame:
         .join(materialize(products), "product_id")
         .join(materialize(tenures.join(habits, "user_id")), "user_id")
         .withColumns(derived)
-        .select("user_id", "product_id", "label", *FEATURES)
+        .select("user_id", "product_id", "user_examples", "label", *FEATURES)
     )
 
 

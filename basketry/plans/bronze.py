@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from basketry.operators.csv_files import inspect_files, read_records
 from basketry.session import local_frame, map_concurrently
-from basketry.sources.drops import DELIVERY_FORMAT, Drop, list_drops, read_lines
+from basketry.sources.drops import DELIVERY_FORMAT, Drop, list_drops, read_lines, require_unchanged
 from basketry.sources.files import FileSystem, safe_name
 from basketry.sources.warehouse import Warehouse, stored_text_table
 
@@ -95,8 +95,8 @@ def _logged_columns(drops: Sequence[Drop], warehouse: Warehouse) -> dict[str, li
 
 def _load_new(drops: Sequence[Drop], warehouse: Warehouse) -> dict[tuple, Verdict]:
     """Read the files twice: first to check every line, then to parse those that passed into their tables."""
-    spark = warehouse.spark
-    inspection = inspect_files(read_lines(spark, [drop for drop in drops if drop.table_name is not None]))
+    spark, csv_drops = warehouse.spark, [drop for drop in drops if drop.table_name is not None]
+    inspection = inspect_files(read_lines(spark, csv_drops))
     findings = {(row.file_name, row.dropped_at): row for row in inspection.collect()}
 
     columns, verdicts, accepted = _logged_columns(drops, warehouse), {}, defaultdict(list)
@@ -113,6 +113,7 @@ def _load_new(drops: Sequence[Drop], warehouse: Warehouse) -> dict[tuple, Verdic
     with warehouse.bronze.batch() as batch:
         map_concurrently(spark, lambda table: batch.append(stored_text_table(table), rows_of(table)), accepted)
         batch.append(FILE_LOG, local_frame(spark, verdicts.values(), FILE_LOG_SCHEMA).coalesce(1))
+        require_unchanged(spark, csv_drops)
     return verdicts
 
 

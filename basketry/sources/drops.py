@@ -40,6 +40,10 @@ class Drop:
     def key(self) -> tuple[str, datetime]:
         return self.file_name, self.dropped_at
 
+    @property
+    def size(self) -> int:
+        return sum(part.size for part in self.parts)
+
     @property
     def table_name(self) -> str | None:
         """The bronze table that the file belongs to; None unless its name ends in '.csv', in lower case."""
@@ -69,9 +73,17 @@ def list_drops(spark: SparkSession, inbound: str) -> list[Drop]:
     return sorted(drops, key=lambda found: (found.dropped_at, found.file_name))
 
 
+def require_unchanged(spark: SparkSession, drops: Sequence[Drop]) -> None:
+    """Raise if a file's size has changed since it was listed, which means that its sender is still writing it."""
+    for drop in drops:
+        files = FileSystem(spark, drop.path)
+        if sum(part.size for part in files.entries(drop.path) if not part.is_folder) != drop.size:
+            raise OSError(f"{drop.path} changed while it was being read")
+
+
 def route_files(spark: SparkSession, inbound: str) -> DataFrame:
     """What a load would pick up: each waiting file with its size and its table, which is null if it is no CSV file."""
-    rows = [(*drop.key, drop.table_name, sum(part.size for part in drop.parts)) for drop in list_drops(spark, inbound)]
+    rows = [(*drop.key, drop.table_name, drop.size) for drop in list_drops(spark, inbound)]
     return local_frame(spark, rows, "file_name string, dropped_at timestamp_ntz, table_name string, byte_count bigint")
 
 

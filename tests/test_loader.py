@@ -156,6 +156,23 @@ def test_lines_are_numbered_across_splits_and_parts(site, run, configure):
     assert_same_rows(site.table("good", "id"), [(str(number),) for number in range(3000)])
 
 
+def test_a_file_that_is_still_being_written_is_left_for_the_next_run(site, monkeypatch):
+    site.drop(1, "things.csv", "id\n1\n")
+    append = Batch.append
+
+    def append_while_the_file_grows(*arguments):
+        written = append(*arguments)
+        site.drop(1, "things.csv", "id\n1\n2\n")
+        return written
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="changed while"):
+        patch.setattr(Batch, "append", append_while_the_file_grows)
+        site.load()
+    site.load()
+
+    assert_same_rows(site.table("things", "id"), [("1",), ("2",)])
+
+
 def test_a_backlog_is_loaded_in_batches_oldest_first(site, monkeypatch):
     monkeypatch.setattr(bronze, "FILES_PER_BATCH", 1)
     site.drop(2, "things.csv", "id,colour\n2,red\n")

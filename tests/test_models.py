@@ -105,11 +105,23 @@ def test_lapse_model(spark, history):
 
 def test_later_orders_never_reach_the_lapse_features(spark, awkward_dir):
     orders = open_dataset(spark, awkward_dir).orders
-    early = lapse.lapse_examples(orders.where(F.col("order_number") <= 4)).drop("label")
-    with_hindsight = lapse.lapse_examples(orders).drop("label").join(early, "order_id", "left_semi")
+    columns = ["order_id", "user_id", "avg_gap_so_far", *lapse.FEATURES]
+    early = lapse.lapse_examples(orders.where(F.col("order_number") <= 4)).select(columns)
+    with_hindsight = lapse.lapse_examples(orders).select(columns).join(early, "order_id", "left_semi")
     assert_same_rows(early.collect(), with_hindsight.collect())
 
 
+def test_one_huge_account_does_not_set_a_classifier_and_the_model_survives_storage(spark, store):
+    ordinary = [(label, float(label), 10) for label in (0, 1)] * 1000
+    guest = [(label, 1.0 - label, 6000) for label in (0, 1)] * 3000
+    examples = local_frame(spark, ordinary + guest, "label int, hint double, user_examples bigint")
+    model = classifier.fit_classifier(examples, ["hint"])
+    model.save(store, "model")
+
+    assert model.weights["hint"] > 0
+    assert classifier.Classifier.load(store, "model") == model
+
+
 def test_score_quality_matches_the_rank_formula(spark):
     chance = random.Random(7)
     rows = [(int(chance.random() < score), score) for score in (chance.randrange(21) / 20 for _ in range(500))]

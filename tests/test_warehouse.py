@@ -13,6 +13,7 @@ from basketry.operators.quality import KeyCheckFailed
 from basketry.plans import daily, gold
 from basketry.queries import all_queries
 from basketry.session import local_frame
+from basketry.sources.store import Store
 from basketry.sources.warehouse import Warehouse
 from tests.comparison import assert_same_rows, plan_of
 
@@ -133,6 +134,14 @@ def test_command_line(spark, root, monkeypatch, capsys, command, arguments, show
     assert shown in capsys.readouterr().out
 
 
+def test_a_query_from_the_command_line_keeps_its_store_and_writes_its_result(spark, root, monkeypatch, tmp_path):
+    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    kept, output = str(tmp_path / "kept"), str(tmp_path / "output")
+    cli.main(["query", "dim_users", root, "--store", kept, "--output", output])
+
+    assert spark.read.parquet(output).count() == Store(spark, kept).read("dim_users").count() == 3
+
+
 def test_a_repeated_run_gives_the_same_tables_and_a_failed_one_leaves_gold_as_it_was(spark, tmp_path):
     inbound, root = deliver(tmp_path / "inbound", 1, {"orders.csv": FILES["orders.csv"]}), str(tmp_path / "warehouse")
     first = daily.run_daily(spark, inbound, root).collect()
