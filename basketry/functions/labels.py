@@ -1,5 +1,6 @@
 """The keys and labels by which orders, customers and products are reported."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -30,9 +31,10 @@ CATEGORY_NAMES = {
 }
 
 
-def comparable(text: Column) -> Column:
-    """Text in the form in which names are compared: without case and trailing spaces."""
-    return F.lower(F.rtrim(text))
+def is_named(text: Column, name: str) -> Column:
+    """Whether ``text`` is ``name``, ignoring case and trailing spaces."""
+    # A pattern, because the first call of lower() in a JVM spends seconds on loading case tables.
+    return text.rlike(rf"(?iu)^{re.escape(name.rstrip(' '))} *\z")
 
 
 def category_label(name: Column) -> Column:
@@ -64,5 +66,5 @@ def user_segment(orders: Column, high: int = HIGH_FREQUENCY_ORDERS, medium: int
 
 def order_category_id(eval_set: Column) -> Column:
     """The category id of an ``eval_set`` value, ignoring case and trailing spaces; 0 for anything unrecognised."""
-    matches = (F.when(eval_set.rlike(rf"(?i)^{name} *\z"), category) for name, category in CATEGORY_OF_EVAL_SET.items())
+    matches = (F.when(is_named(eval_set, name), category) for name, category in CATEGORY_OF_EVAL_SET.items())
     return F.coalesce(*matches, F.lit(UNCATEGORISED)).cast("tinyint")

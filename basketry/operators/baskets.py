@@ -6,7 +6,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketry.functions.labels import comparable
+from basketry.functions.labels import is_named
 from basketry.functions.measures import cumulative_share, share
 from basketry.operators.cooccurrence import GROUP_WIDTH, count_links, count_pairs
 from basketry.operators.ordering import top_rows
@@ -37,7 +37,7 @@ def as_pair_table(counts: DataFrame) -> DataFrame:
 
 def find_product(products: DataFrame, name: str) -> int | None:
     """The id of the product so named, ignoring case and trailing spaces. None if absent, an error if ambiguous."""
-    matches = products.where(comparable(F.col("product_name")) == comparable(F.lit(name))).select("product_id").take(2)
+    matches = products.where(is_named(F.col("product_name"), name)).select("product_id").take(2)
     if len(matches) > 1:
         raise ValueError(f"several products are named {name!r}")
     return matches[0].product_id if matches else None

@@ -7,7 +7,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketry.functions.labels import TEST, UNCATEGORISED, comparable, order_category_id
+from basketry.functions.labels import TEST, UNCATEGORISED, order_category_id
 from basketry.functions.measures import cumulative_share, total
 from basketry.operators.skew import join_lookup
 from basketry.operators.star import GAP
@@ -185,7 +185,7 @@ def ambiguous_product_names(products: DataFrame, lines: DataFrame) -> DataFrame:
     """Products that share a name, so that a lookup by name fails. ``main_product_id`` is the one that sells most."""
     sales = lines.groupBy("product_id").agg(F.count("*").alias("line_count"))
     named = materialize(
-        products.select("product_id", "product_name", comparable(F.col("product_name")).alias("name"))
+        products.select("product_id", "product_name", F.lower(F.rtrim("product_name")).alias("name"))
         .join(sales, "product_id", "left")
         .fillna(0, ["line_count"])
     )

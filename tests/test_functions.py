@@ -84,6 +84,13 @@ def test_order_category_ignores_case_and_trailing_spaces_only(spark):
     assert evaluate(spark, labels.order_category_id, expected) == expected
 
 
+def test_a_name_matches_literally_apart_from_case_and_trailing_spaces(spark):
+    name = "Äpfel (1.5 kg) #2 & \\E 🍎"
+    expected = {name.upper() + "  ": True, name.lower(): True, None: None}
+    expected |= dict.fromkeys([" " + name, name + "\n", name + "s", name.replace(".", ",")], False)
+    assert evaluate(spark, lambda text: labels.is_named(text, name + " "), expected) == expected
+
+
 def test_time_slot_id_does_not_overflow(spark):
     expected = {3: 303, 127: 12827, None: None}
     assert evaluate(spark, lambda value: labels.time_slot_id(value, value), expected, "tinyint") == expected
