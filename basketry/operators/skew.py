@@ -42,6 +42,17 @@ def join_salted(
     return salted.join(copies.hint("merge"), [key, "_salt"], how).drop("_salt")
 
 
+def join_dealt(rows: DataFrame, lookup: DataFrame, key: str, by: str, how: str = "inner") -> DataFrame:
+    """Join many rows to a lookup of any size, dealing the rows of each key out over all tasks by their column ``by``.
+
+    A lookup row is copied only to the salts that its key occurs with, so rare keys cost nothing extra. ``how`` is an
+    inner or a left join. ``rows`` is evaluated twice, so it should be cheap to read.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(by), F.lit(4 * shuffle_partitions(rows))))
+    copies = salted.select(key, "_salt").distinct().join(lookup, key)
+    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+
+
 def join_many(left: DataFrame, right: DataFrame, key: Sequence[str], width: int = TILE_WIDTH) -> DataFrame:
     """Inner join for keys that may have many rows on both sides, where the output is skewed although the input is not.
 

@@ -47,6 +47,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """The absolute form of a path, with the scheme of its file system."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def any_match(self, pattern: str) -> bool:
         """Whether a path with wildcards matches anything."""
         return bool(self._fs.globStatus(self._path(pattern)))
@@ -82,11 +86,14 @@ class FileSystem:
             stream.close()
 
     def write_text(self, path: str, text: str) -> None:
-        """Write a small UTF-8 file under a hidden name and then rename it, so that it appears whole or not at all."""
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Write a small file under a hidden name and then rename it, so that it appears whole or not at all."""
         draft = f"{posixpath.dirname(path)}/_{uuid.uuid4().hex}"
         stream = self._fs.create(self._path(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, path)

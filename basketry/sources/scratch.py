@@ -4,16 +4,21 @@ Intermediate results are written there as Parquet rather than cached on executor
 cut the lineage of iterative jobs, and give the optimizer a measured size on which to base its choice of join.
 """
 
+import io
 import tempfile
 import threading
 import uuid
+import zipfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
+from pathlib import Path
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.sources.files import TemporaryFolder, escape_glob
+from basketry.sources.files import FileSystem, TemporaryFolder, escape_glob
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -48,6 +53,18 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(escape_glob(path))
 
 
+@cache
+def ship_package(context: SparkContext) -> None:
+    """Send this package to the executors, once per application, so that it need not be installed there."""
+    spark, package, archive = SparkSession.active(), Path(__file__).parents[1], io.BytesIO()
+    with zipfile.ZipFile(archive, "w") as modules:
+        for module in package.rglob("*.py"):
+            modules.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    path = f"{_application_folder(spark).path}/{package.name}-{uuid.uuid4().hex}.zip"
+    FileSystem(spark, path).write_bytes(path, archive.getvalue())
+    context.addPyFile(path)
+
+
 def _application_folder(spark: SparkSession) -> TemporaryFolder:
     with _application_folders_lock:
         shared = _shared_folder(spark)
