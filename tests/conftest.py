@@ -8,6 +8,12 @@ from basketry.sources.store import Store
 from tests import awkward_data
 
 
+def sample(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def spark():
     settings = {
@@ -25,13 +31,19 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The smallest sample of realistic tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return sample("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_sample_dir() -> str:
     """A sample with enough customers to measure a model's accuracy."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return sample("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def largest_sample_dir() -> str:
+    """A sample in which even rare words and products occur often enough to be learned."""
+    return sample("sf0.1")
 
 
 @pytest.fixture(scope="session")
