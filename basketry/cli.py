@@ -7,14 +7,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.dataset import SilverDataset
-from basketry.operators import baskets
-from basketry.plans import bronze, daily, explore, gold
+from basketry.dataset import SilverDataset, StoredStar
+from basketry.plans import bronze, daily, dashboards, explore, gold, reconciliation
 from basketry.queries import all_queries
 from basketry.session import build_session
 from basketry.sources.drops import route_files
 from basketry.sources.warehouse import Warehouse
-from basketry.streaming.drops import stream_drops
+from basketry.streaming.drops import stream_drops, watch_drops
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -33,14 +32,33 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _daily(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Load new CSV drops, then rebuild the typed tables, the star schema and the pair table."""
+    """Load and type new CSV drops, then rebuild the star schema and the pair table."""
     return daily.run_daily(spark, options.inbound, options.warehouse)
 
 
+def _rebuild(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Rebuild one layer from the stored layer below it, and leave all other tables as they are."""
+    return daily.rebuild_layer(spark, options.warehouse, options.layer, options.inbound)
+
+
+def _dashboards(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Refresh the report tables of the dashboards from the gold layer."""
+    warehouse = Warehouse(spark, options.warehouse)
+    dashboards.refresh_dashboards(warehouse.gold, warehouse.reports, options.product)
+    return dashboards.summarise_reports(warehouse.reports)
+
+
+def _reconcile(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Account for every delivered order header and line, file by file."""
+    return reconciliation.reconcile_loads(Warehouse(spark, options.warehouse)).orderBy("dropped_at", "file_name")
+
+
 def _watch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Load CSV drops into the text tables as a stream."""
     warehouse = Warehouse(spark, options.warehouse)
-    stream_drops(options.inbound, warehouse, options.every).awaitTermination()
+    if options.every:
+        watch_drops(options.inbound, warehouse, options.every)
+    stream_drops(options.inbound, warehouse)
     return bronze.file_log(warehouse)
 
 
@@ -63,10 +81,8 @@ def _profile(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _related(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Look up what is bought together with a product in the stored pair table."""
-    store = Warehouse(spark, options.warehouse).gold
-    products = store.read("dim_products")
-    product_id = baskets.find_product(products, options.product)
-    return baskets.related_items(store.read(gold.PAIR_TABLE), products, product_id).orderBy("rank_no")
+    star = StoredStar(Warehouse(spark, options.warehouse).gold)
+    return dashboards.related_items(star, options.product).orderBy("rank_no")
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -106,7 +122,13 @@ def _parser() -> argparse.ArgumentParser:
 
     command("daily", _daily, "inbound", "warehouse")
     watch = command("watch", _watch, "inbound", "warehouse")
-    watch.add_argument("--every", help="an interval such as '1 minute'; without it, stop when all has been loaded")
+    watch.add_argument("--every", type=float, help="seconds between passes; without it, stop when all has been loaded")
+    rebuild = command("rebuild", _rebuild, "warehouse")
+    rebuild.add_argument("layer", choices=daily.LAYERS)
+    rebuild.add_argument("--inbound", help="the folder from which bronze is loaded")
+    reports = command("dashboards", _dashboards, "warehouse")
+    reports.add_argument("--product", default=dashboards.FEATURED_PRODUCT, help="whose companions the dashboard shows")
+    command("reconcile", _reconcile, "warehouse")
     command("gold-v1", _gold_v1, "warehouse")
     command("files", _files, "inbound")
     command("profile", _profile, "inbound")

@@ -6,7 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from basketry import schemas
-from basketry.operators import star
+from basketry.operators import baskets, star
 from basketry.operators.versions import current_orders, latest_rows, with_order_keys
 from basketry.sources.store import Store
 from basketry.sources.tables import TableFolder
@@ -58,6 +58,20 @@ class Dataset:
         """The product dimension."""
         return star.dim_products(self.products, self.departments, self.aisles)
 
+    @cached_property
+    def users(self) -> DataFrame:
+        """The customer dimension."""
+        return star.dim_users(self.orders)
+
+    @cached_property
+    def pairs(self) -> DataFrame:
+        """The market basket fact."""
+        return baskets.fact_market_basket(self.lines)
+
+    def pairs_of(self, product_id: int | None) -> DataFrame:
+        """At least one product's rows of :attr:`pairs`, in the cheapest way."""
+        return baskets.pairs_of_product(self.lines, product_id)
+
 
 class SilverDataset(Dataset):
     """A warehouse's silver layer. It keeps every delivery, even conflicting ones in one load; here the latest wins."""
@@ -74,6 +88,38 @@ class SilverDataset(Dataset):
         return with_order_keys(latest_rows(self.headers, "order_id")).drop(schemas.LOADED_AT)
 
 
+class StoredStar:
+    """The views of :class:`Dataset` that a stored star schema can serve, without joining the facts again.
+
+    ``lines`` are only those that have an order, and weekday and hour are known only where both are.
+    """
+
+    TABLES = ("dim_products", "dim_users", "dim_time_slot", "fact_orders", "fact_order_items", "fact_market_basket")
+
+    def __init__(self, gold: Store):
+        if missing := [table for table in self.TABLES if table not in gold.tables()]:
+            raise LookupError(f"no table {', '.join(missing)} in {gold.root}")
+        self.catalogue, self.users, slots, orders, self.lines, self.pairs = map(gold.read, self.TABLES)
+        self.products = self.catalogue
+        # Grouping proves the key unique, so Spark leaves the join out of a report that needs neither column.
+        times = slots.groupBy("time_slot_id").max("order_dow", "order_hour_of_day").toDF(*slots.columns[:3])
+        self.orders, self.items = (fact.join(times, "time_slot_id", "left") for fact in (orders, self.lines))
+
+    def pairs_of(self, product_id: int | None) -> DataFrame:
+        """The stored pairs are clustered by product, so this reads one key range."""
+        return self.pairs.where(self.pairs["product_id_a"] == product_id)
+
+
+Star = Dataset | StoredStar
+
+
+def open_star(spark: SparkSession, folder: str) -> Star:
+    """A warehouse's gold layer, as of its last refresh. Without one, the same views on the typed tables."""
+    if is_warehouse(spark, folder) and set(StoredStar.TABLES) <= set((gold := Warehouse(spark, folder).gold).tables()):
+        return StoredStar(gold)
+    return open_dataset(spark, folder)
+
+
 def open_dataset(spark: SparkSession, folder: str) -> Dataset:
     """The typed tables in ``folder``, which is either a warehouse or a folder of Parquet tables."""
     if is_warehouse(spark, folder):

@@ -14,7 +14,9 @@ DECIMAL_TEXT = r"^ *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *
 
 def strict_integer(text: Column, data_type: IntegralType) -> Column:
     """The integer that ``text`` spells, or null if it is malformed or out of range. Bytes may not be negative."""
-    number, well_formed = text.try_cast(data_type), text.rlike(INTEGER_TEXT)
+    # The cast is lenient only about padding, so text with a digit at both ends can skip the slower pattern.
+    is_bare = (text >= "0") & (text < ":") & F.substring(text, -1, 1).between("0", "9")
+    number, well_formed = text.try_cast(data_type), is_bare | text.rlike(INTEGER_TEXT)
     return F.when(well_formed & (number >= 0) if isinstance(data_type, ByteType) else well_formed, number)
 
 

@@ -14,9 +14,6 @@ from basketry.sources.store import Store
 HOLDOUT_FOLDS = 5
 SCORE_BINS = 10_000
 
-# The most that one customer weighs in a fit, in examples, so that a shared guest account cannot set the model.
-MAX_USER_WEIGHT = 500
-
 
 @dataclass(frozen=True)
 class Classifier:
@@ -45,12 +42,14 @@ def is_held_out(user_id: Column) -> Column:
     return F.pmod(F.xxhash64(F.lit("holdout"), user_id), F.lit(HOLDOUT_FOLDS)) == 0
 
 
-def fit_classifier(examples: DataFrame, features: Sequence[str]) -> Classifier:
+def fit_classifier(examples: DataFrame, features: Sequence[str], max_user_weight: int | None = None) -> Classifier:
     """Fit on all examples. Beside the label and features, each has ``user_examples``, the number of its customer's.
 
-    One neutral example of each label is added, so that a fit exists for any input.
+    All examples weigh the same. If a shared guest account must not set the model, ``max_user_weight`` limits a
+    customer's examples together to that weight. One neutral example of each label is added, so that a fit exists for
+    any input.
     """
-    weight = F.least(F.lit(1.0), MAX_USER_WEIGHT / F.col("user_examples"))
+    weight = F.least(F.lit(1.0), F.lit(max_user_weight) / F.col("user_examples"))
     rows = examples.select("label", weight.alias("weight"), F.array(*features).alias("features"))
     neutral = local_frame(examples.sparkSession, [(label, 1.0, [0.0] * len(features)) for label in (0, 1)], rows.schema)
     training = rows.union(neutral).withColumn("features", array_to_vector("features"))

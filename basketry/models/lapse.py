@@ -42,12 +42,12 @@ def lapse_examples(orders: DataFrame, lapse_days: float = LAPSE_DAYS) -> DataFra
     )
 
 
-def lapse_scores(orders: DataFrame, lapse_days: float = LAPSE_DAYS) -> DataFrame:
+def lapse_scores(orders: DataFrame, lapse_days: float = LAPSE_DAYS, max_user_weight: int | None = None) -> DataFrame:
     """Every order's probability of being followed by a lapse, from a model that never saw the held-out customers.
 
     A customer's latest order has no label yet; its probability is the one to act on.
     """
     examples = materialize(lapse_examples(orders, lapse_days).withColumn("held_out", is_held_out(F.col("user_id"))))
-    model = fit_classifier(examples.where(F.col("label").isNotNull() & ~F.col("held_out")), FEATURES)
+    model = fit_classifier(examples.where(F.col("label").isNotNull() & ~F.col("held_out")), FEATURES, max_user_weight)
     scored = examples.withColumn("probability", model.probability())
     return scored.select("order_id", "user_id", "avg_gap_so_far", "label", "held_out", "probability")

@@ -1,77 +1,100 @@
-"""New products for each customer, by item-to-item collaborative filtering (Linden, Smith and York, 2003).
+"""New products for each customer, from a factorization of all purchases (Cremonesi, Koren and Turrin, 2010).
 
-A product's score starts at the share of all customers who bought it. Each product that the customer owns adds its
-affinity: how much more often its own buyers bought the other one. Products are handled by their rank in popularity.
+A customer's taste is the sum of the factors of what they bought, and a product's score is its factors' dot product with
+that taste.
 """
 
+from itertools import count
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketry.operators.cooccurrence import count_pairs
-from basketry.operators.graph import both_directions
-from basketry.operators.ordering import scan_in_order, top_rows
-from basketry.sources.scratch import materialize
+from basketry.models.factors import factorize, transformed, vector_sum
+from basketry.operators.ordering import scan_in_order
+from basketry.sources.scratch import materialize, materialize_steps
+
+# The most product vectors that are collected and broadcast at a time.
+PRODUCTS_PER_BLOCK = 8192
 
-# An affinity is computed as if this many more buyers had shown no preference, so that a few cannot make it large.
-AFFINITY_SMOOTHING = 100
+# A last axis holds this much of a product's popularity. It decides where the factors say nothing.
+POPULARITY_WEIGHT = 1e-3
 
 
-def recommend_products(history: DataFrame, k: int = 10, neighbours: int = 10, more_than: int = 2) -> DataFrame:
+def recommend_products(history: DataFrame, k: int = 10, dimensions: int = 24, tolerance: float = 0.03) -> DataFrame:
     """For every customer in ``history`` (``user_id, product_id``), the ``k`` best products that they have not bought.
 
-    The model keeps each product's ``neighbours`` strongest affinities, among those that rest on more than ``more_than``
-    shared buyers. The result is the model's exact top ``k`` over the whole catalogue: a product without affinity scores
-    its popularity alone, so for a customer with n products only the n + k most popular ones can get in that way.
+    These are the model's exact best over the whole catalogue. Products are offered in blocks, the longest vectors
+    first, and a customer drops out once no shorter vector could reach their last score.
     """
-    bought = materialize(history.select("user_id", "product_id").dropna().distinct())
-    products = materialize(_by_popularity(bought))
-    owned = bought.join(products, "product_id").select("user_id", "rank")
-    lists = materialize(_affinity_lists(owned, products, neighbours, more_than))
-
-    # The customer's ith product brings in the ith most popular one, and their last product brings in k more.
-    position = F.col("position")
-    popular = F.sequence(position, F.when(position == F.col("group_size"), position + k).otherwise(position))
-    entries = F.concat(
-        F.array(_entry(F.col("rank"), F.lit(None))),
-        F.transform(popular, lambda rank: _entry(rank, F.lit(0))),
-        F.coalesce("affinities", F.array()),
-    )
-    candidates = (
-        scan_in_order(owned, ["user_id"], ["rank"])
-        .join(lists, "rank", "left")
-        .select("user_id", "group_size", F.inline(entries))
-        .groupBy("user_id", "rank")
-        .agg(
-            F.sum(F.col("affinity") / F.sqrt("group_size")).alias("taste"),
-            F.every(F.isnotnull("affinity")).alias("new"),
-        )
+
+    def recommend() -> DataFrame:
+        bought = materialize(history.select("user_id", "product_id").dropna().distinct())
+        products = _product_factors(bought, dimensions, tolerance)
+        taste = F.array_append(vector_sum(dimensions, F.lit(1.0)), 1.0).alias("taste")
+        tastes = bought.join(products, "product_id").groupBy("user_id").agg(taste)
+        users = tastes.withColumn("best", F.array().cast("array<struct<loss: double, product_id: bigint>>"))
+        for number in count():
+            block = products.where(F.col("block") == number)
+            if not (rows := block.orderBy("position").select("product_id", "offer", "length").collect()):
+                break
+            users = materialize(_offer_block(users, bought.join(block, "product_id"), rows, k))
+        ranked = users.select("user_id", F.posexplode("best"))
+        score = (-F.col("col.loss")).alias("score")
+        return ranked.select("user_id", (F.col("pos") + 1).alias("rank_no"), "col.product_id", score)
+
+    return materialize_steps(history.sparkSession, recommend)
+
+
+def _product_factors(bought: DataFrame, dimensions: int, tolerance: float) -> DataFrame:
+    """Per product, the ``vector`` that it adds to a taste, the ``offer`` that is scored, and its place in the blocks."""
+    factors = factorize(bought.toDF("group", "item"), dimensions, smoothing=3.0, tolerance=tolerance)
+    trust = np.divide(factors.weights, factors.values, out=np.zeros(dimensions), where=factors.weights > 0)
+    learned = transformed(factors.vectors, np.diag(np.sqrt(trust))).withColumnRenamed("item", "product_id")
+
+    def scaled(power: int) -> Column:
+        known = F.transform("vector", lambda value: value * F.col("scale") ** power)
+        return F.coalesce(known, F.array_repeat(F.lit(0.0), dimensions))
+
+    popularity = POPULARITY_WEIGHT * F.col("count") / bought.count()
+    products = materialize(
+        bought.groupBy("product_id")
+        .count()
+        .join(learned, "product_id", "left")
+        .select("product_id", scaled(1).alias("vector"), F.array_append(scaled(-1), popularity).alias("offer"))
+        .withColumn("length", _length("offer"))
     )
-    scored = candidates.where("new").join(products, "rank").withColumn("score", F.col("share") + F.col("taste"))
-    top = top_rows(scored, [F.desc("score"), "product_id"], k, per=["user_id"])
-    return top.select("user_id", "rank_no", "product_id", "score")
-
-
-def _by_popularity(bought: DataFrame) -> DataFrame:
-    buyers = F.col("buyers")
-    products = materialize(bought.groupBy("product_id").agg(F.count("*").alias("buyers")))
-    ranked = scan_in_order(products.withColumn("most_first", -buyers), [], ["most_first", "product_id"])
-    share = buyers / bought.agg(F.count_distinct("user_id")).scalar()
-    return ranked.select("product_id", F.col("position").alias("rank"), buyers, share.alias("share"))
-
-
-def _affinity_lists(owned: DataFrame, products: DataFrame, neighbours: int, more_than: int) -> DataFrame:
-    surplus = F.col("shared") - F.col("buyers") * F.col("share")
-    pairs = (
-        both_directions(count_pairs(owned.toDF("group", "item"), more_than))
-        .join(products.select(F.col("rank").alias("node"), "buyers"), "node")
-        .join(products.select(F.col("rank").alias("other"), "share"), "other")
-        .withColumn("affinity", surplus / (F.col("buyers") + AFFINITY_SMOOTHING))
+    ranked = scan_in_order(products.withColumn("longest_first", -F.col("length")), [], ["longest_first", "product_id"])
+    place = F.col("position") - 1
+    return materialize(
+        ranked.withColumns({"block": F.floor(place / PRODUCTS_PER_BLOCK), "position": place % PRODUCTS_PER_BLOCK})
     )
-    strongest = top_rows(pairs.where(F.col("affinity") > 0), [F.desc("affinity"), "other"], neighbours, per=["node"])
-    entries = F.collect_list(_entry(F.col("other"), F.col("affinity")))
-    return strongest.groupBy(F.col("node").alias("rank")).agg(entries.alias("affinities"))
 
 
-def _entry(rank: Column, affinity: Column) -> Column:
-    """A vote for a product. A null affinity rules the product out, because the customer has it."""
-    return F.struct(rank.alias("rank"), affinity.cast("double").alias("affinity"))
+def _offer_block(users: DataFrame, owned: DataFrame, block: list, k: int) -> DataFrame:
+    """Merge a block's best new products into each customer's ``best``, which is sorted by negated score."""
+    ids, offers, lengths = zip(*block, strict=True)
+    shared = users.sparkSession.sparkContext.broadcast((np.array(ids), np.array(offers)))
+
+    @F.pandas_udf(users.schema["best"].dataType)
+    def best_of_block(tastes: pd.Series, held: pd.Series) -> pd.Series:
+        product_ids, vectors = shared.value
+
+        def best(taste: np.ndarray, places: np.ndarray) -> list[dict]:
+            losses = vectors @ -taste
+            losses[places] = np.inf
+            chosen = np.argpartition(losses, min(k, len(losses) - 1))[:k]
+            return [{"loss": losses[at], "product_id": product_ids[at]} for at in chosen if losses[at] < np.inf]
+
+        return pd.Series(map(best, tastes, held), dtype=object)
+
+    may_gain = F.coalesce(_length("taste") * max(lengths) > -F.get("best", k - 1)["loss"], F.lit(True))
+    held = owned.groupBy("user_id").agg(F.collect_list("position").alias("held"))
+    merged = F.slice(F.sort_array(F.concat("best", best_of_block("taste", F.coalesce("held", F.array())))), 1, k)
+    offered = users.where(may_gain).join(held, "user_id", "left").withColumn("best", merged).drop("held")
+    return offered.unionByName(users.where(~may_gain))
+
+
+def _length(vector: str) -> Column:
+    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda squares, value: squares + value * value))

@@ -70,17 +70,17 @@ def reorder_candidates(orders: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def validate_reorder_model(candidates: DataFrame) -> tuple[Classifier, DataFrame]:
+def validate_reorder_model(candidates: DataFrame, max_user_weight: int | None = None) -> tuple[Classifier, DataFrame]:
     """Fit on four fifths of the labelled customers. Returns the model and all labelled rows, scored by it."""
     labelled = candidates.where(F.col("label").isNotNull()).withColumn("held_out", is_held_out(F.col("user_id")))
-    model = fit_classifier(labelled.where(~F.col("held_out")), FEATURES)
+    model = fit_classifier(labelled.where(~F.col("held_out")), FEATURES, max_user_weight)
     scored = labelled.withColumn("probability", model.probability())
     return model, scored.select("user_id", "product_id", "prior_share", "label", "held_out", "probability")
 
 
-def fit_reorder_model(candidates: DataFrame) -> Classifier:
+def fit_reorder_model(candidates: DataFrame, max_user_weight: int | None = None) -> Classifier:
     """Fit on all labelled customers."""
-    return fit_classifier(candidates.where(F.col("label").isNotNull()), FEATURES)
+    return fit_classifier(candidates.where(F.col("label").isNotNull()), FEATURES, max_user_weight)
 
 
 def predict_next_baskets(model: Classifier, candidates: DataFrame, orders: DataFrame) -> DataFrame:

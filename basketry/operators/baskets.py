@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions.labels import is_named
 from basketry.functions.measures import cumulative_share, share
-from basketry.operators.cooccurrence import GROUP_WIDTH, count_links, count_pairs
+from basketry.operators.cooccurrence import GROUP_WIDTH, count_links, count_pairs, take_census
 from basketry.operators.ordering import top_rows
 from basketry.operators.sequences import basket_sequence, basket_steps, purchases
 from basketry.operators.skew import join_lookup, split_large_groups, spread
@@ -92,8 +92,7 @@ def basket_size_distribution(lines: DataFrame) -> DataFrame:
 
 def association_rules(lines: DataFrame, more_than: int = PAIR_THRESHOLD) -> DataFrame:
     """Each frequent pair as a rule 'who buys a also buys b', with support, confidence and lift."""
-    members = basket_members(lines)
-    pairs = with_item_counts(fact_market_basket(lines, more_than).toDF("a", "b", "shared"), members)
+    pairs = pairs_with_item_counts(basket_members(lines), more_than, both_ways=True)
     return pairs.select(
         F.col("a").alias("product_id_a"),
         F.col("b").alias("product_id_b"),
@@ -107,9 +106,8 @@ def association_rules(lines: DataFrame, more_than: int = PAIR_THRESHOLD) -> Data
 def aisle_affinity(lines: DataFrame, products: DataFrame, more_than: int = PAIR_THRESHOLD) -> DataFrame:
     """Pairs of aisles that are shopped in the same order. A lift above 1 speaks for placing them close together."""
     visits = purchases(lines).join(products, "product_id").select("order_id", "aisle_id").dropna()
-    members = materialize(visits.distinct().toDF("group", "item"))
     return (
-        with_item_counts(count_pairs(members, more_than), members)
+        pairs_with_item_counts(visits.toDF("group", "item"), more_than)
         .select("a", "b", "shared", "groups_a", "groups_b", _lift())
         .toDF("aisle_id_a", "aisle_id_b", "order_count", "order_count_a", "order_count_b", "lift")
     )
@@ -162,13 +160,16 @@ def cart_cross_sell(lines: DataFrame, companions: DataFrame, k: int = 3, width:
     return suggestions if wide is None else suggestions.unionByName(suggest(wide))
 
 
-def with_item_counts(pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """Add the numbers of groups that hold ``a``, that hold ``b``, and in all."""
-    counts = materialize(members.groupBy("item").agg(F.count_distinct("group").alias("groups")))
+def pairs_with_item_counts(members: DataFrame, more_than: int, both_ways: bool = False) -> DataFrame:
+    """``count_pairs`` with the numbers of groups that hold ``a``, that hold ``b``, and in all, from one scan."""
+    members = materialize(members.distinct())
+    census = take_census(members)
+    pairs = count_pairs(members, more_than, census=census)
     return (
-        pairs.join(counts.toDF("a", "groups_a"), "a")
-        .join(counts.toDF("b", "groups_b"), "b")
-        .withColumn("groups", members.agg(F.count_distinct("group")).scalar())
+        (as_pair_table(pairs).toDF(*pairs.columns) if both_ways else pairs)
+        .join(census.items.toDF("a", "groups_a"), "a")
+        .join(census.items.toDF("b", "groups_b"), "b")
+        .withColumn("groups", census.groups)
     )
 
 

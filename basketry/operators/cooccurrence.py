@@ -12,30 +12,59 @@ change a count.
 """
 
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketry.operators.skew import join_many, split_large_groups, spread
+from basketry.operators.skew import join_many, split_by_keys, split_large_groups, spread
 from basketry.sources.scratch import materialize
 
 GROUP_WIDTH = 512
 
 
-def count_pairs(members: DataFrame, more_than: int, width: int = GROUP_WIDTH) -> DataFrame:
+class Census(NamedTuple):
+    """The ``item, rows`` of every item, the ``group`` of the wide groups, and the number of all ``groups``."""
+
+    items: DataFrame
+    wide: DataFrame
+    groups: Column
+
+
+def take_census(members: DataFrame, width: int = GROUP_WIDTH) -> Census:
+    """Count by item and by group in one scan. If no member repeats, an item's rows are the groups that hold it."""
+    counts = members.groupingSets([["item"], ["group"]], "item", "group").count()
+    wide_group = F.when(F.col("count") > width, F.col("group")).alias("group")
+    measures = F.sum("count").alias("rows"), F.count("group").alias("groups")
+    stored = materialize(counts.groupBy("item", wide_group).agg(*measures))
+    groups = stored.agg(F.sum("groups")).scalar()
+    return Census(stored.select("item", "rows").dropna(), stored.select("group").dropna(), groups)
+
+
+def count_pairs(members: DataFrame, more_than: int, width: int = GROUP_WIDTH, census: Census | None = None) -> DataFrame:
     """``a, b, shared`` for the items a < b that are together in more than ``more_than`` groups."""
+    census = census or take_census(members, width)
     # An item with too few rows cannot be in a pair that passes, whatever its partners.
-    frequent = materialize(members.groupBy("item").count().where(F.col("count") > more_than).select("item"))
-    narrow, wide = split_large_groups(members, ["group"], width)
-    counts = _tally(_narrow_pairs(narrow.join(frequent, "item", "left_semi")))
+    frequent = census.items.where(F.col("rows") > more_than)
+    narrow, wide = split_by_keys(members.join(frequent, "item", "left_semi"), census.wide)
+    counts = _tally(_narrow_pairs(narrow))
     if wide is None:
         return counts.where(F.col("shared") > more_than)
-    return add_wide_groups(counts, wide.join(frequent, "item", "left_semi"), more_than, width)
+    return _with_wide_groups(counts, *_as_sides(wide), F.col("a") < F.col("b"), more_than, width)
+
+
+def count_in_groups(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """``a, b, shared`` for those of the given pairs that some group holds. Neither pairs nor members may repeat."""
+    lefts, rights = (members.select("group", F.col("item").alias(side)) for side in "ab")
+    return _tally(pairs.join(lefts, "a").join(rights, ["group", "b"], "left_semi"))
 
 
-def add_wide_groups(narrow_counts: DataFrame, wide: DataFrame, more_than: int, width: int = GROUP_WIDTH) -> DataFrame:
-    """Finish :func:`count_pairs`, given all pair counts of the narrow groups and the members of the wide ones."""
-    return _with_wide_groups(narrow_counts, *_as_sides(wide), F.col("a") < F.col("b"), more_than, width)
+def recurring_pairs(members: DataFrame, items: DataFrame, more_than: int) -> DataFrame:
+    """``a, b`` with a < b, once per shared group, for recurring items of which at least one is among ``items``."""
+    reach = members.groupBy("item").count().where(F.col("count") > more_than)
+    lefts, rights = _as_sides(members.join(reach, "item", "left_semi"))
+    pairs = join_many(lefts.join(items.toDF("a"), "a", "left_semi"), rights, ["group"]).where(F.col("a") != F.col("b"))
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
 
 
 def count_links(sides: DataFrame, more_than: int, width: int = GROUP_WIDTH) -> DataFrame:

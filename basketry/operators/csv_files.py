@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from basketry.functions.casts import DECIMAL_TEXT, strict_integer
+from basketry.functions.casts import DECIMAL_TEXT, INTEGER_TEXT, strict_integer
 from basketry.functions.csv_text import field_count, field_value, is_blank, split_fields, unquote
 from basketry.schemas import LINEAGE, LOADED_AT, SOURCE_FILE
 from basketry.sources.drops import CSV_ENDING, FILE_KEY
@@ -23,7 +23,8 @@ def inspect_files(lines: DataFrame) -> DataFrame:
 
     ``header_text`` is the first non-blank line, ``header`` its fields, and ``record_count`` counts the non-blank lines
     after it. A line is bad if its quoting is broken or it is longer than the header; short records are fine. ``fault``
-    is 'broken_quoting', 'too_many_fields' or, for a sound file, null.
+    is 'broken_quoting', 'too_many_fields' or, for a sound file, null. ``fingerprint`` is the same for files with the
+    same non-blank lines.
     """
     header_width = F.first("width").over(Window.partitionBy(*FILE_KEY).orderBy("line_no"))
     broken = F.col("width").isNull()
@@ -36,6 +37,7 @@ def inspect_files(lines: DataFrame) -> DataFrame:
         F.when(F.bool_or(broken), "broken_quoting").when(F.bool_or(bad), "too_many_fields").alias("fault"),
         F.sum(F.when(bad, F.col("lines")).otherwise(0)).alias("bad_lines"),
         F.min(F.when(bad, F.col("line_no"))).alias("first_bad_line"),
+        F.concat_ws("-", F.hash(header_text), F.hex(F.bit_xor("parity")), F.sum("checksum")).alias("fingerprint"),
     )
 
 
@@ -44,21 +46,34 @@ def read_records(lines: DataFrame, files: DataFrame, columns: Sequence[str]) ->
 
     Fields are matched to ``columns`` by header name, file by file. Null markers and missing fields become null.
     """
+    usual, like_header = record_parts(lines, files, columns)
+    return usual.union(like_header)
+
+
+def record_parts(
+    lines: DataFrame, files: DataFrame, columns: Sequence[str], edition: Column | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """:func:`read_records` as the usual records and those that read exactly like their header, each from one scan.
+
+    The second kind is rare, so a caller that finds all records among the first can save that scan.
+    """
     positions = F.array(*(F.array_position("header", name).cast("int") - 1 for name in columns))
-    layouts = add_audit_columns(files.select(*FILE_KEY, "header_text", positions.alias("positions")))
-    values = (
+    layouts = add_audit_columns(files, edition).select(*FILE_KEY, *LINEAGE, "header_text", positions.alias("positions"))
+    values = [
         field_value(F.get("fields", F.col("positions")[number])).alias(name)
         for number, name in enumerate(storable_names(columns))
-    )
-    return _records(lines, layouts).select(*values, *LINEAGE)
+    ]
+    usual, like_header = (part.select(*values, *LINEAGE) for part in _records(lines, layouts))
+    return usual, like_header
 
 
-def add_audit_columns(rows: DataFrame) -> DataFrame:
+def add_audit_columns(rows: DataFrame, edition: Column | None = None) -> DataFrame:
     """Add the lineage of rows that have a file key: the name under which the file is archived, and its load time."""
     # Formatted from the timestamp's own text, because date_format would pass it through the session's time zone.
     stamp = F.translate(F.substring(F.col("dropped_at").cast("string"), 1, 19), " -:", "_")
     table = F.left("file_name", F.length("file_name") - len(CSV_ENDING))
-    archive_name = F.concat(table, F.lit("_"), stamp, F.lit(CSV_ENDING))
+    suffix = [] if edition is None else [F.when(edition > 1, edition)]
+    archive_name = F.concat(F.concat_ws("_", table, stamp, *suffix), F.lit(CSV_ENDING))
     return rows.withColumns({SOURCE_FILE: archive_name, LOADED_AT: F.col("dropped_at")})
 
 
@@ -75,11 +90,20 @@ def storable_names(columns: Sequence[str]) -> list[str]:
     return [names[column] for column in columns]
 
 
-def profile_columns(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Per file and header field, the narrowest type that fits every value, and the counts of rows and values."""
-    fields = _records(lines, files.select(*FILE_KEY, "header_text")).select(*FILE_KEY, F.posexplode("fields"))
-    value = F.col("value")
-    kind = F.when(strict_integer(value, LongType()).isNotNull(), 1).when(value.rlike(DECIMAL_TEXT), 2).otherwise(3)
+def profile_columns(lines: DataFrame, files: DataFrame, long_integers: str = "float") -> DataFrame:
+    """Per file and header field, the narrowest type that fits every value, and the counts of rows and values.
+
+    ``long_integers`` is the type of digits that do not fit 64 bits.
+    """
+    usual, like_header = _records(lines, files.select(*FILE_KEY, "header_text"))
+    fields = usual.union(like_header).select(*FILE_KEY, F.posexplode("fields"))
+    value, rank = F.col("value"), list(INFERRED_TYPES).index
+    kind = (
+        F.when(strict_integer(value, LongType()).isNotNull(), rank("integer"))
+        .when(value.rlike(INTEGER_TEXT), rank(long_integers))
+        .when(value.rlike(DECIMAL_TEXT), rank("float"))
+        .otherwise(rank("text"))
+    )
     seen = (
         fields.withColumn("value", field_value(F.col("col")))
         .groupBy(*FILE_KEY, "pos")
@@ -97,9 +121,14 @@ def profile_columns(lines: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def read_inferred(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """The records of ``files`` as one table, each column in the narrowest type that fits all its values."""
+    """The records of ``files`` as one table, each column in the narrowest type that fits all its values.
+
+    Of a repeated name the first field counts. Integers beyond 64 bits stay text, because a double would merge them.
+    """
     columns = (
-        profile_columns(lines, files)
+        profile_columns(lines, files, long_integers="text")
+        .groupBy(*FILE_KEY, "column_name")
+        .agg(F.min("column_no").alias("column_no"), F.min_by("inferred_type", "column_no").alias("inferred_type"))
         .groupBy("column_name")
         .agg(F.collect_set("inferred_type").alias("kinds"), F.min(F.struct("dropped_at", "column_no")).alias("first"))
         .collect()
@@ -116,7 +145,11 @@ def _line_shapes(lines: DataFrame) -> DataFrame:
     text = F.col("line_text")
     width = F.when(is_blank(text), 0).otherwise(field_count(text))
     shapes = lines.groupBy(*FILE_KEY, "split", width.alias("width")).agg(
-        F.count("*").alias("lines"), F.min("position").alias("position"), F.min_by(text, "position").alias("text")
+        F.count("*").alias("lines"),
+        F.min("position").alias("position"),
+        F.min_by(text, "position").alias("text"),
+        F.bit_xor(F.xxhash64(text)).alias("parity"),
+        F.sum(F.hash(text)).alias("checksum"),
     )
     up_to_split = F.sum("lines").over(Window.partitionBy(*FILE_KEY).orderBy("split"))
     split = Window.partitionBy(*FILE_KEY, "split")
@@ -125,8 +158,8 @@ def _line_shapes(lines: DataFrame) -> DataFrame:
     return numbered.where(~F.col("width").eqNullSafe(0))
 
 
-def _records(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """The ``fields`` of each record of ``files``, with the columns of its file.
+def _records(lines: DataFrame, files: DataFrame) -> list[DataFrame]:
+    """The ``fields`` of each record of ``files``, with the columns of its file, in the two :func:`record_parts`.
 
     Lines are not numbered here, so the header is known by its text. Of the lines with that text, all but one stay.
     """
@@ -134,7 +167,8 @@ def _records(lines: DataFrame, files: DataFrame) -> DataFrame:
     filled = lines.select(*FILE_KEY, text).where(~is_blank(text)).join(files, FILE_KEY)
     headers = files.withColumn("line_text", F.col("header_text")).select(*filled.columns)
     repeated_headers = filled.where(text == F.col("header_text")).exceptAll(headers)
-    return filled.where(text != F.col("header_text")).union(repeated_headers).withColumn("fields", split_fields(text))
+    parts = filled.where(text != F.col("header_text")), repeated_headers
+    return [part.withColumn("fields", split_fields(text)) for part in parts]
 
 
 def _named(name: str) -> Column:

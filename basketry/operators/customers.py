@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from basketry.functions.labels import user_segment
 from basketry.functions.measures import cumulative_share, reorder_rate, share, summed_line_counts
 from basketry.operators.ordering import MAX_WINDOW_ROWS
-from basketry.operators.sales import with_line_counts
+from basketry.operators.sales import line_measures, with_line_counts
 from basketry.operators.sequences import (
     basket_sequence,
     basket_steps,
@@ -16,22 +16,14 @@ from basketry.operators.sequences import (
     purchases,
 )
 from basketry.operators.skew import join_lookup
-from basketry.operators.star import GAP, dim_users, order_items
+from basketry.operators.star import GAP, dim_users
 from basketry.sources.scratch import materialize
 
 
-def customer_360(orders: DataFrame, lines: DataFrame) -> DataFrame:
+def customer_360(users: DataFrame, items: DataFrame) -> DataFrame:
     """The customer dimension together with each customer's variety, volume, reorder rate and basket size."""
-    users = dim_users(orders)
-    variety = order_items(lines, orders).groupBy("user_id").agg(F.count_distinct("product_id").alias("products"))
-    volume = (
-        with_line_counts(orders, lines)
-        .groupBy("user_id")
-        .agg(*summed_line_counts(), F.avg("line_count").alias("lines_per_order"))
-    )
-    profiles = users.join(volume, "user_id").join(variety, "user_id", "left")
-    distinct_products = F.zeroifnull("products").alias("distinct_products")
-    return profiles.select(*users.columns, distinct_products, "line_count", reorder_rate(), "lines_per_order")
+    bought = line_measures(items, "user_id").withColumnRenamed("products", "distinct_products")
+    return users.join(bought, "user_id", "left").fillna(0, ["distinct_products", "line_count"])
 
 
 def segment_summary(orders: DataFrame) -> DataFrame:
@@ -53,13 +45,13 @@ def segment_summary(orders: DataFrame) -> DataFrame:
 def churn_risk(orders: DataFrame, factor: float = 2.0) -> DataFrame:
     """Whether each customer's latest gap exceeds ``factor`` times the mean of their earlier ones. It takes two gaps."""
     gaps = orders.select("user_id", "order_number", "order_id", GAP).dropna()
-    latest = gaps.groupBy("user_id").agg(F.max(F.struct("order_number", "order_id", GAP)).alias("latest"))
-    users = (
-        join_lookup(gaps, latest, "user_id")
-        .where(F.col("order_id") != F.col("latest.order_id"))
-        .groupBy("user_id", F.col("latest")[GAP].alias("latest_gap"))
-        .agg(F.count("*").alias("earlier_gaps"), F.avg(GAP).alias("earlier_avg_gap"))
-    )
+    latest, earlier = F.max(F.struct("order_number", "order_id", GAP))[GAP], F.count("*") - 1
+    # Taking the latest gap out of a floating-point sum could tip a tie, so decimals are used wherever they suffice.
+    exact, exact_latest = (gap.try_cast("decimal(37, 20)") for gap in (F.col(GAP), latest))
+    exact_days = F.when(F.count(exact) > earlier, F.try_sum(exact).try_cast("decimal(37, 20)") - exact_latest)
+    earlier_days = F.coalesce(exact_days.cast("double"), F.sum(GAP) - latest)
+    mean = F.try_divide(earlier_days, earlier).alias("earlier_avg_gap")
+    users = gaps.groupBy("user_id").agg(latest.alias("latest_gap"), earlier.alias("earlier_gaps"), mean).dropna()
     return users.withColumn("at_risk", F.col("latest_gap") > factor * F.col("earlier_avg_gap"))
 
 

@@ -4,13 +4,11 @@ Each iteration is a join and an aggregate, so a hub is pre-aggregated like any h
 gathered. Iterations are stored in the shared checkpoint folder, which keeps plans short and survives lost executors.
 """
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.operators.skew import join_lookup
-from basketry.sources.scratch import materialize
+from basketry.sources.scratch import materialize, materialize_steps
 
 ITERATIONS_PER_CHECKPOINT = 5
 
@@ -22,16 +20,20 @@ def both_directions(links: DataFrame) -> DataFrame:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """``node, component``, where the component is named after its lowest node.
+    """The stored ``node, component``, where the component is named after its lowest node.
 
     Alternates the large-star and small-star steps of Kiveris et al. (2014), so the number of iterations grows with the
     logarithm of the longest chain rather than with its length.
     """
-    edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    while True:
-        edges = materialize(_small_star(_large_star(edges)))
-        if _is_star_forest(edges):
-            return both_directions(edges).select("node", F.least("node", "other").alias("component")).distinct()
+
+    def contract() -> DataFrame:
+        edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+        while True:
+            edges = materialize(_small_star(_large_star(edges)))
+            if _is_star_forest(edges):
+                return both_directions(edges).select("node", F.least("node", "other").alias("component")).distinct()
+
+    return materialize_steps(links.sparkSession, contract)
 
 
 def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -51,48 +53,6 @@ def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     return nodes.join(scores, "node")
 
 
-def communities(links: DataFrame, resolution: float = 1.0, sweeps: int = 6, min_gain: float = 0.01) -> DataFrame:
-    """``node, community``: groups with more weight inside than chance would give, by the Louvain method.
-
-    Nodes move to the neighbouring community that raises modularity most. After ``sweeps`` such moves each community
-    becomes a single node of a smaller graph. This repeats until modularity grows by less than ``min_gain``.
-    A higher ``resolution`` gives smaller communities.
-    """
-    edges = both_directions(links)
-    membership = edges.select("node", F.col("node").alias("community")).distinct()
-    reached = modularity(edges, resolution)
-    for level in count():
-        moved = _move_nodes(edges, resolution, range(level * sweeps, (level + 1) * sweeps))
-        edges = materialize(merge_nodes(edges, moved))
-        gain = modularity(edges, resolution) - reached
-        if gain > 0:
-            merged = join_lookup(membership, moved.toDF("community", "merged"), "community")
-            membership = merged.select("node", F.col("merged").alias("community"))
-        if gain < min_gain:
-            break
-        reached += gain
-    return membership
-
-
-def merge_nodes(edges: DataFrame, groups: DataFrame) -> DataFrame:
-    """The graph of the groups in ``groups`` (a node, then its group). Weight inside a group becomes a loop."""
-    return (
-        edges.join(groups.toDF("node", "source"), "node")
-        .join(groups.toDF("other", "target"), "other")
-        .groupBy(F.col("source").alias("node"), F.col("target").alias("other"))
-        .agg(F.sum("weight").alias("weight"))
-    )
-
-
-def modularity(edges: DataFrame, resolution: float = 1.0) -> float:
-    """Newman's modularity after :func:`merge_nodes`: the share of weight in loops, less what chance would give."""
-    loop = F.when(F.col("node") == F.col("other"), F.col("weight")).otherwise(0)
-    nodes = edges.groupBy("node").agg(F.sum("weight").alias("strength"), F.sum(loop).alias("inside"))
-    whole = F.sum("strength")
-    by_chance = F.sum(F.pow("strength", 2)) / F.pow(whole, 2)
-    return nodes.agg(F.sum("inside") / whole - resolution * by_chance).first()[0] or 0.0
-
-
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's higher neighbours to the lowest node around it. Edges keep a > b."""
     around = both_directions(edges)
@@ -110,31 +70,3 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _is_star_forest(edges: DataFrame) -> bool:
     nodes = both_directions(edges).groupBy("node").agg(F.count("*").alias("degree"), F.min("other").alias("lowest"))
     return nodes.where((F.col("lowest") < F.col("node")) & (F.col("degree") > 1)).isEmpty()
-
-
-def _move_nodes(edges: DataFrame, resolution: float, sweeps: range) -> DataFrame:
-    """``node, community`` after local moves that start from one community per node."""
-    nodes = materialize(edges.groupBy("node").agg(F.sum("weight").cast("double").alias("strength")))
-    whole = nodes.agg(F.sum("strength")).first()[0]
-    state = nodes.withColumn("community", F.col("node"))
-
-    stays = F.col("target") == F.col("community")
-    others_strength = F.col("volume") - F.when(stays, F.col("strength")).otherwise(0)
-    gain = F.col("pull") - resolution * F.col("strength") * others_strength / F.lit(whole)
-    best = F.max(F.struct(gain.alias("gain"), stays.alias("stays"), "target")).target
-    for sweep in sweeps:
-        # Only half of the nodes may move at a time. Otherwise neighbours would swap places forever.
-        may_move = (F.xxhash64("node", F.lit(sweep)) > 0) & (F.col("node") != F.col("other"))
-        homes = state.select(F.col("node").alias("other"), F.col("community").alias("target"))
-        pulls = (
-            edges.where(may_move)
-            .join(homes, "other")
-            .select("node", "target", "weight")
-            .union(homes.withColumn("weight", F.lit(0)))
-            .groupBy("node", "target")
-            .agg(F.sum("weight").alias("pull"))
-        )
-        volumes = state.groupBy(F.col("community").alias("target")).agg(F.sum("strength").alias("volume"))
-        options = join_lookup(pulls, volumes, "target").join(state, "node")
-        state = materialize(options.groupBy("node", "strength").agg(best.alias("community")))
-    return state.select("node", "community")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.operators import graph
-from basketry.operators.baskets import PAIR_THRESHOLD, basket_members, with_item_counts
+from basketry.operators.baskets import PAIR_THRESHOLD, basket_members, pairs_with_item_counts
 from basketry.operators.cooccurrence import count_pairs
 from basketry.operators.skew import join_lookup
 from basketry.sources.scratch import materialize
@@ -25,10 +25,9 @@ def product_families(
     A link is strong if the baskets with both products are at least ``min_overlap`` of those with either, which keeps a
     best seller from joining everything together.
     """
-    members = basket_members(lines)
     either = F.col("groups_a") + F.col("groups_b") - F.col("shared")
     strong = F.col("shared") * min_overlap.denominator >= either * min_overlap.numerator
-    links = materialize(with_item_counts(count_pairs(members, more_than), members).where(strong).select("a", "b"))
+    links = materialize(pairs_with_item_counts(basket_members(lines), more_than).where(strong).select("a", "b"))
 
     families = graph.connected_components(links)
     sizes = families.groupBy("component").agg(F.count("*").alias("family_size"))
@@ -42,58 +41,3 @@ def product_centrality(lines: DataFrame, more_than: int = PAIR_THRESHOLD, iterat
     """The PageRank of every linked product. A high score marks one that pulls many others into the basket."""
     scores = graph.page_rank(product_links(lines, more_than), iterations)
     return scores.toDF("product_id", "companion_count", "total_weight", "score")
-
-
-def shelf_zones(lines: DataFrame, products: DataFrame, more_than: int = 1, resolution: float = 1.5) -> DataFrame:
-    """A shelf zone for every listed or linked product, such that products that sell together stand together.
-
-    Zones are the communities of the network. A link weighs the baskets that two products share beyond chance, or the
-    zone around the best seller would take half of the shop. A zone is named after its anchor, the product with the most
-    link weight. ``placed_by`` is 'baskets' for a linked product, and ``inside_share`` is the part of its link weight
-    that stays in its zone. A product without links follows its 'aisle'; if that has none either, it is 'unplaced'.
-    """
-    members = basket_members(lines)
-    by_chance = F.col("groups_a") / F.col("groups") * F.col("groups_b")
-    # In whole hundredths of a basket, so that sums, and with them the zones, do not depend on the order of addition.
-    surplus = F.floor(100 * (F.col("shared") - by_chance))
-    pairs = with_item_counts(count_pairs(members, more_than), members)
-    links = materialize(pairs.where(surplus > 0).select("a", "b", surplus.alias("weight")))
-
-    everything = materialize(products.join(_linked_products(links, resolution), "product_id", "full"))
-    placed_by = F.when(F.col("strength").isNotNull(), "baskets").when(F.col("aisle_zone").isNotNull(), "aisle")
-    placed = materialize(
-        join_lookup(everything, _aisle_zones(everything), "aisle_id", "left").withColumns(
-            {"community": F.coalesce("community", "aisle_zone"), "placed_by": placed_by.otherwise("unplaced")}
-        )
-    )
-    anchor = F.max(F.struct("strength", "product_id", "product_name"))
-    summaries = placed.groupBy("community").agg(
-        anchor.product_id.alias("zone_id"), anchor.product_name.alias("anchor_name"), F.count("*").alias("zone_size")
-    )
-    return join_lookup(placed, summaries, "community", "left").select(
-        "product_id", "product_name", "aisle_id", "zone_id", "anchor_name", "zone_size", "placed_by", "inside_share"
-    )
-
-
-def _linked_products(links: DataFrame, resolution: float) -> DataFrame:
-    """Each linked product's community, its link weight and the part of it that stays inside."""
-    zones = materialize(graph.communities(links, resolution))
-    stays_inside = F.when(F.col("community") == F.col("other_community"), F.col("weight")).otherwise(0)
-    return (
-        graph.both_directions(links)
-        .join(zones, "node")
-        .join(zones.toDF("other", "other_community"), "other")
-        .groupBy(F.col("node").alias("product_id"), "community")
-        .agg(F.sum("weight").alias("strength"), (F.sum(stays_inside) / F.sum("weight")).alias("inside_share"))
-    )
-
-
-def _aisle_zones(products: DataFrame) -> DataFrame:
-    """For each aisle, the zone that holds most of its products beyond what the zone's size would explain."""
-    linked = products.dropna(subset=["aisle_id", "community"])
-    zone_sizes = linked.groupBy("community").agg(F.count("*").alias("in_zone"))
-    aisle_sizes = linked.groupBy("aisle_id").agg(F.count("*").alias("in_aisle"))
-    cells = linked.groupBy("aisle_id", "community").count().join(zone_sizes, "community").join(aisle_sizes, "aisle_id")
-    surplus = F.col("count") - F.col("in_aisle") * F.col("in_zone") / linked.agg(F.count("*")).scalar()
-    best = F.max(F.struct("surplus", "community")).community
-    return cells.withColumn("surplus", surplus).groupBy("aisle_id").agg(best.alias("aisle_zone"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions import labels
 from basketry.functions.measures import line_counts, reorder_rate, share, summed_line_counts, total
-from basketry.operators.star import GAP, dim_order_category, dim_users, order_items, with_categories
+from basketry.operators.star import GAP, dim_order_category, dim_users, with_categories
 
 
 def with_line_counts(orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -20,25 +20,26 @@ def with_line_counts(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return orders.join(lines.groupBy("order_id").agg(*line_counts()), "order_id", "left")
 
 
-def executive_kpis(orders: DataFrame, lines: DataFrame) -> DataFrame:
+def line_measures(items: DataFrame, *key: str) -> DataFrame:
+    """Per ``key``: the different ``products``, ``line_count``, ``reorder_rate`` and ``lines_per_order``, in one scan."""
+    sets = [[*key, "order_id"], [*key, "product_id"]]
+    groups = items.groupingSets(sets, *key, "order_id", "product_id").agg(*line_counts())
+    of_orders = {name: F.when(F.isnotnull("order_id"), F.col(name)) for name in ("line_count", "reordered_lines")}
+    measures = F.count("product_id").alias("products"), F.avg("line_count").alias("lines_per_order")
+    totals = groups.withColumns(of_orders).groupBy(*key).agg(*measures, *summed_line_counts())
+    return totals.select(*key, "products", "line_count", reorder_rate(), "lines_per_order")
+
+
+def executive_kpis(orders: DataFrame, items: DataFrame) -> DataFrame:
     """The headline figures in one row."""
-    products_sold = order_items(lines, orders).agg(F.count_distinct("product_id")).scalar()
-    totals = with_line_counts(orders, lines).agg(
+    of_orders = orders.agg(
         F.count("*").alias("order_count"),
         F.count_distinct("user_id").alias("user_count"),
-        *summed_line_counts(),
-        F.avg("line_count").alias("lines_per_order"),
         F.avg(GAP).alias("avg_days_between_orders"),
     )
-    return totals.select(
-        "order_count",
-        "user_count",
-        products_sold.alias("products_sold"),
-        "line_count",
-        reorder_rate(),
-        "lines_per_order",
-        "avg_days_between_orders",
-    )
+    of_lines = line_measures(items).withColumnRenamed("products", "products_sold")
+    columns = ["order_count", "user_count", *of_lines.columns, "avg_days_between_orders"]
+    return of_orders.unionByName(of_lines, allowMissingColumns=True).agg(*(F.max(name).alias(name) for name in columns))
 
 
 def order_trend(orders: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.session import local_frame
+from basketry.session import local_frame, split_hot_keys
 from basketry.sources.scratch import materialize
 
 # The most keys of large groups, and the most rows of a narrow lookup, that are ever broadcast by hint.
@@ -23,6 +23,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: str | Sequence[str], ho
     key would keep its partitioning and so pin the hot key to one task. Restating its key as an expression gives it a
     shuffle of its own, which also measures it, so that a small lookup is broadcast instead.
     """
+    split_hot_keys(rows.sparkSession)
     names = [key] if isinstance(key, str) else list(key)
     return rows.join(lookup.withColumns({name: F.greatest(name, name) for name in names}), names, how)
 
@@ -84,8 +85,12 @@ def split_large_groups(rows: DataFrame, key: Sequence[str], limit: int) -> tuple
 
     Keys must not be null. ``rows`` is evaluated more than once, so it should be cheap to read.
     """
-    key = list(key)
-    large = rows.groupBy(*key).count().where(F.col("count") > limit).select(*key)
+    return split_by_keys(rows, rows.groupBy(*key).count().where(F.col("count") > limit).select(*key))
+
+
+def split_by_keys(rows: DataFrame, large: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """:func:`split_large_groups` for a caller that has found the ``large`` keys already."""
+    key = large.columns
     first_keys = large.orderBy(*key).take(MAX_BROADCAST_KEYS + 1)
     if not first_keys:
         return rows, None

@@ -1,9 +1,11 @@
 """Current rows and histories from tables to which every delivery is appended."""
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketry.functions.labels import order_category_id, time_slot_id
+from basketry.functions.labels import order_category_id, time_slot_id, user_segment
 from basketry.operators.ordering import scan_in_order
 from basketry.schemas import LOADED_AT
 from basketry.sources.scratch import materialize
@@ -39,6 +41,11 @@ def latest_rows(rows: DataFrame, key: str) -> DataFrame:
     return latest.select(key, "latest.*").select(*rows.columns)
 
 
+def loaded_between(first: datetime, last: datetime) -> Column:
+    """Whether a row's load time is in this span, ends included. Parquet statistics let a scan skip the other loads."""
+    return F.col(LOADED_AT).between(*(F.lit(end.isoformat()).cast("timestamp_ntz") for end in (first, last)))
+
+
 def with_load_span(rows: DataFrame) -> DataFrame:
     """Deliveries in the form that :func:`merge_deliveries` takes: each is first and last loaded at its load time."""
     return rows.withColumns({"first_loaded_at": F.col(LOADED_AT), "last_loaded_at": F.col(LOADED_AT)}).drop(LOADED_AT)
@@ -86,3 +93,40 @@ def product_history(exports: DataFrame) -> DataFrame:
         F.col("next_valid_from").alias("valid_to"),
         F.col("next_valid_from").isNull().alias("is_current"),
     )
+
+
+def segment_history(headers: DataFrame) -> DataFrame:
+    """A slowly changing dimension: one dated version for each unbroken stay of a customer in a frequency segment.
+
+    Every header gives its order to a customer and takes it from the one who had it. So a correction can lower a
+    segment, or leave a customer without orders and thus without a version for a while.
+    """
+    loads = headers.dropna(subset="order_id").groupBy("order_id", F.col(LOADED_AT).alias("valid_from"))
+    owners = materialize(loads.agg(F.max("user_id").alias("user")))
+    sides = {"user": 1, "previous_user": -1}
+    moves = (F.struct(F.col(side).alias("user_id"), F.lit(gain).alias("gain")) for side, gain in sides.items())
+    gains = materialize(
+        scan_in_order(owners, ["order_id"], ["valid_from"], neighbours=["user"])
+        .select("valid_from", F.inline(F.array(*moves)))
+        .dropna()
+        .groupBy("user_id", "valid_from")
+        .agg(F.sum("gain").alias("gain"))
+        .where(F.col("gain") != 0)
+    )
+    orders = F.col("running_gain")
+    now, before = (F.when(count > 0, user_segment(count)) for count in (orders, orders - F.col("gain")))
+    changes = materialize(
+        scan_in_order(gains, ["user_id"], ["valid_from"], running=["gain"])
+        .where(~now.eqNullSafe(before))
+        .select("user_id", "valid_from", now, orders, (orders > 0).cast("int"))
+        .toDF("user_id", "valid_from", "user_segment", "orders_at_start", "versions")
+    )
+    periods = scan_in_order(changes, ["user_id"], ["valid_from"], running=["versions"], neighbours=["valid_from"])
+    return periods.dropna(subset="user_segment").select(
+        "user_id",
+        F.col("running_versions").cast("int").alias("version_no"),
+        "user_segment",
+        "orders_at_start",
+        "valid_from",
+        F.col("next_valid_from").alias("valid_to"),
+    )

@@ -1,7 +1,8 @@
 """Load CSV drops into append-only text tables.
 
-A file loads whole or not at all. Its rows and its entry in the file log are published together, and only then is it
-moved to the archive or the error folder. After a stop at any point, the log tells which files merely need moving.
+A file loads whole or not at all, and no file stops another. Its rows and its entry in the file log are published
+together, and only then is it moved to the archive or the error folder. The log knows a loaded file by its name, its
+time and a fingerprint of its lines, so after a stop it merely needs moving, while other content is judged anew.
 """
 
 import json
@@ -9,7 +10,7 @@ import logging
 import posixpath
 import uuid
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime
 from functools import partial
 from typing import NamedTuple
@@ -17,23 +18,26 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from basketry.operators.csv_files import inspect_files, read_records
+from basketry.operators.csv_files import inspect_files, record_parts
 from basketry.session import local_frame, map_concurrently
-from basketry.sources.drops import DELIVERY_FORMAT, Drop, list_drops, read_lines, require_unchanged
+from basketry.sources import drops as source
+from basketry.sources.drops import DELIVERY_FORMAT, JOB_ERRORS, Drop
 from basketry.sources.files import FileSystem, safe_name
 from basketry.sources.warehouse import Warehouse, stored_text_table
 
 logger = logging.getLogger(__name__)
 
-LOADED, FAILED, IGNORED = "loaded", "failed", "ignored"
+LOADED, FAILED, UNREADABLE, IGNORED = "loaded", "failed", "unreadable", "ignored"
 
 # Bounds the per-file verdicts that are held in memory at once. A longer backlog is loaded in several batches.
 FILES_PER_BATCH = 5_000
 
 FILE_LOG = "file_log"
+_KEY_SCHEMA = "file_name string, dropped_at timestamp_ntz"
 FILE_LOG_SCHEMA = (
-    "file_name string, dropped_at timestamp_ntz, table_name string, status string, rows_loaded bigint, "
-    "archive_name string, reason string, bad_lines bigint, first_bad_line bigint, table_columns array<string>"
+    f"{_KEY_SCHEMA}, batch_no int, table_name string, status string, record_count bigint, fingerprint string, "
+    "rows_loaded bigint, archive_name string, reason string, bad_lines bigint, first_bad_line bigint, "
+    "table_columns array<string>"
 )
 
 
@@ -42,8 +46,11 @@ class Verdict(NamedTuple):
 
     file_name: str
     dropped_at: datetime
+    batch_no: int
     table_name: str | None
     status: str
+    record_count: int = 0
+    fingerprint: str | None = None
     rows_loaded: int = 0
     archive_name: str | None = None
     reason: str | None = None
@@ -52,97 +59,168 @@ class Verdict(NamedTuple):
     table_columns: list[str] | None = None
 
 
+class _FilesChanged(OSError):
+    """Abandons rows that were written from a file that did not stay the same."""
+
+
 def load_bronze(inbound: str, warehouse: Warehouse) -> DataFrame:
     """Load every file that waits in ``inbound``, and return the file log."""
-    load_drops(list_drops(warehouse.spark, inbound), warehouse)
+    load_drops(source.reveal_drops(warehouse.spark, waiting_drops(inbound, warehouse)), warehouse)
     return file_log(warehouse)
 
 
 def file_log(warehouse: Warehouse) -> DataFrame:
-    """What became of every file ever seen: 'loaded', 'failed' with a reason, or 'ignored' for not being a CSV file.
+    """Every attempt on every file, in the order of ``batch_no``, with its ``status`` and ``reason``.
 
-    A file fails with 'no_header', 'broken_quoting' or 'too_many_fields', or with 'unknown_column' if it names a column
-    that the first file of its table did not.
+    A file is 'loaded', or 'ignored' for not being a CSV file. It has 'failed' for 'no_header', 'broken_quoting',
+    'too_many_fields' or an 'unknown_column' that the first file of its table did not name. Or it was 'unreadable', with
+    the error as the reason, and stays where it is for the next run.
     """
     return warehouse.bronze.read(FILE_LOG, FILE_LOG_SCHEMA)
 
 
-def load_drops(drops: Sequence[Drop], warehouse: Warehouse) -> None:
-    """Load ``drops``, which come oldest first, and file them away."""
-    for start in range(0, len(drops), FILES_PER_BATCH):
-        batch = drops[start : start + FILES_PER_BATCH]
-        verdicts = _logged_verdicts(batch, warehouse)
-        new = list({drop.key: drop for drop in batch if drop.key not in verdicts}.values())
-        if new:
-            verdicts |= _load_new(new, warehouse)
-        files = FileSystem(warehouse.spark, warehouse.archive_folder)
-        for drop in batch:
-            _file_away(drop, verdicts[drop.key], warehouse, files)
-
-
-def _logged_verdicts(drops: Sequence[Drop], warehouse: Warehouse) -> dict[tuple, Verdict]:
-    keys = local_frame(warehouse.spark, (drop.key for drop in drops), "file_name string, dropped_at timestamp_ntz")
-    logged = warehouse.bronze.read(FILE_LOG, FILE_LOG_SCHEMA, matching=keys).collect()
-    return {(row.file_name, row.dropped_at): Verdict(*row) for row in logged}
-
-
-def _logged_columns(drops: Sequence[Drop], warehouse: Warehouse) -> dict[str, list[str]]:
-    """The columns that earlier files have set for the tables of ``drops``."""
-    names = local_frame(warehouse.spark, {(drop.file_name,) for drop in drops}, "file_name string")
-    loaded = warehouse.bronze.read(FILE_LOG, FILE_LOG_SCHEMA, matching=names).where(F.col("status") == LOADED)
-    return dict(loaded.select("table_name", "table_columns").distinct().collect())
-
-
-def _load_new(drops: Sequence[Drop], warehouse: Warehouse) -> dict[tuple, Verdict]:
-    """Read the files twice: first to check every line, then to parse those that passed into their tables."""
-    spark, csv_drops = warehouse.spark, [drop for drop in drops if drop.table_name is not None]
-    inspection = inspect_files(read_lines(spark, csv_drops))
-    findings = {(row.file_name, row.dropped_at): row for row in inspection.collect()}
-
-    columns, verdicts, accepted = _logged_columns(drops, warehouse), {}, defaultdict(list)
+def waiting_drops(inbound: str, warehouse: Warehouse) -> list[Drop]:
+    """What is in the inbound folder, and what a stream has claimed but not filed away, oldest first."""
+    claimed = source.list_claimed(warehouse.spark, warehouse.processing_folder)
+    return source.oldest_first([*claimed, *source.list_drops(warehouse.spark, inbound)])
+
+
+def load_drops(drops: Sequence[Drop], warehouse: Warehouse, text: DataFrame | None = None) -> None:
+    """Load ``drops``, which come oldest first, and file them away. A stream passes the ``text`` that it has read."""
+    files = FileSystem(warehouse.spark, warehouse.archive_folder)
+    for batch in _batches(drops):
+        verdicts = _Load(batch, warehouse, partial(source.read_lines, warehouse.spark, text=text)).run()
+        by_name = defaultdict(list)
+        for drop, verdict in verdicts.items():
+            if verdict.status in (LOADED, FAILED):
+                by_name[verdict.archive_name or drop].append((drop, verdict))
+        map_concurrently(warehouse.spark, partial(_file_away, warehouse=warehouse, files=files), by_name.values())
+
+
+class _Load:
+    """One batch of files. They are read twice: first to check every line, then to parse those that passed."""
+
+    def __init__(self, drops: Sequence[Drop], warehouse: Warehouse, read: Callable[[Sequence[Drop]], DataFrame]):
+        self.drops, self.spark, self.store, self.read = drops, warehouse.spark, warehouse.bronze, read
+        self.errors = {drop: drop.error for drop in drops if drop.error}
+        self.findings: dict[tuple, Row] = {}
+        self.settled = defaultdict(list)
+        self.columns = {}
+        if FILE_LOG in self.store.tables():
+            keys = local_frame(self.spark, (drop.key for drop in drops), _KEY_SCHEMA)
+            for row in self.store.read(FILE_LOG, matching=keys).where(F.col("status").isin(LOADED, IGNORED)).collect():
+                self.settled[row.file_name, row.dropped_at].append(Verdict(*row))
+            loaded = self.store.read(FILE_LOG).where(F.col("status") == LOADED).join(keys, "file_name", "left_semi")
+            self.columns = dict(loaded.select("table_name", "table_columns").distinct().collect())
+
+    def run(self) -> dict[Drop, Verdict]:
+        self._inspect(self._readable(self.drops))
+        while True:
+            verdicts = self._judge_all()
+            try:
+                self._publish({drop: new for drop, new in verdicts.items() if new not in self.settled[drop.key]})
+                break
+            except (*JOB_ERRORS, _FilesChanged) as error:
+                self.errors |= source.blame_drops(self.spark, self._readable(self.drops), error)
+        for drop, reason in self.errors.items():
+            logger.warning("Left %s for the next run: %s", drop.path, reason)
+        return verdicts
+
+    def _readable(self, drops: Sequence[Drop]) -> list[Drop]:
+        return [drop for drop in drops if drop.table_name is not None and drop not in self.errors]
+
+    def _inspect(self, drops: Sequence[Drop]) -> None:
+        """A job fails on its first unreadable file. The rest go on in halves, so that the next one spoils less work."""
+        if not drops:
+            return
+        try:
+            self.findings |= {(row.file_name, row.dropped_at): row for row in inspect_files(self.read(drops)).collect()}
+        except JOB_ERRORS as error:
+            self.errors |= source.blame_drops(self.spark, drops, error)
+            rest = self._readable(drops)
+            map_concurrently(self.spark, self._inspect, [rest[::2], rest[1::2]])
+
+    def _judge_all(self) -> dict[Drop, Verdict]:
+        columns, verdicts, batch_no = dict(self.columns), {}, len(self.store.batches())
+        for drop in self.drops:
+            verdicts[drop] = self._judge(drop, batch_no, columns.get(drop.table_name))
+            if verdicts[drop].status == LOADED:
+                columns[drop.table_name] = verdicts[drop].table_columns
+        return verdicts
+
+    def _judge(self, drop: Drop, batch_no: int, table_columns: list[str] | None) -> Verdict:
+        earlier, finding = self.settled[drop.key], self.findings.get(drop.key)
+        verdict = partial(Verdict, *drop.key, batch_no, drop.table_name)
+        if drop.table_name is None:
+            return earlier[0] if earlier else verdict(IGNORED)
+        if drop in self.errors:
+            return verdict(UNREADABLE, reason=self.errors[drop])
+        if finding is None:
+            return verdict(FAILED, reason="no_header")
+        if same := [loaded for loaded in earlier if loaded.fingerprint == finding.fingerprint]:
+            return same[0]
+        verdict = partial(verdict, record_count=finding.record_count, fingerprint=finding.fingerprint)
+        if fault := finding.fault:
+            return verdict(FAILED, reason=fault, bad_lines=finding.bad_lines, first_bad_line=finding.first_bad_line)
+        columns = table_columns or list(dict.fromkeys(finding.header))
+        if not set(finding.header) <= set(columns):
+            return verdict(FAILED, reason="unknown_column")
+        archive_name = drop.archive_name(self._edition(drop))
+        return verdict(LOADED, rows_loaded=finding.record_count, archive_name=archive_name, table_columns=columns)
+
+    def _edition(self, drop: Drop) -> int:
+        return len(self.settled[drop.key]) + 1
+
+    def _publish(self, verdicts: dict[Drop, Verdict]) -> None:
+        if not verdicts:
+            return
+        accepted = defaultdict(list)
+        for drop, verdict in verdicts.items():
+            if verdict.status == LOADED:
+                accepted[stored_text_table(drop.table_name)].append(drop)
+
+        def append(table: str) -> None:
+            drops = accepted[table]
+            found = [(drop, self.findings[drop.key]) for drop in drops]
+            layouts = ((*drop.key, row.header_text, row.header, self._edition(drop)) for drop, row in found)
+            schema = f"{_KEY_SCHEMA}, header_text string, header array<string>, edition int"
+            files, columns = local_frame(self.spark, layouts, schema), verdicts[drops[0]].table_columns
+            usual, like_header = record_parts(self.read(drops), files, columns, F.col("edition"))
+            if batch.append(table, usual).count() < sum(row.record_count for _, row in found):
+                batch.append(table, like_header)
+
+        with self.store.batch() as batch:
+            map_concurrently(self.spark, append, accepted)
+            batch.append(FILE_LOG, local_frame(self.spark, verdicts.values(), FILE_LOG_SCHEMA).coalesce(1))
+            if source.changed_drops(self.spark, self._readable(self.drops)):
+                raise _FilesChanged("files changed while they were being read")
+
+
+def _batches(drops: Sequence[Drop]) -> Iterator[list[Drop]]:
+    """Two files with the same name and time never share a batch, because their lines could not be told apart."""
+    batch = {}
     for drop in drops:
-        verdict = verdicts[drop.key] = _judge(drop, findings.get(drop.key), columns.get(drop.table_name))
+        if len(batch) == FILES_PER_BATCH or drop.key in batch:
+            yield list(batch.values())
+            batch = {}
+        batch[drop.key] = drop
+    if batch:
+        yield list(batch.values())
+
+
+def _file_away(namesakes: Sequence[tuple[Drop, Verdict]], warehouse: Warehouse, files: FileSystem) -> None:
+    """Move loaded files to the archive, and failed ones to the error folder with a note. A replaced file stays."""
+    for drop, verdict in namesakes:
+        if source.changed_drops(warehouse.spark, [drop]):
+            continue
         if verdict.status == LOADED:
-            columns[drop.table_name] = verdict.table_columns
-            accepted[drop.table_name].append(drop)
-
-    def rows_of(table: str) -> DataFrame:
-        files = local_frame(spark, (findings[drop.key] for drop in accepted[table]), inspection.schema)
-        return read_records(read_lines(spark, accepted[table]), files, columns[table])
-
-    with warehouse.bronze.batch() as batch:
-        map_concurrently(spark, lambda table: batch.append(stored_text_table(table), rows_of(table)), accepted)
-        batch.append(FILE_LOG, local_frame(spark, verdicts.values(), FILE_LOG_SCHEMA).coalesce(1))
-        require_unchanged(spark, csv_drops)
-    return verdicts
-
-
-def _judge(drop: Drop, finding: Row | None, table_columns: list[str] | None) -> Verdict:
-    verdict = partial(Verdict, drop.file_name, drop.dropped_at, drop.table_name)
-    if drop.table_name is None:
-        return verdict(IGNORED)
-    if finding is None:
-        return verdict(FAILED, reason="no_header")
-    if finding.fault:
-        return verdict(FAILED, reason=finding.fault, bad_lines=finding.bad_lines, first_bad_line=finding.first_bad_line)
-    columns = table_columns or list(dict.fromkeys(finding.header))
-    if not set(finding.header) <= set(columns):
-        return verdict(FAILED, reason="unknown_column")
-    return verdict(LOADED, finding.record_count, drop.archive_name, table_columns=columns)
-
-
-def _file_away(drop: Drop, verdict: Verdict, warehouse: Warehouse, files: FileSystem) -> None:
-    """Move a loaded file to the archive, and a failed one to the error folder with a note. Ignored files stay."""
-    if verdict.status == IGNORED:
-        return
-    if verdict.status == LOADED:
-        target = f"{warehouse.archive_folder}/{safe_name(drop.archive_name)}"
-    else:
-        target = f"{warehouse.error_folder}/{drop.dropped_at:{DELIVERY_FORMAT}}/{safe_name(drop.file_name)}"
-    if files.exists(target):
-        target = posixpath.join(posixpath.dirname(target), uuid.uuid4().hex, posixpath.basename(target))
-    if verdict.status == FAILED and not files.exists(f"{target}.error"):
-        note = {name: getattr(verdict, name) for name in ("reason", "bad_lines", "first_bad_line")}
-        files.write_text(f"{target}.error", json.dumps(note))
-        logger.warning("Set %s aside as %s: %s", drop.path, target, note)
-    files.move(drop.path, target)
+            target = f"{warehouse.archive_folder}/{safe_name(verdict.archive_name)}"
+        else:
+            target = f"{warehouse.error_folder}/{drop.dropped_at:{DELIVERY_FORMAT}}/{safe_name(drop.file_name)}"
+        if files.exists(target):
+            target = posixpath.join(posixpath.dirname(target), uuid.uuid4().hex, posixpath.basename(target))
+        if verdict.status == FAILED and not files.exists(f"{target}.error"):
+            note = {name: getattr(verdict, name) for name in ("reason", "bad_lines", "first_bad_line")}
+            files.write_text(f"{target}.error", json.dumps(note))
+            logger.warning("Set %s aside as %s: %s", drop.path, target, note)
+        files.move(drop.path, target)

@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from basketry import schemas
 from basketry.dataset import SilverDataset
 from basketry.operators.quality import stack
-from basketry.plans.bronze import load_bronze
-from basketry.plans.gold import refresh_gold
-from basketry.plans.silver import refresh_silver
+from basketry.plans.bronze import LOADED, file_log, load_bronze
+from basketry.plans.gold import refresh_gold, refresh_pairs
+from basketry.plans.silver import DELIVERY_KEY, refresh_silver, update_silver
 from basketry.sources.warehouse import Warehouse, stored_text_table
 
 logger = logging.getLogger(__name__)
 
+LAYERS = ("bronze", "silver", "gold", "pairs")
+
 
 class LayerFailed(RuntimeError):
     """A layer could not be built. It and the layers after it are as they were before the run."""
@@ -25,18 +27,39 @@ class LayerFailed(RuntimeError):
 def run_daily(spark: SparkSession, inbound: str, warehouse_folder: str) -> DataFrame:
     """Bring the warehouse up to date with the inbound folder, and return its :func:`table_sizes`.
 
-    The run can be repeated or restarted at any point: no file loads twice, and the later layers are rebuilt.
+    The run can be repeated or restarted at any point: no file is loaded or typed twice, and gold is rebuilt.
     """
     warehouse = Warehouse(spark, warehouse_folder)
     with _layer("bronze"):
         load_bronze(inbound, warehouse)
     with _layer("silver"):
-        refresh_silver({table: warehouse.text_table(table) for table in schemas.BRONZE}, warehouse.silver)
+        update_silver(warehouse.text_tables(), warehouse.silver, _deliveries(warehouse))
     with _layer("gold"):
         refresh_gold(SilverDataset(warehouse.silver), warehouse.gold, with_pairs=True)
     return table_sizes(warehouse)
 
 
+def rebuild_layer(spark: SparkSession, warehouse_folder: str, layer: str, inbound: str | None = None) -> DataFrame:
+    """Rebuild one of the ``LAYERS`` from what is stored below it, and return the :func:`table_sizes`.
+
+    'bronze' loads the files in ``inbound``. 'gold' is the star schema without the pair table, which is 'pairs'. All
+    other tables stay as they are.
+    """
+    if layer not in LAYERS or (layer == "bronze") != (inbound is not None):
+        raise ValueError(f"name one of {LAYERS}, and an inbound folder for 'bronze' only")
+    warehouse = Warehouse(spark, warehouse_folder)
+    with _layer(layer):
+        if layer == "bronze":
+            load_bronze(inbound, warehouse)
+        elif layer == "silver":
+            refresh_silver(warehouse.text_tables(), warehouse.silver, deliveries=_deliveries(warehouse))
+        elif layer == "gold":
+            refresh_gold(SilverDataset(warehouse.silver), warehouse.gold)
+        else:
+            refresh_pairs(SilverDataset(warehouse.silver).lines, warehouse.gold)
+    return table_sizes(warehouse)
+
+
 def table_sizes(warehouse: Warehouse) -> DataFrame:
     """The rows of every table in the three layers, and its distinct orders if it has an ``order_id``."""
     layers = {
@@ -48,6 +71,11 @@ def table_sizes(warehouse: Warehouse) -> DataFrame:
     return stack({layer: stack(tables) for layer, tables in sizes.items() if tables}, "layer")
 
 
+def _deliveries(warehouse: Warehouse) -> DataFrame:
+    loaded = file_log(warehouse).where((F.col("status") == LOADED) & F.col("table_name").isin(*schemas.BRONZE))
+    return loaded.select("table_name", "archive_name", "dropped_at", "rows_loaded").toDF(*DELIVERY_KEY, "row_count")
+
+
 def _size(rows: DataFrame) -> DataFrame:
     orders = F.count_distinct("order_id") if "order_id" in rows.columns else F.lit(None).cast("bigint")
     return rows.agg(F.count("*").alias("row_count"), orders.alias("order_count"))

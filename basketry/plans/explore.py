@@ -1,4 +1,7 @@
-"""Look at the CSV files in an inbound folder without loading or moving them. Malformed files are left out."""
+"""Look at the CSV files in an inbound folder without loading or moving them.
+
+Malformed files are left out, and so are those with a hidden name, which only the loader may rename.
+"""
 
 from collections.abc import Sequence
 
@@ -6,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.operators import csv_files
-from basketry.sources.drops import list_drops, read_lines
+from basketry.sources.drops import is_hidden, list_drops, read_lines
 from basketry.sources.scratch import materialize
 
 
@@ -26,6 +29,6 @@ def profile_inputs(spark: SparkSession, inbound: str) -> DataFrame:
 
 
 def _sound_files(spark: SparkSession, inbound: str, table: str | None = None) -> tuple[DataFrame, DataFrame]:
-    csv_drops = (drop for drop in list_drops(spark, inbound) if drop.table_name is not None)
+    csv_drops = (drop for drop in list_drops(spark, inbound) if drop.table_name is not None and not is_hidden(drop))
     lines = read_lines(spark, [drop for drop in csv_drops if table in (None, drop.table_name)])
     return lines, materialize(csv_files.inspect_files(lines).where(F.col("fault").isNull()))

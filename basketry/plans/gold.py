@@ -1,15 +1,16 @@
 """Rebuild the star schema and the product pair table. Nothing is published unless every key check passes."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
 from basketry.dataset import Dataset
 from basketry.operators import baskets, star
-from basketry.operators.quality import require_key
+from basketry.operators.quality import REPORTED_KEYS, KeyCheckFailed, require_key
 from basketry.session import map_concurrently
 from basketry.sources.scratch import materialize, scratch_scope
-from basketry.sources.store import Store
+from basketry.sources.store import Batch, Store, clustered
 
 PAIR_TABLE = "fact_market_basket"
 
@@ -24,19 +25,27 @@ PRIMARY_KEYS = {
 
 def refresh_gold(data: Dataset, gold: Store, with_pairs: bool = False) -> None:
     """Replace the four dimensions and the two facts and, ``with_pairs``, the pair table along with them."""
-    with scratch_scope(gold.spark):
-        orders = materialize(data.orders.drop("eval_set"))
-        tables = {
-            "fact_order_items": star.fact_order_items(data.lines, orders),
-            "fact_orders": star.fact_orders(orders),
-            "dim_users": star.dim_users(orders),
-            "dim_time_slot": star.dim_time_slot(orders),
-            "dim_products": data.catalogue,
-            "dim_order_category": star.dim_order_category(gold.spark),
-        }
-        if with_pairs:
-            tables[PAIR_TABLE] = _pair_table(data.lines)
-        publish(tables, gold)
+    with scratch_scope(gold.spark), gold.batch() as batch:
+
+        def from_orders() -> None:
+            orders = materialize(data.orders.drop("eval_set"))
+            tables = {
+                "fact_order_items": star.fact_order_items(data.lines, orders),
+                "fact_orders": star.fact_orders(orders),
+                "dim_users": star.dim_users(orders),
+                "dim_time_slot": star.dim_time_slot(orders),
+            }
+            with naming_slot_offenders(orders):
+                _write_checked(tables, gold, batch)
+
+        def lookups() -> None:
+            tables = {"dim_products": data.catalogue, "dim_order_category": star.dim_order_category(gold.spark)}
+            _write_checked(tables, gold, batch)
+
+        def pairs() -> None:
+            batch.replace(PAIR_TABLE, _pair_table(data.lines))
+
+        map_concurrently(gold.spark, lambda build: build(), [from_orders, lookups, *[pairs] * with_pairs])
 
 
 def refresh_gold_v1(data: Dataset, gold: Store) -> None:
@@ -49,7 +58,8 @@ def refresh_gold_v1(data: Dataset, gold: Store) -> None:
             "dim_time_slot": star.dim_time_slot_v1(orders),
             "dim_products": star.dim_products_v1(data.products, data.departments, data.aisles),
         }
-        publish(tables, gold)
+        with naming_slot_offenders(orders):
+            publish(tables, gold)
 
 
 def refresh_pairs(lines: DataFrame, gold: Store) -> None:
@@ -61,21 +71,20 @@ def refresh_pairs(lines: DataFrame, gold: Store) -> None:
 def publish(tables: Mapping[str, DataFrame], store: Store) -> None:
     """Write the tables, check the primary keys of those that have one on the written files, and replace all or none."""
     with store.batch() as batch:
+        _write_checked(tables, store, batch)
 
-        def write(table: str) -> None:
-            written = batch.replace(table, tables[table])
-            if table in PRIMARY_KEYS:
-                require_key(table, written, PRIMARY_KEYS[table])
 
-        map_concurrently(store.spark, write, tables)
-
-
-def clustered(rows: DataFrame, *key: str) -> DataFrame:
-    """Lay rows out so that each written file holds one sorted range of the key, and a lookup skips the other files.
-
-    A hot value of the first column is cut into ranges of the following ones.
-    """
-    return rows.repartitionByRange(*key).sortWithinPartitions(*key)
+@contextmanager
+def naming_slot_offenders(orders: DataFrame) -> Iterator[None]:
+    """Add to a failed key check the orders whose hour is so far out of range that it takes another slot's id."""
+    try:
+        yield
+    except KeyCheckFailed as error:
+        shared = star.dim_time_slot(orders).groupBy("time_slot_id").count().where("count > 1")
+        odd = orders.where(~orders["order_hour_of_day"].between(0, 23)).join(shared, "time_slot_id", "left_semi")
+        if not (ids := [row.order_id for row in odd.orderBy("order_id").take(REPORTED_KEYS)]):
+            raise
+        raise KeyCheckFailed(f"{error}; correct the hour of {odd.count()} orders, starting with {ids}") from error
 
 
 def flatten_v1(gold: Store) -> DataFrame:
@@ -90,5 +99,14 @@ def flatten_v1(gold: Store) -> DataFrame:
     return flat.select(*fact.columns, *product, *user, "day_type", "time_of_day_name")
 
 
+def _write_checked(tables: Mapping[str, DataFrame], store: Store, batch: Batch) -> None:
+    def write(table: str) -> None:
+        written = batch.replace(table, tables[table])
+        if table in PRIMARY_KEYS:
+            require_key(table, written, PRIMARY_KEYS[table])
+
+    map_concurrently(store.spark, write, tables)
+
+
 def _pair_table(lines: DataFrame) -> DataFrame:
     return clustered(materialize(baskets.fact_market_basket(lines)), *baskets.PAIR_KEY)

@@ -5,20 +5,20 @@ rows that the batch touches. :func:`apply_once` publishes all changes together w
 at any point and resume, and a replayed batch changes nothing.
 """
 
-from collections.abc import Callable
-from datetime import datetime, timedelta
+import uuid
+from collections.abc import Callable, Sequence
+from datetime import timedelta
 from functools import reduce
-from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry import schemas
 from basketry.operators import cleansing
 from basketry.operators.baskets import PAIR_THRESHOLD, as_pair_table, basket_members
-from basketry.operators.cooccurrence import GROUP_WIDTH, add_wide_groups, pairs_in_array
+from basketry.operators.cooccurrence import GROUP_WIDTH, count_in_groups, pairs_in_array, recurring_pairs
 from basketry.operators.skew import spread
-from basketry.operators.versions import merge_deliveries, merge_products, with_load_span, with_order_keys
+from basketry.operators.versions import loaded_between, merge_deliveries, merge_products, with_load_span, with_order_keys
 from basketry.plans.silver import quarantine_of
 from basketry.schemas import LOADED_AT
 from basketry.sources.scratch import materialize, scratch_scope
@@ -26,7 +26,9 @@ from basketry.sources.store import Batch, Store
 
 Step = Callable[..., None]
 
-_UNTIL = "until-"
+CONSUMED = "consumed_rows"
+
+_PAIR_COUNTS = "a bigint, b bigint, shared bigint"
 
 
 def apply_once(store: Store, name: str, step: Step, *inputs: DataFrame) -> None:
@@ -37,18 +39,42 @@ def apply_once(store: Store, name: str, step: Step, *inputs: DataFrame) -> None:
 
 
 def catch_up(store: Store, step: Step, *inputs: DataFrame, batches: int = 3) -> Store:
-    """Apply the input rows that were loaded since the store's last batch, cut into equal spans of load time."""
-    done = [name.removeprefix(_UNTIL) for name in store.batches() if name.startswith(_UNTIL)]
-    load_times = reduce(DataFrame.union, (rows.select(LOADED_AT) for rows in inputs))
-    waiting = load_times.where(~_loaded_before(max(map(datetime.fromisoformat, done)))) if done else load_times
-    first, last = waiting.agg(F.min(LOADED_AT), F.max(LOADED_AT)).first()
-    if first is not None:
+    """Apply the rows of append-only tables that the store has not seen, in up to ``batches`` spans of load time.
+
+    The store keeps the load time and a hash of every row it has consumed, so a row counts once however late and
+    backdated it comes. Loads are compared by their sizes; hashes are read only for a known load that has grown.
+    """
+
+    def consume(store: Store, batch: Batch, *arrived: DataFrame) -> None:
+        arrived = [materialize(rows) for rows in arrived]
+        step(store, batch, *arrived)
+        batch.append(CONSUMED, _row_marks(arrived))
+
+    with scratch_scope(store.spark):
+        offered = _row_marks(inputs)
+        consumed = store.read(CONSUMED, offered.schema)
+        loads = offered.withColumn("is_old", F.lit(False)).union(consumed.withColumn("is_old", F.lit(True)))
+        sizes = loads.groupBy("input", LOADED_AT).agg(F.count("*").alias("both"), F.count_if("is_old").alias("old"))
+        waiting = materialize(sizes.where(F.col("both") > 2 * F.col("old")))
+        first, last, has_grown = waiting.agg(F.min(LOADED_AT), F.max(LOADED_AT), F.max("old") > 0).first()
+        if first is None:
+            if not store.tables():
+                apply_once(store, "empty tables", consume, *inputs)
+            return store
+
+        def unseen(number: int, rows: DataFrame) -> DataFrame:
+            own = waiting.where(F.col("input") == number)
+            new, grown = (rows.join(own.where(test), LOADED_AT, "left_semi") for test in ("old = 0", "old > 0"))
+            if has_grown:
+                marked = grown.distinct().withColumns({"input": F.lit(number), "row_hash": F.xxhash64(*rows.columns)})
+                new = new.union(grown.exceptAll(consumed.join(marked, consumed.columns).select(grown.columns)))
+            return new.select(rows.columns)
+
         span = (last - first) // batches + timedelta.resolution
-        for start, end in pairwise(first + number * span for number in range(batches + 1)):
-            in_span = _loaded_before(end) & ~_loaded_before(start)
-            apply_once(store, f"{_UNTIL}{end.isoformat()}", step, *(rows.where(in_span) for rows in inputs))
-    elif not done:
-        apply_once(store, "empty tables", step, *inputs)
+        for start in (first + number * span for number in range((last - first) // span + 1)):
+            in_span = loaded_between(start, start + span - timedelta.resolution)
+            arrived = (unseen(number, rows.where(in_span)) for number, rows in enumerate(inputs))
+            apply_once(store, uuid.uuid4().hex, consume, *arrived)
     return store
 
 
@@ -97,7 +123,8 @@ def update_pair_counts(store: Store, batch: Batch, lines: DataFrame, width: int
     """Step: keep the counts behind :func:`stored_market_basket`. Only baskets that gain a product are looked at.
 
     ``pair_counts`` covers the baskets of up to ``width`` products, with no threshold, since a later batch may lift any
-    pair above it. A basket that grows wider takes its pairs out again and is listed in ``wide_baskets`` instead.
+    pair above it. A batch appends its signed changes. A basket that grows wider takes its pairs out again and moves to
+    ``wide_members``.
     """
     arriving = basket_members(lines)
     known = store.read("basket_members", arriving.schema, matching=arriving.select("group"))
@@ -107,30 +134,53 @@ def update_pair_counts(store: Store, batch: Batch, lines: DataFrame, width: int
         .groupBy("group", "item")
         .agg(F.every("is_new").alias("is_new"))
     )
-    batch.append("basket_members", members.where("is_new").drop("is_new"))
+    batch.append("basket_members", members.where("is_new").drop("is_new"), ["group"])
 
     size, old_size = F.col("size"), F.col("old_size")
     sizes = members.groupBy("group").agg(F.count("*").alias("size"), F.count_if(~F.col("is_new")).alias("old_size"))
-    changed = materialize(sizes.where((size > old_size) & (old_size <= width)))
-    batch.append("wide_baskets", changed.where(size > width).select("group"))
+    changed = members.join(materialize(sizes.where(size > old_size)), "group")
 
-    old, new = F.when(~F.col("is_new"), -1), F.when(size <= width, 1)
-    versions = members.join(changed, "group").withColumn("sign", F.explode(F.array(old, new))).dropna(subset="sign")
+    signs = F.array(F.when(~F.col("is_new") & (old_size <= width), -1), F.when(size <= width, 1))
+    versions = changed.withColumn("sign", F.explode(signs)).dropna(subset="sign")
     items = F.sort_array(F.collect_list("item"))
-    baskets = spread(versions, "group").groupBy("group", "sign").agg(items.alias("items"))
-    changes = pairs_in_array(baskets, "items", "sign").select("a", "b", "sign")
-    # The counts grow with the catalogue, not with history, and a batch touches most of them. So they are rewritten.
-    merged = store.read("pair_counts", "a bigint, b bigint, shared bigint").union(changes)
-    batch.replace("pair_counts", merged.groupBy("a", "b").agg(F.sum("shared").alias("shared")))
+    baskets = spread(versions, "group").groupBy("group", F.col("sign").alias("shared")).agg(items.alias("items"))
+    changes = batch.append("pair_counts", _summed(pairs_in_array(baskets, "items", "shared")))
+
+    counts = store.read("pair_counts", _PAIR_COUNTS).union(changes)
+    oldest, *later = store.sizes("pair_counts") if "pair_counts" in store.tables() else [0]
+    # Folding only once the changes outweigh what they change keeps its cost in proportion to theirs.
+    if sum(later) > oldest:
+        counts = batch.replace("pair_counts", _summed(counts))
+    joining = changed.where((size > width) & (F.col("is_new") | (old_size <= width)))
+    _update_wide_counts(store, batch, joining.select("group", "item"), changes, counts)
 
 
-def stored_market_basket(store: Store, more_than: int = PAIR_THRESHOLD) -> DataFrame:
+def stored_market_basket(store: Store) -> DataFrame:
     """The market basket fact from what :func:`update_pair_counts` has stored. It equals a full rebuild."""
-    counts, wide = store.read("pair_counts"), store.read("wide_baskets")
-    if wide.isEmpty():
-        return as_pair_table(counts.where(F.col("shared") > more_than))
-    return as_pair_table(add_wide_groups(counts, store.read("basket_members", matching=wide), more_than))
+    counts = _summed(store.read("pair_counts").union(store.read("wide_counts", _PAIR_COUNTS)))
+    return as_pair_table(counts.where(F.col("shared") > PAIR_THRESHOLD))
+
+
+def _update_wide_counts(store: Store, batch: Batch, joining: DataFrame, changes: DataFrame, counts: DataFrame) -> None:
+    """Keep ``wide_counts``: the wide baskets that hold a pair, for every pair that could pass the threshold.
+
+    Those are the pairs of narrow baskets and the pairs of products that recur in wide ones. A pair is counted again
+    only if this batch has changed it, or has put one of its products into a wide basket.
+    """
+    wide, asked = store.read("wide_members", joining.schema), [changes]
+    if not joining.isEmpty():
+        joining = batch.append("wide_members", joining)
+        wide, items = wide.union(joining), joining.select("item").distinct()
+        asked += [*(counts.join(items.toDF(side), side) for side in "ab"), recurring_pairs(wide, items, PAIR_THRESHOLD)]
+    if "wide_members" in batch.tables:
+        pairs = reduce(DataFrame.union, (found.select("a", "b") for found in asked)).distinct()
+        batch.upsert("wide_counts", count_in_groups(pairs, wide), ["a", "b"])
+
+
+def _summed(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("a", "b").agg(F.sum("shared").alias("shared")).where(F.col("shared") != 0)
 
 
-def _loaded_before(moment: datetime) -> Column:
-    return F.col(LOADED_AT) < F.lit(moment.isoformat()).cast("timestamp_ntz")
+def _row_marks(inputs: Sequence[DataFrame]) -> DataFrame:
+    marks = (rows.select(F.lit(number), LOADED_AT, F.xxhash64(*rows.columns)) for number, rows in enumerate(inputs))
+    return reduce(DataFrame.union, marks).toDF("input", LOADED_AT, "row_hash")

@@ -1,6 +1,10 @@
-"""Rebuild the typed tables from the text tables."""
+"""Type the text tables: all of their rows, or only the deliveries that have not been typed yet.
 
-from collections.abc import Mapping, Sequence
+A *delivery* is one text table's rows with the same source file and load time. The silver store lists those it has
+consumed, in the same batch as their rows, so a backdated one is found like any other and none is typed twice.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,23 +12,69 @@ from pyspark.sql import functions as F
 from basketry import schemas
 from basketry.functions.measures import total
 from basketry.operators import cleansing
-from basketry.operators.quality import stack
+from basketry.operators.quality import any_null, stack
+from basketry.operators.versions import loaded_between
+from basketry.schemas import LINEAGE, LOADED_AT
 from basketry.session import map_concurrently
 from basketry.sources.store import Store
 
+CONSUMED = "consumed_deliveries"
+DELIVERY_KEY = ["table_name", *LINEAGE]
+
 
 def quarantine_of(table: str) -> str:
     """The name of the table that keeps the rejected rows of ``table``, as text and with their file and reason."""
     return f"{table}_quarantine"
 
 
-def refresh_silver(bronze: Mapping[str, DataFrame], silver: Store, tables: Sequence[str] = (*schemas.SILVER,)) -> None:
-    """Replace the silver ``tables`` and their quarantines. If any write fails, the layer stays as it was."""
+def list_deliveries(bronze: Mapping[str, DataFrame]) -> DataFrame:
+    """The ``DELIVERY_KEY`` and ``row_count`` of every delivery, from the lineage columns alone."""
+    lineage = stack({table: rows.select(*LINEAGE) for table, rows in bronze.items()})
+    return lineage.groupBy(*DELIVERY_KEY).agg(F.count("*").alias("row_count"))
+
+
+def refresh_silver(
+    bronze: Mapping[str, DataFrame],
+    silver: Store,
+    tables: Sequence[str] = (*schemas.SILVER,),
+    deliveries: DataFrame | None = None,
+) -> None:
+    """Replace the silver ``tables`` and their quarantines. If any write fails, the layer stays as it was.
+
+    Given the ``deliveries`` that ``bronze`` holds, :func:`update_silver` can carry on from here.
+    """
     raw = cleansing.by_silver_table(bronze)
-    writes = {table: cleansing.clean(raw[table], schemas.SILVER[table]) for table in tables}
-    writes |= {quarantine_of(table): cleansing.rejects(raw[table], schemas.SILVER[table]) for table in tables}
     with silver.batch() as batch:
-        map_concurrently(silver.spark, lambda table: batch.replace(table, writes[table]), writes)
+        _type_rows({table: raw[table] for table in tables}, silver, batch.replace)
+        batch.drop(CONSUMED)
+        if deliveries is not None:
+            batch.append(CONSUMED, deliveries)
+
+
+def update_silver(bronze: Mapping[str, DataFrame], silver: Store, deliveries: DataFrame | None = None) -> None:
+    """Append the deliveries that are not consumed yet, however old. The stored rows then equal a full rebuild's.
+
+    A warehouse knows its ``deliveries`` from the file log; otherwise they are listed here. Without a record of what was
+    consumed, or if a consumed delivery has changed its size, the layer is rebuilt.
+    """
+    deliveries = list_deliveries(bronze) if deliveries is None else deliveries
+    if CONSUMED not in silver.tables():
+        return refresh_silver(bronze, silver, deliveries=deliveries)
+    known = deliveries.join(silver.read(CONSUMED).withColumnRenamed("row_count", "consumed"), DELIVERY_KEY, "left")
+    waiting = known.where(~F.col("row_count").eqNullSafe(F.col("consumed")))
+    spans = waiting.groupBy("table_name").agg(F.min(LOADED_AT), F.max(LOADED_AT), F.count("consumed")).collect()
+    if any(changed for *_, changed in spans):
+        return refresh_silver(bronze, silver, deliveries=deliveries)
+    if not spans:
+        return None
+    with silver.batch() as batch:
+        taken = batch.append(CONSUMED, waiting.drop("consumed"))
+        new = {table: rows.limit(0) for table, rows in bronze.items()}
+        for table, first, last, _ in spans:
+            own = taken.where(F.col("table_name") == table)
+            new[table] = bronze[table].where(loaded_between(first, last)).join(own, list(LINEAGE), "left_semi")
+        raw, touched = cleansing.by_silver_table(new), {schemas.SILVER_TABLE_OF[span.table_name] for span in spans}
+        return _type_rows({table: raw[table] for table in touched}, silver, batch.append)
 
 
 def account_for_rows(bronze: Mapping[str, DataFrame], silver: Store) -> DataFrame:
@@ -42,3 +92,30 @@ def account_for_rows(bronze: Mapping[str, DataFrame], silver: Store) -> DataFram
         counts[table] = stack(sources, "source")
     measures = ("rows_read", "rows_written", "rows_rejected", "distinct_ids")
     return stack(counts).groupBy("table_name").agg(*(total(name).alias(name) for name in measures))
+
+
+def account_for_loads(silver: Store) -> DataFrame:
+    """Per silver table and load time: the rows written and rejected, their different ids, and those with a null."""
+    outcomes = {}
+    for table, schema in schemas.SILVER.items():
+        typed = silver.read(table).select(LOADED_AT, F.col(schema.names[0]), any_null(schema.names))
+        rejected = silver.read(quarantine_of(table)).select(LOADED_AT, F.lit(None), F.lit(None))
+        outcomes[table] = typed.toDF("loaded_at", "id", "has_null").union(rejected)
+    loads = stack(outcomes).groupBy("table_name", "loaded_at")
+    return loads.agg(
+        F.count("has_null").alias("rows_written"),
+        F.count_if(F.isnull("has_null")).alias("rows_rejected"),
+        F.count_distinct("id").alias("distinct_ids"),
+        F.count_if("has_null").alias("rows_with_nulls"),
+    )
+
+
+def _type_rows(raw: Mapping[str, DataFrame], silver: Store, write: Callable[[str, DataFrame], DataFrame]) -> None:
+    """Text is checked a second time, for the quarantine, only if the counts show that rows were left out."""
+
+    def type_table(table: str) -> None:
+        schema = schemas.SILVER[table]
+        is_complete = write(table, cleansing.clean(raw[table], schema)).count() == raw[table].count()
+        write(quarantine_of(table), cleansing.rejects(raw[table].limit(0) if is_complete else raw[table], schema))
+
+    map_concurrently(silver.spark, type_table, raw)

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.dataset import open_dataset
+from basketry.dataset import open_dataset, open_star
+from basketry.models import zones
 from basketry.operators import baskets, itemsets, network, sketches
-from basketry.plans import gold
+from basketry.plans import dashboards, gold
+from basketry.plans.dashboards import FEATURED_PRODUCT
 from basketry.queries import open_store, published
 
-FEATURED_PRODUCT = "Ombrelo Snack Bananas"
-
 
 def fact_market_basket(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Store the pairs of products that were bought together in more than ten orders."""
@@ -20,15 +20,13 @@ def fact_market_basket(spark: SparkSession, data_dir: str, store_dir: str | None
 
 def related_items(spark: SparkSession, data_dir: str, product_name: str = FEATURED_PRODUCT) -> DataFrame:
     """The ten products most often bought together with one that is given by name."""
-    data = open_dataset(spark, data_dir)
-    product_id = baskets.find_product(data.products, product_name)
-    return baskets.related_items(baskets.pairs_of_product(data.lines, product_id), data.products, product_id)
+    return dashboards.related_items(open_star(spark, data_dir), product_name)
 
 
 def related_items_all(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Store the ten most frequent companions of every product."""
-    data = open_dataset(spark, data_dir)
-    lists = baskets.related_items_all(baskets.fact_market_basket(data.lines), data.products)
+    data = open_star(spark, data_dir)
+    lists = baskets.related_items_all(data.pairs, data.products)
     return published("related_items", lists, store_dir)
 
 
@@ -94,4 +92,4 @@ def product_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
 def shelf_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zones of products that sell together, for planning the shelf layout."""
     data = open_dataset(spark, data_dir)
-    return network.shelf_zones(data.lines, data.products)
+    return zones.shelf_zones(data.lines, data.products)

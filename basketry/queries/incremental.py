@@ -5,11 +5,18 @@ from pyspark.sql import DataFrame, SparkSession
 from basketry import schemas
 from basketry.dataset import open_dataset, open_text_tables
 from basketry.operators import cleansing, versions
-from basketry.plans import incremental
+from basketry.plans import incremental, silver
 from basketry.plans.gold import publish
 from basketry.queries import open_store, published
 
 
+def silver_incremental(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Type the deliveries that the store has not consumed yet, backdated ones included, and account for each load."""
+    store = open_store(spark, store_dir)
+    silver.update_silver(open_text_tables(spark, data_dir), store)
+    return silver.account_for_loads(store)
+
+
 def orders_upsert(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Merge the header deliveries, batch by batch, into one current row per order."""
     headers = open_dataset(spark, data_dir).headers
@@ -32,6 +39,11 @@ def product_history(spark: SparkSession, data_dir: str, store_dir: str | None =
     return published("product_history", versions.product_history(exports), store_dir)
 
 
+def segment_history(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Store the dated versions of each customer's frequency segment, which the customer dimension overwrites."""
+    return published("segment_history", versions.segment_history(open_dataset(spark, data_dir).headers), store_dir)
+
+
 def order_items_incremental(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Build the line fact batch by batch, holding lines until their header comes and applying corrections."""
     data, store = open_dataset(spark, data_dir), open_store(spark, store_dir)

@@ -2,52 +2,48 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.dataset import open_dataset
+from basketry.dataset import open_dataset, open_star
 from basketry.operators import products
-from basketry.operators.baskets import fact_market_basket
 from basketry.operators.customers import user_product_history
+from basketry.plans.dashboards import REPORTS
 
 
 def best_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten products with the most order lines."""
-    data = open_dataset(spark, data_dir)
-    return products.best_sellers(data.items, data.products)
+    return REPORTS["best_sellers"](open_star(spark, data_dir))
 
 
 def best_sellers_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten products with the most order lines in every department."""
-    data = open_dataset(spark, data_dir)
+    data = open_star(spark, data_dir)
     return products.best_sellers_by_department(data.items, data.catalogue)
 
 
 def first_in_cart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten products that are most often put into the cart first."""
-    data = open_dataset(spark, data_dir)
-    return products.first_in_cart(data.items, data.products)
+    return REPORTS["first_in_cart"](open_star(spark, data_dir))
 
 
 def product_reorder_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each product's lines that are reorders, which shows the products that keep customers."""
-    data = open_dataset(spark, data_dir)
-    return products.product_reorder_rate(data.items, data.products)
+    return REPORTS["product_reorder_rate"](open_star(spark, data_dir))
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue classed into core range, middle, long tail and unsold products."""
-    data = open_dataset(spark, data_dir)
+    data = open_star(spark, data_dir)
     return products.product_abc_classes(data.items, data.products)
 
 
 def product_repurchase_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """After how many days customers buy each product again."""
-    data = open_dataset(spark, data_dir)
+    data = open_star(spark, data_dir)
     return products.product_repurchase_interval(products.repurchase_intervals(data.orders, data.lines))
 
 
 def item_deep_dive(spark: SparkSession, data_dir: str) -> DataFrame:
     """One drill-down row per product: orders, buyers, reorder rate, cart position and top companion."""
-    data = open_dataset(spark, data_dir)
-    return products.item_deep_dive(data.items, fact_market_basket(data.lines), data.products)
+    return REPORTS["item_deep_dive"](open_star(spark, data_dir))
 
 
 def product_substitutes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,11 +54,11 @@ def product_substitutes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each product's buyers who bought it again, among those who came back to the shop."""
-    data = open_dataset(spark, data_dir)
+    data = open_star(spark, data_dir)
     return products.product_retention(user_product_history(data.orders, data.lines))
 
 
 def gateway_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products in first baskets, with the share of their buyers who became high-frequency customers."""
-    data = open_dataset(spark, data_dir)
+    data = open_star(spark, data_dir)
     return products.gateway_products(data.orders, data.lines, data.products)

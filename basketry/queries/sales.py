@@ -2,63 +2,69 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.dataset import open_dataset
+from basketry.dataset import open_dataset, open_star
 from basketry.operators import sales, sketches
-from basketry.queries import published
+from basketry.plans.dashboards import REPORTS, refresh_dashboards, summarise_reports
+from basketry.plans.gold import refresh_gold
+from basketry.queries import open_store, published
+from basketry.sources.warehouse import Warehouse
 
 
 def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures: orders, customers, products, lines, basket size, reorder rate and mean gap."""
-    data = open_dataset(spark, data_dir)
-    return sales.executive_kpis(data.orders, data.lines)
+    return REPORTS["executive_kpis"](open_star(spark, data_dir))
 
 
 def order_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """When customers order, by weekday and hour."""
-    return sales.order_trend(open_dataset(spark, data_dir).orders)
+    return REPORTS["order_trend"](open_star(spark, data_dir))
 
 
 def weekend_vs_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a weekend day is busier than a weekday."""
-    return sales.weekend_vs_weekday(open_dataset(spark, data_dir).orders)
+    return REPORTS["weekend_vs_weekday"](open_star(spark, data_dir))
 
 
 def department_daypart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which departments spike in the morning, afternoon, evening or night."""
-    data = open_dataset(spark, data_dir)
-    return sales.department_daypart(data.items, data.catalogue)
+    return REPORTS["department_daypart"](open_star(spark, data_dir))
 
 
 def category_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How order lines spread over departments and aisles."""
-    data = open_dataset(spark, data_dir)
-    return sales.category_distribution(data.items, data.catalogue)
+    return REPORTS["category_distribution"](open_star(spark, data_dir))
 
 
 def category_reorder_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reorder rates per aisle, with department subtotals and a grand total."""
-    data = open_dataset(spark, data_dir)
-    return sales.category_reorder_rate(data.items, data.catalogue)
+    return REPORTS["category_reorder_rate"](open_star(spark, data_dir))
 
 
 def category_hourly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the volume and reorder rate of each aisle move through the day."""
-    data = open_dataset(spark, data_dir)
-    return sales.category_hourly_performance(data.items, data.catalogue)
+    return REPORTS["category_hourly_performance"](open_star(spark, data_dir))
 
 
 def order_category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four order categories compared across orders and lines."""
-    data = open_dataset(spark, data_dir)
+    data = open_star(spark, data_dir)
     return sales.order_category_summary(data.orders, data.lines)
 
 
 def dashboard_cube(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Store the measures for every combination of the segment, department and day type filters."""
-    data = open_dataset(spark, data_dir)
+    data = open_star(spark, data_dir)
     return published("dashboard_cube", sales.dashboard_cube(data.orders, data.lines, data.catalogue), store_dir)
 
 
+def dashboard_refresh(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Store the star schema, refresh the sixteen dashboard reports from it alone, and give their control totals."""
+    target = Warehouse(spark, open_store(spark, store_dir).root)
+    refresh_gold(open_dataset(spark, data_dir), target.gold, with_pairs=True)
+    refresh_dashboards(target.gold, target.reports)
+    return summarise_reports(target.reports)
+
+
 def approx_buyer_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct buyers per product, aisle and department, and overall."""
     data = open_dataset(spark, data_dir)
@@ -73,4 +79,4 @@ def approx_basket_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cart_position_reorders(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the reorder rate changes from the first product in the cart to the last."""
-    return sales.cart_position_reorders(open_dataset(spark, data_dir).items)
+    return sales.cart_position_reorders(open_star(spark, data_dir).items)

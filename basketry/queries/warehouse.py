@@ -9,7 +9,7 @@ from basketry.operators.quality import any_null, stack
 from basketry.plans import gold, silver
 from basketry.queries import open_store, published
 from basketry.schemas import LOADED_AT
-from basketry.sources.store import Store
+from basketry.sources.store import Store, clustered
 
 
 def silver_refresh(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -59,7 +59,9 @@ def dim_products(spark: SparkSession, data_dir: str, store_dir: str | None = Non
 
 def dim_time_slot(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The dimension of weekday and hour slots, after its key check."""
-    return published("dim_time_slot", star.dim_time_slot(open_dataset(spark, data_dir).orders), store_dir)
+    orders = open_dataset(spark, data_dir).orders
+    with gold.naming_slot_offenders(orders):
+        return published("dim_time_slot", star.dim_time_slot(orders), store_dir)
 
 
 def dim_users(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -92,7 +94,9 @@ def dim_users_v1(spark: SparkSession, data_dir: str, store_dir: str | None = Non
 
 def dim_time_slot_v1(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The first schema's time slots, whose weekend is days 0 and 1, after their key check."""
-    return published("dim_time_slot", star.dim_time_slot_v1(open_dataset(spark, data_dir).orders), store_dir)
+    orders = open_dataset(spark, data_dir).orders
+    with gold.naming_slot_offenders(orders):
+        return published("dim_time_slot", star.dim_time_slot_v1(orders), store_dir)
 
 
 def fact_order_items_v1(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +108,7 @@ def fact_order_items_v1(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_clustered(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Store the order lines sorted by product and order, and summarise the stored copy per product."""
     lines = open_dataset(spark, data_dir).lines
-    stored = published("order_products", gold.clustered(lines, "product_id", "order_id"), store_dir)
+    stored = published("order_products", clustered(lines, "product_id", "order_id"), store_dir)
     return stored.groupBy("product_id").agg(
         F.count("*").alias("line_count"),
         F.min("order_id").alias("min_order_id"),

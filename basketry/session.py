@@ -14,11 +14,17 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# Splits a hot join key even when a later aggregate then needs a shuffle of its own.
+ALWAYS_SPLIT = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Split a hot join key even when a later aggregate then needs a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    ALWAYS_SPLIT: "true",
+    # Keeps the state of streams on disk. The default holds all of it on the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Recording the Python call site of every column expression makes building a plan about ten times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -34,6 +40,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def split_hot_keys(spark: SparkSession) -> SparkSession:
+    """Turn on ``ALWAYS_SPLIT`` in a session whose owner has not set it. The readers of tables call this."""
+    if spark.conf.get(ALWAYS_SPLIT, None) is None:
+        spark.conf.set(ALWAYS_SPLIT, "true")
+    return spark
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A few rows held in memory, as a relation whose size the optimizer knows and that starts no Python worker."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -4,106 +4,171 @@ A drop lies directly in the inbound folder and is dated by its modification time
 ``yyyyMMdd_HHmmss`` (optionally with ``_`` and microseconds), which dates it and lets the same name come many times.
 A large export may be a folder of parts in place of one file; its parts are read as one text, in name order.
 
-Senders upload under a hidden or temporary name and then rename. Names are percent-decoded, which is how to deliver one
-that the file system would refuse or hide.
+Senders upload under another ending, such as '.tmp', and then rename. Names are percent-decoded, which is how to deliver
+one that the file system would refuse.
 """
 
+import posixpath
 import re
-from collections.abc import Sequence
-from dataclasses import dataclass
+import uuid
+from collections.abc import Iterable, Sequence
+from contextlib import suppress
+from dataclasses import dataclass, replace
 from datetime import datetime
-from urllib.parse import unquote
+from urllib.parse import unquote, urlparse
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.session import local_frame
-from basketry.sources.files import Entry, FileSystem, escape_glob
+from basketry.sources.files import HIDDEN, Entry, FileSystem, escape_glob, safe_name
 
 CSV_ENDING = ".csv"
 DELIVERY_FORMAT = "%Y%m%d_%H%M%S_%f"
 FILE_KEY = ["file_name", "dropped_at"]
 
-_DELIVERY_NAME = re.compile(r"(\d{8}_\d{6})(_\d{6})?")
+# What a failed Spark job raises.
+JOB_ERRORS = (Py4JJavaError, PySparkException)
+
+_DELIVERY_NAME = re.compile(r"(\d{4})(\d\d)(\d\d)_(\d\d)(\d\d)(\d\d)(?:_(\d{6}))?")
+_READ_FAILURE = re.compile(r"\[FAILED_READ_FILE[\w.]*\] Encountered error while reading file (\S+)\. .*")
 
 
 @dataclass(frozen=True)
 class Drop:
-    """One dropped file. ``parts`` are the non-empty physical files that hold its text."""
+    """One dropped file. ``parts`` are the non-empty physical files of its text, unless listing them gave an ``error``."""
 
     file_name: str
     dropped_at: datetime
     path: str
-    parts: tuple[Entry, ...]
+    parts: tuple[Entry, ...] = ()
+    error: str | None = None
 
     @property
     def key(self) -> tuple[str, datetime]:
         return self.file_name, self.dropped_at
 
-    @property
-    def size(self) -> int:
-        return sum(part.size for part in self.parts)
-
     @property
     def table_name(self) -> str | None:
         """The bronze table that the file belongs to; None unless its name ends in '.csv', in lower case."""
         return self.file_name.removesuffix(CSV_ENDING) if self.file_name.endswith(CSV_ENDING) else None
 
-    @property
-    def archive_name(self) -> str:
-        return f"{self.table_name}_{self.dropped_at:%Y%m%d_%H%M%S}{CSV_ENDING}"
+    def archive_name(self, edition: int) -> str:
+        """``edition`` counts the different contents that have been loaded under this name and time."""
+        return f"{self.table_name}_{self.dropped_at:%Y%m%d_%H%M%S}{f'_{edition}' if edition > 1 else ''}{CSV_ENDING}"
 
 
 def list_drops(spark: SparkSession, inbound: str) -> list[Drop]:
-    """Everything that waits in the inbound folder, oldest first. Only metadata is read."""
-    files = FileSystem(spark, inbound)
+    """Everything that waits in the inbound folder, oldest first. Only metadata is read.
+
+    A folder that is no delivery, because its name is no date or it cannot be listed, is an entry like any other.
+    """
+    files, drops = FileSystem(spark, inbound), []
+    for entry in files.entries(inbound, hidden=True):
+        dropped_at, members = entry.modified_at, [entry]
+        if entry.is_folder and (named := _DELIVERY_NAME.fullmatch(entry.name)):
+            with suppress(ValueError, Py4JJavaError):
+                dropped_at, members = datetime(*map(int, named.groups("0"))), files.entries(entry.path, hidden=True)
+        drops.extend(_as_drop(files, member, member.name, dropped_at) for member in members)
+    return oldest_first(drops)
+
+
+def list_claimed(spark: SparkSession, processing: str) -> list[Drop]:
+    """The files that :func:`claim_drops` has moved to ``processing`` and that are still there."""
+    files = FileSystem(spark, processing)
+    named = ((entry, *entry.name.split("-", 2)) for entry in files.entries(processing))
+    return [_as_drop(files, entry, name, datetime.strptime(stamp, DELIVERY_FORMAT)) for entry, stamp, _, name in named]
+
+
+def oldest_first(drops: Iterable[Drop]) -> list[Drop]:
+    return sorted(drops, key=lambda drop: (drop.dropped_at, drop.file_name))
+
+
+def is_hidden(drop: Drop) -> bool:
+    """Whether Spark's readers would pass over the file, even if they were given its path."""
+    return posixpath.basename(drop.path).startswith(HIDDEN)
+
 
-    def drop(entry: Entry, dropped_at: datetime) -> Drop:
-        members = files.entries(entry.path) if entry.is_folder else [entry]
-        parts = tuple(part for part in members if part.size and not part.is_folder)
-        return Drop(unquote(entry.name), dropped_at, entry.path, parts)
+def reveal_drops(spark: SparkSession, drops: Sequence[Drop]) -> list[Drop]:
+    """Rename the hidden CSV files to the percent-encoded form of their names."""
+    hidden = (drop for drop in drops if drop.table_name is not None and is_hidden(drop))
+    revealed = {drop: _moved(spark, drop, f"{posixpath.dirname(drop.path)}/") for drop in hidden}
+    return [revealed.get(drop, drop) for drop in drops]
 
-    drops = []
-    for entry in files.entries(inbound):
-        delivered_at = _delivery_time(entry)
-        if delivered_at:
-            drops.extend(drop(member, delivered_at) for member in files.entries(entry.path))
-        else:
-            drops.append(drop(entry, entry.modified_at))
-    return sorted(drops, key=lambda found: (found.dropped_at, found.file_name))
 
+def claim_drops(spark: SparkSession, drops: Sequence[Drop], processing: str) -> list[Drop]:
+    """Move the CSV files to paths in ``processing`` that were never used before, which frees their names."""
+    FileSystem(spark, processing).make_folder(processing)
+    prefixes = {drop: f"{processing}/{drop.dropped_at:{DELIVERY_FORMAT}}-{uuid.uuid4().hex[:12]}-" for drop in drops}
+    return [drop if drop.table_name is None else _moved(spark, drop, prefixes[drop]) for drop in drops]
 
-def require_unchanged(spark: SparkSession, drops: Sequence[Drop]) -> None:
-    """Raise if a file's size has changed since it was listed, which means that its sender is still writing it."""
-    for drop in drops:
-        files = FileSystem(spark, drop.path)
-        if sum(part.size for part in files.entries(drop.path) if not part.is_folder) != drop.size:
-            raise OSError(f"{drop.path} changed while it was being read")
+
+def changed_drops(spark: SparkSession, drops: Iterable[Drop]) -> dict[Drop, str]:
+    """The files that are no longer as they were listed, mostly because their sender is still writing them."""
+    changed = (drop for drop in drops if _with_parts(FileSystem(spark, drop.path), drop) != drop)
+    return dict.fromkeys(changed, "the file changed while it was being read")
+
+
+def blame_drops(spark: SparkSession, drops: Sequence[Drop], error: Exception) -> dict[Drop, str]:
+    """The files that made a job fail, each with its reason. If none of them did, the error is raised again."""
+    failed = {urlparse(found[1]).path for found in _READ_FAILURE.finditer(str(error))}
+    cause = [str(error), *re.findall("Caused by: (.*)", str(error))][-1]
+    named = {drop: cause for drop in drops if any(urlparse(part.uri).path in failed for part in drop.parts)}
+    if not (faults := changed_drops(spark, drops) | named):
+        raise error
+    return faults
 
 
 def route_files(spark: SparkSession, inbound: str) -> DataFrame:
-    """What a load would pick up: each waiting file with its size and its table, which is null if it is no CSV file."""
-    rows = [(*drop.key, drop.table_name, drop.size) for drop in list_drops(spark, inbound)]
-    return local_frame(spark, rows, "file_name string, dropped_at timestamp_ntz, table_name string, byte_count bigint")
+    """Each waiting file with its size and its table, which is null if it is no CSV file.
+
+    It is a scan of file metadata, so it suits a backlog of any length. Spark does not show empty and hidden files.
+    """
+    root = FileSystem(spark, inbound).qualified(inbound)
+    files = spark.read.load(escape_glob(inbound), "binaryFile", recursiveFileLookup=True)
+    steps = F.split(F.substr("path", F.lit(len(root) + 2)), "/")
+    stamp = F.regexp_replace(steps[0], f"^{_DELIVERY_NAME.pattern}$", "$1-$2-$3 $4:$5:$6.$7")
+    delivered_at = F.when((F.size(steps) > 1) & (stamp != steps[0]), stamp.try_cast("timestamp_ntz"))
+    since_epoch = F.make_dt_interval(secs=F.unix_millis("modificationTime").cast("decimal(18)") / 1000)
+    encoded = F.get(steps, delivered_at.isNotNull().cast("int"))
+    decoded = F.coalesce(F.try_url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))), encoded)
+    dropped_at = F.coalesce(delivered_at, F.lit("1970-01-01").cast("timestamp_ntz") + since_epoch)
+    name = F.col("file_name")
+    table = F.when(name.endswith(CSV_ENDING), F.left(name, F.length(name) - len(CSV_ENDING)))
+    sizes = files.groupBy(decoded.alias("file_name"), dropped_at.alias("dropped_at")).agg(F.sum("length").alias("size"))
+    return sizes.select(*FILE_KEY, table.alias("table_name"), F.col("size").alias("byte_count"))
+
+
+def locate_lines(text: DataFrame) -> DataFrame:
+    """``uri, split_start, line_text`` for the rows of Spark's text source, read as a batch or as a stream."""
+    return text.select("_metadata.file_path", "_metadata.file_block_start", "value").toDF(
+        "uri", "split_start", "line_text"
+    )
+
 
+def number_lines(located: DataFrame) -> DataFrame:
+    """Add ``position``. It goes up by one per line within a split, from a start that may differ between evaluations."""
+    return located.withColumn("position", F.monotonically_increasing_id())
 
-def read_lines(spark: SparkSession, drops: Sequence[Drop]) -> DataFrame:
+
+def read_lines(spark: SparkSession, drops: Sequence[Drop], text: DataFrame | None = None) -> DataFrame:
     """The text of the drops, read in parallel splits: ``file_name, dropped_at, split, position, line_text``.
 
-    A file's splits sort in reading order. ``position`` goes up by one per line within a split, from an arbitrary start
-    that may differ each time the result is evaluated.
+    A file's splits sort in reading order. If a stream has read these files and others already, ``text`` holds their
+    :func:`number_lines`.
     """
     parts = local_frame(
         spark,
         [(*drop.key, part_no, part.uri) for drop in drops for part_no, part in enumerate(drop.parts)],
         "file_name string, dropped_at timestamp_ntz, part_no int, uri string",
     )
-    text = spark.read.text([escape_glob(part.path) for drop in drops for part in drop.parts]).select(
-        F.col("_metadata.file_path").alias("uri"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("line_text"),
-    )
+    if text is None:
+        paths = [escape_glob(part.path) for drop in drops for part in drop.parts]
+        text = number_lines(locate_lines(spark.read.text(paths)))
+    else:
+        text = text.where(F.col("uri").isin([part.uri for drop in drops for part in drop.parts]))
     file_name = F.coalesce("file_name", F.raise_error(F.concat(F.lit("text of no known drop: "), "uri")))
     split = F.struct("part_no", "split_start")
     return text.join(parts, "uri", "left").select(
@@ -111,8 +176,22 @@ def read_lines(spark: SparkSession, drops: Sequence[Drop]) -> DataFrame:
     )
 
 
-def _delivery_time(entry: Entry) -> datetime | None:
-    named = _DELIVERY_NAME.fullmatch(entry.name)
-    if not (named and entry.is_folder):
-        return None
-    return datetime.strptime(named[1] + (named[2] or "_0"), DELIVERY_FORMAT)
+def _as_drop(files: FileSystem, entry: Entry, encoded_name: str, dropped_at: datetime) -> Drop:
+    drop = Drop(unquote(encoded_name), dropped_at, entry.path, (entry,) if entry.size else ())
+    return _with_parts(files, drop) if entry.is_folder else drop
+
+
+def _with_parts(files: FileSystem, drop: Drop) -> Drop:
+    try:
+        return replace(drop, parts=tuple(part for part in files.entries(drop.path) if part.size and not part.is_folder))
+    except Py4JJavaError as error:
+        return replace(drop, parts=(), error=error.java_exception.toString())
+
+
+def _moved(spark: SparkSession, drop: Drop, prefix: str) -> Drop:
+    files, target = FileSystem(spark, drop.path), prefix + safe_name(drop.file_name)
+    try:
+        files.move(drop.path, target)
+    except (FileExistsError, Py4JJavaError):
+        return replace(drop, error=f"the file could not be moved to {target}")
+    return _with_parts(files, replace(drop, path=target))

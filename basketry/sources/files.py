@@ -9,6 +9,9 @@ from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
+# Spark passes over names that start with one of these.
+HIDDEN = ("_", ".")
+
 _EPOCH = datetime(1970, 1, 1)
 
 
@@ -41,7 +44,8 @@ class FileSystem:
     """The Hadoop file system that holds ``path``. Nothing here overwrites an existing file."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -59,12 +63,19 @@ class FileSystem:
         """The bytes in a file, or in everything below a folder."""
         return self._fs.getContentSummary(self._path(path)).getLength()
 
-    def entries(self, folder: str) -> list[Entry]:
-        """What a folder holds, by name. As everywhere in Spark, names that start with '_' or '.' are hidden."""
+    def entries(self, folder: str, hidden: bool = False) -> list[Entry]:
+        """What a folder holds, by name; without what Spark would pass over, unless ``hidden``."""
+        found = map(self._entry, self._fs.listStatus(self._path(folder))) if self.exists(folder) else []
+        return sorted((entry for entry in found if hidden or not entry.name.startswith(HIDDEN)), key=lambda e: e.name)
+
+    def names(self, folder: str) -> list[str]:
+        """The sorted names in a folder of :func:`safe_name` files, with a few calls to the JVM however many they are."""
         if not self.exists(folder):
             return []
-        found = (self._entry(status) for status in self._fs.listStatus(self._path(folder)))
-        return sorted((entry for entry in found if not entry.name.startswith(("_", "."))), key=lambda e: e.name)
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._fs.listStatus(self._path(folder)))
+        listing = self._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+        names = re.findall(rf"{re.escape(posixpath.basename(folder))}/([^/,}}]+)[,}}]", listing)
+        return sorted(name for name in names if not name.startswith(HIDDEN))
 
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))

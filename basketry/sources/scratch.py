@@ -9,7 +9,7 @@ import tempfile
 import threading
 import uuid
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -53,6 +53,15 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(escape_glob(path))
 
 
+def materialize_steps(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """:func:`materialize` what ``build`` returns, and free the tables that it stored on the way."""
+    path = scratch_path(spark, "table")
+    with scratch_scope(spark):
+        rows = build()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(escape_glob(path))
+
+
 @cache
 def ship_package(context: SparkContext) -> None:
     """Send this package to the executors, once per application, so that it need not be installed there."""

@@ -12,9 +12,9 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from basketry.session import local_frame
 from basketry.sources.files import FileSystem, escape_glob, safe_name
@@ -23,6 +23,10 @@ from basketry.sources.scratch import materialize
 # Each append or upsert adds a folder, a *segment*, to its table. Beyond this many, some are merged to keep reads cheap.
 MAX_SEGMENTS = 32
 
+# A lookup in a table of at least this size first finds the ranges of its keys, so that the scan can skip the rest.
+MIN_PRUNED_BYTES = 2**24
+KEY_RANGES = 64
+
 
 class Store:
     """The tables under ``root``, as of the last batch that was published when the store was opened or through it."""
@@ -31,9 +35,10 @@ class Store:
         self.spark = spark
         self.root = root.rstrip("/")
         self._files = FileSystem(spark, root)
-        manifests = self._files.entries(f"{self.root}/_manifests")
-        self._batches = {entry.name.removesuffix(".json").partition("-")[2] for entry in manifests}
-        self._tables: dict[str, dict] = json.loads(self._files.read_text(manifests[-1].path)) if manifests else {}
+        manifests = self._files.names(f"{self.root}/_manifests")
+        self._batches = {name.removesuffix(".json").partition("-")[2] for name in manifests}
+        latest = self._files.read_text(f"{self.root}/_manifests/{manifests[-1]}") if manifests else "{}"
+        self._tables: dict[str, dict] = json.loads(latest)
 
     def tables(self) -> list[str]:
         return sorted(self._tables)
@@ -50,15 +55,18 @@ class Store:
         """The current rows of a table. A table that was never written is empty if its ``schema`` is given.
 
         With ``matching``, only rows that equal one of its rows in all of its columns are returned. Those keys are
-        computed first, so that Spark knows their size and need not shuffle the table if they are few.
+        computed first, so that Spark knows their size and need not shuffle the table if they are few. If the table is
+        :func:`clustered` by the first of those columns, only the Parquet pages around the keys are read.
         """
         if table not in self._tables:
             if schema is None:
                 raise LookupError(f"no table {table!r} in {self.root}")
             return local_frame(self.spark, [], schema)
-        if matching is not None and not matching.isLocal():
-            matching = materialize(matching.distinct())
-        return self._current_rows(self._tables[table], matching)
+        if matching is None:
+            return self._current_rows(self._tables[table])
+        keys = matching if matching.isLocal() else materialize(matching.distinct())
+        ranges = _key_ranges(keys) if sum(self.sizes(table)) >= MIN_PRUNED_BYTES else "true"
+        return self._current_rows(self._tables[table], keys, ranges)
 
     @contextmanager
     def batch(self, name: str | None = None) -> Iterator["Batch"]:
@@ -79,6 +87,10 @@ class Store:
         """The Parquet folders of a table. Unless it takes upserts, any Parquet reader can use them as they are."""
         return [f"{self.root}/{segment['rows']}" for segment in self._tables[table]["segments"]]
 
+    def sizes(self, table: str) -> list[int]:
+        """The bytes in each of a table's :meth:`folders`, oldest first."""
+        return [self._files.size(folder) for folder in self.folders(table)]
+
     def unused_folders(self) -> list[str]:
         """Folders of replaced versions and failed attempts. Ask only while no job is writing."""
         used = {folder for table in self._tables.values() for part in table["segments"] for folder in part.values()}
@@ -92,12 +104,14 @@ class Store:
     def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(escape_glob(f"{self.root}/{folder}") for folder in folders))
 
-    def _current_rows(self, table: dict, matching: DataFrame | None = None) -> DataFrame:
+    def _current_rows(self, table: dict, matching: DataFrame | None = None, ranges: str = "true") -> DataFrame:
         """All written rows, except those whose key a later segment replaces."""
         schema, segments, key = StructType.fromJson(table["schema"]), table["segments"], table["key"]
 
         def restricted(rows: DataFrame) -> DataFrame:
-            return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
+            if matching is None or not set(matching.columns) <= set(rows.columns):
+                return rows
+            return rows.where(ranges).join(matching, matching.columns, "left_semi")
 
         def numbered(kind: str, columns: StructType, start: int) -> DataFrame:
             parts = (
@@ -110,7 +124,7 @@ class Store:
         if not any("replaces" in segment for segment in segments[1:]):
             return restricted(self._scan(schema, [segment["rows"] for segment in segments])).to(schema)
         rows = restricted(numbered("rows", schema, 0))
-        replaced = numbered("replaces", StructType([schema[name] for name in key]), 1)
+        replaced = restricted(numbered("replaces", StructType([schema[name] for name in key]), 1))
         outdated = [*(rows[name] == replaced[name] for name in key), rows["_segment"] < replaced["_segment"]]
         return rows.join(replaced, outdated, "left_anti").to(schema)
 
@@ -123,27 +137,37 @@ class Batch:
         self.tables = dict(store._tables)
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole content of the table."""
+        """Make ``rows`` the whole content of the table. If they cannot be written, it stays as it is."""
+        segment = {"rows": self._write(table, rows)}
+        self.drop(table)
+        return self._add(table, rows.schema, segment)
+
+    def drop(self, table: str) -> None:
+        """Take a table out of the store, if it is there. Its files stay."""
         self.tables.pop(table, None)
-        return self.append(table, rows)
 
-    def append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to the table, creating it on first use."""
-        return self._add(table, rows.schema, {"rows": self._write(table, rows)})
+    def append(self, table: str, rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
+        """Add ``rows`` to the table, creating it on first use. They are clustered by ``key``, if lookups use one."""
+        return self._add(table, rows.schema, {"rows": self._write(table, rows, key)}, key)
 
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str], replacing: DataFrame | None = None) -> DataFrame:
         """Add ``rows`` in place of the stored rows with the same keys, or with the keys in ``replacing`` if given."""
-        folder = self._write(table, rows)
+        folder = self._write(table, rows, key)
         segment = {"rows": folder}
         if table in self.tables:
-            segment["replaces"] = folder if replacing is None else self._write(table, replacing.select(*key).distinct())
+            segment["replaces"] = folder if replacing is None else self._write_keys(table, replacing, key)
         return self._add(table, rows.schema, segment, key)
 
-    def _write(self, table: str, rows: DataFrame) -> str:
+    def _write(self, table: str, rows: DataFrame, key: Sequence[str] = ()) -> str:
         folder = f"{safe_name(table)}/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self._store.root}/{folder}")
+        # The hash lets the rows of one hot key fall into several ranges.
+        laid_out = clustered(rows, *key, F.hash(*rows.columns)) if key else rows
+        laid_out.write.parquet(f"{self._store.root}/{folder}")
         return folder
 
+    def _write_keys(self, table: str, rows: DataFrame, key: Sequence[str]) -> str:
+        return self._write(table, rows.select(*key).distinct().sortWithinPartitions(*key))
+
     def _add(self, table: str, schema: StructType, segment: dict, key: Sequence[str] = ()) -> DataFrame:
         schema = schema.toNullable()
         before = self.tables.get(table, {"schema": schema.jsonValue(), "key": [], "segments": []})
@@ -162,8 +186,29 @@ class Batch:
         while start > 0 and sizes[start - 1] <= sum(sizes[start:]):
             start -= 1
         kept, newest = state["segments"][:start], state["segments"][start:]
-        merged = {"rows": self._write(table, store._current_rows({**state, "segments": newest}))}
+        merged = {"rows": self._write(table, store._current_rows({**state, "segments": newest}), state["key"])}
         replaced = [segment["replaces"] for segment in newest if "replaces" in segment]
         if kept and replaced:
-            merged["replaces"] = self._write(table, store._scan(schema, replaced).select(*state["key"]).distinct())
+            merged["replaces"] = self._write_keys(table, store._scan(schema, replaced), state["key"])
         self.tables[table] = {**state, "segments": [*kept, merged]}
+
+
+def clustered(rows: DataFrame, *key: Column | str) -> DataFrame:
+    """Lay rows out so that each written file holds one sorted range of the key, and a lookup skips the other files.
+
+    A hot value of the first column is cut into ranges of the following ones.
+    """
+    return rows.repartitionByRange(*key).sortWithinPartitions(*key)
+
+
+def _key_ranges(keys: DataFrame) -> str:
+    """A condition of at most ``KEY_RANGES`` ranges that all values of the first column meet, if they are integers."""
+    name = keys.columns[0]
+    if not isinstance(keys.schema[name].dataType, IntegralType):
+        return "true"
+    lowest, highest = keys.agg(F.min(name), F.max(name)).first()
+    if lowest is None:
+        return "false"
+    stretch = F.floor((F.col(name) - float(lowest)) * ((KEY_RANGES - 1) / max(highest - lowest, 1)))
+    ranges = keys.dropna(subset=name).groupBy(stretch).agg(F.min(name), F.max(name)).collect()
+    return " OR ".join(f"`{name}` >= {low} AND `{name}` <= {high}" for _, low, high in ranges)

@@ -5,6 +5,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from basketry import schemas
+from basketry.session import split_hot_keys
 from basketry.sources.files import escape_glob
 
 # What the silver and bronze tables are called in such a folder.
@@ -25,14 +26,20 @@ def file_stream(spark: SparkSession) -> DataStreamReader:
     return spark.readStream.option("maxFileAge", "36500d")
 
 
+def require_plain_path(folder: str) -> str:
+    """Spark's file stream reads every file of a micro-batch several times if their paths hold wildcard characters."""
+    if escape_glob(folder) != folder:
+        raise ValueError(f"cannot stream from a path with wildcard characters: {folder}")
+    return folder
+
+
 class TableFolder:
     """Reads the tables with their declared schemas, as batches or, with ``streaming``, as streams of their files."""
 
     def __init__(self, spark: SparkSession, folder: str, streaming: bool = False):
-        if streaming and escape_glob(folder) != folder:
-            # Spark's file stream would read every file of a micro-batch several times.
-            raise ValueError(f"cannot stream from a path with wildcard characters: {folder}")
-        self._spark = spark
+        if streaming:
+            require_plain_path(folder)
+        self._spark = split_hot_keys(spark)
         self._folder = escape_glob(folder.rstrip("/"))
         self._streaming = streaming
 

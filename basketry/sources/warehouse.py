@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry import schemas
+from basketry.session import split_hot_keys
 from basketry.sources.files import FileSystem
 from basketry.sources.store import Store
 
@@ -15,11 +16,13 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str):
         root = root.rstrip("/")
-        self.spark = spark
+        self.spark = split_hot_keys(spark)
         self.bronze = Store(spark, f"{root}/bronze")
         self.silver = Store(spark, f"{root}/silver")
         self.gold = Store(spark, f"{root}/gold")
         self.gold_v1 = Store(spark, f"{root}/gold_v1")
+        self.reports = Store(spark, f"{root}/reports")
+        self.processing_folder = f"{root}/processing"
         self.archive_folder = f"{root}/archive"
         self.error_folder = f"{root}/error"
 
@@ -35,6 +38,10 @@ class Warehouse:
         missing = F.lit(None).cast("string")
         return stored.select(*(name if name in stored.columns else missing.alias(name) for name in schema.names))
 
+    def text_tables(self) -> dict[str, DataFrame]:
+        """All six usual text tables."""
+        return {table: self.text_table(table) for table in schemas.BRONZE}
+
 
 def is_warehouse(spark: SparkSession, folder: str) -> bool:
     """Whether files have been loaded into ``folder``."""

@@ -1,37 +1,50 @@
 """Load CSV drops as they arrive."""
 
+import time
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from basketry.plans.bronze import FILES_PER_BATCH, load_drops
-from basketry.sources.drops import CSV_ENDING, list_drops
-from basketry.sources.files import escape_glob
-from basketry.sources.tables import file_stream
+from basketry.plans.bronze import load_drops, waiting_drops
+from basketry.sources.drops import JOB_ERRORS, claim_drops, locate_lines, number_lines
+from basketry.sources.scratch import materialize, scratch_scope
+from basketry.sources.tables import file_stream, require_plain_path
 from basketry.sources.warehouse import Warehouse
 from basketry.streaming.runner import start_writer
 
-# A stream must declare its source's fixed schema. No file content is read through it.
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
 
-def stream_drops(inbound: str, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Follow the inbound folder as a stream of CSV files, and load each as text or set it aside, like the batch load.
+def stream_drops(inbound: str, warehouse: Warehouse) -> StreamingQuery:
+    """Stream the text of the files that have arrived into their tables, and return the query once it has ended.
 
-    The stream's rows are files, not lines, because a file is judged whole and brings its own columns. The checkpoint
-    remembers which paths were consumed, so new content needs a new delivery folder. The file log guards against a
-    micro-batch that is delivered twice.
+    A file stream never reads a path twice, while senders use the same names every day. So each file is first claimed
+    under a path of its own. The stream's rows are lines of text, because every file brings its own columns and is
+    judged whole, by the rules of the batch load.
     """
-    spark = warehouse.spark
-    loose_or_delivered = f"{escape_glob(inbound.rstrip('/'))}/{{*,*[0-9]/*}}{CSV_ENDING}"
-    reader = file_stream(spark).options(maxFilesPerTrigger=FILES_PER_BATCH, ignoreMissingFiles=True)
-    files = reader.load(loose_or_delivered, "binaryFile", BINARY_FILE_SCHEMA).select("_metadata.file_path")
+    spark, processing = warehouse.spark, require_plain_path(warehouse.processing_folder)
+    pending = claim_drops(spark, waiting_drops(inbound, warehouse), processing)
 
     def on_batch(arrived: DataFrame, _: int) -> None:
-        uris = {row.file_path for row in arrived.collect()}
-        waiting = [drop for drop in list_drops(spark, inbound) if drop.table_name is not None]
-        # An empty file gives the stream no row. Older files come along, so that files always load in drop order.
-        announced = [drop for drop in waiting if not drop.parts or any(part.uri in uris for part in drop.parts)]
-        if announced:
-            load_drops([drop for drop in waiting if drop.dropped_at <= announced[-1].dropped_at], warehouse)
-
-    return start_writer(files.writeStream.foreachBatch(on_batch), f"{warehouse.bronze.root}/_stream", every)
+        with scratch_scope(spark):
+            try:
+                text = materialize(number_lines(arrived), spark)
+            except JOB_ERRORS:
+                # One unreadable file would block the stream for good. These files stay pending instead.
+                return
+            # A micro-batch that is repeated after a stop is empty, since its files were filed away or claimed again.
+            if not text.isEmpty():
+                load_drops(pending, warehouse, text)
+                pending.clear()
+
+    lines = locate_lines(file_stream(spark).option("ignoreMissingFiles", True).text(processing, recursiveFileLookup=True))
+    query = start_writer(lines.writeStream.foreachBatch(on_batch), f"{warehouse.bronze.root}/_stream", None)
+    query.awaitTermination()
+    # What gave the stream no text is empty or unreadable, which the batch load tells apart file by file.
+    load_drops(pending, warehouse)
+    return query
+
+
+def watch_drops(inbound: str, warehouse: Warehouse, seconds: float) -> None:
+    """Keep loading what arrives, with a pause of ``seconds`` after each pass, until interrupted."""
+    while True:
+        stream_drops(inbound, warehouse)
+        time.sleep(seconds)

@@ -32,19 +32,21 @@ def stream_silver_lines(prior: DataFrame, train: DataFrame, store: Store, every:
 
 
 def stream_first_deliveries(lines: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Keep ``first_deliveries``: per order and product, the line that was loaded first, whenever it arrives."""
+    """Keep ``first_deliveries``: per order and product, the line that was loaded first, whenever it arrives.
+
+    Spark's state store holds the first line of each key, so a micro-batch reads nothing of the stored table.
+    """
     key = ["order_id", "product_id"]
     values = ["add_to_cart_order", "reordered"]
     deliveries = lines.dropna(subset=key).select(*key, *values, F.col(LOADED_AT).alias("first_loaded_at"))
     nulls_last = (column for name in values for column in (F.col(name).isNull().alias(f"no_{name}"), F.col(name)))
     precedence = F.struct("first_loaded_at", *nulls_last)
+    firsts = deliveries.groupBy(*key).agg(F.min(precedence).alias("first"))
 
-    def step(store: Store, batch: Batch, arrived: DataFrame) -> None:
-        known = store.read("first_deliveries", arrived.schema, matching=arrived.select(*key))
-        firsts = known.union(arrived).groupBy(*key).agg(F.min(precedence).alias("first"))
-        batch.upsert("first_deliveries", firsts.select(*key, "first.*").select(*arrived.columns), key)
+    def step(_: Store, batch: Batch, changed: DataFrame) -> None:
+        batch.upsert("first_deliveries", changed.select(*key, "first.*").select(*deliveries.columns), key)
 
-    return start_stream(deliveries, store, step, every)
+    return start_stream(firsts, store, step, every, output_mode="update")
 
 
 def stream_order_items(
@@ -63,7 +65,8 @@ def stream_order_items(
 
     def step(store: Store, batch: Batch, arrived: DataFrame) -> None:
         new_lines = arrived.where(F.col("line").isNotNull()).select("line.*")
-        new_headers = batch.append("headers", arrived.where(F.col("header").isNotNull()).select("header.*").distinct())
+        delivered = arrived.where(F.col("header").isNotNull()).select("header.*")
+        new_headers = batch.append("headers", delivered.distinct(), ["order_id"])
         revised = new_headers.select("order_id")
         touched = arrived.select(F.coalesce("line.order_id", "header.order_id").alias("order_id"))
         known_headers = store.read("headers", new_headers.schema, matching=touched).union(new_headers)

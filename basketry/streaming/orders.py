@@ -41,9 +41,11 @@ def _update_slot_counts(store: Store, batch: Batch, headers: DataFrame) -> None:
 def _update_profiles(store: Store, batch: Batch, headers: DataFrame) -> None:
     before, after = merge_by_order(store, batch, "orders", headers)
     users = materialize(before.union(after).select("user_id").dropna().distinct())
-    unchanged = store.read("orders", after.schema, matching=users).join(after, "order_id", "left_anti")
+    # A second copy, clustered by customer, lets a batch read only the orders of the customers that it touches.
+    owned = batch.upsert("user_orders", after.dropna(subset="user_id"), ["user_id", "order_id"], replacing=before)
+    unchanged = store.read("user_orders", after.schema, matching=users).join(after, "order_id", "left_anti")
     profiles = (
-        unchanged.union(after.dropna(subset="user_id"))
+        unchanged.union(owned)
         .groupBy("user_id")
         .agg(
             F.count("*").alias("total_lifetime_orders"),

@@ -1,7 +1,7 @@
 """Runs an incremental step on every micro-batch of a stream, exactly once.
 
-The state lives in stored tables rather than behind a watermark, because a correction or a repeat may come any time
-later and must still count. Spark may deliver a micro-batch again after a failure; the store recognises it by its id.
+No stream has a watermark, because a correction or a repeat may come any time later and must still count.
+Spark may deliver a micro-batch again after a failure; the store recognises it by its id.
 """
 
 from pyspark.sql import DataFrame

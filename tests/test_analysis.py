@@ -6,8 +6,10 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from basketry import schemas
 from basketry.dataset import open_dataset
-from basketry.operators import baskets, customers, graph, network, products, similarity, sketches
+from basketry.models import zones
+from basketry.operators import baskets, customers, graph, products, similarity, sketches
 from basketry.queries import plain_sql
 from basketry.session import local_frame
 from tests.comparison import assert_matches_sql, assert_same_rows, grouped_sets
@@ -52,9 +54,9 @@ def test_shelf_zones_recover_planted_groups_despite_a_best_seller(spark):
     lines += [(order, best_seller) for order in range(0, 900, 5)] + [(None, 1), (1, None), lines[0]]
     listed = [(product, product // 8) for product in range(unlisted)]
     listed += [(best_seller, 9), (unsold, 2), (unplaceable, None)]
-    result = network.shelf_zones(
+    result = zones.shelf_zones(
         local_frame(spark, lines, "order_id bigint, product_id bigint"),
-        local_frame(spark, [(*row, None) for row in listed], "product_id bigint, aisle_id bigint, product_name string"),
+        local_frame(spark, [(product, None, aisle, None, None) for product, aisle in listed], schemas.PRODUCTS),
     )
     rows = {row.product_id: row for row in result.collect()}
 

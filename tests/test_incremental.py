@@ -6,6 +6,7 @@ from datetime import timedelta
 from functools import partial
 from pathlib import Path
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,8 +14,8 @@ from pyspark.sql import functions as F
 
 from basketry.dataset import open_dataset, open_text_tables
 from basketry.operators.time_joins import join_latest_within
-from basketry.plans import incremental
-from basketry.queries import plain_sql, streams
+from basketry.plans import incremental, silver
+from basketry.queries import all_queries, plain_sql, streams
 from basketry.schemas import LOADED_AT
 from basketry.session import local_frame
 from basketry.sources.store import Store
@@ -86,6 +87,54 @@ def test_catching_up_applies_every_row_once_as_the_input_grows(spark, store, awk
     assert_same_rows(itertools.chain(*seen), lines.collect())
 
 
+@pytest.mark.parametrize(
+    "name, statement",
+    [
+        ("orders_upsert", "orders_upsert"),
+        ("order_items_incremental", "order_items_incremental"),
+        ("market_basket_incremental", "fact_market_basket"),
+        ("silver_incremental", "silver_incremental"),
+    ],
+)
+def test_backdated_and_grown_loads_reach_a_resumed_store(spark, store, awkward_dir, tmp_path, name, statement):
+    """At first the oldest loads are missing, headers lag behind lines, and every load lacks some of its rows."""
+    for source in Path(awkward_dir).glob("*.parquet"):
+        table = pq.read_table(source)
+        if "order" in source.stem:
+            until = day(30 if source.stem == "order_headers" else 99)
+            table = table.slice(len(table) // 5).filter((pc.field(LOADED_AT) > day(1)) & (pc.field(LOADED_AT) < until))
+        pq.write_table(table, tmp_path / source.name)
+    query = all_queries()[name]
+    query(spark, str(tmp_path), store.root)
+    query(spark, awkward_dir, store.root)
+    batches = Store(spark, store.root).batches()
+
+    assert_matches_sql(query(spark, awkward_dir, store.root), awkward_dir, plain_sql(statement))
+    assert Store(spark, store.root).batches() == batches
+
+
+def test_silver_types_a_backdated_delivery_without_touching_the_others(spark, store, awkward_dir):
+    bronze = open_text_tables(spark, awkward_dir)
+    silver.update_silver({name: rows.where(F.to_date(LOADED_AT) > day(0).date()) for name, rows in bronze.items()}, store)
+    (typed_first,) = store.folders("order_products")
+    silver.update_silver(bronze, store)
+
+    assert store.folders("order_products")[0] == typed_first
+    assert_matches_sql(silver.account_for_loads(store), awkward_dir, plain_sql("silver_incremental"))
+
+
+def test_pair_changes_are_appended_and_folded_once_they_outweigh_the_counts(spark, store):
+    segments = []
+    for number in range(5):
+        lines = [(3 * number + order, product) for order in range(3) for product in (1, 2)]
+        arrived = local_frame(spark, lines, "order_id bigint, product_id bigint")
+        incremental.apply_once(store, str(number), incremental.update_pair_counts, arrived)
+        segments.append(len(store.folders("pair_counts")))
+
+    assert segments[:2] == [1, 2] and 1 in segments[2:]
+    assert_same_rows(incremental.stored_market_basket(store).collect(), [(1, 2, 15), (2, 1, 15)])
+
+
 @pytest.mark.parametrize(
     "query",
     [

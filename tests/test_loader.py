@@ -1,5 +1,6 @@
 """Loading real files. The malformed ones are made up for the tests."""
 
+import gzip
 import json
 import os
 from datetime import datetime
@@ -7,13 +8,15 @@ from pathlib import Path
 
 import pytest
 
+from basketry.operators.csv_files import inspect_files, record_parts
 from basketry.plans import bronze, explore
-from basketry.sources.drops import route_files
+from basketry.sources.drops import list_drops, read_lines, route_files
 from basketry.sources.files import FileSystem
+from basketry.sources.scratch import materialize
 from basketry.sources.store import Batch
 from basketry.sources.warehouse import Warehouse, stored_text_table
 from basketry.streaming.drops import stream_drops
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, plan_of
 
 
 class Site:
@@ -36,16 +39,18 @@ class Site:
         bronze.load_bronze(str(self.inbound), self.warehouse)
 
     def stream(self) -> None:
-        stream_drops(str(self.inbound), self.warehouse).awaitTermination()
+        stream_drops(str(self.inbound), self.warehouse)
 
     def log(self, *columns: str) -> list:
-        return bronze.file_log(self.warehouse).orderBy("dropped_at", "file_name").select(*columns).collect()
+        attempts = bronze.file_log(self.warehouse)
+        return attempts.orderBy("dropped_at", "file_name", "batch_no").select(*columns).collect()
 
     def table(self, name: str, *columns: str) -> list:
         return self.warehouse.bronze.read(stored_text_table(name)).select(*columns).collect()
 
     def waiting(self) -> list[str]:
-        return [path.name for path in self.inbound.rglob("*") if path.is_file()]
+        paths = [*self.inbound.rglob("*"), *self.root.glob("processing/**/*")]
+        return [path.name for path in paths if path.is_file()]
 
 
 @pytest.fixture
@@ -106,16 +111,18 @@ def test_later_runs_load_only_new_files_and_keep_the_first_columns(site, run):
     assert site.log("reason") == [(None,), (None,), ("unknown_column",)]
 
 
-@pytest.mark.parametrize("owner, step, calls", [(Batch, "append", 1), (FileSystem, "move", 2)])
+@pytest.mark.parametrize(
+    "owner, step, calls", [(Batch, "append", 1), (FileSystem, "move", 2), (bronze, "_file_away", 1)]
+)
 def test_a_run_that_stops_halfway_loses_and_doubles_nothing(site, run, monkeypatch, owner, step, calls):
     for day in (1, 2, 3):
         site.drop(day, "things.csv", f"id\n{day}\n")
     allowed, real = iter(range(calls)), getattr(owner, step)
 
-    def failing(*arguments):
+    def failing(*arguments, **named):
         if next(allowed, None) is None:
             raise OSError("connection lost")
-        return real(*arguments)
+        return real(*arguments, **named)
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="connection lost"):
         patch.setattr(owner, step, failing)
@@ -156,23 +163,83 @@ def test_lines_are_numbered_across_splits_and_parts(site, run, configure):
     assert_same_rows(site.table("good", "id"), [(str(number),) for number in range(3000)])
 
 
-def test_a_file_that_is_still_being_written_is_left_for_the_next_run(site, monkeypatch):
+def test_a_file_that_is_still_being_written_waits_for_the_next_run_and_stops_no_other(site, run, monkeypatch):
     site.drop(1, "things.csv", "id\n1\n")
-    append = Batch.append
+    site.drop(2, "things.csv", "id\n3\n")
+    append, rest = Batch.append, ["2\n"]
 
     def append_while_the_file_grows(*arguments):
         written = append(*arguments)
-        site.drop(1, "things.csv", "id\n1\n2\n")
+        sender.write(rest.pop() if rest else "")
         return written
 
-    with monkeypatch.context() as patch, pytest.raises(OSError, match="changed while"):
+    with monkeypatch.context() as patch, next(site.inbound.glob("20260101*/*")).open("a", buffering=1) as sender:
         patch.setattr(Batch, "append", append_while_the_file_grows)
-        site.load()
-    site.load()
+        run()
+    assert site.table("things", "id") == [("3",)]
+    run()
+
+    assert_same_rows(site.table("things", "id"), [("1",), ("2",), ("3",)])
+    assert site.log("status") == [("unreadable",), ("loaded",), ("loaded",)] and site.waiting() == []
+
 
+def test_the_same_loose_name_loads_every_time(site, run):
+    for day in (1, 2, 3):
+        path = site.inbound / "things.csv"
+        path.write_text(f"id\n{day % 2}\n")
+        os.utime(path, (day * 86_400, day * 86_400))
+        run()
+        assert len(site.table("things", "id")) == day and site.waiting() == []
+
+
+def test_a_file_delivered_again_is_judged_by_its_content(site, run):
+    for contents in (("id\n1\n", "id\n1,2\n", "id\n5\n"), ("id\n2\n", "id\n3\n", "id\n5\n")):
+        for name, content in zip(("changed.csv", "repaired.csv", "same.csv"), contents, strict=True):
+            site.drop(1, name, content)
+        run()
+
+    editions = [("1", "changed_20260101_010000.csv"), ("2", "changed_20260101_010000_2.csv")]
+    assert_same_rows(site.table("changed", "id", "_source_file_name"), editions)
+    assert all((site.root / "archive" / name).read_text() == f"id\n{value}\n" for value, name in editions)
+    assert (site.table("repaired", "id"), site.table("same", "id"), site.waiting()) == ([("3",)], [("5",)], [])
+
+
+def test_unreadable_files_and_stray_entries_are_logged_and_stop_nothing(site, run):
+    site.drop(1, "things.csv/part-0.gz", "garbled")
+    site.drop(2, "things.csv", "id\n2\n")
+    site.drop(3, "more things.csv/part-0.gz", "garbled")
+    site.drop(32, "things.csv", "id\n32\n")
+    run()
+    assert site.table("things", "id") == [("2",)]
+    for garbled in site.root.parent.rglob("part-0.gz"):
+        garbled.write_bytes(gzip.compress(b"id\n1\n"))
+    run()
+    run()
+
+    attempts = [(row.file_name, row.status, "EOFException" in (row.reason or "")) for row in site.log("*")]
+    outcomes = [("unreadable", True), ("loaded", False)]
+    recovered = [(name, *outcome) for name in ("things.csv", "more things.csv") for outcome in outcomes]
+    assert_same_rows(attempts, [*recovered, ("things.csv", "loaded", False), ("20260132_010000", "ignored", False)])
     assert_same_rows(site.table("things", "id"), [("1",), ("2",)])
 
 
+def test_names_that_spark_hides_are_loaded_too(site, run):
+    for name in ("_c.csv", ".d.csv", "_SUCCESS"):
+        site.drop(1, name, "id\n1\n")
+    run()
+
+    assert site.log("file_name", "rows_loaded") == [(".d.csv", 1), ("_SUCCESS", 0), ("_c.csv", 1)]
+    assert site.table("_c", "id") == site.table(".d", "id") == [("1",)]
+
+
+def test_the_stream_itself_reads_each_line_once(site):
+    for day in (1, 2):
+        site.drop(day, "things.csv", "id\n1\n2\n")
+        site.drop(day, "others [1].csv", "id\n3\n")
+        progress = stream_drops(str(site.inbound), site.warehouse).recentProgress
+        assert sum(batch.numInputRows for batch in progress) == 5
+
+
 def test_a_backlog_is_loaded_in_batches_oldest_first(site, monkeypatch):
     monkeypatch.setattr(bronze, "FILES_PER_BATCH", 1)
     site.drop(2, "things.csv", "id,colour\n2,red\n")
@@ -210,3 +277,16 @@ def test_exploring_infers_types_from_all_files_and_moves_nothing(spark, site):
     assert [row[4:] for row in profile.collect()] == [*first_file, ("float", 1, 1), ("integer", 1, 1)]
     assert ("notes.txt", datetime(2026, 1, 3, 1), None, 5) in route_files(spark, inbound).collect()
     assert len(site.waiting()) == 4
+
+
+def test_inference_goes_by_the_first_of_two_namesakes_and_keeps_long_ids_apart(spark, site):
+    site.drop(1, "things.csv", f"id,id,code\n1,x,{10**19 + 1}\n2,y,{10**19 + 2}\n")
+    inferred = explore.read_inferred_csv(spark, str(site.inbound), "things")
+    assert_same_rows((row[:2] for row in inferred.collect()), [(1, str(10**19 + 1)), (2, str(10**19 + 2))])
+
+
+def test_usual_records_are_parsed_in_one_scan_without_a_shuffle(spark, site):
+    site.drop(1, "things.csv", "id\n1\n")
+    lines = read_lines(spark, list_drops(spark, str(site.inbound)))
+    plan = plan_of(record_parts(lines, materialize(inspect_files(lines)), ["id"])[0])
+    assert plan.count(") Scan text") == 1 and "hashpartitioning" not in plan

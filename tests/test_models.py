@@ -1,6 +1,7 @@
 """The models: their exact columns against brute force, and their predictions against held-out data."""
 
 import random
+import shutil
 from collections import Counter
 
 import numpy as np
@@ -8,12 +9,14 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from basketry import schemas
 from basketry.dataset import open_dataset
 from basketry.functions.labels import PRIOR, TEST, TRAIN
-from basketry.models import classifier, clusters, embeddings, lapse, neighbours, reorder
-from basketry.queries import predictions
+from basketry.models import classifier, clusters, embeddings, factors, lapse, neighbours, recommendations, reorder
+from basketry.models.zones import shelf_zones
+from basketry.queries import baskets, predictions
 from basketry.session import local_frame
-from basketry.sources.scratch import materialize
+from basketry.sources.store import Store
 from tests.comparison import assert_same_rows, grouped_sets
 
 
@@ -43,8 +46,8 @@ def area_under_roc(scores: pd.Series, labels: pd.Series) -> float:
     return (scores.rank()[labels == 1].sum() - hits * (hits + 1) / 2) / (hits * misses)
 
 
-def test_reorder_model(spark, history):
-    rows = predictions.reorder_model(spark, history.folder).toPandas()
+def test_reorder_model(spark, history, store):
+    rows = predictions.reorder_model(spark, history.folder, store.root).toPandas()
 
     labelled = ((key, share) for key, share in history.prior_share.items() if key[0] in history.train)
     expected = [(user, product, share, int(product in history.train[user])) for (user, product), share in labelled]
@@ -56,6 +59,11 @@ def test_reorder_model(spark, history):
         assert held.user_id.nunique() / rows.user_id.nunique() == pytest.approx(0.2, abs=0.04)
         assert area_under_roc(held.probability, held.label) > area_under_roc(held.prior_share, held.label)
         assert held.probability.mean() == pytest.approx(held.label.mean(), abs=0.02)
+        quality = Store(spark, store.root).read("reorder_model_quality").collect()
+        assert {row.score_name: (row.row_count, row.area_under_roc) for row in quality} == {
+            score: pytest.approx((len(held), area_under_roc(held[score], held.label)), abs=1e-3)
+            for score in ("probability", "prior_share")
+        }
 
 
 def test_train_lines_never_reach_the_reorder_features(spark, awkward_dir):
@@ -111,14 +119,14 @@ def test_later_orders_never_reach_the_lapse_features(spark, awkward_dir):
     assert_same_rows(early.collect(), with_hindsight.collect())
 
 
-def test_one_huge_account_does_not_set_a_classifier_and_the_model_survives_storage(spark, store):
+def test_a_huge_account_can_be_kept_from_setting_a_classifier_and_the_model_survives_storage(spark, store):
     ordinary = [(label, float(label), 10) for label in (0, 1)] * 1000
     guest = [(label, 1.0 - label, 6000) for label in (0, 1)] * 3000
     examples = local_frame(spark, ordinary + guest, "label int, hint double, user_examples bigint")
-    model = classifier.fit_classifier(examples, ["hint"])
+    model = classifier.fit_classifier(examples, ["hint"], max_user_weight=500)
     model.save(store, "model")
 
-    assert model.weights["hint"] > 0
+    assert model.weights["hint"] > 0 > classifier.fit_classifier(examples, ["hint"]).weights["hint"]
     assert classifier.Classifier.load(store, "model") == model
 
 
@@ -149,11 +157,22 @@ def test_recommendations_are_new_complete_and_better_than_popularity(spark, hist
             return sum(len(history.train.get(user, set()) & set(offer)) for user, offer in offers.items())
 
         assert hits(offered) > hits(baseline)
+        # The model's settings were chosen on the customers with even ids.
+        unseen = [user for user in baseline if user % 2]
+        assert hits(offered[unseen]) > hits({user: baseline[user] for user in unseen})
 
 
-def test_customer_clusters_are_nearly_as_tight_as_a_thorough_search_finds(spark, history):
-    types = clusters.shopper_types(history.data.items, history.data.products)
-    rows = types.members.toPandas().set_index("user_id").sort_index()
+def test_recommendations_do_not_depend_on_the_size_of_the_blocks(spark, awkward_dir, monkeypatch):
+    items, scores = open_dataset(spark, awkward_dir).items, []
+    for size in (10_000, 100):
+        monkeypatch.setattr(recommendations, "PRODUCTS_PER_BLOCK", size)
+        rows = recommendations.recommend_products(items, dimensions=3).collect()
+        scores.append({row[:2]: row.score for row in rows})
+    assert scores[0] == pytest.approx(scores[1])
+
+
+def test_customer_clusters_are_nearly_as_tight_as_a_thorough_search_finds(spark, history, store):
+    rows = predictions.customer_clusters(spark, history.folder, store.root).toPandas().set_index("user_id").sort_index()
 
     lines = history.data.items.join(history.data.products, "product_id", "left").dropna(subset="user_id")
     lines = lines.select("user_id", "department_id").fillna(-1).toPandas()
@@ -175,7 +194,8 @@ def test_customer_clusters_are_nearly_as_tight_as_a_thorough_search_finds(spark,
     assert rows.distance.to_numpy() == pytest.approx(distances(assigned)[np.arange(len(rows)), assigned])
     assert (distances(assigned).argmin(axis=1) == assigned).mean() >= 0.98
     assert (rows.distance**2).sum() <= 1.15 * min(map(searched_cost, range(30)))
-    profiles = types.profiles.toPandas().groupby("cluster_id").agg({"user_count": "first", "mean_share": "sum"})
+    stored = Store(spark, store.root).read("shopper_types")
+    profiles = stored.toPandas().groupby("cluster_id").agg({"user_count": "first", "mean_share": "sum"})
     assert profiles.user_count.to_dict() == Counter(assigned) and np.allclose(profiles.mean_share, 1)
 
 
@@ -206,14 +226,71 @@ def test_products_that_keep_the_same_company_are_nearest_neighbours(spark):
     assert nearest[rare] <= set(groups[0])
 
 
-def test_the_neighbour_search_finds_nearly_all_true_neighbours(spark, sample_dir):
-    vectors = materialize(embeddings.product_vectors(open_dataset(spark, sample_dir).lines))
-    rows = neighbours.similar_products(vectors).collect()
-
-    ids, matrix = zip(*vectors.collect(), strict=True)
-    index, cosines = {product: n for n, product in enumerate(ids)}, np.array(matrix) @ np.array(matrix).T
-    tenth_best = np.sort(cosines, axis=1)[:, -11]
-    exact = np.array([cosines[index[row.product_id], index[row.similar_product_id]] for row in rows])
-    assert Counter(row.product_id for row in rows) == dict.fromkeys(ids, 10)
-    assert np.allclose([row.similarity for row in rows], exact)
-    assert np.mean(exact >= tenth_best[[index[row.product_id] for row in rows]] - 1e-9) > 0.9
+def test_neighbours_are_nearly_exact_and_meet_again_in_held_out_baskets(spark, larger_sample_dir, store, tmp_path):
+    data = open_dataset(spark, larger_sample_dir)
+    held_out = data.orders.where(classifier.is_held_out(F.col("user_id")))
+    data.lines.join(held_out, "order_id", "left_anti").write.parquet(str(tmp_path / "order_products.parquet"))
+    shutil.copy(f"{larger_sample_dir}/products.parquet", tmp_path)
+    rows = predictions.product_embeddings(spark, str(tmp_path), store.root).toPandas()
+
+    vectors = Store(spark, store.root).read("product_vectors").toPandas().set_index("product_id").vector
+    matrix = np.stack(vectors)
+    tenth_best = pd.Series([np.partition(matrix @ vector, -11)[-11] for vector in matrix], vectors.index)
+    exact = (np.stack(vectors[rows.product_id]) * np.stack(vectors[rows.similar_product_id])).sum(axis=1)
+    assert Counter(rows.product_id) == dict.fromkeys(vectors.index, 10)
+    assert np.allclose(rows.similarity, exact)
+    assert np.mean(exact >= tenth_best[rows.product_id] - 1e-9) > 0.96
+
+    later = grouped_sets(data.lines.join(held_out, "order_id").select("product_id", "order_id").collect())
+    shuffled = rows.similar_product_id.sample(frac=1, random_state=0)
+    met, by_chance = (
+        sum(not later[a].isdisjoint(later[b]) for a, b in zip(rows.product_id, others, strict=True) if a != b)
+        for others in (rows.similar_product_id, shuffled)
+    )
+    assert met > 5 * by_chance > 0
+
+
+def test_factors_match_a_dense_eigendecomposition_or_fail(spark):
+    chance = random.Random(9)
+    groups = [{chance.randrange(40), *chance.sample(range(n % 4 * 10, n % 4 * 10 + 10), 3)} for n in range(300)]
+    members = local_frame(spark, [(n, item) for n, held in enumerate(groups) for item in held], "group int, item int")
+    links = np.zeros((40, 40))
+    for held in map(list, groups):
+        links[np.ix_(held, held)] += (1 - np.eye(len(held))) / (len(held) - 1)
+    scale = 1 / np.sqrt(links.sum(axis=1) + links.sum() / 40)
+    values, axes = np.linalg.eigh(scale[:, None] * links * scale)
+
+    found = factors.factorize(members, 4, smoothing=1.0, tolerance=1e-3)
+    vectors = np.array([row.vector for row in found.vectors.orderBy("item").collect()])
+    assert found.values == pytest.approx(values[:-5:-1], rel=1e-4)
+    assert np.abs((vectors * axes[:, :-5:-1]).sum(axis=0)) == pytest.approx(1, abs=1e-3)
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        factors.factorize(members, 4, smoothing=1.0, tolerance=1e-3, max_iterations=2)
+
+
+def test_two_baskets_of_a_whole_catalogue_cost_linear_work(spark):
+    size = 100_000
+    lines = spark.range(2 * size).select((F.col("id") % 2).alias("order_id"), F.shiftright("id", 1).alias("product_id"))
+
+    assert neighbours.similar_products(embeddings.product_vectors(lines, dimensions=2), k=1).count() == size
+    zoned = shelf_zones(lines, local_frame(spark, [], schemas.PRODUCTS), max_zones=4)
+    assert zoned.where("placed_by = 'baskets'").count() == size
+
+
+def test_shelf_zones_place_every_co_purchased_product_and_beat_the_departments(spark, larger_sample_dir):
+    data = open_dataset(spark, larger_sample_dir)
+    rows = baskets.shelf_zones(spark, larger_sample_dir).collect()
+    held = grouped_sets(data.lines.select("order_id", "product_id").collect())
+    shared = [basket for basket in held.values() if len(basket) > 1]
+
+    def modularity(home: dict) -> float:
+        tallies = [Counter(map(home.get, basket)) for basket in shared]
+        volumes = Counter(home.get(product) for basket in shared for product in basket)
+        inside = sum(n * (n - 1) / (tally.total() - 1) for tally in tallies for n in tally.values())
+        return inside / volumes.total() - sum((volume / volumes.total()) ** 2 for volume in volumes.values())
+
+    zone = {row.product_id: row.zone_id for row in rows if row.placed_by == "baskets"}
+    sizes = Counter(zone.values()).values()
+    assert zone.keys() == set().union(*shared)
+    assert len(zone) / 120 <= min(sizes) <= max(sizes) <= len(zone) / 6
+    assert modularity(zone) > 0.18 > 3 * modularity(dict(data.products.select("product_id", "department_id").collect()))

@@ -4,6 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from basketry.plans.dashboards import REPORTS
 from basketry.queries import all_queries, plain_sql
 from tests.comparison import assert_same_rows, plan_of, run_sql
 
@@ -44,7 +45,7 @@ def outcomes(request, spark):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", sorted(QUERIES.keys() - WITHOUT_SQL))
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - WITHOUT_SQL - {"dashboard_refresh"}))
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_query_matches_its_sql(request, outcomes, name, folder):
     result, rows = outcomes[name, folder].result()
@@ -57,6 +58,18 @@ def test_query_matches_its_sql(request, outcomes, name, folder):
     assert not [step for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython") if step in plan]
 
 
+@pytest.mark.parametrize("name", ["dashboard_refresh"])
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_control_totals_match_the_sql_of_each_report(request, outcomes, name, folder):
+    expected = []
+    for report in REPORTS:
+        columns, rows = run_sql(request.getfixturevalue(folder), plain_sql(report))
+        for place, (column, kind) in enumerate(columns):
+            values = [len(row[place]) if kind == "string" else row[place] for row in rows if row[place] is not None]
+            expected.append((report, column, len(rows), len(values), float(sum(values))))
+    assert_same_rows(outcomes[name, folder].result()[1], expected)
+
+
 @pytest.mark.parametrize("name", sorted(WITHOUT_SQL))
 @pytest.mark.parametrize("folder", ["empty_dir"])
 def test_model_of_empty_tables_is_empty(outcomes, name, folder):

@@ -2,17 +2,25 @@
 
 import itertools
 import random
+import shutil
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from basketry import schemas
 from basketry.operators import cooccurrence, skew
 from basketry.operators.ordering import scan_in_order, top_rows
-from basketry.session import local_frame
+from basketry.queries import all_queries
+from basketry.session import ALWAYS_SPLIT, local_frame
 from tests.comparison import assert_same_rows, grouped_sets, plan_of
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+SMALL_PARTITIONS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+}
 
 
 def skewed(spark, rows: int):
@@ -40,12 +48,7 @@ def every_pair(members) -> list[tuple[int, int, int]]:
 
 
 def test_adaptive_execution_splits_a_hot_key_only_with_join_lookup(spark, configure):
-    small_partitions = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
-    }
-    configure(NO_BROADCAST | small_partitions)
+    configure(NO_BROADCAST | SMALL_PARTITIONS)
     rows, lookup = skewed(spark, 60_000), skewed(spark, 3000).groupBy("key").count()
     plain, split = rows.join(lookup, "key"), skew.join_lookup(rows, lookup, "key")
 
@@ -54,6 +57,46 @@ def test_adaptive_execution_splits_a_hot_key_only_with_join_lookup(spark, config
     assert "skew=true" not in plan_of(plain)
 
 
+@pytest.fixture(scope="module")
+def hot_dir(spark, awkward_dir, tmp_path_factory) -> str:
+    """Tables in which one customer has a third of the orders, and one order a third of the lines."""
+    folder = tmp_path_factory.mktemp("hot")
+    for table in ("products", "aisles", "departments"):
+        shutil.copy(f"{awkward_dir}/{table}.parquet", folder)
+    rows = skewed(spark, 90_000).withColumn(schemas.LOADED_AT, F.lit("2026-01-01").cast("timestamp_ntz"))
+    one, product = F.lit(1), F.pmod(F.hash("id"), F.lit(600))
+    headers = {"order_id": F.col("id"), "user_id": F.col("key"), "order_number": product, "order_dow": one}
+    headers |= {"order_hour_of_day": one, "days_since_prior_order": one}
+    rows.withColumns(headers).to(schemas.ORDER_HEADERS).write.parquet(str(folder / "order_headers.parquet"))
+    lines = rows.withColumns({"order_id": F.col("key"), "product_id": product})
+    lines.to(schemas.ORDER_LINES).write.parquet(str(folder / "order_products.parquet"))
+    return str(folder)
+
+
+@pytest.mark.parametrize("name", ["related_items", "item_deep_dive", "category_hourly_performance"])
+def test_queries_split_hot_keys_in_a_session_without_the_librarys_settings(spark, hot_dir, configure, name):
+    configure(NO_BROADCAST | SMALL_PARTITIONS | {ALWAYS_SPLIT: "false"})
+    spark.conf.unset(ALWAYS_SPLIT)
+    result = all_queries()[name](spark, hot_dir)
+
+    assert result.collect() and "skew=true" in plan_of(result)
+
+
+def test_churn_risk_has_no_join_for_a_hot_customer_to_skew(spark, hot_dir):
+    plan = plan_of(all_queries()["churn_risk"](spark, hot_dir))
+    assert "Join" not in plan and "Window" not in plan and plan.count("order_headers.parquet") == 1
+
+
+def test_join_dealt_spreads_a_hot_key_without_adaptive_execution(spark, configure):
+    configure(NO_BROADCAST | {"spark.sql.adaptive.enabled": "false"})
+    rows = skewed(spark, 9000).union(local_frame(spark, [(None, -1), (1, None)], "key bigint, id bigint"))
+    lookup = spark.range(400).select(F.col("id").alias("key"), (F.col("id") * 2).alias("value"))
+    joined = skew.join_dealt(rows, lookup, "key", "id", "left")
+
+    assert_same_rows(joined.collect(), rows.join(lookup, "key", "left").collect())
+    assert largest_task_share(joined) < 0.25
+
+
 @pytest.mark.parametrize("max_broadcast, join", [(1000, "BroadcastHashJoin"), (10, "SortMergeJoin")])
 def test_join_salted_broadcasts_only_a_lookup_of_checked_size(spark, configure, max_broadcast, join):
     configure({"spark.sql.adaptive.enabled": "false"})

@@ -9,7 +9,7 @@ from basketry.session import local_frame
 from basketry.sources import store as store_module
 from basketry.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_scope
 from basketry.sources.store import Store
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, plan_of
 
 SCHEMA = "id bigint, value string"
 
@@ -102,6 +102,21 @@ def test_many_appends_are_merged_without_losing_repeats(store, monkeypatch):
     assert len(store.folders("t")) <= 2
 
 
+def test_a_lookup_in_a_large_table_pushes_its_keys_into_every_scan(store, monkeypatch):
+    monkeypatch.setattr(store_module, "MIN_PRUNED_BYTES", 0)
+    for values in ([(key, "old") for key in (-(2**63), *range(1000), 2**63 - 1)], [(7, "new"), (8, "new")]):
+        with store.batch() as batch:
+            batch.upsert("t", rows(store, *values), ["id"])
+
+    def lookup(*keys):
+        return store.read("t", matching=rows(store, *((key, None) for key in keys)).select("id"))
+
+    assert_same_rows(lookup(7, 900, None, 5000).collect(), [(7, "new"), (900, "old")])
+    plan = plan_of(lookup(7, 900))
+    assert plan.count("And(GreaterThanOrEqual(id,900),LessThanOrEqual(id,900))") == plan.count(") Scan parquet") >= 3
+    assert len(lookup(-(2**63), 2**63 - 1).collect()) == 2 and lookup().collect() == []
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_a_scope_frees_only_its_own(spark):
     def file_of(table):
         return Path(table.inputFiles()[0].removeprefix("file:"))

@@ -7,13 +7,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from basketry import cli
-from basketry.dataset import open_dataset
+from basketry.dataset import SilverDataset, open_dataset
 from basketry.operators import baskets
 from basketry.operators.quality import KeyCheckFailed
-from basketry.plans import daily, gold
+from basketry.plans import daily, dashboards, gold, reconciliation
 from basketry.queries import all_queries
 from basketry.session import local_frame
-from basketry.sources.store import Store
+from basketry.sources.store import Store, clustered
 from basketry.sources.warehouse import Warehouse
 from tests.comparison import assert_same_rows, plan_of
 
@@ -106,6 +106,54 @@ def test_queries_run_on_a_warehouse(spark, root):
     assert {row.raw_value for row in queries["cast_rejects"](spark, root).collect()} == {"x", "1.0"}
 
 
+@pytest.mark.parametrize("name", dashboards.REPORTS)
+def test_a_report_on_a_warehouse_reads_gold_and_equals_that_on_silver(spark, root, monkeypatch, name):
+    expected = dashboards.REPORTS[name](SilverDataset(Warehouse(spark, root).silver))
+    read, roots = Store.read, set()
+    monkeypatch.setattr(Store, "read", lambda store, *rest: roots.add(store.root) or read(store, *rest))
+    report = all_queries()[name](spark, root)
+
+    assert roots == {f"{root}/gold"} and report.dtypes == expected.dtypes
+    assert_same_rows(report.collect(), expected.collect())
+
+
+def test_a_failed_report_is_named_and_keeps_its_table_while_the_others_are_replaced(spark, root, store):
+    stored = Warehouse(spark, root).gold
+    dashboards.refresh_dashboards(stored, store, "Banana")
+    first = {name: store.folders(name) for name in dashboards.REPORTS}
+    with pytest.raises(dashboards.ReportsFailed, match="^related_items: several products"):
+        dashboards.refresh_dashboards(stored, store, "Lime")
+
+    assert [name for name in first if store.folders(name) == first[name]] == ["related_items"]
+    assert store.read("related_items").collect() == [(1, 2, "Greek Yogurt", 11)]
+    with pytest.raises(LookupError, match="fact_market_basket"):
+        dashboards.refresh_dashboards(store, store)
+
+
+def test_layers_are_rebuilt_singly_and_the_audit_sees_which_lag(spark, tmp_path):
+    inbound, root = deliver(tmp_path / "inbound", 2, FILES), str(tmp_path / "warehouse")
+    daily.run_daily(spark, inbound, root)
+    backdated = {"orders.csv": [ORDER_COLUMNS, "10,9,prior,1,0,6,", "100,9,prior,1,0,6,"]}
+    deliver(tmp_path / "inbound", 1, backdated | {"order_products__train.csv": [LINE_COLUMNS, '"', "1,1,1,1"]})
+
+    def rebuild(layer: str, *arguments: str) -> dict:
+        return {row[:2]: row.row_count for row in daily.rebuild_layer(spark, root, layer, *arguments).collect()}
+
+    def audit() -> tuple[list, list]:
+        warehouse = Warehouse(spark, root)
+        accounts = reconciliation.reconcile_loads(warehouse).orderBy("dropped_at", "file_name")
+        totals = warehouse.reports.read(reconciliation.TOTALS).where("difference != 0")
+        return [row[2:] for row in accounts.collect()], totals.select("table_name", "difference").collect()
+
+    orders = [("bronze", "orders"), ("silver", "orders"), ("gold", "fact_orders")]
+    assert list(map(rebuild("bronze", inbound).get, orders)) == [10, 7, 6]
+    assert list(map(rebuild("silver").get, orders)) == [10, 9, 6]
+    assert audit()[1] == [("fact_orders", -1), ("fact_order_items", -3)]
+    assert list(map(rebuild("gold").get, orders)) == [10, 9, 7]
+    backdated_files = [(2, 2, 0, 0, 0, 0), (2, 0, 0, 0, 1, 1)]
+    assert audit() == ([*backdated_files, (34, 0, 0, 24, 0, 10), (2, 0, 0, 0, 0, 2), (8, 0, 1, 1, 0, 6)], [])
+
+
 def test_looking_up_a_product_by_name(spark, root):
     related_items = all_queries()["related_items"]
     assert related_items(spark, root, "BANANA ").collect() == [(1, 2, "Greek Yogurt", 11)]
@@ -126,6 +174,8 @@ def test_a_lookup_in_the_stored_pairs_is_pushed_down_to_the_files(spark, root):
         ("related", ["Banana"], "Greek Yogurt"),
         ("sql", ["SELECT count(*) * 111 FROM fact_order_items"], "999"),
         ("gold-v1", [], "dairy eggs"),
+        ("rebuild", ["pairs"], "fact_market_basket"),
+        ("reconcile", [], "order_products__train.csv"),
     ],
 )
 def test_command_line(spark, root, monkeypatch, capsys, command, arguments, shown):
@@ -150,7 +200,7 @@ def test_a_repeated_run_gives_the_same_tables_and_a_failed_one_leaves_gold_as_it
 
     # Hour 112 of day 0 gets the same slot id as hour 12 of day 1.
     deliver(tmp_path / "inbound", 2, {"orders.csv": [ORDER_COLUMNS, "40,4,prior,1,0,112,"]})
-    with pytest.raises(daily.LayerFailed, match="gold.*dim_time_slot"):
+    with pytest.raises(daily.LayerFailed, match=r"gold.*dim_time_slot.*starting with \[40\]"):
         daily.run_daily(spark, inbound, root)
     assert Warehouse(spark, root).gold.read("fact_orders").count() == 6
 
@@ -165,7 +215,7 @@ def test_a_table_with_a_bad_key_is_not_published(spark, store, ids):
 def test_clustered_files_are_sorted_and_their_ranges_do_not_overlap(spark, store, awkward_dir, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     lines = open_dataset(spark, awkward_dir).lines
-    gold.publish({"lines": gold.clustered(lines, "product_id", "order_id")}, store)
+    gold.publish({"lines": clustered(lines, "product_id", "order_id")}, store)
 
     tables = (pq.read_table(path).to_pylist() for path in Path(store.folders("lines")[0]).glob("*.parquet"))
     files = sorted(
@@ -180,3 +230,9 @@ def test_a_report_reads_only_the_columns_it_uses(spark, sample_dir):
     plan = plan_of(all_queries()["product_reorder_rate"](spark, sample_dir))
     assert "ReadSchema: struct<order_id:bigint>" in plan
     assert "ReadSchema: struct<order_id:bigint,product_id:bigint,reordered:tinyint>" in plan
+
+
+@pytest.mark.parametrize("name, line_scans", [("executive_kpis", 1), ("customer_360", 1), ("association_rules", 0)])
+def test_reports_do_not_scan_the_lines_again(spark, sample_dir, name, line_scans):
+    """The rules are computed from the basket members, which one scan has stored."""
+    assert plan_of(all_queries()[name](spark, sample_dir)).count("order_products.parquet") == line_scans
