@@ -39,10 +39,12 @@ def keep_bitmaps(docs: DataFrame, min_length: int = 40, min_docs: int = 5) -> Da
     lines = materialize(map_batches(keyed_texts(docs).dropna(), hash_lines, f"key binary, {place}"))
     order = [F.col("key"), F.desc("doc_id"), F.col("line_no")]
     ordered = lines.repartitionByRange(*order).sortWithinPartitions(*order)
-    judged = materialize(map_batches(ordered, partial(_judge_runs, min_docs=min_docs), f"open_key binary, {place}"))
+    judge = partial(_judge_runs, min_docs=min_docs)
+    judged = materialize(map_batches(ordered, judge, f"open_key binary, {place}, is_witness boolean"))
 
-    undecided = judged.where(F.isnotnull("open_key"))
-    runs = undecided.groupBy("open_key").agg(F.max("doc_id").alias("first"), F.count_distinct("doc_id").alias("n_docs"))
+    undecided, witnesses = judged.where(F.isnotnull("open_key")), judged.where("is_witness")
+    holders = witnesses.select("open_key", "doc_id").distinct()
+    runs = holders.groupBy("open_key").agg(F.max("doc_id").alias("first"), F.count("*").alias("n_docs"))
     common = join_dealt(undecided, runs.where(F.col("n_docs") >= min_docs), "open_key", "doc_id")
     settled = common.where(F.col("doc_id") != F.col("first")).select(judged.columns)
     dropped = judged.where(F.isnull("open_key")).union(settled)
@@ -88,13 +90,19 @@ def _hash_lines(batches: Iterator[pa.RecordBatch], min_length: int) -> Iterator[
 
 
 def _judge_runs(batches: Iterator[pa.RecordBatch], min_docs: int) -> Iterator[Columns]:
-    """The lines to drop, with a null key. A batch's first and last run may go on elsewhere, and keep their key."""
+    """The lines to drop, with a null key.
+
+    A batch's first and last run may go on elsewhere, so their lines keep their key and are settled afterwards. That
+    takes only the *witnesses*: a line from each of the run's first ``min_docs`` documents.
+    """
     for batch in filter(len, batches):
         keys, doc_ids = batch["key"], batch["doc_id"].to_numpy()
         starts_run = np.r_[True, pc.not_equal(keys[1:], keys[:-1]).to_numpy(zero_copy_only=False)]
         run = np.cumsum(starts_run) - 1
-        n_docs = np.bincount(run[starts_run | np.r_[True, doc_ids[1:] != doc_ids[:-1]]])
+        starts_doc = starts_run | np.r_[True, doc_ids[1:] != doc_ids[:-1]]
+        doc_no, n_docs = np.cumsum(starts_doc), np.bincount(run[starts_doc])
         is_open = (run == 0) | (run == run[-1])
         is_repeat = (n_docs[run] >= min_docs) & (doc_ids != doc_ids[starts_run][run])
-        marked = batch.set_column(0, "key", pc.if_else(is_open, keys, None))
+        is_witness = pa.array(is_open & starts_doc & (doc_no - doc_no[starts_run][run] < min_docs))
+        marked = batch.set_column(0, "key", pc.if_else(is_open, keys, None)).append_column("is_witness", is_witness)
         yield marked.filter(is_open | is_repeat).columns
