@@ -14,7 +14,8 @@ SYLLABLES = {
     "cc": "жи ра но ве ст ко ли да му".split(),
 }
 
-ODD_TEXTS = [None, "", " ", "\n", "\t\r\n\v\f", "12 34", "a", "a b", "İß ǅ é  x  😀 漢字", "\x00", "Σ ΟΔΟΣ."]
+ODD_TEXTS = [None, "", " ", "\n", "\t\r\n\v\f", "12 34", "a", "a b", "\x00"]
+ODD_TEXTS += ["İß ǅ e\u0301 \u00a0x\u2003 😀 漢字", "Σ ΟΔΟΣ."]
 
 
 def prose(seed: object, n_words: int, language: str = "aa") -> str:

@@ -76,7 +76,7 @@ def test_a_crowd_of_near_copies_is_counted_without_being_opened(spark):
 
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 0.0], [1.0, 0.0, 0.0]]
-    rows = [*enumerate(odd + odd[:-1]), (20, [1e300, 0.0]), (21, [1e-300, 0.0]), (21, [1e-300, 0.0]), (None, [1.0, 0.0])]
+    rows = [*enumerate(odd + odd[:-1]), (20, [1e300, 0.0]), *[(21, [1e-300, 0.0])] * 2, (None, [1.0, 0.0])]
     result = embedding_groups(local_frame(spark, [(*row, "x") for row in rows], f"{SCHEMA}, cell string"))
     assert sorted(result.collect()) == [*((n, 0, n, True) for n in range(13)), (20, 1, 20, True), (21, 1, 20, False)]
 

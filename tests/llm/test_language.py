@@ -52,7 +52,8 @@ def test_results_do_not_depend_on_partitions(spark, prototypes, fragmented):
 
 
 def test_ties_go_to_the_first_language_and_clashing_columns_are_replaced(spark):
-    docs = documents(spark, [(1, "same", "yy", "x", 7), (2, "same", "xx", "x", 7)], "lang string, Score string, `a.b` int")
+    rows = [(1, "same", "yy", "x", 7), (2, "same", "xx", "x", 7)]
+    docs = documents(spark, rows, "lang string, Score string, `a.b` int")
     result = identify_language(docs, learn_prototypes(docs))
     assert result.columns == ["doc_id", "text", "lang", "a.b", "lang_pred", "score"]
     assert [(row.lang_pred, row.score) for row in result.collect()] == [("xx", 1.0)] * 2

@@ -14,7 +14,7 @@ def test_query_matches_sql(spark, larger_sample_dir):
 
 def test_runs_that_cross_batches_and_partitions_match_sql(spark, tmp_path, fragmented):
     chance = random.Random(1)
-    variants = [FOOTER, FOOTER.upper(), f" \t{FOOTER}\r", f" {FOOTER}", "é" * 39, "é" * 40, "É" * 40, "😀" * 39, ""]
+    variants = [FOOTER, FOOTER.upper(), f" \t{FOOTER}\r", f"\u00a0{FOOTER}", "é" * 39, "é" * 40, "É" * 40, "😀" * 39, ""]
     lines = [*variants * 20, *(prose(seed, 12) for seed in range(200))]
     texts = [*ODD_TEXTS, *("\n".join(chance.choices(lines, k=chance.randint(1, 16))) for _ in range(200))]
     documents(spark, enumerate(texts, -50)).write.parquet(str(tmp_path / "documents.parquet"))

@@ -40,7 +40,7 @@ def test_query_packs_all_documents_with_little_padding(spark, sample_dir, encode
 
 def test_odd_and_very_long_texts(spark, encode, fragmented):
     texts = [*ODD_TEXTS, prose(0, 50_000), "a " * 2047, "a " * 2048]
-    docs = documents(spark, [(number, text, "x", "y") for number, text in enumerate(texts)], "ids string, prompt string")
+    docs = documents(spark, [(*row, "x", "y") for row in enumerate(texts)], "ids string, prompt string")
     ids = {number: [*encode(text), 1] for number, text in enumerate(texts)}
     assert_packed(document_pieces(docs).collect(), ids, DOCUMENT_LIMITS)
 

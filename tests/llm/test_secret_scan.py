@@ -52,7 +52,8 @@ def test_query_matches_plain_patterns(spark, larger_sample_dir):
 
 def test_known_shapes_in_odd_and_very_long_texts(spark):
     chance = random.Random(0)
-    parts = [*"=:'\" \n😀é.", "token", "PassWord", "api_key", "apikey=", "ſecret=", "AKIA", "X9" * 8, "0f" * 6, "0f" * 12]
+    parts = [*"=:'\" \n😀é.", "token", "PassWord", "api_key", "apikey=", "ſecret="]
+    parts += ["AKIA", "X9" * 8, "0f" * 6, "0f" * 12]
     mixed = ["".join(chance.choices(parts, k=25)) for _ in range(1500)]
     texts = [*ODD_TEXTS, *mixed, "token:token:abcdefg", "token=abcdef " * 30_000, "0f" * 300_000]
     docs = documents(spark, [(number, text, "x") for number, text in enumerate(texts)], "spans string")
@@ -83,7 +84,8 @@ def test_the_battery_matches_its_formulas(spark):
     runs = (2 * sum(a * b < 0 for a, b in pairwise(centred)) - (n - 1)) / math.sqrt(n - 1)
     correlation = sum(a * b for a, b in pairwise(centred)) / (255 / 12) / math.sqrt(n - 1)
     tests = spark.range(1).select(randomness_tests(F.lit(token), infer_alphabet(F.lit(token)))).first()[0]
-    assert tests == pytest.approx([1 - below, *(math.erfc(abs(z) / math.sqrt(2)) for z in (runs, correlation))], rel=0.01)
+    expected = [1 - below, *(math.erfc(abs(z) / math.sqrt(2)) for z in (runs, correlation))]
+    assert tests == pytest.approx(expected, rel=0.01)
 
 
 def test_the_narrowest_encoding_is_inferred(spark):

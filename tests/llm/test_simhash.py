@@ -72,7 +72,8 @@ def test_chains_and_crowded_buckets_match_brute_force(spark, fragmented, ring, s
 def test_repeated_rows_and_null_ids(spark):
     rows = [(3, "same"), (3, "same"), (2, "SAME "), (None, "same"), (None, "alone"), (5, None), (4, "")]
     result = near_duplicate_groups(documents(spark, [(*row, "x") for row in rows], "component_id string"))
-    assert_same_rows(result.drop("fingerprint").collect(), [(3, 2), (3, 2), (2, 2), (None, 2), (None, None), (5, 4), (4, 4)])
+    expected = [(3, 2), (3, 2), (2, 2), (None, 2), (None, None), (5, 4), (4, 4)]
+    assert_same_rows(result.drop("fingerprint").collect(), expected)
 
 
 def test_empty_table(spark):

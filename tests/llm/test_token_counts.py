@@ -15,7 +15,8 @@ from basketry.llm.queries import read_table, token_counts, tokenizer_file
 from basketry.llm.token_counts import length_histogram, length_quantiles, truncated_totals
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
-FRAGMENTS = [*" \n\t\r.,;:!?'\"-1aZéΣ漢😀 \u0085 ́\x1c", "  ", "'s", "'LL", "word", " quartz", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r.,;:!?'\"-1aZéΣ漢😀\u00a0\u0085\u2003\u0301\x1c"]
+FRAGMENTS += ["  ", "'s", "'LL", "word", " quartz", "<|endoftext|>"]
 
 
 @cache
@@ -49,7 +50,8 @@ def test_a_tokenizer_that_looks_across_words_is_refused():
 def test_histogram_answers_like_a_sorted_list(spark, encode, fragmented):
     texts = [*(prose(seed, 1 + seed**2) for seed in range(60)), prose(0, 60_000), *ODD_TEXTS, *["tied"] * 28]
     lengths = sorted(len(encode(text)) for text in texts)
-    histogram = length_histogram(documents(spark, [(None, text, 1) for text in texts], "n_tokens int"), tokenizer_file())
+    docs = documents(spark, [(None, text, 1) for text in texts], "n_tokens int")
+    histogram = length_histogram(docs, tokenizer_file())
 
     rows = histogram.collect()
     assert {row.n_tokens: row.n_docs for row in rows} == Counter(lengths)

@@ -82,7 +82,8 @@ def test_damage_is_reported_and_reading_goes_on(spark, tmp_path):
     rows = records.orderBy("path", "offset").collect()
     for row, word in zip(rows, [*(word for _, word in frames), "not a Zstandard frame"], strict=True):
         assert word in row.error if word else row.error is None
-    assert (rows[0].payload, rows[0].headers["note"], rows[8].payload) == (b"first", "folded over lines", bytes(300_000))
+    assert (rows[0].payload, rows[8].payload) == (b"first", bytes(300_000))
+    assert rows[0].headers["note"] == "folded over lines"
     with pytest.raises(Exception, match=r"\.warc\.zst at \d+"):
         page_index(records)
 
