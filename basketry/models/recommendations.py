@@ -48,7 +48,7 @@ def recommend_products(history: DataFrame, k: int = 10, dimensions: int = 24, to
 
 
 def _product_factors(bought: DataFrame, dimensions: int, tolerance: float) -> DataFrame:
-    """Per product, the ``vector`` that it adds to a taste, the ``offer`` that is scored, and its place in the blocks."""
+    """Per product, the ``vector`` that it adds to a taste, the ``offer`` that is scored, and its place in a block."""
     factors = factorize(bought.toDF("group", "item"), dimensions, smoothing=3.0, tolerance=tolerance)
     trust = np.divide(factors.weights, factors.values, out=np.zeros(dimensions), where=factors.weights > 0)
     learned = transformed(factors.vectors, np.diag(np.sqrt(trust))).withColumnRenamed("item", "product_id")

@@ -41,7 +41,9 @@ def take_census(members: DataFrame, width: int = GROUP_WIDTH) -> Census:
     return Census(stored.select("item", "rows").dropna(), stored.select("group").dropna(), groups)
 
 
-def count_pairs(members: DataFrame, more_than: int, width: int = GROUP_WIDTH, census: Census | None = None) -> DataFrame:
+def count_pairs(
+    members: DataFrame, more_than: int, width: int = GROUP_WIDTH, census: Census | None = None
+) -> DataFrame:
     """``a, b, shared`` for the items a < b that are together in more than ``more_than`` groups."""
     census = census or take_census(members, width)
     # An item with too few rows cannot be in a pair that passes, whatever its partners.

@@ -21,7 +21,7 @@ def with_line_counts(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def line_measures(items: DataFrame, *key: str) -> DataFrame:
-    """Per ``key``: the different ``products``, ``line_count``, ``reorder_rate`` and ``lines_per_order``, in one scan."""
+    """Per ``key``: distinct ``products``, ``line_count``, ``reorder_rate`` and ``lines_per_order``, in one scan."""
     sets = [[*key, "order_id"], [*key, "product_id"]]
     groups = items.groupingSets(sets, *key, "order_id", "product_id").agg(*line_counts())
     of_orders = {name: F.when(F.isnotnull("order_id"), F.col(name)) for name in ("line_count", "reordered_lines")}

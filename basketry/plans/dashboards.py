@@ -67,14 +67,15 @@ def summarise_reports(reports: Store) -> DataFrame:
     """A control total per report and column: its rows, its values, and their sum, in which text counts its length."""
 
     def summary(rows: DataFrame) -> DataFrame:
+        amounts = {name: F.length(name) if kind == "string" else F.col(name) for name, kind in rows.dtypes}
         columns = (
             F.struct(
                 F.lit(name).alias("column_name"),
                 F.count("*").alias("row_count"),
                 F.count(name).alias("non_null_count"),
-                F.zeroifnull(F.sum((F.length if kind == "string" else F.col)(name).cast("double"))).alias("column_total"),
+                F.zeroifnull(F.sum(amount.cast("double"))).alias("column_total"),
             )
-            for name, kind in rows.dtypes
+            for name, amount in amounts.items()
         )
         return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 

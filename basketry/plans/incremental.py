@@ -18,7 +18,13 @@ from basketry.operators import cleansing
 from basketry.operators.baskets import PAIR_THRESHOLD, as_pair_table, basket_members
 from basketry.operators.cooccurrence import GROUP_WIDTH, count_in_groups, pairs_in_array, recurring_pairs
 from basketry.operators.skew import spread
-from basketry.operators.versions import loaded_between, merge_deliveries, merge_products, with_load_span, with_order_keys
+from basketry.operators.versions import (
+    loaded_between,
+    merge_deliveries,
+    merge_products,
+    with_load_span,
+    with_order_keys,
+)
 from basketry.plans.silver import quarantine_of
 from basketry.schemas import LOADED_AT
 from basketry.sources.scratch import materialize, scratch_scope

@@ -38,7 +38,7 @@ _READ_FAILURE = re.compile(r"\[FAILED_READ_FILE[\w.]*\] Encountered error while
 
 @dataclass(frozen=True)
 class Drop:
-    """One dropped file. ``parts`` are the non-empty physical files of its text, unless listing them gave an ``error``."""
+    """One dropped file. ``parts`` are the non-empty files with its text, unless listing them gave an ``error``."""
 
     file_name: str
     dropped_at: datetime

@@ -69,7 +69,7 @@ class FileSystem:
         return sorted((entry for entry in found if hidden or not entry.name.startswith(HIDDEN)), key=lambda e: e.name)
 
     def names(self, folder: str) -> list[str]:
-        """The sorted names in a folder of :func:`safe_name` files, with a few calls to the JVM however many they are."""
+        """The sorted names in a folder of :func:`safe_name` files, in a few calls to the JVM however many they are."""
         if not self.exists(folder):
             return []
         paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._fs.listStatus(self._path(folder)))

@@ -35,7 +35,8 @@ def stream_drops(inbound: str, warehouse: Warehouse) -> StreamingQuery:
                 load_drops(pending, warehouse, text)
                 pending.clear()
 
-    lines = locate_lines(file_stream(spark).option("ignoreMissingFiles", True).text(processing, recursiveFileLookup=True))
+    reader = file_stream(spark).options(ignoreMissingFiles=True, recursiveFileLookup=True)
+    lines = locate_lines(reader.text(processing))
     query = start_writer(lines.writeStream.foreachBatch(on_batch), f"{warehouse.bronze.root}/_stream", None)
     query.awaitTermination()
     # What gave the stream no text is empty or unreadable, which the batch load tells apart file by file.

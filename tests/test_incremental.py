@@ -115,7 +115,8 @@ def test_backdated_and_grown_loads_reach_a_resumed_store(spark, store, awkward_d
 
 def test_silver_types_a_backdated_delivery_without_touching_the_others(spark, store, awkward_dir):
     bronze = open_text_tables(spark, awkward_dir)
-    silver.update_silver({name: rows.where(F.to_date(LOADED_AT) > day(0).date()) for name, rows in bronze.items()}, store)
+    punctual = F.to_date(LOADED_AT) > day(0).date()
+    silver.update_silver({name: rows.where(punctual) for name, rows in bronze.items()}, store)
     (typed_first,) = store.folders("order_products")
     silver.update_silver(bronze, store)
 

@@ -78,7 +78,8 @@ def test_exactly_twice_the_usual_gap_is_no_churn_risk(spark):
 
 
 def test_a_correction_lowers_ends_and_restores_segments(spark):
-    loads = [*((order, 1, 1) for order in range(4)), (4, 1, 2), (4, 2, 3), (4, None, 4), (4, 2, 5), (0, 1, 6), (0, 1, 6)]
+    loads = [(order, 1, 1) for order in range(4)]
+    loads += [(4, 1, 2), (4, 2, 3), (4, None, 4), (4, 2, 5), (0, 1, 6), (0, 1, 6)]
     rows = [(order, user, january(day)) for order, user, day in loads]
     headers = local_frame(spark, rows, f"order_id bigint, user_id bigint, {schemas.LOADED_AT} timestamp_ntz")
     assert_same_rows(
