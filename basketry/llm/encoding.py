@@ -29,7 +29,7 @@ _IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 _WORD_ENDS = " \n.,;:!?"
 _ENDS_WORD = np.isin(np.arange(256), list(_WORD_ENDS.encode()))
 
-_PROBE = "It's one of the  best,\n \tor so  they say: 12 345 éé ... "
+_PROBE = "It's one of the  best,\n \tor so\u00a0 they say: 12 345 éé ... "
 
 
 class Encoder:

@@ -72,8 +72,9 @@ def pack_examples(
     to fill a sequence in which more than that many tokens would stay empty.
 
     Every id is placed once. A null or empty text is ``end_id`` alone. Every row is an example, whatever its id and
-    however often it repeats. Ties go to the earlier row, so the same partitions always give the same sequences.
-    Sequence ids are unique but not consecutive. An empty table gives no rows.
+    however often it repeats. Ties go to the earlier row, so a task that is run again on a stored table gives the same
+    sequences; store or sort rows that come out of a shuffle first. Sequence ids are unique but not consecutive. An
+    empty table gives no rows.
     """
     if min(limits) < 1:
         raise ValueError(f"limits must be positive: {limits}")
