@@ -15,8 +15,10 @@ from basketry.llm.queries import document_pieces, read_table
 from basketry.llm.simhash import near_duplicate_groups
 from basketry.sources.scratch import materialize
 
-# Unrelated profiles have cosines around 0 with a standard deviation of 0.022. Below this, a match may well be chance.
-MIN_LANGUAGE_SCORE = 0.06
+# A text in an unknown language scores about 0.3 at most against a known one of the same alphabet. A short text has few
+# trigrams and scores low even in its own language, so the bar rises with the square root of its length up to this one.
+MIN_LANGUAGE_SCORE = 0.33
+FULL_BAR_CHARS = 800
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -25,8 +27,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Texts that are null or have no letter go. A null label or id is no reason to go, and repeated rows share their fate.
     Without any label no language is known, and nothing stays.
     """
+    bar = MIN_LANGUAGE_SCORE * F.sqrt(F.least(F.length("text") / FULL_BAR_CHARS, F.lit(1.0)))
     identified = identify_language(_wrapped(docs), learn_prototypes(docs))
-    return identified.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)).select("row.*")
+    return identified.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= bar)).select("row.*")
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
