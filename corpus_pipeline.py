@@ -29,7 +29,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """
     bar = MIN_LANGUAGE_SCORE * F.sqrt(F.least(F.length("text") / FULL_BAR_CHARS, F.lit(1.0)))
     identified = identify_language(_wrapped(docs), learn_prototypes(docs))
-    return identified.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= bar)).select("row.*")
+    return _unwrapped(identified.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= bar)))
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,8 +40,7 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """
     cleaned = apply_bitmaps(_wrapped(docs), keep_bitmaps(docs))
     n_chars = F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
-    row = F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)
-    return cleaned.select(row.alias("row")).select("row.*")
+    return _unwrapped(cleaned.withColumn("row", F.col("row").withField("n_chars", n_chars)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,10 +54,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     is_keeper = F.col("doc_id") == F.col("keeper")
     surplus = materialize(by_id.where(~is_keeper | (F.col("n_rows") > 1)))
     rows = _wrapped(docs)
-    kept = rows.join(surplus, "doc_id", "left_anti").select("row")
+    kept = rows.join(surplus, "doc_id", "left_anti")
     if not (repeated := surplus.where(is_keeper)).isEmpty():
-        kept = kept.union(rows.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.first("row")).drop("doc_id"))
-    return kept.select("row.*")
+        kept = kept.union(rows.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    return _unwrapped(kept)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,7 +67,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """
     spans = overlap_spans(docs, read_table(spark, sf_dir, "benchmark"))
     counts = materialize(spans.groupBy(*ROW_KEY).agg(F.count("*").alias("n_passages")))
-    return attach(_wrapped(docs), counts).where(F.isnull("n_passages")).select("row.*")
+    return _unwrapped(attach(_wrapped(docs), counts).where(F.isnull("n_passages")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -97,5 +96,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
-    """``doc_id, text`` and the whole ``row``, whose columns are then safe from those that an operator adds."""
-    return docs.select("doc_id", "text", F.struct("*").alias("row"))
+    """``doc_id, text`` and the rest of the ``row``, whose columns are then safe from those that an operator adds."""
+    return docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row"))
+
+
+def _unwrapped(rows: DataFrame) -> DataFrame:
+    return rows.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
