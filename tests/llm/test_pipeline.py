@@ -29,6 +29,7 @@ def test_every_stage_takes_effect(spark, folder, encode):
         *(row(number, f"{text}\n{FOOTER}") for number, text in clean.items()),
         row(10, "1 2 3"),
         row(11, prose(11, 100, "cc"), None),
+        row(14, prose(14, 100, "bb"), None),
         row(12, clean[0].upper()),
         row(13, f"{prose(13, 50)} {ITEM}"),
     ]
