@@ -17,6 +17,7 @@ SLACK = 1e-6
 
 # Here points that still coincide become leaves of their own.
 _LAST_LEVEL = 20
+_NODES_PER_STEP = 32
 _PAIRS_PER_STEP = 2**18
 
 
@@ -83,42 +84,60 @@ def linked_ranges(left: Tree, right: Tree, min_cosine: float) -> Iterator[np.nda
     radii cannot bridge the gap between their centres, and accepted unopened if even their farthest points are linked.
     """
     trees = (left, right)
-    nodes = [tree.nodes(0) for tree in trees]
-    linked, pairs = _judge(nodes[0], nodes[0].centres, nodes[1], nodes[1].centres, min_cosine)
-    yield linked
+    nodes, pairs = [tree.nodes(0) for tree in trees], np.zeros((2, 1), np.int32)
     for level in range(1, _LAST_LEVEL + 1):
         for side, facing in ((0, 1), (1, -1)):
             if not pairs.size:
                 return
             parents, children, others = nodes[side], trees[side].nodes(level), nodes[1 - side]
-            splits = children.ends[pairs[side]] < parents.ends[pairs[side]]
-            undecided = [pairs[:, ~splits]]
-            for parent, partners in _by_first(*pairs[::facing, splits]):
-                own = children.centres[slice(*np.searchsorted(children.centres, [parent, parents.ends[parent]]))]
-                step = max(_PAIRS_PER_STEP // len(partners), 1)
-                for start in range(0, len(own), step):
-                    linked, still_open = _judge(children, own[start : start + step], others, partners, min_cosine)
-                    undecided.append(still_open[::facing])
-                    if linked.size:
-                        yield linked[::facing]
+            is_new = (children.ends[pairs[side]] < parents.ends[pairs[side]]) | (level == 1)
+            undecided = [pairs[:, ~is_new]]
+            for rows, columns, wanted in _child_grids(parents, children, *pairs[::facing, is_new]):
+                linked, still_open = _judge(children, rows, others, columns, wanted, min_cosine)
+                undecided.append(still_open[::facing])
+                if linked.size:
+                    yield linked[::facing]
             nodes[side], pairs = children, np.concatenate(undecided, axis=1)
 
 
-def _judge(one: Nodes, rows: np.ndarray, other: Nodes, columns: np.ndarray, min_cosine: float) -> tuple:
-    """Of the pairs of the nodes ``rows`` and ``columns``: the ranges of the linked, and the centres of the open."""
-    reach = chord(min_cosine)
-    cosines = one.points[rows] @ other.points[columns].T
-    radii = one.radii[rows][:, None] + (other.radii[columns] + SLACK)
-    close = np.flatnonzero(cosines >= 1 - (reach + radii) ** 2 / 2)
-    a, b = rows[close // len(columns)], columns[close % len(columns)]
-    cosines, radii = cosines.ravel()[close], radii.ravel()[close]
-    are_points = (one.ends[a] == a + 1) & (other.ends[b] == b + 1)
-    linked = np.where(are_points, cosines >= min_cosine, np.sqrt(np.abs(2 - 2 * cosines)) + radii <= reach)
-    ranges = np.array([[a[linked], one.ends[a[linked]]], [b[linked], other.ends[b[linked]]]])
-    return ranges, np.array([a, b])[:, ~linked & ~are_points]
-
-
-def _by_first(firsts: np.ndarray, seconds: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    order = np.argsort(firsts, kind="stable")
-    starts = np.flatnonzero(np.diff(firsts[order], prepend=-1))
-    return zip(firsts[order[starts]], np.split(seconds[order], starts)[1:], strict=True)
+def _child_grids(parents: Nodes, children: Nodes, opened: np.ndarray, partners: np.ndarray) -> Iterator[tuple]:
+    """Pair the children of each ``opened`` node with its partner, as grids of rows, columns and the wanted cells.
+
+    Nodes that follow each other have mostly the same partners, so several of them share one matrix product.
+    """
+    order = np.argsort(opened, kind="stable")
+    starts = np.flatnonzero(np.diff(opened[order], prepend=-1))
+    parent_of = parents.centres[np.searchsorted(parents.centres, children.centres, "right") - 1]
+    for chosen in np.split(order, starts[::_NODES_PER_STEP])[1:]:
+        (group, row), (columns, column) = _renumber(opened[chosen]), _renumber(partners[chosen])
+        wanted = np.zeros((len(group), len(columns)), bool)
+        wanted[row, column] = True
+        own, step = np.flatnonzero(np.isin(parent_of, group)), max(_PAIRS_PER_STEP // len(columns), 1)
+        for part in np.split(own, range(step, len(own), step)):
+            yield children.centres[part], columns, wanted[np.searchsorted(group, parent_of[part])]
+
+
+def _judge(
+    one: Nodes, rows: np.ndarray, other: Nodes, columns: np.ndarray, wanted: np.ndarray, min_cosine: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Of the ``wanted`` pairs of nodes: the ranges of those that are linked, and the centres of those still open."""
+    reach, margins = chord(min_cosine), other.radii[columns]
+    spans = reach + SLACK + one.radii[rows]
+    # Nodes are close if cosine >= 1 - (span + margin)^2 / 2. Two more axes let the matrix product do that sum as well.
+    targets = np.column_stack([other.points[columns], margins, margins**2 / 2])
+    padded = np.column_stack([one.points[rows], spans, np.ones(len(rows))]) @ targets.T
+    close = np.flatnonzero(wanted & (padded >= 1 - spans[:, None] ** 2 / 2))
+    row, column = np.divmod(close, len(columns))
+    pairs, margins = np.array([rows[row], columns[column]], np.int32), margins[column]
+    ends = np.array([one.ends[rows][row], other.ends[columns][column]])
+    cosines = padded.ravel()[close] - margins * (spans[row] + margins / 2)
+    farthest = np.sqrt(np.abs(2 - 2 * cosines)) + one.radii[rows][row] + margins + SLACK
+    are_points = (ends == pairs + 1).all(axis=0)
+    linked = np.where(are_points, cosines >= min_cosine, farthest <= reach)
+    return np.stack([pairs[:, linked], ends[:, linked]], axis=1), pairs.compress(~linked & ~are_points, axis=1)
+
+
+def _renumber(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct places in order, and the number of each place among them."""
+    occurs = np.bincount(places) > 0
+    return np.flatnonzero(occurs), (np.cumsum(occurs) - 1)[places]
