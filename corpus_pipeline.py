@@ -13,7 +13,7 @@ from basketry.llm.language import UNDETERMINED, identify_language, learn_prototy
 from basketry.llm.line_dedup import apply_bitmaps, keep_bitmaps
 from basketry.llm.queries import document_pieces, read_table
 from basketry.llm.simhash import near_duplicate_groups
-from basketry.sources.scratch import materialize
+from basketry.sources.scratch import materialize, materialize_steps
 
 # A text in an unknown language scores about 0.3 at most against a known one of the same alphabet. A short text has few
 # trigrams and scores low even in its own language, so the bar rises with the square root of its length up to this one.
@@ -88,11 +88,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``. Each result is stored in the shared checkpoint folder and reread."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to the table ``documents``.
+
+    Each result is stored as Parquet in the shared checkpoint folder and reread, and freed once the next one is stored.
+    """
+
+    def after(stages: list) -> DataFrame:
+        if not stages:
+            return read_table(spark, sf_dir, "documents")
+        *earlier, (_, stage) = stages
+        return materialize_steps(spark, lambda: stage(spark, after(earlier), sf_dir))
+
+    return after(STAGES)
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
