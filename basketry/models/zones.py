@@ -4,6 +4,7 @@ The network links two products by every basket that holds both, with weight 1 /
 listed. A basket is reduced to its count per zone, from which each of its products reads the pull of every zone.
 """
 
+import math
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -85,7 +86,7 @@ def _settle(
                 settled = state.select("item", "zone", "strength", F.least(inside / F.col("strength"), F.lit(1.0)))
                 return settled.toDF("product_id", "zone", "strength", "inside_share")
             open_zones, reached = large, []
-        costs = {zone: resolution * shares.get(zone, 0.0) for zone in open_zones}
+        costs = [resolution * shares.get(zone, 0.0) if zone in open_zones else math.inf for zone in range(zones)]
         rests = (F.pmod(F.hash("item", F.lit(sweep)), F.lit(RESTING)) == 0) & F.col("zone").isin(open_zones)
         moved = F.when(rests, F.col("zone")).otherwise(_best_zone(costs, resolution / whole))
         homes = state.select("item", moved.alias("zone"))
@@ -106,16 +107,16 @@ def _with_pulls(members: DataFrame, homes: DataFrame, zones: int) -> DataFrame:
     return items.select("item", "zone", "strength", F.transform("sums", pull).alias("pulls"))
 
 
-def _best_zone(costs: dict[int, float], own_cost: float) -> Column:
+def _best_zone(costs: list[float], own_cost: float) -> Column:
     """The zone whose pull most exceeds what its size would give by chance. A product stays in a tie."""
     strength = F.col("strength")
 
-    def option(zone: int) -> Column:
+    def option(pull: Column, zone: Column) -> Column:
         stays = F.col("zone") == zone
-        gain = F.get("pulls", zone) - strength * (costs[zone] - F.when(stays, strength * own_cost).otherwise(0))
-        return F.struct(gain.alias("gain"), stays.alias("stays"), F.lit(zone).alias("zone"))
+        gain = pull - strength * (F.get(F.lit(costs), zone) - F.when(stays, strength * own_cost).otherwise(0))
+        return F.struct(gain.alias("gain"), stays.alias("stays"), zone.alias("zone"))
 
-    return F.array_max(F.array(*map(option, costs)))["zone"]
+    return F.array_max(F.transform("pulls", option))["zone"]
 
 
 def _aisle_zones(products: DataFrame) -> DataFrame:

@@ -26,14 +26,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     logarithm of the longest chain rather than with its length.
     """
 
-    def contract() -> DataFrame:
+    def merge_stars() -> DataFrame:
         edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
         while True:
             edges = materialize(_small_star(_large_star(edges)))
             if _is_star_forest(edges):
                 return both_directions(edges).select("node", F.least("node", "other").alias("component")).distinct()
 
-    return materialize_steps(links.sparkSession, contract)
+    return materialize_steps(links.sparkSession, merge_stars)
 
 
 def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:

@@ -58,23 +58,12 @@ def update_silver(bronze: Mapping[str, DataFrame], silver: Store, deliveries: Da
     consumed, or if a consumed delivery has changed its size, the layer is rebuilt.
     """
     deliveries = list_deliveries(bronze) if deliveries is None else deliveries
-    if CONSUMED not in silver.tables():
-        return refresh_silver(bronze, silver, deliveries=deliveries)
-    known = deliveries.join(silver.read(CONSUMED).withColumnRenamed("row_count", "consumed"), DELIVERY_KEY, "left")
-    waiting = known.where(~F.col("row_count").eqNullSafe(F.col("consumed")))
-    spans = waiting.groupBy("table_name").agg(F.min(LOADED_AT), F.max(LOADED_AT), F.count("consumed")).collect()
-    if any(changed for *_, changed in spans):
-        return refresh_silver(bronze, silver, deliveries=deliveries)
-    if not spans:
-        return None
-    with silver.batch() as batch:
-        taken = batch.append(CONSUMED, waiting.drop("consumed"))
-        new = {table: rows.limit(0) for table, rows in bronze.items()}
-        for table, first, last, _ in spans:
-            own = taken.where(F.col("table_name") == table)
-            new[table] = bronze[table].where(loaded_between(first, last)).join(own, list(LINEAGE), "left_semi")
-        raw, touched = cleansing.by_silver_table(new), {schemas.SILVER_TABLE_OF[span.table_name] for span in spans}
-        return _type_rows({table: raw[table] for table in touched}, silver, batch.append)
+    consumed = silver.read(CONSUMED, deliveries.schema).withColumnRenamed("row_count", "consumed")
+    waiting = deliveries.join(consumed, DELIVERY_KEY, "left").where("row_count IS DISTINCT FROM consumed")
+    if CONSUMED in silver.tables() and waiting.dropna(subset="consumed").isEmpty():
+        _append_deliveries(bronze, silver, waiting.drop("consumed"))
+    else:
+        refresh_silver(bronze, silver, deliveries=deliveries)
 
 
 def account_for_rows(bronze: Mapping[str, DataFrame], silver: Store) -> DataFrame:
@@ -110,6 +99,19 @@ def account_for_loads(silver: Store) -> DataFrame:
     )
 
 
+def _append_deliveries(bronze: Mapping[str, DataFrame], silver: Store, waiting: DataFrame) -> None:
+    if not (spans := waiting.groupBy("table_name").agg(F.min(LOADED_AT), F.max(LOADED_AT)).collect()):
+        return
+    with silver.batch() as batch:
+        taken = batch.append(CONSUMED, waiting)
+        new = {table: rows.limit(0) for table, rows in bronze.items()}
+        for table, first, last in spans:
+            own = taken.where(F.col("table_name") == table)
+            new[table] = bronze[table].where(loaded_between(first, last)).join(own, list(LINEAGE), "left_semi")
+        raw, touched = cleansing.by_silver_table(new), {schemas.SILVER_TABLE_OF[span.table_name] for span in spans}
+        _type_rows({table: raw[table] for table in touched}, silver, batch.append)
+
+
 def _type_rows(raw: Mapping[str, DataFrame], silver: Store, write: Callable[[str, DataFrame], DataFrame]) -> None:
     """Text is checked a second time, for the quarantine, only if the counts show that rows were left out."""
 
