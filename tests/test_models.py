@@ -268,6 +268,12 @@ def test_factors_match_a_dense_eigendecomposition_or_fail(spark):
         factors.factorize(members, 4, smoothing=1.0, tolerance=1e-3, max_iterations=2)
 
 
+def test_products_that_are_only_ever_bought_in_twos_find_their_partner(spark):
+    lines = local_frame(spark, [(product // 2, product) for product in range(40)], "order_id bigint, product_id bigint")
+    nearest = neighbours.similar_products(embeddings.product_vectors(lines, dimensions=4), k=1)
+    assert_same_rows(nearest.select("product_id", "similar_product_id").collect(), [(n, n ^ 1) for n in range(40)])
+
+
 def test_two_baskets_of_a_whole_catalogue_cost_linear_work(spark):
     size = 100_000
     lines = spark.range(2 * size).select((F.col("id") % 2).alias("order_id"), F.shiftright("id", 1).alias("product_id"))
