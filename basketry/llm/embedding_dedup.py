@@ -2,7 +2,8 @@
 
 The upper levels of the tree are tables. Its nodes there, the *cells*, are split until they fit a task, and the pairs of
 cells that may hold links are refined by joins and pruned by their radii. Below that, each block of a cell has a tree
-of its own, and tasks traverse the two trees of each remaining pair of blocks.
+of its own, and tasks traverse the two trees of each remaining pair of blocks. Blocks are dealt into *panels*, and a
+task takes all pairs between two panels, so that a block is shuffled once per panel it meets rather than per block.
 
 At every level, two nodes that are linked throughout are counted rather than opened, so a group of copies costs linear
 work however large it is. Vectors without any structure leave nothing to prune; they cost a matrix product per two
@@ -32,6 +33,10 @@ from basketry.sources.scratch import materialize
 _MAX_CHILDREN = 256
 _MAX_SPLITS = 12
 
+# A panel holds about so many vector components at most, and fewer if cores would otherwise stand idle.
+_PANEL_COMPONENTS = 2**22
+_TASKS_PER_CORE = 3
+
 
 def embedding_groups(embeddings: DataFrame, min_cosine: float = 0.9, block_size: int = 4096) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for the rows ``vec_id, embedding``.
@@ -51,7 +56,8 @@ def embedding_groups(embeddings: DataFrame, min_cosine: float = 0.9, block_size:
     points, cells, pairs = _upper_levels(vectors.where(usable), chord(min_cosine), block_size)
 
     placed = materialize(join_dealt(points, cells.select("cell", "size", "first_id"), "cell", "vec_id"))
-    opened = _traverse_blocks(placed, pairs.where(~F.col("is_whole")), min_cosine, block_size)
+    meetings = _meetings(_deal_panels(cells, block_size), pairs.where(~F.col("is_whole")))
+    opened = _traverse_blocks(placed, meetings, min_cosine, block_size)
     found = materialize(opened.union(_count_whole(placed, pairs.where("is_whole"))))
 
     counts = found.groupBy("vec_id").agg(F.sum("matches").alias("matches"))
@@ -163,23 +169,41 @@ def _count_whole(points: DataFrame, pairs: DataFrame) -> DataFrame:
     return members.union(pairs.select("a.first_id", F.lit(0), F.col("b.first_id").alias("root")))
 
 
-def _traverse_blocks(points: DataFrame, pairs: DataFrame, min_cosine: float, block_size: int) -> DataFrame:
-    """``vec_id, matches, root`` from each tile: a block of one cell of a pair against a block of the other."""
+def _deal_panels(cells: DataFrame, block_size: int) -> DataFrame:
+    """``cell, block_no, block_id, panel`` of every block. A cell's name begins with the length of its vectors."""
+    dimensions = F.substring_index("cell", "/", 1).cast("long")
+    components = cells.agg(F.sum(F.col("size") * dimensions)).first()[0] or 0
+    n_tasks = _TASKS_PER_CORE * cells.sparkSession.sparkContext.defaultParallelism
+    n_panels = max(math.ceil(components / _PANEL_COMPONENTS), math.isqrt(2 * n_tasks))
+    blocks = cells.sortWithinPartitions("size", "cell").withColumn("block_no", _block_nos(F.col("size"), block_size))
+    numbered = blocks.select("cell", "block_no", F.monotonically_increasing_id().alias("block_id"))
+    in_turn = F.pmod(F.col("block_id") + F.hash(F.spark_partition_id()), F.lit(n_panels))
+    return materialize(numbered.withColumn("panel", in_turn))
+
+
+def _meetings(blocks: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``panels, cell, block_no, block_id, partners``: the tasks that need a block, and the blocks it meets in each.
+
+    Of two blocks that meet, the one with the lower id lists the other.
+    """
+    ones, others = (blocks.select("cell", F.struct("*")) for _ in range(2))
+    cell_pairs = pairs.select(F.col("a.cell").alias("left"), F.col("b.cell").alias("right"))
+    halves = spread(cell_pairs.join(ones.toDF("left", "a"), "left"), "a.block_id")
+    tiles = halves.join(others.toDF("right", "b"), "right").where(F.col("a.block_id") <= F.col("b.block_id"))
+    panels = F.sort_array(F.array("a.panel", "b.panel")).cast("string").alias("panels")
+    ends = F.array(F.col("a").withField("partner", F.col("b.block_id")), F.col("b").withField("partner", F.lit(None)))
+    needed = tiles.select(panels, F.inline(ends))
+    return needed.groupBy("panels", "cell", "block_no", "block_id").agg(F.collect_list("partner").alias("partners"))
+
+
+def _traverse_blocks(points: DataFrame, meetings: DataFrame, min_cosine: float, block_size: int) -> DataFrame:
+    """``vec_id, matches, root`` from each two panels whose blocks meet."""
     schema = f"cell string, block_no long, ids array<long>, levels array<byte>, vectors array<{_vector_type(points)}>"
     in_blocks = spread(points.select("cell", _block_no(block_size), "vec_id", "vector"), "cell", "block_no")
     blocks = map_groups(in_blocks, ["cell", "block_no"], _build_tree, schema)
-
-    one, other = (F.struct(f"{side}.cell", F.col(f"{side}_no").alias("block_no")) for side in "ab")
-    tiles = (
-        pairs.withColumn("a_no", _block_nos(F.col("a.size"), block_size))
-        .withColumn("b_no", _block_nos(F.col("b.size"), block_size))
-        .where(one <= other)
-        .select(F.array_distinct(F.array(one, other)).alias("tile"))
-    )
-    wanted = tiles.select(F.col("tile").cast("string"), F.size("tile").alias("n_blocks"), F.inline("tile"))
-    supplied = spread(blocks.hint("merge").join(wanted, ["cell", "block_no"]), "tile")
-    traverse = partial(_traverse_tile, min_cosine=min_cosine)
-    return map_groups(supplied, ["tile"], traverse, "vec_id long, matches long, root long")
+    supplied = spread(blocks.hint("merge").join(meetings, ["cell", "block_no"]), "panels")
+    traverse = partial(_traverse_panels, min_cosine=min_cosine)
+    return map_groups(supplied, ["panels"], traverse, "vec_id long, matches long, root long")
 
 
 def _build_tree(block: pa.Table) -> Columns:
@@ -189,21 +213,19 @@ def _build_tree(block: pa.Table) -> Columns:
     return cell[:1], block_no[:1], *(pa.ListArray.from_arrays([0, len(ids)], part) for part in (ids, levels, vectors))
 
 
-def _traverse_tile(blocks: pa.Table, min_cosine: float) -> Columns:
-    """For each point that has matches in the other block: how many, and one point of the group they connect it to."""
-    if len(blocks) < blocks["n_blocks"][0].as_py():
-        return [], [], []
-    blocks = blocks.sort_by([("cell", "ascending"), ("block_no", "ascending")])
+def _traverse_panels(blocks: pa.Table, min_cosine: float) -> Columns:
+    """For each point that has matches in the blocks it meets: how many, and one point of the group they lead to."""
     trees, ids = list(_trees(blocks)), pc.list_flatten(blocks["ids"]).to_numpy()
-    shift = np.array([0, len(ids) - len(trees[-1].points)])[:, None, None]
+    firsts = np.cumsum([0, *(len(tree.points) for tree in trees)])
     steps, ties, forest = np.zeros(len(ids) + 1, int), np.zeros(len(ids) + 1, int), Forest(len(ids))
-    for ranges in linked_ranges(trees[0], trees[-1], min_cosine):
-        starts, ends = (ranges + shift).swapaxes(0, 1)
-        forest.link(*starts)
-        # A block that meets itself sees every pair from both sides already.
-        for side in range(len(trees)):
-            _add_to_ranges(steps, starts[side], ends[side], ends[1 - side] - starts[1 - side])
-        _add_to_ranges(ties, starts.ravel() + 1, ends.ravel(), 1)
+    for one, other in _meeting_rows(blocks):
+        for ranges in linked_ranges(trees[one], trees[other], min_cosine):
+            starts, ends = (ranges + firsts[[one, other], None, None]).swapaxes(0, 1)
+            forest.link(*starts)
+            # A block that meets itself sees every pair from both sides already.
+            for side in range(1 if one == other else 2):
+                _add_to_ranges(steps, starts[side], ends[side], ends[1 - side] - starts[1 - side])
+            _add_to_ranges(ties, starts.ravel() + 1, ends.ravel(), 1)
     tied_to_previous = np.flatnonzero(np.cumsum(ties))
     forest.link(tied_to_previous, tied_to_previous - 1)
     matches = np.cumsum(steps)
@@ -211,6 +233,13 @@ def _traverse_tile(blocks: pa.Table, min_cosine: float) -> Columns:
     return ids[found], matches[found], ids[forest.roots[found]]
 
 
+def _meeting_rows(blocks: pa.Table) -> Iterator[tuple[int, int]]:
+    """The row numbers of each two blocks that meet. A block to which no point was dealt has no row."""
+    rows = {block_id: row for row, block_id in enumerate(blocks["block_id"].to_pylist())}
+    for row, partners in enumerate(blocks["partners"].to_pylist()):
+        yield from ((row, rows[partner]) for partner in partners if partner in rows)
+
+
 def _trees(blocks: pa.Table) -> Iterator[Tree]:
     for vectors, levels in zip(blocks["vectors"], blocks["levels"], strict=True):
         yield Tree(_unit_vectors(vectors.values), levels.values.to_numpy())

@@ -1,10 +1,13 @@
 import math
+from collections import Counter
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pytest
 
+from basketry.llm import embedding_dedup as module
 from basketry.llm.cover_tree import Tree, arrange, chord, linked_ranges
-from basketry.llm.embedding_dedup import _upper_levels, embedding_groups
+from basketry.llm.embedding_dedup import _deal_panels, _meetings, _upper_levels, embedding_groups
 from basketry.llm.queries import embedding_dedup, read_table
 from basketry.session import local_frame
 from tests.llm.corpus import lowest_reachable
@@ -74,6 +77,17 @@ def test_a_crowd_of_near_copies_is_counted_without_being_opened(spark):
     assert pairs.where("is_whole AND a = b AND a.size = 150").count() == 1
 
 
+def test_each_two_blocks_meet_once_and_a_block_travels_once_per_panel(spark, monkeypatch):
+    monkeypatch.setattr(module, "_PANEL_COMPONENTS", 15 * 10 * 64)
+    monkeypatch.setattr(module, "_TASKS_PER_CORE", 0)
+    cells = local_frame(spark, [("64", 600)], "cell string, size long")
+    blocks = _deal_panels(cells, block_size=10)
+    meetings = _meetings(blocks, cells.selectExpr("struct(cell) AS a", "struct(cell) AS b")).collect()
+    met = sorted((row.block_id, partner) for row in meetings for partner in row.partners)
+    assert met == list(combinations_with_replacement(sorted(row.block_id for row in blocks.collect()), 2))
+    assert len(meetings) == 60 * 4 and max(Counter(row.panels for row in meetings).values()) == 30
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 0.0], [1.0, 0.0, 0.0]]
     rows = [*enumerate(odd + odd[:-1]), (20, [1e300, 0.0]), *[(21, [1e-300, 0.0])] * 2, (None, [1.0, 0.0])]
