@@ -4,8 +4,13 @@ Cut 64 bits into a ring of m segments. If two fingerprints differ in at most d b
 chain of l consecutive segments holds at most l * d / m of the differences. With m = 8 and d = 3, a chain's first two
 segments must be equal and only one of the next three may differ. That much of a chain makes bucket keys of 32 bits,
 where the pigeonhole principle alone gives 16. Within a bucket, the whole chain is checked before the full distance.
+
+Near copies crowd into the same buckets. A very crowded one is divided again, by *lanes* that take every eighth bit and
+so run across the segments. Three differences leave five lanes equal, and a key of five lanes leaves 12 bits free. Its
+bucket therefore holds at most 4,096 fingerprints, and a group of near copies costs linear work however large it is.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -13,7 +18,7 @@ from itertools import combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -61,6 +66,17 @@ class Ring:
             if all(spent <= self.budget(step + 1) for spent, step in enumerate(differing, 1))
         ]
 
+    @property
+    def lanes(self) -> int:
+        return 2 * self.max_distance + 2
+
+    def lane_masks(self) -> list[int]:
+        """The bits that must be equal, for each choice of lanes in which the differences may lie."""
+        return [
+            sum(1 << bit for bit in range(64) if bit % self.lanes not in differing)
+            for differing in combinations(range(self.lanes), self.max_distance)
+        ]
+
     def chain_checks(self) -> list[tuple[np.ndarray, int]]:
         """For the longest chain with each budget: its bits from every start, and that budget."""
         longest = {self.budget(length): length for length in range(1, self.segments)}
@@ -92,7 +108,8 @@ def link_fingerprints(prints: DataFrame, ring: Ring = Ring(), strip_size: int =
     """``doc_id, fingerprint, component_id``: the smallest id reachable by links of few enough differing bits.
 
     No link is missed. Equal fingerprints are searched once. A bucket of over ``strip_size`` different ones is cut into
-    strips, and each two strips meet in a task of their own.
+    strips, and each two strips meet in a task of their own. It is first divided by lanes if that takes fewer copies of
+    its fingerprints.
 
     Every row comes back, repeated rows too. A row without an id links nothing; it gets the component of the documents
     with its fingerprint, or null. An empty table gives no rows.
@@ -126,15 +143,18 @@ def _fingerprint(text: bytes, shingle_words: int) -> bytes:
 def _buckets(classes: DataFrame, ring: Ring, strip_size: int) -> DataFrame:
     """``bucket, start, fingerprint``. Buckets whose hashes collide merely share a task's attention."""
     keys = (
-        F.struct(
-            F.xxhash64(F.lit(number), F.col("fingerprint").bitwiseAND(mask - (mask >> 63 << 64))).alias("key"),
-            F.lit(start).cast("byte").alias("start"),
-        )
+        F.struct(_key(F.lit(number), mask).alias("key"), F.lit(start).cast("byte").alias("start"))
         for number, (start, mask) in enumerate(ring.key_masks())
     )
     keyed = classes.select("fingerprint", F.inline(F.array(*keys)))
-    sizes = keyed.groupBy("key").agg(F.ceil(F.count("*") / strip_size).alias("strips"))
-    crowded = materialize(sizes.where(F.col("strips") > 1))
+    crowded = _crowded(keyed, strip_size)
+    dense = crowded.where(F.col("strips") > math.comb(ring.lanes, ring.max_distance))
+    if not dense.isEmpty():
+        finer = (_key(F.xxhash64("key", F.lit(number)), mask) for number, mask in enumerate(ring.lane_masks()))
+        members = spread(keyed.join(dense, "key", "left_semi"), "fingerprint")
+        divided = members.withColumn("key", F.explode(F.array(*finer)))
+        keyed = keyed.join(dense, "key", "left_anti").unionByName(divided)
+        crowded = crowded.union(_crowded(divided, strip_size))
     strips = F.coalesce("strips", F.lit(1))
     own = F.pmod(F.xxhash64("fingerprint"), strips)
     tiled = keyed.join(crowded, "key", "left").withColumn("other", F.explode(F.sequence(F.lit(0), strips - 1)))
@@ -142,6 +162,17 @@ def _buckets(classes: DataFrame, ring: Ring, strip_size: int) -> DataFrame:
     return tiled.select(bucket.alias("bucket"), "start", "fingerprint")
 
 
+def _key(seed: Column, mask: int) -> Column:
+    """A hash of the fingerprint's bits under an unsigned mask."""
+    return F.xxhash64(seed, F.col("fingerprint").bitwiseAND(mask - (mask >> 63 << 64)))
+
+
+def _crowded(keyed: DataFrame, strip_size: int) -> DataFrame:
+    """``key, strips`` of the buckets that need more than one strip."""
+    sizes = keyed.groupBy("key").agg(F.ceil(F.count("*") / strip_size).alias("strips"))
+    return materialize(sizes.where(F.col("strips") > 1))
+
+
 def _link_buckets(batches: Iterator[pa.RecordBatch], ring: Ring) -> Iterator[Columns]:
     """A spanning forest of the links in sorted buckets. Each row meets the next, then the one after, and so on."""
     checks = ring.chain_checks()

@@ -6,7 +6,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from basketry.llm.queries import read_table, simhash_dedup
-from basketry.llm.simhash import Ring, link_fingerprints, near_duplicate_groups, with_fingerprints
+from basketry.llm.simhash import Ring, _buckets, link_fingerprints, near_duplicate_groups, with_fingerprints
 from basketry.session import local_frame
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, lowest_reachable, prose
@@ -52,7 +52,7 @@ def test_default_keys_have_32_bits():
     assert [mask.bit_count() for _, mask in Ring().key_masks()] == [32] * 24
 
 
-@pytest.mark.parametrize(("ring", "strip_size"), [(Ring(), 16), (Ring(5, 7, 3), 1024)])
+@pytest.mark.parametrize(("ring", "strip_size"), [(Ring(), 16), (Ring(5, 7, 3), 1024), (Ring(1, 4, 2), 4)])
 def test_chains_and_crowded_buckets_match_brute_force(spark, fragmented, ring, strip_size):
     chance = random.Random(0)
 
@@ -69,6 +69,30 @@ def test_chains_and_crowded_buckets_match_brute_force(spark, fragmented, ring, s
     assert dict(linked.drop("fingerprint").collect()) == components(prints, ring.max_distance)
 
 
+def test_lanes_cover_every_close_difference_and_leave_12_bits_free():
+    lanes = Ring().lane_masks()
+    for bits in combinations(range(64), 3):
+        difference = sum(1 << bit for bit in bits)
+        assert any(not difference & mask for mask in lanes)
+    assert {(key | mask).bit_count() for _, key in Ring().key_masks() for mask in lanes} == {64 - 12}
+
+
+def test_a_dense_bucket_is_divided_without_losing_a_link(spark, fragmented):
+    prints = dict(enumerate(random.Random(1).sample(range(2**20), 600)))
+    rows = local_frame(spark, prints.items(), "doc_id long, fingerprint long")
+    expected = components(prints)
+    assert 100 < len(set(expected.values())) < 500
+    assert dict(link_fingerprints(rows, strip_size=8).drop("fingerprint").collect()) == expected
+
+
+def test_copies_per_fingerprint_do_not_grow_with_a_dense_bucket(spark):
+    def copies(count: int) -> float:
+        prints = spark.range(count).selectExpr(f"pmod(xxhash64(id), {2**32}) AS fingerprint")
+        return _buckets(prints, Ring(), strip_size=64).count() / count
+
+    assert copies(8000) == copies(4000) == 23 + 56
+
+
 def test_repeated_rows_and_null_ids(spark):
     rows = [(3, "same"), (3, "same"), (2, "SAME "), (None, "same"), (None, "alone"), (5, None), (4, "")]
     result = near_duplicate_groups(documents(spark, [(*row, "x") for row in rows], "component_id string"))
