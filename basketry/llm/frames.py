@@ -1,5 +1,6 @@
 """How the operators run NumPy code in tasks, and how they put what they found back on the documents."""
 
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
@@ -32,12 +33,16 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 
 
 def attach(docs: DataFrame, findings: DataFrame) -> DataFrame:
-    """``docs`` with the other columns of ``findings``, which has at most one row per ``ROW_KEY``; null without one."""
-    added = findings.drop(*ROW_KEY).columns
+    """``docs`` with the other columns of ``findings``, which has at most one row per ``ROW_KEY``; null without one.
+
+    Texts are hashed ahead of the join, so they are shuffled only if the caller goes on to use them.
+    """
+    added, own_hash = findings.drop(*ROW_KEY).columns, f"hash_{uuid.uuid4().hex}"
+    hashed = docs.drop(*added).withColumn(own_hash, F.xxhash64(text_column()))
     same_id = F.col("doc.doc_id").eqNullSafe(F.col("found.doc_id"))
-    same_text = F.xxhash64(F.col("doc.text").cast("string")) == F.col("found.text_hash")
-    joined = docs.drop(*added).alias("doc").join(findings.alias("found"), same_id & same_text, "left")
-    return joined.select("doc.*", *added)
+    same_text = F.col(own_hash) == F.col("found.text_hash")
+    joined = hashed.alias("doc").join(findings.alias("found"), same_id & same_text, "left")
+    return joined.select("doc.*", *added).drop(own_hash)
 
 
 def with_text_columns(

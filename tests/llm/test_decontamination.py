@@ -84,6 +84,12 @@ def test_long_texts_repeated_rows_null_ids_and_clashing_columns(spark):
         assert [row.text[span.start : span.end] for span in row.overlaps] == [item] * row.contaminated
 
 
+def test_a_report_without_texts_does_not_shuffle_them(spark, fragmented, sample_dir, capsys):
+    decontamination(spark, sample_dir).explain("formatted")
+    shuffled = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert shuffled and not any("text#" in columns for columns in shuffled)
+
+
 def test_empty_tables(spark):
     rows = [(1, prose(0, 20))]
     assert mark_contaminated(documents(spark, []), local_frame(spark, rows, ITEMS)).collect() == []
