@@ -21,6 +21,17 @@ from basketry.operators.skew import join_dealt
 from basketry.sources.scratch import materialize
 
 _BLANKS = " \t\n\v\f\r"
+_PLACE = "doc_id long, text_hash long, line_no int"
+
+
+def sorted_lines(docs: DataFrame, min_length: int = 40) -> DataFrame:
+    """``key, doc_id, text_hash, line_no`` of the lines that are long enough, in sorted ranges of about equal size."""
+    hash_lines = partial(_hash_lines, min_length=min_length)
+    hashed = map_batches(keyed_texts(docs).dropna(), hash_lines, f"key binary, {_PLACE}")
+    # Stored, because choosing the ranges takes a pass of its own. The split lets a range end among a row's repeats.
+    lines = materialize(hashed.withColumn("split", F.spark_partition_id()))
+    order = [F.col("key"), F.desc("doc_id"), F.col("line_no")]
+    return lines.repartitionByRange(*order, "split").drop("split").sortWithinPartitions(*order)
 
 
 def keep_bitmaps(docs: DataFrame, min_length: int = 40, min_docs: int = 5) -> DataFrame:
@@ -33,14 +44,8 @@ def keep_bitmaps(docs: DataFrame, min_length: int = 40, min_docs: int = 5) -> Da
 
     Rows with the same id count as one document. Rows with a null id or text take no part and lose nothing.
     """
-    place = "doc_id long, text_hash long, line_no int"
-    hash_lines = partial(_hash_lines, min_length=min_length)
-    # Stored, because choosing the ranges takes a pass of its own.
-    lines = materialize(map_batches(keyed_texts(docs).dropna(), hash_lines, f"key binary, {place}"))
-    order = [F.col("key"), F.desc("doc_id"), F.col("line_no")]
-    ordered = lines.repartitionByRange(*order).sortWithinPartitions(*order)
-    judge = partial(_judge_runs, min_docs=min_docs)
-    judged = materialize(map_batches(ordered, judge, f"open_key binary, {place}, is_witness boolean"))
+    ordered, judge = sorted_lines(docs, min_length), partial(_judge_runs, min_docs=min_docs)
+    judged = materialize(map_batches(ordered, judge, f"open_key binary, {_PLACE}, is_witness boolean"))
 
     undecided, witnesses = judged.where(F.isnotnull("open_key")), judged.where("is_witness")
     holders = witnesses.select("open_key", "doc_id").distinct()

@@ -1,6 +1,8 @@
 import random
 
-from basketry.llm.line_dedup import apply_bitmaps, keep_bitmaps
+from pyspark.sql import functions as F
+
+from basketry.llm.line_dedup import apply_bitmaps, keep_bitmaps, sorted_lines
 from basketry.llm.queries import LINE_DEDUP_SQL, line_dedup
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose
@@ -41,6 +43,15 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
     )
 
 
+def test_a_much_repeated_row_spreads_over_the_ranges(spark, fragmented):
+    repeats = spark.range(0, 6000, numPartitions=10).select(F.lit(1).alias("doc_id"), F.lit(FOOTER).alias("text"))
+    docs = repeats.union(documents(spark, [(2, FOOTER)]))
+    sizes = [size for _, size in sorted_lines(docs).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 6001 and max(sizes) < 2000
+    assert keep_bitmaps(docs, min_docs=3).collect() == []
+    assert keep_bitmaps(docs, min_docs=2).drop("text_hash").collect() == [(1, [0, 1])]
+
+
 def test_a_very_long_document(spark):
     docs = documents(spark, [(1, "\n".join(f"{number}\n{FOOTER}" for number in range(100_000))), (2, FOOTER)])
     row = apply_bitmaps(docs, keep_bitmaps(docs, min_docs=2)).where("doc_id = 1").first()
