@@ -90,7 +90,9 @@ def overlap_spans(docs: DataFrame, benchmark: DataFrame, matching: Matching = Ma
     allowed = F.when(F.size("words") == matching.window, matching.substitutions).otherwise(0)
     closest = F.min(F.struct(differing.alias("substitutions"), "item_id")).alias("closest")
     verified = hits.where(differing <= allowed).groupBy("words").agg(closest)
-    return _merge_windows(join_dealt(candidates.drop("seeds"), verified, "words", "doc_id"))
+    overlapping = join_dealt(candidates.drop("seeds"), verified, "words", "doc_id")
+    # Merging takes a task per text, which the windows of a much repeated row would otherwise swamp.
+    return _merge_windows(overlapping.drop("words").distinct())
 
 
 def mark_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:

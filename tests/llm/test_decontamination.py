@@ -84,6 +84,13 @@ def test_long_texts_repeated_rows_null_ids_and_clashing_columns(spark):
         assert [row.text[span.start : span.end] for span in row.overlaps] == [item] * row.contaminated
 
 
+def test_the_windows_of_a_much_repeated_row_are_merged_once(spark, monkeypatch):
+    item = prose("item", 15)
+    monkeypatch.setattr(module, "_merge_windows", lambda windows: windows)
+    windows = overlap_spans(documents(spark, [(1, item)] * 500), local_frame(spark, [(1, item)], ITEMS))
+    assert windows.count() == 15 - Matching().window + 1
+
+
 def test_a_report_without_texts_does_not_shuffle_them(spark, fragmented, sample_dir, capsys):
     decontamination(spark, sample_dir).explain("formatted")
     shuffled = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
