@@ -25,7 +25,7 @@ PATTERNS = [
 
 def known_shapes(text: str | None) -> list[tuple[str, int, int]]:
     found = (
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, least in PATTERNS
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -50,6 +50,12 @@ def test_query_matches_plain_patterns(spark, larger_sample_dir):
         assert re.findall(r"(?:assign|access|hex):\d+:\d+", row.spans) == listed
 
 
+def test_an_assignment_is_reported_from_its_name_on(spark, tmp_path):
+    documents(spark, [(1, f'😀 Token = "{"0f" * 12}" secret=short')]).write.parquet(f"{tmp_path}/documents.parquet")
+    digest = hashlib.sha256(b"assign:2:35,hex:11:35").hexdigest()
+    assert [row[:5] for row in secret_scan(spark, str(tmp_path)).collect()] == [(1, 1, 0, 1, digest)]
+
+
 def test_known_shapes_in_odd_and_very_long_texts(spark):
     chance = random.Random(0)
     parts = [*"=:'\" \n😀é.", "token", "PassWord", "api_key", "apikey=", "ſecret="]
@@ -110,5 +116,5 @@ def test_running_totals(spark, size):
 
 
 def test_repeated_rows_null_ids_and_an_empty_table(spark):
-    assert scan_secrets(documents(spark, [(None, "token=abcdef")] * 2)).collect() == [(None, [("assign", 6, 12)])] * 2
+    assert scan_secrets(documents(spark, [(None, "token=abcdef")] * 2)).collect() == [(None, [("assign", 0, 12)])] * 2
     assert scan_secrets(documents(spark, [])).collect() == []
