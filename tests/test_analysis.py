@@ -144,6 +144,23 @@ def test_similar_customers_with_copies_borderline_pairs_and_huge_ranges(spark, m
     assert len(missed) <= 3 and all(pair[3] == 0.5 for pair in missed)
 
 
+@pytest.mark.parametrize("crowd", [300, 3000])
+def test_customers_who_share_only_best_sellers_are_not_compared_product_by_product(spark, monkeypatch, crowd):
+    compared, compare = [], similarity._compare
+
+    def counting(candidates, *others):
+        compared.append(candidates.count())
+        return compare(candidates, *others)
+
+    monkeypatch.setattr(similarity, "_compare", counting)
+    bought = [(user, product) for user in range(crowd) for product in (*range(-5, 0), *range(9 * user, 9 * user + 9))]
+    bought += [(-1, product) for product in range(-5, 7)]
+    rows = similarity.similar_customers(local_frame(spark, bought, "user_id bigint, product_id bigint")).collect()
+
+    assert rows == [(-1, 0, 12, 12 / 14)]
+    assert sum(compared) < crowd
+
+
 @pytest.mark.parametrize("sets", [0, 10**4, 10**9])
 def test_banding_keeps_the_miss_rate_at_any_size(sets):
     bands, hashes = similarity.banding(sets, threshold=0.5, miss_rate=0.005)
