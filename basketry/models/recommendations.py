@@ -11,7 +11,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketry.models.factors import factorize, transformed, vector_sum
+from basketry.models.factors import factorize, transformed
+from basketry.models.links import vector_sum
 from basketry.operators.ordering import scan_in_order
 from basketry.sources.scratch import materialize, materialize_steps
 

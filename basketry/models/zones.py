@@ -10,7 +10,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketry.models.factors import weigh_members
+from basketry.models.links import Links, link_items
 from basketry.operators.baskets import basket_members
 from basketry.operators.ordering import top_rows
 from basketry.operators.skew import join_lookup
@@ -40,8 +40,9 @@ def shelf_zones(
     """
 
     def settle() -> DataFrame:
-        members = weigh_members(basket_members(lines))
-        return _settle(members, _first_zones(members, products, max_zones), max_zones, min_size, resolution, tolerance)
+        links = link_items(basket_members(lines), max_zones)
+        homes = materialize(_first_zones(links.items, products, max_zones))
+        return _settle(links, homes, max_zones, min_size, resolution, tolerance)
 
     everything = materialize(products.join(materialize_steps(lines.sparkSession, settle), "product_id", "full"))
     placed_by = F.when(F.col("strength").isNotNull(), "baskets").when(F.col("aisle_zone").isNotNull(), "aisle")
@@ -59,10 +60,10 @@ def shelf_zones(
     )
 
 
-def _first_zones(members: DataFrame, products: DataFrame, zones: int) -> DataFrame:
+def _first_zones(linked: DataFrame, products: DataFrame, zones: int) -> DataFrame:
     """``item, zone``: the largest departments get a zone each, and all other products are dealt out at random."""
     listed = products.select(F.col("product_id").alias("item"), "department_id")
-    items = materialize(members.select("item").distinct().join(listed, "item", "left"))
+    items = materialize(linked.select("item").join(listed, "item", "left"))
     sizes = items.dropna().groupBy("department_id").count()
     largest = top_rows(sizes, [F.desc("count"), "department_id"], zones)
     zone = F.coalesce(F.col("rank_no") - 1, F.pmod(F.hash("item"), F.lit(zones)))
@@ -70,12 +71,12 @@ def _first_zones(members: DataFrame, products: DataFrame, zones: int) -> DataFra
 
 
 def _settle(
-    members: DataFrame, homes: DataFrame, zones: int, min_size: float, resolution: float, tolerance: float
+    links: Links, homes: DataFrame, zones: int, min_size: float, resolution: float, tolerance: float
 ) -> DataFrame:
     """``product_id, zone, strength, inside_share``. Only a row per zone is collected."""
     inside, open_zones, reached = F.get("pulls", F.col("zone")), set(range(zones)), []
     for sweep in count():
-        state = materialize(_with_pulls(members, homes, zones))
+        state = materialize(_with_pulls(links, homes, zones))
         sums = state.groupBy("zone").agg(F.count("*"), F.sum("strength"), F.sum(inside)).collect()
         sizes, whole = {zone: size for zone, size, *_ in sums}, sum(row[2] for row in sums)
         shares = {zone: strength / whole for zone, _, strength, _ in sums}
@@ -92,13 +93,11 @@ def _settle(
         homes = state.select("item", moved.alias("zone"))
 
 
-def _with_pulls(members: DataFrame, homes: DataFrame, zones: int) -> DataFrame:
+def _with_pulls(links: Links, homes: DataFrame, zones: int) -> DataFrame:
     """``item, zone, strength, pulls``: a product's whole link weight, and its link weight into each zone."""
-    tallies = F.array(*(F.count_if(F.col("zone") == zone) for zone in range(zones)))
-    baskets = members.join(homes, "item").groupBy("group").agg(tallies.cast("array<int>").alias("tallies"))
-    sums = F.array(*(F.sum(F.col("weight") * F.get("tallies", zone)) for zone in range(zones))).alias("sums")
-    measures = F.count("*").alias("strength"), F.sum("weight").alias("own"), sums
-    items = join_lookup(members, baskets, "group").groupBy("item").agg(*measures).join(homes, "item")
+    marks = F.array(*(F.col("zone") == zone for zone in range(zones))).cast("array<double>")
+    sums = links.sums(homes.select("item", marks.alias("vector")))
+    items = sums.join(links.items, "item").join(homes, "item").withColumnRenamed("groups", "strength")
 
     def pull(total: Column, zone: Column) -> Column:
         # Rounded, so that ties do not depend on the order of addition.
