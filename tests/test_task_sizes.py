@@ -9,6 +9,7 @@ from basketry.sources.files import FileSystem
 PARTITIONS = 13
 QUERIES = [
     "replenishment_due",
+    "category_hourly_performance",
 ]
 
 
