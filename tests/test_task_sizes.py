@@ -11,6 +11,7 @@ QUERIES = [
     "replenishment_due",
     "category_hourly_performance",
     "next_basket_prediction",
+    "reorder_model",
 ]
 
 
