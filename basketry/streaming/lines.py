@@ -34,19 +34,21 @@ def stream_silver_lines(prior: DataFrame, train: DataFrame, store: Store, every:
 def stream_first_deliveries(lines: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep ``first_deliveries``: per order and product, the line that was loaded first, whenever it arrives.
 
-    Spark's state store holds the first line of each key, so a micro-batch reads nothing of the stored table.
+    Nearly every line has a key of its own and none may be forgotten, so a state store would be a second copy of the
+    table, by default on the executors' heaps. Instead, a micro-batch looks up its keys in the stored table.
     """
     key = ["order_id", "product_id"]
     values = ["add_to_cart_order", "reordered"]
     deliveries = lines.dropna(subset=key).select(*key, *values, F.col(LOADED_AT).alias("first_loaded_at"))
     nulls_last = (column for name in values for column in (F.col(name).isNull().alias(f"no_{name}"), F.col(name)))
     precedence = F.struct("first_loaded_at", *nulls_last)
-    firsts = deliveries.groupBy(*key).agg(F.min(precedence).alias("first"))
 
-    def step(_: Store, batch: Batch, changed: DataFrame) -> None:
-        batch.upsert("first_deliveries", changed.select(*key, "first.*").select(*deliveries.columns), key)
+    def step(store: Store, batch: Batch, arrived: DataFrame) -> None:
+        known = store.read("first_deliveries", arrived.schema, matching=arrived.select(*key))
+        firsts = arrived.unionByName(known).groupBy(*key).agg(F.min(precedence).alias("first"))
+        batch.upsert("first_deliveries", firsts.select(*key, "first.*").select(*arrived.columns), key)
 
-    return start_stream(firsts, store, step, every, output_mode="update")
+    return start_stream(deliveries, store, step, every)
 
 
 def stream_order_items(

@@ -19,7 +19,9 @@ from basketry.queries import all_queries, plain_sql, streams
 from basketry.schemas import LOADED_AT
 from basketry.session import local_frame
 from basketry.sources.store import Store
+from basketry.sources.tables import TableFolder
 from basketry.streaming import runner
+from basketry.streaming.lines import stream_first_deliveries
 from tests.awkward_data import day
 from tests.comparison import assert_matches_sql, assert_same_rows
 
@@ -167,6 +169,15 @@ def test_stream_with_late_files_and_a_redelivered_batch(spark, store, awkward_di
     assert_matches_sql(result, awkward_dir, plain_sql(query.__name__))
 
 
+def test_first_deliveries_are_not_held_a_second_time_in_a_state_store(spark, store, awkward_dir):
+    lines = TableFolder(spark, awkward_dir, streaming=True).typed_table("order_products")
+    stream = stream_first_deliveries(lines, store)
+    stream.awaitTermination()
+
+    assert stream.recentProgress and not any(progress.stateOperators for progress in stream.recentProgress)
+    assert_matches_sql(store.read("first_deliveries"), awkward_dir, plain_sql("stream_line_dedup"))
+
+
 def backdate(path: Path, by: timedelta) -> None:
     modified = path.stat().st_mtime - by.total_seconds()
     os.utime(path, (modified, modified))
