@@ -13,6 +13,7 @@ QUERIES = [
     "next_basket_prediction",
     "reorder_model",
     "item_deep_dive",
+    "product_repurchase_interval",
 ]
 
 
