@@ -15,6 +15,7 @@ QUERIES = [
     "item_deep_dive",
     "product_repurchase_interval",
     "related_items",
+    "basket_repeat_overlap",
 ]
 
 
