@@ -17,6 +17,7 @@ QUERIES = [
     "related_items",
     "basket_repeat_overlap",
     "next_order_rules",
+    "product_substitutes",
 ]
 
 
