@@ -18,6 +18,7 @@ QUERIES = [
     "basket_repeat_overlap",
     "next_order_rules",
     "product_substitutes",
+    "user_product_history",
 ]
 
 
