@@ -19,6 +19,7 @@ QUERIES = [
     "next_order_rules",
     "product_substitutes",
     "user_product_history",
+    "customer_360",
 ]
 
 
