@@ -20,6 +20,7 @@ QUERIES = [
     "product_substitutes",
     "user_product_history",
     "customer_360",
+    "product_retention",
 ]
 
 
