@@ -21,6 +21,7 @@ QUERIES = [
     "user_product_history",
     "customer_360",
     "product_retention",
+    "cart_position_audit",
 ]
 
 
