@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.models.factors import factorize, transformed
-from basketry.models.links import vector_sum
+from basketry.models.links import MAX_BROADCAST_VALUES, vector_sum
 from basketry.operators.ordering import scan_in_order
 from basketry.sources.scratch import materialize, materialize_steps
 
@@ -31,10 +31,14 @@ def recommend_products(history: DataFrame, k: int = 10, dimensions: int = 24, to
     """
 
     def recommend() -> DataFrame:
-        bought = materialize(history.select("user_id", "product_id").dropna().distinct())
+        # With a customer's purchases side by side, a task shuffles one taste for them instead of a vector for each.
+        bought = materialize(history.select("user_id", "product_id").dropna().distinct().hint("rebalance", "user_id"))
         products = _product_factors(bought, dimensions, tolerance)
         taste = F.array_append(vector_sum(dimensions, F.lit(1.0)), 1.0).alias("taste")
-        tastes = bought.join(products, "product_id").groupBy("user_id").agg(taste)
+        vectors = products.select("product_id", "vector")
+        if vectors.count() * dimensions <= MAX_BROADCAST_VALUES:
+            vectors = F.broadcast(vectors)
+        tastes = materialize(bought.join(vectors, "product_id").groupBy("user_id").agg(taste))
         users = tastes.withColumn("best", F.array().cast("array<struct<loss: double, product_id: bigint>>"))
         for number in count():
             block = products.where(F.col("block") == number)
