@@ -23,6 +23,7 @@ QUERIES = [
     "product_retention",
     "cart_position_audit",
     "approx_heavy_pairs",
+    "basket_size_distribution",
 ]
 
 
