@@ -24,6 +24,7 @@ QUERIES = [
     "cart_position_audit",
     "approx_heavy_pairs",
     "basket_size_distribution",
+    "lapse_model",
 ]
 
 
