@@ -16,10 +16,11 @@ from basketry.llm.frames import utf8
 
 ID_TYPE = np.dtype("<u4")
 
-# Larger slices repeat more of their words.
-ENCODING_SLICE_BYTES = 2**22
+# Larger slices repeat more of their words, but their arrays take about ten times their size.
+ENCODING_SLICE_BYTES = 2**21
 
-_MAX_KNOWN_BYTES = 2**26
+# Adding words copies the known ones, so for a moment a worker holds twice this much.
+_MAX_KNOWN_BYTES = 2**24
 _WORDS_PER_CALL = 128
 _SEPARATOR = " quartz"
 
@@ -52,6 +53,8 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text; none for a null."""
+        # Arrow's allocator would keep every outgrown copy of the known words.
+        pa.default_memory_pool().release_unused()
         raw = utf8(texts)
         data, bounds = np.frombuffer(b"".join(raw), np.uint8), np.cumsum([0, *map(len, raw)])
         is_cut = np.zeros(len(data) + 1, bool)

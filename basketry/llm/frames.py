@@ -66,7 +66,13 @@ def map_batches(
 ) -> DataFrame:
     """Run ``compute`` on the batches of each partition. It yields lists of columns in the order of ``schema``."""
     struct, arrow = _prepare(rows, schema)
-    return rows.mapInArrow(lambda batches: (_batch(columns, arrow) for columns in compute(batches)), struct)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (_batch(columns, arrow) for columns in compute(batches))
+        # A worker outlives its task, and what it keeps is missing from the executor in later steps.
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(run, struct)
 
 
 def map_groups(rows: DataFrame, key: Sequence[str], compute: Callable[[pa.Table], Columns], schema: str) -> DataFrame:

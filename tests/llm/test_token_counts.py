@@ -40,6 +40,15 @@ def test_encoding_stays_right_when_known_words_are_forgotten(monkeypatch, encode
         assert both_ways("word_bpe_49k.json")[0].encode(pa.array([text]))[0].tolist() == encode(text)
 
 
+def test_known_words_take_little_memory_however_large_the_vocabulary(monkeypatch):
+    encoder = encoding.Encoder(Path(tokenizer_file()).read_text(encoding="utf-8"))
+    monkeypatch.setattr(encoder, "_tokenize", lambda words: [bytes(400)] * len(words))
+    before = pa.total_allocated_bytes()
+    for batch in range(25):
+        encoder.encode(pa.array([" ".join(f"w{batch}x{number}" for number in range(4000))]))
+        assert pa.total_allocated_bytes() - before < 24 * 2**20
+
+
 def test_a_tokenizer_that_looks_across_words_is_refused():
     definition = json.loads(Path(tokenizer_file()).read_text(encoding="utf-8"))
     definition["pre_tokenizer"] = definition["pre_tokenizer"]["pretokenizers"][1]
