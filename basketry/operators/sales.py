@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions import labels
 from basketry.functions.measures import line_counts, reorder_rate, share, summed_line_counts, total
+from basketry.operators.skew import spread
 from basketry.operators.star import GAP, dim_order_category, dim_users, with_categories
 
 
@@ -94,8 +95,9 @@ def category_reorder_rate(items: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 def category_hourly_performance(items: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Orders, lines and reorder rate by department, aisle and hour of the day."""
+    labelled = with_categories(items.where(F.col("time_slot_id").isNotNull()), catalogue)
     cells = (
-        with_categories(items.where(F.col("time_slot_id").isNotNull()), catalogue)
+        spread(labelled, "order_id", "department", "aisle")
         .groupBy("department", "aisle", "order_hour_of_day")
         .agg(F.count_distinct("order_id").alias("order_count"), *line_counts())
     )
