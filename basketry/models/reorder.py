@@ -11,7 +11,7 @@ from basketry.functions.labels import PRIOR, TEST, TRAIN
 from basketry.models.classifier import Classifier, fit_classifier, is_held_out
 from basketry.operators.ordering import scan_in_order
 from basketry.operators.sequences import purchases
-from basketry.operators.skew import join_lookup, join_many
+from basketry.operators.skew import join_lookup, join_many, spread
 from basketry.sources.scratch import materialize
 
 FEATURES = (
@@ -99,7 +99,8 @@ def _purchase_histories(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Per customer and product: in how many and which prior orders it was, and whether it is in a train order."""
     is_prior, is_train = F.col("order_category_id") == PRIOR, F.col("order_category_id") == TRAIN
     prior_number = F.when(is_prior, F.col("order_number"))
-    held = purchases(lines).join(orders.where(is_prior | is_train), "order_id").distinct()
+    bought = purchases(lines).join(orders.where(is_prior | is_train), "order_id")
+    held = spread(bought, "user_id", "product_id").distinct()
     return held.groupBy("user_id", "product_id").agg(
         F.count_if(is_prior).alias("times"),
         F.min(prior_number).alias("first_number"),
