@@ -43,7 +43,9 @@ def reorder_candidates(orders: DataFrame, lines: DataFrame) -> DataFrame:
     products = bought.groupBy("product_id").agg(
         repeat_rate.alias("product_repeat_rate"), F.log1p(F.count_if(times > 0)).alias("log_product_buyers")
     )
-    habits = bought.groupBy("user_id").agg(
+    # Even a shared guest account has only one row per product here.
+    by_user = spread(bought, "user_id")
+    habits = by_user.groupBy("user_id").agg(
         repeat_rate.alias("user_repeat_rate"),
         F.count_if(times > 0).alias("user_examples"),
         F.bool_or("in_train").alias("labelled"),

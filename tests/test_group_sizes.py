@@ -15,6 +15,7 @@ LINES, ORDERS, PRODUCTS = 24_000, 1200, 60
 QUERIES = [
     "category_hourly_performance",
     "next_basket_prediction",
+    "reorder_model",
 ]
 
 
