@@ -8,7 +8,7 @@ from basketry.functions.measures import line_counts, reorder_rate
 from basketry.operators.baskets import top_companions
 from basketry.operators.ordering import MAX_WINDOW_ROWS, scan_in_order, top_rows
 from basketry.operators.sequences import basket_sequence, basket_steps, dated_orders, follow_products, purchases
-from basketry.operators.skew import join_many
+from basketry.operators.skew import join_many, spread
 from basketry.operators.star import dim_users, with_categories
 from basketry.sources.scratch import materialize
 
@@ -78,7 +78,7 @@ def item_deep_dive(items: DataFrame, pairs: DataFrame, products: DataFrame) -> D
     position = F.col("add_to_cart_order")
     # Two steps, because an order has one customer: two distinct counts at once would shuffle every line three times.
     per_order = (
-        items.where(F.col("product_id").isNotNull())
+        spread(items.where(F.col("product_id").isNotNull()), "product_id", "user_id")
         .groupBy("product_id", "user_id", "order_id")
         .agg(*line_counts(), F.sum(position).alias("positions"), F.count(position).alias("placed"))
     )

@@ -16,6 +16,7 @@ QUERIES = [
     "category_hourly_performance",
     "next_basket_prediction",
     "reorder_model",
+    "item_deep_dive",
 ]
 
 
