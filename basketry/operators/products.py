@@ -111,7 +111,8 @@ def product_repurchase_interval(intervals: DataFrame) -> DataFrame:
     The median is read from a running count over a histogram, so a best seller's intervals are never held in memory.
     """
     intervals = materialize(intervals)
-    summary = intervals.groupBy("product_id").agg(
+    by_buyer = spread(intervals, "product_id", "user_id")
+    summary = by_buyer.groupBy("product_id").agg(
         F.count("*").alias("interval_count"),
         F.count_distinct("user_id").alias("repeat_buyers"),
         F.avg("days").alias("avg_days"),
