@@ -18,6 +18,7 @@ QUERIES = [
     "reorder_model",
     "item_deep_dive",
     "product_repurchase_interval",
+    "related_items",
 ]
 
 
