@@ -15,7 +15,7 @@ from basketry.operators.sequences import (
     order_sequence,
     purchases,
 )
-from basketry.operators.skew import join_lookup
+from basketry.operators.skew import join_lookup, spread
 from basketry.operators.star import GAP, dim_users
 from basketry.sources.scratch import materialize
 
@@ -133,7 +133,7 @@ def basket_repeat_overlap(orders: DataFrame, lines: DataFrame) -> DataFrame:
     sequence = basket_sequence(orders, lines)
     before, after = F.col("before"), F.col("after")
     changes = (
-        basket_steps(sequence, lines)
+        spread(basket_steps(sequence, lines), "order_id")
         .groupBy("order_id")
         .agg(
             F.count_if(before & after).cast("int").alias("kept"),
