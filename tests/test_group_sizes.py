@@ -20,6 +20,7 @@ QUERIES = [
     "product_repurchase_interval",
     "related_items",
     "basket_repeat_overlap",
+    "next_order_rules",
 ]
 
 
