@@ -1,6 +1,6 @@
 """How single products perform. ``items`` is the result of ``order_items``."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.labels import HIGH_FREQUENCY_ORDERS
@@ -132,11 +132,15 @@ def product_substitutes(orders: DataFrame, lines: DataFrame, products: DataFrame
     """The ``k`` products that most often replace each product: it leaves a basket as one from its aisle comes in."""
     steps = basket_steps(basket_sequence(orders, lines), lines)
     aisles = products.select("product_id", "aisle_id").dropna()
-    changed = materialize(steps.where(F.col("before") != F.col("after")).join(aisles, "product_id"))
+    visit = ["order_id", "aisle_id"]
+    moves = spread(steps.where(F.col("before") != F.col("after")).join(aisles, "product_id"), *visit)
+    # In most steps an aisle only loses or only gains products, which makes no swap.
+    loses, gains = (F.bool_or(side).over(Window.partitionBy(*visit)) for side in ("before", "after"))
+    changed = materialize(moves.withColumn("swapped", loses & gains).where("swapped").drop("swapped"))
     dropped = changed.where("before").select("order_id", "aisle_id", "user_id", "product_id")
     added = changed.where("after").select("order_id", "aisle_id", F.col("product_id").alias("substitute_id"))
     swaps = (
-        join_many(dropped, added, ["order_id", "aisle_id"])
+        spread(join_many(dropped, added, visit), "product_id", "substitute_id", "user_id")
         .groupBy("product_id", "substitute_id")
         .agg(F.count("*").alias("swap_count"), F.count_distinct("user_id").alias("user_count"))
     )
