@@ -114,12 +114,12 @@ def user_product_history(orders: DataFrame, lines: DataFrame, max_window_rows: i
     def summarise(bought: DataFrame) -> DataFrame:
         # During a streak, the number of baskets without the product stands still.
         streaks = bought.groupBy(*key, F.col("nth_order") - F.col("position")).agg(
-            F.count("*").alias("length"), F.min("nth_order").alias("first"), F.max("nth_order").alias("last")
+            F.count("*").alias("length"), F.max("nth_order").alias("last")
         )
         return streaks.groupBy(*key).agg(
             F.sum("length").alias("order_count"),
             (F.sum("length") / F.col("user_orders")).alias("order_share"),
-            F.min("first").alias("first_seen"),
+            F.min(F.col("last") - F.col("length") + 1).alias("first_seen"),
             F.max("last").alias("last_seen"),
             (F.col("user_orders") - F.max("last")).alias("orders_since"),
             F.max("length").alias("longest_streak"),
