@@ -23,8 +23,11 @@ def with_line_counts(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 def line_measures(items: DataFrame, *key: str) -> DataFrame:
     """Per ``key``: distinct ``products``, ``line_count``, ``reorder_rate`` and ``lines_per_order``, in one scan."""
-    sets = [[*key, "order_id"], [*key, "product_id"]]
-    groups = items.groupingSets(sets, *key, "order_id", "product_id").agg(*line_counts())
+    cell, none = [*key, "order_id", "product_id"], F.lit(None)
+    sets = F.array(F.struct("order_id", none.alias("product_id")), F.struct(none.alias("order_id"), "product_id"))
+    twice = items.select(*key, "reordered", F.inline(sets))
+    # Without a key, all lines of a best seller are one cell, so each task counts its own before the shuffle.
+    groups = (spread(twice, *cell) if key else twice).groupBy(*cell).agg(*line_counts())
     of_orders = {name: F.when(F.isnotnull("order_id"), F.col(name)) for name in ("line_count", "reordered_lines")}
     measures = F.count("product_id").alias("products"), F.avg("line_count").alias("lines_per_order")
     totals = groups.withColumns(of_orders).groupBy(*key).agg(*measures, *summed_line_counts())

@@ -23,6 +23,7 @@ QUERIES = [
     "next_order_rules",
     "product_substitutes",
     "user_product_history",
+    "customer_360",
 ]
 
 
