@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from basketry import schemas
+from basketry.dataset import open_dataset
 from basketry.plans.dashboards import FEATURED_PRODUCT
 from basketry.queries import all_queries
 from basketry.sources.tables import TYPED_TABLES
@@ -24,6 +25,7 @@ QUERIES = [
     "product_substitutes",
     "user_product_history",
     "customer_360",
+    "product_retention",
 ]
 
 
@@ -90,3 +92,8 @@ def test_no_task_groups_a_large_part_of_the_lines(generous_session, shop_dir, mo
     result = all_queries()[name](generous_session, shop_dir)
 
     assert 0 < max(map(groups_per_task, [*stored, result])) < LINES / 4
+
+
+def test_no_task_groups_a_large_part_of_the_headers(generous_session, shop_dir):
+    owners = open_dataset(generous_session, shop_dir).orders.select("order_id", "user_id")
+    assert 0 < groups_per_task(owners) < ORDERS / 4
