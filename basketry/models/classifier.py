@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -14,6 +15,9 @@ from basketry.sources.store import Store
 HOLDOUT_FOLDS = 5
 SCORE_BINS = 10_000
 
+# Stored features compress well, but a task of the fit reads its examples uncompressed in every iteration.
+EXAMPLES_PER_TASK = 2**19
+
 
 @dataclass(frozen=True)
 class Classifier:
@@ -49,6 +53,18 @@ def fit_classifier(examples: DataFrame, features: Sequence[str], max_user_weight
     customer's examples together to that weight. One neutral example of each label is added, so that a fit exists for
     any input.
     """
+    tasks = ceil(examples.count() / EXAMPLES_PER_TASK)
+    if tasks <= examples.rdd.getNumPartitions():
+        return _fit(examples, features, max_user_weight)
+    # The fit evaluates its input several times, and would shuffle it anew for each.
+    dealt = examples.repartition(tasks, *examples.columns).persist()
+    try:
+        return _fit(dealt, features, max_user_weight)
+    finally:
+        dealt.unpersist()
+
+
+def _fit(examples: DataFrame, features: Sequence[str], max_user_weight: int | None) -> Classifier:
     weight = F.least(F.lit(1.0), F.lit(max_user_weight) / F.col("user_examples"))
     rows = examples.select("label", weight.alias("weight"), F.array(*features).alias("features"))
     neutral = local_frame(examples.sparkSession, [(label, 1.0, [0.0] * len(features)) for label in (0, 1)], rows.schema)

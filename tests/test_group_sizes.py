@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from basketry import schemas
 from basketry.dataset import open_dataset
+from basketry.models import classifier
 from basketry.plans.dashboards import FEATURED_PRODUCT
 from basketry.queries import all_queries
 from basketry.sources.tables import TYPED_TABLES
@@ -100,3 +101,19 @@ def test_no_task_groups_a_large_part_of_the_lines(generous_session, shop_dir, mo
 def test_no_task_groups_a_large_part_of_the_headers(generous_session, shop_dir):
     owners = open_dataset(generous_session, shop_dir).orders.select("order_id", "user_id")
     assert 0 < groups_per_task(owners) < ORDERS / 4
+
+
+def test_more_examples_are_fitted_in_more_tasks_to_the_same_model(spark, monkeypatch):
+    columns = {"label": (F.col("id") % 10 < F.col("id") % 7).cast("int"), "hint": F.col("id") % 7 / 7}
+    examples = spark.range(2000, numPartitions=1).withColumns(columns | {"user_examples": F.lit(1)})
+    whole, fit, sizes = classifier.fit_classifier(examples, ["hint"]), classifier.LogisticRegression.fit, []
+
+    def measure(model, training):
+        sizes.extend(count for _, count in training.groupBy(F.spark_partition_id()).count().collect())
+        return fit(model, training)
+
+    monkeypatch.setattr(classifier, "EXAMPLES_PER_TASK", 500)
+    monkeypatch.setattr(classifier.LogisticRegression, "fit", measure)
+
+    assert classifier.fit_classifier(examples, ["hint"]).weights == pytest.approx(whole.weights)
+    assert sum(sizes) == 2002 and max(sizes) < 600
