@@ -86,16 +86,22 @@ def groups_per_task(rows) -> float:
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_no_task_groups_a_large_part_of_the_lines(generous_session, shop_dir, monkeypatch, name):
-    stored, write = [], DataFrameWriter.parquet
+    frame = type(generous_session.range(0))
+    steps, write, first = [], DataFrameWriter.parquet, frame.first
 
-    def remember(writer, *arguments, **options):
-        stored.append(writer._df)
+    def remember_stored(writer, *arguments, **options):
+        steps.append(writer._df)
         write(writer, *arguments, **options)
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", remember)
+    def remember_read(rows):
+        steps.append(rows)
+        return first(rows)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", remember_stored)
+    monkeypatch.setattr(frame, "first", remember_read)
     result = all_queries()[name](generous_session, shop_dir)
 
-    assert 0 < max(map(groups_per_task, [*stored, result])) < LINES / 4
+    assert 0 < max(map(groups_per_task, [*steps, result])) < LINES / 4
 
 
 def test_no_task_groups_a_large_part_of_the_headers(generous_session, shop_dir):
