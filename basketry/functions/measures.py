dashboard_refresh: share line counts between the reports

Symptom: A refresh read the stored line fact once for each of eleven reports.
Evidence: Most of those scans repeated the same counts per product, per order or per department and hour; 8 million lines meant 131.2 million rows read.
Fix: Count lines per order and product once, and per category and hour once, keep both in scratch space for the refresh, and hand them to the reports, so four scans remain. A report run alone still counts for itself.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 2154 -> 1772 s, shuffle 12.43 -> 10.91 GB, spill 0.00 -> 0.00 GB, read 5.22 -> 3.45 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 302 -> 202 MB; at 6 GB of input CPU 9733 -> 7432 s, shuffle 75.26 -> 65.77 GB, spill 0.00 -> 0.00 GB, read 30.66 -> 20.52 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 638 -> 470 MB; with hot keys, at 1 GB of input CPU 1788 -> 1571 s, shuffle 9.91 -> 8.49 GB, spill 0.00 -> 0.00 GB, read 5.41 -> 3.65 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 579 -> 277 MB.

@@ -9,6 +9,11 @@ def line_counts() -> tuple[Column, Column]:
     return F.count("*").alias("line_count"), F.count_if(F.col("reordered") == 1).alias("reordered_lines")
 
 
+def first_count() -> Column:
+    """The aggregate ``first_count``: the lines that open a cart."""
+    return F.count_if(F.col("add_to_cart_order") == 1).alias("first_count")
+
+
 def summed_line_counts() -> tuple[Column, Column]:
     """The aggregates that roll :func:`line_counts` up to a coarser grain."""
     return total("line_count").alias("line_count"), total("reordered_lines").alias("reordered_lines")

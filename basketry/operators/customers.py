@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from basketry.functions.labels import user_segment
 from basketry.functions.measures import cumulative_share, reorder_rate, share, summed_line_counts
 from basketry.operators.ordering import MAX_WINDOW_ROWS
-from basketry.operators.sales import line_measures, with_line_counts
+from basketry.operators.sales import LineTotals, line_measures, with_line_counts
 from basketry.operators.sequences import (
     basket_sequence,
     basket_steps,
@@ -20,9 +20,9 @@ from basketry.operators.star import GAP, dim_users
 from basketry.sources.scratch import materialize
 
 
-def customer_360(users: DataFrame, items: DataFrame) -> DataFrame:
+def customer_360(users: DataFrame, items: DataFrame, totals: LineTotals | None = None) -> DataFrame:
     """The customer dimension together with each customer's variety, volume, reorder rate and basket size."""
-    bought = line_measures(items, "user_id").withColumnRenamed("products", "distinct_products")
+    bought = line_measures(items, "user_id", totals=totals).withColumnRenamed("products", "distinct_products")
     return users.join(bought, "user_id", "left").fillna(0, ["distinct_products", "line_count"])
 
 
@@ -55,14 +55,14 @@ def churn_risk(orders: DataFrame, factor: float = 2.0) -> DataFrame:
     return users.withColumn("at_risk", F.col("latest_gap") > factor * F.col("earlier_avg_gap"))
 
 
-def customer_value_tiers(orders: DataFrame, lines: DataFrame) -> DataFrame:
+def customer_value_tiers(orders: DataFrame, lines: DataFrame, totals: LineTotals | None = None) -> DataFrame:
     """Every customer's rank and decile by lifetime order lines.
 
     Ranks come from a histogram of the line counts instead of a sort of all customers. n lines allow fewer than
     sqrt(2n) + 2 different counts, so the window over it stays small.
     """
     users = materialize(
-        with_line_counts(orders.where(F.col("user_id").isNotNull()), lines)
+        with_line_counts(orders.where(F.col("user_id").isNotNull()), lines, totals)
         .groupBy("user_id")
         .agg(*summed_line_counts())
         .select("user_id", "line_count")

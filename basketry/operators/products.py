@@ -1,12 +1,16 @@
-"""How single products perform. ``items`` is the result of ``order_items``."""
+"""How single products perform. ``items`` is the result of ``order_items``.
 
-from pyspark.sql import DataFrame, Window
+A report that is given ``totals``, the ``line_totals`` of its ``items``, does not read the lines again.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.labels import HIGH_FREQUENCY_ORDERS
-from basketry.functions.measures import line_counts, reorder_rate
+from basketry.functions.measures import first_count, line_counts, reorder_rate
 from basketry.operators.baskets import top_companions
 from basketry.operators.ordering import MAX_WINDOW_ROWS, scan_in_order, top_rows
+from basketry.operators.sales import LineTotals
 from basketry.operators.sequences import basket_sequence, basket_steps, dated_orders, follow_products, purchases
 from basketry.operators.skew import join_many, spread
 from basketry.operators.star import dim_users, with_categories
@@ -16,9 +20,9 @@ from basketry.sources.scratch import materialize
 ABC_PERCENTAGES = (80, 95)
 
 
-def best_sellers(items: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
+def best_sellers(items: DataFrame, products: DataFrame, k: int = 10, totals: LineTotals | None = None) -> DataFrame:
     """The ``k`` products with the most lines, and their share of all lines."""
-    sales = materialize(_sales(items))
+    sales = _sales(items, totals=totals) if totals else materialize(_sales(items))
     top = top_rows(sales, [F.desc("line_count"), "product_id"], k)
     line_share = F.col("line_count") / sales.agg(F.sum("line_count")).scalar()
     return _named(top, products).select(
@@ -37,13 +41,9 @@ def best_sellers_by_department(items: DataFrame, catalogue: DataFrame, k: int =
     )
 
 
-def first_in_cart(items: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
+def first_in_cart(items: DataFrame, products: DataFrame, k: int = 10, totals: LineTotals | None = None) -> DataFrame:
     """The ``k`` products that most often open a cart, which are the ones that bring customers to the shop."""
-    counts = (
-        items.where(F.col("product_id").isNotNull())
-        .groupBy("product_id")
-        .agg(F.count_if(F.col("add_to_cart_order") == 1).alias("first_count"), F.count("*").alias("line_count"))
-    )
+    counts = _sales(items, first_count(), totals=totals)
     top = top_rows(counts.where(F.col("first_count") > 0), [F.desc("first_count"), "product_id"], k)
     first_share = (F.col("first_count") / F.col("line_count")).alias("first_share")
     return _named(top, products).select(
@@ -51,9 +51,11 @@ def first_in_cart(items: DataFrame, products: DataFrame, k: int = 10) -> DataFra
     )
 
 
-def product_reorder_rate(items: DataFrame, products: DataFrame, min_lines: int = 10) -> DataFrame:
+def product_reorder_rate(
+    items: DataFrame, products: DataFrame, min_lines: int = 10, totals: LineTotals | None = None
+) -> DataFrame:
     """The reorder rate of each product with at least ``min_lines`` lines; below that, a rate says little."""
-    sales = _sales(items).where(F.col("line_count") >= min_lines)
+    sales = _sales(items, totals=totals).where(F.col("line_count") >= min_lines)
     return _named(sales, products).select("product_id", "product_name", "line_count", "reordered_lines", reorder_rate())
 
 
@@ -186,8 +188,9 @@ def gateway_products(orders: DataFrame, lines: DataFrame, products: DataFrame, m
     return _named(rates, products).select("product_id", "product_name", "customer_count", "loyal_rate", lift)
 
 
-def _sales(items: DataFrame) -> DataFrame:
-    return items.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(*line_counts())
+def _sales(items: DataFrame, *measures: Column, totals: LineTotals | None = None) -> DataFrame:
+    counts = totals.products if totals else items.groupBy("product_id").agg(*line_counts(), *measures)
+    return counts.where(F.col("product_id").isNotNull())
 
 
 def _named(rows: DataFrame, products: DataFrame) -> DataFrame:

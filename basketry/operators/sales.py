@@ -2,46 +2,71 @@
 
 ``orders`` is the result of ``current_orders``, ``items`` that of ``order_items`` and ``catalogue`` that of
 ``dim_products``. Shares are windows over finished summaries, which have a row per time slot or category.
+A report that is given ``totals``, the :func:`line_totals` of its ``items``, does not count the lines again.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions import labels
-from basketry.functions.measures import line_counts, reorder_rate, share, summed_line_counts, total
+from basketry.functions.measures import first_count, line_counts, reorder_rate, share, summed_line_counts, total
 from basketry.operators.skew import spread
 from basketry.operators.star import GAP, dim_order_category, dim_users, with_categories
+from basketry.sources.scratch import materialize
+
+
+class LineTotals(NamedTuple):
+    """The line counts of ``orders``, with ``user_id``, and of ``products``, null included, with ``first_count``."""
+
+    orders: DataFrame
+    products: DataFrame
+
 
+def line_totals(items: DataFrame) -> LineTotals:
+    """Count lines by order and by product in one scan, and store the counts for several reports to share."""
+    cells = materialize(_line_cells(items, [], first_count(), F.max("user_id").alias("user_id")))
+    orders = cells.where(F.isnotnull("order_id")).drop("product_id", "first_count")
+    # Stored apart, so that a report on products does not read a row per order.
+    return LineTotals(orders, materialize(cells.where(F.isnull("order_id")).drop("order_id", "user_id")))
 
-def with_line_counts(orders: DataFrame, lines: DataFrame) -> DataFrame:
+
+def with_line_counts(orders: DataFrame, lines: DataFrame, totals: LineTotals | None = None) -> DataFrame:
     """Add each order's ``line_count`` and ``reordered_lines``, null if it has no lines.
 
     Lines are counted before the join, so that order measures count once and an order of any size is a single row.
     """
-    return orders.join(lines.groupBy("order_id").agg(*line_counts()), "order_id", "left")
+    counts = totals.orders.drop("user_id") if totals else lines.groupBy("order_id").agg(*line_counts())
+    return orders.join(counts, "order_id", "left")
 
 
-def line_measures(items: DataFrame, *key: str) -> DataFrame:
-    """Per ``key``: distinct ``products``, ``line_count``, ``reorder_rate`` and ``lines_per_order``, in one scan."""
-    cell, none = [*key, "order_id", "product_id"], F.lit(None)
-    sets = F.array(F.struct("order_id", none.alias("product_id")), F.struct(none.alias("order_id"), "product_id"))
-    twice = items.select(*key, "reordered", F.inline(sets))
-    # Without a key, all lines of a best seller are one cell, so each task counts its own before the shuffle.
-    groups = (spread(twice, *cell) if key else twice).groupBy(*cell).agg(*line_counts())
+def line_measures(items: DataFrame, *key: str, totals: LineTotals | None = None) -> DataFrame:
+    """Per ``key``: distinct ``products``, ``line_count``, ``reorder_rate`` and ``lines_per_order``, in one scan.
+
+    With ``totals``, the key is none or ``user_id``, and only a customer's distinct products take a scan.
+    """
+    if totals:
+        cell = [*key, "product_id"]
+        sold = spread(items.select(*cell), *cell).distinct() if key else totals.products
+        groups = totals.orders.unionByName(sold, allowMissingColumns=True)
+    else:
+        groups = _line_cells(items, key)
     of_orders = {name: F.when(F.isnotnull("order_id"), F.col(name)) for name in ("line_count", "reordered_lines")}
     measures = F.count("product_id").alias("products"), F.avg("line_count").alias("lines_per_order")
-    totals = groups.withColumns(of_orders).groupBy(*key).agg(*measures, *summed_line_counts())
-    return totals.select(*key, "products", "line_count", reorder_rate(), "lines_per_order")
+    summed = groups.withColumns(of_orders).groupBy(*key).agg(*measures, *summed_line_counts())
+    return summed.select(*key, "products", "line_count", reorder_rate(), "lines_per_order")
 
 
-def executive_kpis(orders: DataFrame, items: DataFrame) -> DataFrame:
+def executive_kpis(orders: DataFrame, items: DataFrame, totals: LineTotals | None = None) -> DataFrame:
     """The headline figures in one row."""
     of_orders = orders.agg(
         F.count("*").alias("order_count"),
         F.count_distinct("user_id").alias("user_count"),
         F.avg(GAP).alias("avg_days_between_orders"),
     )
-    of_lines = line_measures(items).withColumnRenamed("products", "products_sold")
+    of_lines = line_measures(items, totals=totals).withColumnRenamed("products", "products_sold")
     columns = ["order_count", "user_count", *of_lines.columns, "avg_days_between_orders"]
     return of_orders.unionByName(of_lines, allowMissingColumns=True).agg(*(F.max(name).alias(name) for name in columns))
 
@@ -67,12 +92,17 @@ def weekend_vs_weekday(orders: DataFrame) -> DataFrame:
     return types.withColumn("orders_per_day", F.try_divide("order_count", "day_count"))
 
 
-def department_daypart(items: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Lines by department and time of day. A ``spike`` above 1 marks a time at which the department over-performs."""
+def department_daypart(items: DataFrame, catalogue: DataFrame, hourly: DataFrame | None = None) -> DataFrame:
+    """Lines by department and time of day. A ``spike`` above 1 marks a time at which the department over-performs.
+
+    Given ``hourly``, the :func:`category_hourly_performance` of the same lines, it adds that up instead.
+    """
+    if hourly is None:
+        timed = items.where(F.col("time_slot_id").isNotNull())
+        hourly = with_categories(timed, catalogue).withColumn("line_count", F.lit(1))
     cells = (
-        with_categories(items.where(F.col("time_slot_id").isNotNull()), catalogue)
-        .groupBy("department", labels.time_of_day(F.col("order_hour_of_day")).alias("time_of_day_name"))
-        .agg(F.count("*").alias("line_count"))
+        hourly.groupBy("department", labels.time_of_day(F.col("order_hour_of_day")).alias("time_of_day_name"))
+        .agg(total("line_count").alias("line_count"))
         .withColumn("department_share", share("line_count", "department"))
     )
     lines = F.sum("line_count")
@@ -80,18 +110,18 @@ def department_daypart(items: DataFrame, catalogue: DataFrame) -> DataFrame:
     return cells.withColumn("spike", F.col("department_share") / overall_share)
 
 
-def category_distribution(items: DataFrame, catalogue: DataFrame) -> DataFrame:
+def category_distribution(items: DataFrame, catalogue: DataFrame, totals: LineTotals | None = None) -> DataFrame:
     """Lines by department and aisle, as a share of all lines and of the department's."""
-    sales = _product_sales(items, catalogue)
+    sales = _product_sales(items, catalogue, totals)
     aisles = sales.groupBy("department", "aisle").agg(total("line_count").alias("line_count"))
     return aisles.withColumns(
         {"total_share": share("line_count"), "department_share": share("line_count", "department")}
     )
 
 
-def category_reorder_rate(items: DataFrame, catalogue: DataFrame) -> DataFrame:
+def category_reorder_rate(items: DataFrame, catalogue: DataFrame, totals: LineTotals | None = None) -> DataFrame:
     """Reorder rates by aisle, with a subtotal per department and a grand total, told apart by ``grain``."""
-    rolled_up = _product_sales(items, catalogue).rollup("department", "aisle").agg(*summed_line_counts())
+    rolled_up = _product_sales(items, catalogue, totals).rollup("department", "aisle").agg(*summed_line_counts())
     grain = F.when(F.col("department").isNull(), "total").when(F.col("aisle").isNull(), "department").otherwise("aisle")
     return rolled_up.select(grain.alias("grain"), "*", reorder_rate())
 
@@ -157,6 +187,15 @@ def dashboard_cube(orders: DataFrame, lines: DataFrame, catalogue: DataFrame) ->
     return cube.select("*", reorder_rate()).drop("reordered_lines")
 
 
-def _product_sales(items: DataFrame, catalogue: DataFrame) -> DataFrame:
+def _line_cells(items: DataFrame, key: Sequence[str], *measures: Column) -> DataFrame:
+    """Per ``key``, the line counts and ``measures`` of each ``order_id`` and each ``product_id``; the other is null."""
+    cell, none = [*key, "order_id", "product_id"], F.lit(None)
+    sets = F.array(F.struct("order_id", none.alias("product_id")), F.struct(none.alias("order_id"), "product_id"))
+    twice = items.select(*items.drop("order_id", "product_id").columns, F.inline(sets))
+    # Without a key, all lines of a best seller are one cell, so each task counts its own before the shuffle.
+    return (spread(twice, *cell) if key else twice).groupBy(*cell).agg(*line_counts(), *measures)
+
+
+def _product_sales(items: DataFrame, catalogue: DataFrame, totals: LineTotals | None) -> DataFrame:
     """Line counts per product with its labels. Counting first keeps the label strings out of the large shuffle."""
-    return with_categories(items.groupBy("product_id").agg(*line_counts()), catalogue)
+    return with_categories(totals.products if totals else items.groupBy("product_id").agg(*line_counts()), catalogue)

@@ -1,6 +1,8 @@
 """The report tables behind the executive, customer, product and basket dashboards."""
 
 from collections.abc import Callable
+from functools import cache
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,8 +10,8 @@ from pyspark.sql import functions as F
 from basketry.dataset import Star, StoredStar
 from basketry.operators import baskets, customers, products, sales
 from basketry.operators.quality import stack
-from basketry.session import map_concurrently
-from basketry.sources.scratch import scratch_scope
+from basketry.session import Result, map_concurrently
+from basketry.sources.scratch import materialize, scratch_scope
 from basketry.sources.store import Store
 
 FEATURED_PRODUCT = "Ombrelo Snack Bananas"
@@ -19,6 +21,15 @@ class ReportsFailed(RuntimeError):
     """Some reports could not be built. They keep their earlier tables, and the others have been replaced."""
 
 
+class _SharedStar(StoredStar):
+    """The stored star during one refresh. Counts that several reports need are stored for the first one that asks."""
+
+    def __init__(self, gold: Store):
+        super().__init__(gold)
+        self.totals = _once(lambda: sales.line_totals(self.items))
+        self.hourly = _once(lambda: materialize(sales.category_hourly_performance(self.items, self.catalogue)))
+
+
 def related_items(star: Star, product_name: str = FEATURED_PRODUCT) -> DataFrame:
     """The ten products most often bought together with one that is given by name."""
     product_id = baskets.find_product(star.products, product_name)
@@ -26,20 +37,22 @@ def related_items(star: Star, product_name: str = FEATURED_PRODUCT) -> DataFrame
 
 
 REPORTS: dict[str, Callable[[Star], DataFrame]] = {
-    "executive_kpis": lambda star: sales.executive_kpis(star.orders, star.items),
+    "executive_kpis": lambda star: sales.executive_kpis(star.orders, star.items, _totals(star)),
     "order_trend": lambda star: sales.order_trend(star.orders),
     "weekend_vs_weekday": lambda star: sales.weekend_vs_weekday(star.orders),
-    "department_daypart": lambda star: sales.department_daypart(star.items, star.catalogue),
-    "customer_360": lambda star: customers.customer_360(star.users, star.items),
+    "department_daypart": lambda star: sales.department_daypart(star.items, star.catalogue, _hourly(star)),
+    "customer_360": lambda star: customers.customer_360(star.users, star.items, _totals(star)),
     "segment_summary": lambda star: customers.segment_summary(star.orders),
     "churn_risk": lambda star: customers.churn_risk(star.orders),
-    "customer_value_tiers": lambda star: customers.customer_value_tiers(star.orders, star.lines),
-    "best_sellers": lambda star: products.best_sellers(star.items, star.products),
-    "first_in_cart": lambda star: products.first_in_cart(star.items, star.products),
-    "product_reorder_rate": lambda star: products.product_reorder_rate(star.items, star.products),
-    "category_distribution": lambda star: sales.category_distribution(star.items, star.catalogue),
-    "category_reorder_rate": lambda star: sales.category_reorder_rate(star.items, star.catalogue),
-    "category_hourly_performance": lambda star: sales.category_hourly_performance(star.items, star.catalogue),
+    "customer_value_tiers": lambda star: customers.customer_value_tiers(star.orders, star.lines, _totals(star)),
+    "best_sellers": lambda star: products.best_sellers(star.items, star.products, totals=_totals(star)),
+    "first_in_cart": lambda star: products.first_in_cart(star.items, star.products, totals=_totals(star)),
+    "product_reorder_rate": lambda star: products.product_reorder_rate(star.items, star.products, totals=_totals(star)),
+    "category_distribution": lambda star: sales.category_distribution(star.items, star.catalogue, _totals(star)),
+    "category_reorder_rate": lambda star: sales.category_reorder_rate(star.items, star.catalogue, _totals(star)),
+    "category_hourly_performance": lambda star: (
+        _hourly(star) or sales.category_hourly_performance(star.items, star.catalogue)
+    ),
     "item_deep_dive": lambda star: products.item_deep_dive(star.items, star.pairs, star.products),
     "related_items": related_items,
 }
@@ -47,7 +60,7 @@ REPORTS: dict[str, Callable[[Star], DataFrame]] = {
 
 def refresh_dashboards(gold: Store, reports: Store, featured_product: str = FEATURED_PRODUCT) -> None:
     """Replace all ``REPORTS`` from the stored gold tables alone. One that fails does not hold up the others."""
-    star, failures = StoredStar(gold), {}
+    star, failures = _SharedStar(gold), {}
     builders = REPORTS | {"related_items": lambda stored: related_items(stored, featured_product)}
     with scratch_scope(gold.spark), reports.batch() as batch:
 
@@ -80,3 +93,22 @@ def summarise_reports(reports: Store) -> DataFrame:
         return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
     return stack({name: summary(reports.read(name)) for name in REPORTS}, "report_name")
+
+
+def _totals(star: Star) -> sales.LineTotals | None:
+    return star.totals() if isinstance(star, _SharedStar) else None
+
+
+def _hourly(star: Star) -> DataFrame | None:
+    return star.hourly() if isinstance(star, _SharedStar) else None
+
+
+def _once(build: Callable[[], Result]) -> Callable[[], Result]:
+    """Let threads share one result of ``build``. If it raises, that caller gets the error and the next tries again."""
+    lock, cached = Lock(), cache(build)
+
+    def result() -> Result:
+        with lock:
+            return cached()
+
+    return result
