next_order_rules: shuffle baskets instead of single lines

Symptom: The rules shuffled 911 MB for 0.04 GB of input.
Evidence: Every line was doubled, once for each step of its order, and then shuffled three more times: by step and product (184 MB), by step (143 MB) and by step again (124 MB).
Fix: Collect each order's distinct products in the shuffle that joins it to the sequence, and send those lists to the pair count. Orders of over 512 lines stay in a row per product, and no broadcast is added.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1471 -> 1083 s, shuffle 10.48 -> 4.86 GB, spill 0.00 -> 0.00 GB, read 2.26 -> 3.86 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 201 -> 185 MB; at 6 GB of input CPU 7465 -> 4459 s, shuffle 63.02 -> 30.33 GB, spill 0.00 -> 0.00 GB, read 13.36 -> 22.69 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 604 -> 151 MB; with hot keys, at 1 GB of input CPU 1164 -> 1121 s, shuffle 7.41 -> 3.69 GB, spill 0.00 -> 0.00 GB, read 2.71 -> 4.43 GB, longest task 2 -> 5 s, peak JVM execution memory of a task 177 -> 214 MB.

@@ -119,19 +119,17 @@ def aisle_affinity(lines: DataFrame, products: DataFrame, more_than: int = PAIR_
 def next_order_rules(orders: DataFrame, lines: DataFrame, more_than: int = PAIR_THRESHOLD) -> DataFrame:
     """Rules 'who buys a buys b in their next order', with confidence and lift. a and b may be the same product."""
     sequence = basket_sequence(orders, lines)
-    # The rows of a step are stored side by side, so a task that reads them back meets far fewer steps than rows.
-    steps = spread(basket_steps(sequence, lines), "order_id").sortWithinPartitions("order_id", "before", "after")
-    sides = materialize(
-        steps.select(
-            F.col("order_id").alias("group"),
-            F.when(F.col("before"), F.col("product_id")).alias("a"),
-            F.when(F.col("after"), F.col("product_id")).alias("b"),
-        )
-    )
+    steps = basket_steps(sequence, lines, as_lists=True)
+    sides = materialize(steps.select("order_id", "before", "after").toDF("group", "a", "b"))
+
+    def steps_with(side: str) -> DataFrame:
+        held = sides.select(F.explode(side).alias(side))
+        return materialize(held.groupBy(side).agg(F.count("*").alias(f"groups_{side}")))
+
     return (
         count_links(sides, more_than)
-        .join(materialize(sides.groupBy("a").agg(F.count("*").alias("groups_a"))), "a")
-        .join(materialize(sides.groupBy("b").agg(F.count("*").alias("groups_b"))), "b")
+        .join(steps_with("a"), "a")
+        .join(steps_with("b"), "b")
         .withColumn("groups", sequence.agg(F.count("previous_order_id")).scalar())
         .select("a", "b", "shared", _confidence(), _lift())
         .toDF("product_id", "next_product_id", "step_count", "confidence", "lift")

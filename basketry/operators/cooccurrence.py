@@ -16,6 +16,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from basketry.operators.skew import join_many, split_by_keys, split_large_groups, spread
 from basketry.sources.scratch import materialize
@@ -70,13 +71,19 @@ def recurring_pairs(members: DataFrame, items: DataFrame, more_than: int) -> Dat
 
 
 def count_links(sides: DataFrame, more_than: int, width: int = GROUP_WIDTH) -> DataFrame:
-    """``a, b, shared`` for the left and right items that face each other in more than ``more_than`` groups."""
-    narrow, wide = split_large_groups(sides, ["group"], width)
-    groups = spread(narrow, "group").groupBy("group").agg(F.collect_set("a").alias("a"), F.collect_set("b").alias("b"))
+    """``a, b, shared`` for the left and right items that face each other in more than ``more_than`` groups.
+
+    A side may also be a list of items, which is far cheaper to shuffle. The caller bounds the lists of a narrow group.
+    """
+    single = [side for side in "ab" if not isinstance(sides.schema[side].dataType, ArrayType)]
+    lists = sides.withColumns({side: F.when(F.isnotnull(side), F.array(side)) for side in single})
+    narrow, wide = split_large_groups(lists, ["group"], width)
+    items = (F.array_distinct(F.flatten(F.collect_list(side))).alias(side) for side in "ab")
+    groups = spread(narrow, "group").groupBy("group").agg(*items)
     counts = _tally(groups.withColumn("a", F.explode("a")).withColumn("b", F.explode("b")))
     if wide is None:
         return counts.where(F.col("shared") > more_than)
-    lefts, rights = (materialize(wide.select("group", side).dropna().distinct()) for side in ("a", "b"))
+    lefts, rights = (materialize(wide.select("group", F.explode(side).alias(side)).distinct()) for side in "ab")
     return _with_wide_groups(counts, lefts, rights, F.lit(True), more_than, width)
 
 

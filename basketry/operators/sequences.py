@@ -4,12 +4,14 @@ A shared guest account can hold a large part of all orders, so nothing here uses
 """
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketry.operators.cooccurrence import GROUP_WIDTH
 from basketry.operators.ordering import MAX_WINDOW_ROWS, scan_in_order, scan_large_groups, scan_small_groups
-from basketry.operators.skew import spread
+from basketry.operators.skew import split_large_groups, spread
 from basketry.operators.star import GAP
 from basketry.sources.scratch import materialize
 
@@ -39,24 +41,29 @@ def basket_sequence(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return materialize(order_sequence(baskets, neighbours=["order_id"]))
 
 
-def basket_steps(sequence: DataFrame, lines: DataFrame) -> DataFrame:
+def basket_steps(sequence: DataFrame, lines: DataFrame, as_lists: bool = False) -> DataFrame:
     """What happens to each product from one basket of :func:`basket_sequence` to the next.
 
     One row per step, named by its later ``order_id``, and product in either basket, with the flags ``before`` and
-    ``after``.
+    ``after``. ``as_lists`` says the same without a shuffle by step, for a caller that groups by step itself: a row then
+    lists up to ``GROUP_WIDTH`` products in either ``before`` or ``after``, and no side of a step has a product twice.
     """
     earlier = F.struct(F.col("next_order_id").alias("step"), F.lit(True).alias("is_earlier"))
     later = F.struct(F.when(F.col("position") > 1, F.col("order_id")).alias("step"), F.lit(False).alias("is_earlier"))
-    sides = (
-        purchases(lines)
-        .join(sequence, "order_id")
-        .select("user_id", "product_id", F.inline(F.array(earlier, later)))
-        .where(F.col("step").isNotNull())
-    )
+
+    def sides(bought: DataFrame) -> DataFrame:
+        placed = bought.join(sequence, "order_id").select("*", F.inline(F.array(earlier, later)))
+        return placed.where(F.col("step").isNotNull())
+
+    step, is_earlier = F.col("step").alias("order_id"), F.col("is_earlier")
+    if as_lists:
+        listed = reduce(DataFrame.union, map(sides, _product_lists(lines)))
+        before, after = (F.when(side, F.col("products")) for side in (is_earlier, ~is_earlier))
+        return listed.select(step, "user_id", before.alias("before"), after.alias("after"))
     return (
-        spread(sides, "step", "product_id")
-        .groupBy(F.col("step").alias("order_id"), "user_id", "product_id")
-        .agg(F.bool_or("is_earlier").alias("before"), F.bool_or(~F.col("is_earlier")).alias("after"))
+        spread(sides(purchases(lines)), "step", "product_id")
+        .groupBy(step, "user_id", "product_id")
+        .agg(F.bool_or(is_earlier).alias("before"), F.bool_or(~is_earlier).alias("after"))
     )
 
 
@@ -92,3 +99,15 @@ def follow_products(
 def purchases(lines: DataFrame) -> DataFrame:
     """``order_id, product_id`` of the lines that have both. Repeats stay, for the next aggregate to absorb."""
     return lines.select("order_id", "product_id").where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull())
+
+
+def _product_lists(lines: DataFrame) -> list[DataFrame]:
+    """``order_id, products`` in a row per basket and, for orders of over ``GROUP_WIDTH`` lines, in a row per product.
+
+    The two kinds stay apart, so that a join by order reuses the shuffle of the first and can split the second.
+    """
+    narrow, wide = split_large_groups(purchases(lines), ["order_id"], GROUP_WIDTH)
+    whole = spread(narrow, "order_id").groupBy("order_id").agg(F.collect_set("product_id").alias("products"))
+    if wide is None:
+        return [whole]
+    return [whole, wide.distinct().select("order_id", F.array("product_id").alias("products"))]
