@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry import schemas
@@ -28,7 +28,7 @@ from basketry.operators.versions import (
 from basketry.plans.silver import quarantine_of
 from basketry.schemas import LOADED_AT
 from basketry.sources.scratch import materialize, scratch_scope
-from basketry.sources.store import Batch, Store
+from basketry.sources.store import MAX_SEGMENTS, Batch, Store
 
 Step = Callable[..., None]
 
@@ -134,39 +134,63 @@ def update_pair_counts(store: Store, batch: Batch, lines: DataFrame, width: int
     """
     arriving = basket_members(lines)
     known = store.read("basket_members", arriving.schema, matching=arriving.select("group"))
-    members = materialize(
-        known.withColumn("is_new", F.lit(False))
-        .union(arriving.withColumn("is_new", F.lit(True)))
-        .groupBy("group", "item")
-        .agg(F.every("is_new").alias("is_new"))
-    )
-    batch.append("basket_members", members.where("is_new").drop("is_new"), ["group"])
-
-    size, old_size = F.col("size"), F.col("old_size")
-    sizes = members.groupBy("group").agg(F.count("*").alias("size"), F.count_if(~F.col("is_new")).alias("old_size"))
-    changed = members.join(materialize(sizes.where(size > old_size)), "group")
+    grown = materialize(_grown_baskets(known, arriving, width))
+    batch.append("basket_members", grown.select("group", F.explode("new").alias("item")), ["group"])
 
-    signs = F.array(F.when(~F.col("is_new") & (old_size <= width), -1), F.when(size <= width, 1))
-    versions = changed.withColumn("sign", F.explode(signs)).dropna(subset="sign")
-    items = F.sort_array(F.collect_list("item"))
-    baskets = spread(versions, "group").groupBy("group", F.col("sign").alias("shared")).agg(items.alias("items"))
-    changes = batch.append("pair_counts", _summed(pairs_in_array(baskets, "items", "shared")))
+    # A basket takes back the pairs of its old products and, unless it is wide now, adds those of all its products.
+    held = F.concat("old", "new")
+    items = F.when(F.col("shared") < 0, F.col("old")).when(~F.col("is_wide"), held)
+    signed = grown.withColumn("shared", F.explode(F.lit([-1, 1])))
+    versions = signed.select("group", "shared", F.sort_array(items).alias("items")).where(F.size("items") > 1)
+    pairs = pairs_in_array(spread(versions, "group"), "items", "shared")
 
-    counts = store.read("pair_counts", _PAIR_COUNTS).union(changes)
+    counts, changes = store.read("pair_counts", _PAIR_COUNTS), _summed(pairs)
     oldest, *later = store.sizes("pair_counts") if "pair_counts" in store.tables() else [0]
     # Folding only once the changes outweigh what they change keeps its cost in proportion to theirs.
     if sum(later) > oldest:
-        counts = batch.replace("pair_counts", _summed(counts))
-    joining = changed.where((size > width) & (F.col("is_new") | (old_size <= width)))
-    _update_wide_counts(store, batch, joining.select("group", "item"), changes, counts)
+        counts = batch.replace("pair_counts", _summed(counts.unionByName(pairs)))
+    else:
+        changes = batch.append("pair_counts", changes)
+        counts = counts.union(changes)
+    joining = grown.where("is_wide").select("group", F.explode(held).alias("item"))
+    _update_wide_counts(store, batch, joining, changes, counts)
 
 
 def stored_market_basket(store: Store) -> DataFrame:
     """The market basket fact from what :func:`update_pair_counts` has stored. It equals a full rebuild."""
-    counts = _summed(store.read("pair_counts").union(store.read("wide_counts", _PAIR_COUNTS)))
+    counts = store.read("pair_counts")
+    # A segment holds each pair once, unless the store has had enough batches to merge segments by itself.
+    is_summed = len(store.folders("pair_counts")) == 1 and len(store.batches()) <= MAX_SEGMENTS
+    if not is_summed or "wide_counts" in store.tables():
+        counts = _summed(counts.union(store.read("wide_counts", _PAIR_COUNTS)))
     return as_pair_table(counts.where(F.col("shared") > PAIR_THRESHOLD))
 
 
+def _grown_baskets(known: DataFrame, arriving: DataFrame, width: int) -> DataFrame:
+    """``group, is_wide, old, new``: the baskets that gain a product, with lists of what they held and what they gain.
+
+    No list is longer than ``width``. A wide basket has a row per new product, and lists its old ones only in the batch
+    that makes it wide. Repeats are dropped first, so the window gets a row per product however many lines an order has.
+    """
+    members = (
+        known.withColumn("is_new", F.lit(False))
+        .union(arriving.withColumn("is_new", F.lit(True)))
+        .groupBy("group", "item")
+        .agg(F.every("is_new").alias("is_new"))
+    )
+    basket, item, is_new = Window.partitionBy("group"), F.col("item"), F.col("is_new")
+    sizes = {"is_wide": F.count("*").over(basket) > width, "was_wide": F.count_if(~is_new).over(basket) > width}
+    return (
+        spread(members, "group")
+        .withColumns(sizes)
+        .where(is_new | ~F.col("was_wide"))
+        .groupBy("group", "is_wide", F.when(F.col("is_wide") & is_new, item))
+        .agg(F.collect_list(F.when(~is_new, item)).alias("old"), F.collect_list(F.when(is_new, item)).alias("new"))
+        .where(F.col("is_wide") | (F.size("new") > 0))
+        .select("group", "is_wide", "old", "new")
+    )
+
+
 def _update_wide_counts(store: Store, batch: Batch, joining: DataFrame, changes: DataFrame, counts: DataFrame) -> None:
     """Keep ``wide_counts``: the wide baskets that hold a pair, for every pair that could pass the threshold.
 

@@ -2,6 +2,7 @@
 
 import itertools
 import os
+from collections import Counter
 from datetime import timedelta
 from functools import partial
 from pathlib import Path
@@ -10,6 +11,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from basketry.dataset import open_dataset, open_text_tables
@@ -18,12 +20,12 @@ from basketry.plans import incremental, silver
 from basketry.queries import all_queries, plain_sql, streams
 from basketry.schemas import LOADED_AT
 from basketry.session import local_frame
-from basketry.sources.store import Store
+from basketry.sources.store import MAX_SEGMENTS, Store
 from basketry.sources.tables import TableFolder
 from basketry.streaming import runner
 from basketry.streaming.lines import stream_first_deliveries
 from tests.awkward_data import day
-from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows, grouped_sets, plan_of
 
 
 def apply_unruly(store: Store, step, *inputs) -> Store:
@@ -138,6 +140,44 @@ def test_pair_changes_are_appended_and_folded_once_they_outweigh_the_counts(spar
     assert_same_rows(incremental.stored_market_basket(store).collect(), [(1, 2, 15), (2, 1, 15)])
 
 
+def test_a_batch_keeps_a_row_per_basket_and_its_counts_are_not_summed_again(spark, store, monkeypatch):
+    lines = local_frame(spark, itertools.product(range(12), range(5)), "order_id bigint, product_id bigint")
+    paths, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda out, path: paths.append((path, out._df)) or write(out, path))
+    with store.batch() as batch:
+        incremental.update_pair_counts(store, batch, lines)
+    pairs = incremental.stored_market_basket(store)
+
+    assert [rows.count() for path, rows in paths if not path.startswith(store.root)] == [12]
+    assert "Exchange" not in plan_of(pairs)
+    assert_same_rows(pairs.collect(), [(*pair, 12) for pair in itertools.permutations(range(5), 2)])
+
+
+def test_pair_changes_that_the_store_merged_into_one_segment_are_still_summed(spark, store):
+    for _ in range(MAX_SEGMENTS + 1):
+        with store.batch() as batch:
+            batch.append("pair_counts", local_frame(spark, [(1, 2, 1)], "a bigint, b bigint, shared bigint"))
+
+    assert len(store.folders("pair_counts")) == 1
+    expected = [(1, 2, MAX_SEGMENTS + 1), (2, 1, MAX_SEGMENTS + 1)]
+    assert_same_rows(incremental.stored_market_basket(store).collect(), expected)
+
+
+def test_pair_counts_are_right_after_every_batch_of_null_repeated_and_late_lines(spark, store):
+    """With a width of three, baskets grow, reach the width, pass it, and grow further. Some are wide from the start."""
+    step, seen = partial(incremental.update_pair_counts, width=3), []
+    deliveries = [(0, []), (11, [1, 1, None]), (12, [1, 2]), (12, [2]), (13, [3]), (6, [3, 4]), (20, [1, 4, 5, 6])]
+    for number, (orders, products) in enumerate(deliveries):
+        lines = list(itertools.product([None, *range(orders)], products))
+        incremental.apply_once(store, str(number), step, local_frame(spark, lines, "order_id long, product_id long"))
+        seen += lines
+        counts = Counter(pair for held in grouped_sets(seen).values() for pair in itertools.permutations(held, 2))
+
+        expected = [(*pair, count) for pair, count in counts.items() if count > 10]
+        assert_same_rows(incremental.stored_market_basket(store).collect(), expected)
+        assert_same_rows(store.read("basket_members").collect(), {line for line in seen if None not in line})
+
+
 @pytest.mark.parametrize(
     "query",
     [
