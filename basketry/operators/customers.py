dashboard_refresh: share per-customer counts between reports

Symptom: A refresh read 79.1 million rows for 8 million order lines.
Evidence: Two reports each scanned and shuffled all lines by customer and product, six scanned the order fact, and three read a stored row per order only to add it up again.
Fix: Count buyers per product and products per customer in one sorted pass, keep line and order totals per customer, and derive the weekend report from the order trend. Each fact is now scanned three times instead of four and six.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 2154 -> 1772 s, shuffle 12.43 -> 10.91 GB, spill 0.00 -> 0.00 GB, read 5.22 -> 3.45 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 302 -> 202 MB; at 6 GB of input CPU 9733 -> 7432 s, shuffle 75.26 -> 65.77 GB, spill 0.00 -> 0.00 GB, read 30.66 -> 20.52 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 638 -> 470 MB; with hot keys, at 1 GB of input CPU 1788 -> 1571 s, shuffle 9.91 -> 8.49 GB, spill 0.00 -> 0.00 GB, read 5.41 -> 3.65 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 579 -> 277 MB.

@@ -1,4 +1,8 @@
-"""Who the customers are: their rhythm, value, loyalty and risk of leaving."""
+"""Who the customers are: their rhythm, value, loyalty and risk of leaving.
+
+``totals``, ``buyers`` and ``per_user`` are the ``line_totals``, ``buyer_totals`` and ``order_totals`` of a report's own
+lines and orders. Given them, it does not count again.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -6,7 +10,7 @@ from pyspark.sql import functions as F
 from basketry.functions.labels import user_segment
 from basketry.functions.measures import cumulative_share, reorder_rate, share, summed_line_counts
 from basketry.operators.ordering import MAX_WINDOW_ROWS
-from basketry.operators.sales import LineTotals, line_measures, with_line_counts
+from basketry.operators.sales import BuyerTotals, LineTotals, line_measures, order_totals, with_line_counts
 from basketry.operators.sequences import (
     basket_sequence,
     basket_steps,
@@ -20,19 +24,18 @@ from basketry.operators.star import GAP, dim_users
 from basketry.sources.scratch import materialize
 
 
-def customer_360(users: DataFrame, items: DataFrame, totals: LineTotals | None = None) -> DataFrame:
+def customer_360(
+    users: DataFrame, items: DataFrame, totals: LineTotals | None = None, buyers: BuyerTotals | None = None
+) -> DataFrame:
     """The customer dimension together with each customer's variety, volume, reorder rate and basket size."""
-    bought = line_measures(items, "user_id", totals=totals).withColumnRenamed("products", "distinct_products")
+    measures = line_measures(items, "user_id", totals=totals, buyers=buyers)
+    bought = measures.withColumnRenamed("products", "distinct_products")
     return users.join(bought, "user_id", "left").fillna(0, ["distinct_products", "line_count"])
 
 
-def segment_summary(orders: DataFrame) -> DataFrame:
+def segment_summary(orders: DataFrame, per_user: DataFrame | None = None) -> DataFrame:
     """Customers, orders and the mean gap of each frequency segment. Every gap weighs the same, not every customer."""
-    users = (
-        orders.where(F.col("user_id").isNotNull())
-        .groupBy("user_id")
-        .agg(F.count("*").alias("orders"), F.sum(GAP).alias("days"), F.count(GAP).alias("gaps"))
-    )
+    users = (per_user or order_totals(orders)).where(F.col("user_id").isNotNull())
     segments = users.groupBy(user_segment(F.col("orders")).alias("user_segment")).agg(
         F.count("*").alias("user_count"),
         F.sum("orders").alias("order_count"),
@@ -55,14 +58,17 @@ def churn_risk(orders: DataFrame, factor: float = 2.0) -> DataFrame:
     return users.withColumn("at_risk", F.col("latest_gap") > factor * F.col("earlier_avg_gap"))
 
 
-def customer_value_tiers(orders: DataFrame, lines: DataFrame, totals: LineTotals | None = None) -> DataFrame:
+def customer_value_tiers(
+    orders: DataFrame, lines: DataFrame, totals: LineTotals | None = None, per_user: DataFrame | None = None
+) -> DataFrame:
     """Every customer's rank and decile by lifetime order lines.
 
     Ranks come from a histogram of the line counts instead of a sort of all customers. n lines allow fewer than
     sqrt(2n) + 2 different counts, so the window over it stays small.
     """
+    owners, key = (per_user or order_totals(orders), "user_id") if totals else (orders, "order_id")
     users = materialize(
-        with_line_counts(orders.where(F.col("user_id").isNotNull()), lines, totals)
+        with_line_counts(owners.where(F.col("user_id").isNotNull()), lines, totals, key)
         .groupBy("user_id")
         .agg(*summed_line_counts())
         .select("user_id", "line_count")

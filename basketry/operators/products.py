@@ -10,7 +10,7 @@ from basketry.functions.labels import HIGH_FREQUENCY_ORDERS
 from basketry.functions.measures import first_count, line_counts, reorder_rate
 from basketry.operators.baskets import top_companions
 from basketry.operators.ordering import MAX_WINDOW_ROWS, scan_in_order, top_rows
-from basketry.operators.sales import LineTotals
+from basketry.operators.sales import BuyerTotals, LineTotals, buyer_counts
 from basketry.operators.sequences import basket_sequence, basket_steps, dated_orders, follow_products, purchases
 from basketry.operators.skew import join_many, spread
 from basketry.operators.star import dim_users, with_categories
@@ -75,21 +75,15 @@ def product_abc_classes(items: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def item_deep_dive(items: DataFrame, pairs: DataFrame, products: DataFrame) -> DataFrame:
-    """One drill-down row per sold product, with its top companion from ``pairs``, the market basket fact."""
-    position = F.col("add_to_cart_order")
-    # Two steps, because an order has one customer: two distinct counts at once would shuffle every line three times.
-    per_order = (
-        spread(items.where(F.col("product_id").isNotNull()), "product_id", "user_id")
-        .groupBy("product_id", "user_id", "order_id")
-        .agg(*line_counts(), F.sum(position).alias("positions"), F.count(position).alias("placed"))
-    )
-    measures = per_order.groupBy("product_id").agg(
-        F.count("*").alias("order_count"),
-        F.count_distinct("user_id").alias("buyer_count"),
-        (F.sum("reordered_lines") / F.sum("line_count")).alias("reorder_rate"),
-        F.try_divide(F.sum("positions"), F.sum("placed")).alias("avg_cart_position"),
-    )
+def item_deep_dive(
+    items: DataFrame, pairs: DataFrame, products: DataFrame, buyers: BuyerTotals | None = None
+) -> DataFrame:
+    """One drill-down row per sold product, with its top companion from ``pairs``, the market basket fact.
+
+    Given ``buyers``, the ``buyer_totals`` of ``items``, it does not read the lines again.
+    """
+    counts = buyers.products if buyers else buyer_counts(items, "product_id")
+    measures = counts.select("product_id", "order_count", "buyer_count", reorder_rate(), "avg_cart_position")
     companions = top_companions(pairs, products, 1).select(
         "product_id", F.col("companion_id").alias("top_companion_id"), "items_bought_together"
     )

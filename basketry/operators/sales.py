@@ -2,7 +2,8 @@
 
 ``orders`` is the result of ``current_orders``, ``items`` that of ``order_items`` and ``catalogue`` that of
 ``dim_products``. Shares are windows over finished summaries, which have a row per time slot or category.
-A report that is given ``totals``, the :func:`line_totals` of its ``items``, does not count the lines again.
+A report that is given ``totals``, the :func:`line_totals` of its ``items``, does not count the lines again. So it is
+with ``buyers``, their :func:`buyer_totals`, and with ``per_user``, the :func:`order_totals` of its ``orders``.
 """
 
 from collections.abc import Sequence
@@ -19,52 +20,107 @@ from basketry.sources.scratch import materialize
 
 
 class LineTotals(NamedTuple):
-    """The line counts of ``orders``, with ``user_id``, and of ``products``, null included, with ``first_count``."""
+    """The line counts of ``users``, with ``order_count``, and of ``products``, with ``first_count``, nulls included."""
 
-    orders: DataFrame
+    users: DataFrame
+    products: DataFrame
+
+
+class BuyerTotals(NamedTuple):
+    """The :func:`buyer_counts` of ``products``, and how many distinct ``products`` each of the ``users`` bought."""
+
+    users: DataFrame
     products: DataFrame
 
 
 def line_totals(items: DataFrame) -> LineTotals:
-    """Count lines by order and by product in one scan, and store the counts for several reports to share."""
-    cells = materialize(_line_cells(items, [], first_count(), F.max("user_id").alias("user_id")))
-    orders = cells.where(F.isnotnull("order_id")).drop("product_id", "first_count")
-    # Stored apart, so that a report on products does not read a row per order.
-    return LineTotals(orders, materialize(cells.where(F.isnull("order_id")).drop("order_id", "user_id")))
+    """Count lines by customer and by product in one scan, and store the counts for several reports to share."""
+    cells, of_user = _line_cells(items, [], first_count(), F.max("user_id").alias("user_id")), F.isnotnull("order_id")
+    owners = cells.groupBy(of_user.alias("of_user"), F.when(of_user, F.col("user_id")).alias("user_id"), "product_id")
+    counts = F.count("order_id").alias("order_count"), total("first_count").alias("first_count")
+    stored = materialize(owners.agg(*summed_line_counts(), *counts))
+    users = stored.where("of_user").drop("of_user", "product_id", "first_count")
+    # Stored apart, so that a report on products does not read a row per customer.
+    return LineTotals(users, materialize(stored.where(~F.col("of_user")).drop("of_user", "user_id", "order_count")))
+
+
+def buyer_counts(items: DataFrame, *keys: str) -> DataFrame:
+    """Line counts, cart positions and distinct purchases, by each one of ``keys``; the other keys are then null.
+
+    A product adds to ``order_count`` once per order, and to ``buyer_count`` once per known customer. Lines without a
+    product are left out.
+    """
+    pair, position = ["user_id", "product_id"], F.col("add_to_cart_order")
+    # An order has one customer, so one sort finds both kinds of repeat. Two distinct counts would triple the lines.
+    history = Window.partitionBy(*pair).orderBy("order_id")
+    numbered = spread(items.where(F.isnotnull("product_id")), *pair).withColumns(
+        {"nth_line": F.row_number().over(history), "order_start": F.rank().over(history)}
+    )
+    return numbered.groupingSets([[key] for key in keys], *keys).agg(
+        F.count_if(F.col("nth_line") == F.col("order_start")).alias("order_count"),
+        F.count_if((F.col("nth_line") == 1) & F.isnotnull("user_id")).alias("buyer_count"),
+        *line_counts(),
+        F.try_divide(F.sum(position), F.count(position)).alias("avg_cart_position"),
+    )
+
+
+def buyer_totals(items: DataFrame) -> BuyerTotals:
+    """Count each product's buyers and each customer's products in one scan, and store both for reports to share."""
+    stored = materialize(buyer_counts(items, "product_id", "user_id"))
+    users = stored.where(F.isnotnull("user_id")).select("user_id", F.col("buyer_count").alias("products"))
+    return BuyerTotals(users, stored.where(F.isnotnull("product_id")).drop("user_id"))
 
 
-def with_line_counts(orders: DataFrame, lines: DataFrame, totals: LineTotals | None = None) -> DataFrame:
-    """Add each order's ``line_count`` and ``reordered_lines``, null if it has no lines.
+def order_totals(orders: DataFrame) -> DataFrame:
+    """Per ``user_id``, null included: the number of ``orders``, and of their ``gaps``, which add up to ``days``."""
+    measures = F.count("*").alias("orders"), F.sum(GAP).alias("days"), F.count(GAP).alias("gaps")
+    return orders.groupBy("user_id").agg(*measures)
+
+
+def with_line_counts(
+    rows: DataFrame, lines: DataFrame, totals: LineTotals | None = None, key: str = "order_id"
+) -> DataFrame:
+    """Add ``line_count`` and ``reordered_lines`` to one row per ``key``, null if it has no lines.
 
     Lines are counted before the join, so that order measures count once and an order of any size is a single row.
+    With ``totals``, the key is ``user_id``.
     """
-    counts = totals.orders.drop("user_id") if totals else lines.groupBy("order_id").agg(*line_counts())
-    return orders.join(counts, "order_id", "left")
+    counts = totals.users.drop("order_count") if totals else lines.groupBy(key).agg(*line_counts())
+    return rows.join(counts, key, "left")
 
 
-def line_measures(items: DataFrame, *key: str, totals: LineTotals | None = None) -> DataFrame:
+def line_measures(
+    items: DataFrame, *key: str, totals: LineTotals | None = None, buyers: BuyerTotals | None = None
+) -> DataFrame:
     """Per ``key``: distinct ``products``, ``line_count``, ``reorder_rate`` and ``lines_per_order``, in one scan.
 
-    With ``totals``, the key is none or ``user_id``, and only a customer's distinct products take a scan.
+    With ``totals``, the key is none or ``user_id``, of which only the known ones get a row. Only their distinct
+    products then take a scan, unless ``buyers`` has them.
     """
     if totals:
-        cell = [*key, "product_id"]
-        sold = spread(items.select(*cell), *cell).distinct() if key else totals.products
-        groups = totals.orders.unionByName(sold, allowMissingColumns=True)
+        if key:
+            counts, sold = totals.users.dropna(subset="user_id"), (buyers or buyer_totals(items)).users
+        else:
+            counts, sold = totals.users, totals.products.agg(F.count("product_id").alias("products"))
+        groups = counts.unionByName(sold, allowMissingColumns=True)
+        products, lines_per_order = total("products"), F.try_divide(F.sum("line_count"), F.sum("order_count"))
     else:
-        groups = _line_cells(items, key)
-    of_orders = {name: F.when(F.isnotnull("order_id"), F.col(name)) for name in ("line_count", "reordered_lines")}
-    measures = F.count("product_id").alias("products"), F.avg("line_count").alias("lines_per_order")
-    summed = groups.withColumns(of_orders).groupBy(*key).agg(*measures, *summed_line_counts())
+        of_orders = {name: F.when(F.isnotnull("order_id"), F.col(name)) for name in ("line_count", "reordered_lines")}
+        groups = _line_cells(items, key).withColumns(of_orders)
+        products, lines_per_order = F.count("product_id"), F.avg("line_count")
+    measures = products.alias("products"), lines_per_order.alias("lines_per_order")
+    summed = groups.groupBy(*key).agg(*measures, *summed_line_counts())
     return summed.select(*key, "products", "line_count", reorder_rate(), "lines_per_order")
 
 
-def executive_kpis(orders: DataFrame, items: DataFrame, totals: LineTotals | None = None) -> DataFrame:
+def executive_kpis(
+    orders: DataFrame, items: DataFrame, totals: LineTotals | None = None, per_user: DataFrame | None = None
+) -> DataFrame:
     """The headline figures in one row."""
-    of_orders = orders.agg(
-        F.count("*").alias("order_count"),
-        F.count_distinct("user_id").alias("user_count"),
-        F.avg(GAP).alias("avg_days_between_orders"),
+    of_orders = (per_user or order_totals(orders)).agg(
+        total("orders").alias("order_count"),
+        F.count("user_id").alias("user_count"),
+        F.try_divide(F.sum("days"), F.sum("gaps")).alias("avg_days_between_orders"),
     )
     of_lines = line_measures(items, totals=totals).withColumnRenamed("products", "products_sold")
     columns = ["order_count", "user_count", *of_lines.columns, "avg_days_between_orders"]
@@ -82,10 +138,15 @@ def order_trend(orders: DataFrame) -> DataFrame:
     return slots.withColumn("order_share", share("order_count"))
 
 
-def weekend_vs_weekday(orders: DataFrame) -> DataFrame:
-    """Orders by type of day, and per day, so that a weekend of two days compares fairly with five weekdays."""
+def weekend_vs_weekday(orders: DataFrame, trend: DataFrame | None = None) -> DataFrame:
+    """Orders by type of day, and per day, so that a weekend of two days compares fairly with five weekdays.
+
+    Given ``trend``, the :func:`order_trend` of the same orders, it adds that up instead.
+    """
+    if trend is None:
+        trend = orders.where(F.col("time_slot_id").isNotNull()).withColumn("order_count", F.lit(1))
     weekday = F.col("order_dow")
-    days = orders.where(F.col("time_slot_id").isNotNull()).groupBy(weekday).count()
+    days = trend.groupBy(weekday).agg(total("order_count").alias("count"))
     types = days.groupBy(labels.day_type(weekday).alias("day_type")).agg(
         F.sum("count").alias("order_count"), F.count_if(weekday.between(0, 6)).alias("day_count")
     )

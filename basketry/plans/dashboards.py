@@ -27,6 +27,9 @@ class _SharedStar(StoredStar):
     def __init__(self, gold: Store):
         super().__init__(gold)
         self.totals = _once(lambda: sales.line_totals(self.items))
+        self.buyers = _once(lambda: sales.buyer_totals(self.items))
+        self.per_user = _once(lambda: materialize(sales.order_totals(self.orders)))
+        self.trend = _once(lambda: materialize(sales.order_trend(self.orders)))
         self.hourly = _once(lambda: materialize(sales.category_hourly_performance(self.items, self.catalogue)))
 
 
@@ -37,14 +40,16 @@ def related_items(star: Star, product_name: str = FEATURED_PRODUCT) -> DataFrame
 
 
 REPORTS: dict[str, Callable[[Star], DataFrame]] = {
-    "executive_kpis": lambda star: sales.executive_kpis(star.orders, star.items, _totals(star)),
-    "order_trend": lambda star: sales.order_trend(star.orders),
-    "weekend_vs_weekday": lambda star: sales.weekend_vs_weekday(star.orders),
+    "executive_kpis": lambda star: sales.executive_kpis(star.orders, star.items, _totals(star), _per_user(star)),
+    "order_trend": lambda star: _trend(star) or sales.order_trend(star.orders),
+    "weekend_vs_weekday": lambda star: sales.weekend_vs_weekday(star.orders, _trend(star)),
     "department_daypart": lambda star: sales.department_daypart(star.items, star.catalogue, _hourly(star)),
-    "customer_360": lambda star: customers.customer_360(star.users, star.items, _totals(star)),
-    "segment_summary": lambda star: customers.segment_summary(star.orders),
+    "customer_360": lambda star: customers.customer_360(star.users, star.items, _totals(star), _buyers(star)),
+    "segment_summary": lambda star: customers.segment_summary(star.orders, _per_user(star)),
     "churn_risk": lambda star: customers.churn_risk(star.orders),
-    "customer_value_tiers": lambda star: customers.customer_value_tiers(star.orders, star.lines, _totals(star)),
+    "customer_value_tiers": lambda star: customers.customer_value_tiers(
+        star.orders, star.lines, _totals(star), _per_user(star)
+    ),
     "best_sellers": lambda star: products.best_sellers(star.items, star.products, totals=_totals(star)),
     "first_in_cart": lambda star: products.first_in_cart(star.items, star.products, totals=_totals(star)),
     "product_reorder_rate": lambda star: products.product_reorder_rate(star.items, star.products, totals=_totals(star)),
@@ -53,7 +58,7 @@ REPORTS: dict[str, Callable[[Star], DataFrame]] = {
     "category_hourly_performance": lambda star: (
         _hourly(star) or sales.category_hourly_performance(star.items, star.catalogue)
     ),
-    "item_deep_dive": lambda star: products.item_deep_dive(star.items, star.pairs, star.products),
+    "item_deep_dive": lambda star: products.item_deep_dive(star.items, star.pairs, star.products, _buyers(star)),
     "related_items": related_items,
 }
 
@@ -99,6 +104,18 @@ def _totals(star: Star) -> sales.LineTotals | None:
     return star.totals() if isinstance(star, _SharedStar) else None
 
 
+def _buyers(star: Star) -> sales.BuyerTotals | None:
+    return star.buyers() if isinstance(star, _SharedStar) else None
+
+
+def _per_user(star: Star) -> DataFrame | None:
+    return star.per_user() if isinstance(star, _SharedStar) else None
+
+
+def _trend(star: Star) -> DataFrame | None:
+    return star.trend() if isinstance(star, _SharedStar) else None
+
+
 def _hourly(star: Star) -> DataFrame | None:
     return star.hourly() if isinstance(star, _SharedStar) else None
 

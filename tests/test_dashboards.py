@@ -8,8 +8,9 @@ from basketry.operators import sales
 from basketry.plans import dashboards
 from basketry.plans.gold import refresh_gold
 from basketry.queries import plain_sql
+from basketry.session import local_frame
 from basketry.sources.store import Store
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, assert_same_rows
 
 
 @pytest.fixture(scope="module")
@@ -19,13 +20,12 @@ def gold(spark, awkward_dir, tmp_path_factory) -> Store:
     return stored
 
 
-def test_four_passes_over_the_line_fact_give_every_report_despite_nulls_and_repeats(
-    gold, store, awkward_dir, monkeypatch
-):
-    write, reads_lines = DataFrameWriter.parquet, []
+def test_three_passes_over_each_fact_give_every_report_despite_nulls_and_repeats(gold, store, awkward_dir, monkeypatch):
+    write, reads_lines, reads_orders = DataFrameWriter.parquet, [], []
 
     def remember(writer, *arguments, **options):
         reads_lines.append(any("/fact_order_items/" in path for path in writer._df.inputFiles()))
+        reads_orders.append(any("/fact_orders/" in path for path in writer._df.inputFiles()))
         write(writer, *arguments, **options)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", remember)
@@ -33,7 +33,17 @@ def test_four_passes_over_the_line_fact_give_every_report_despite_nulls_and_repe
 
     for name in dashboards.REPORTS:
         assert_matches_sql(store.read(name), awkward_dir, plain_sql(name))
-    assert sum(reads_lines) == 4
+    assert (sum(reads_lines), sum(reads_orders)) == (3, 3)
+
+
+def test_buyer_totals_count_a_purchase_once_and_no_unknown_buyer(spark):
+    lines = [(1, 7, 10, 1, 0), (1, 7, 10, 1, 0), (2, 7, 10, 4, 1), (2, 7, 20, None, None), (2, 7, None, 2, 1)]
+    lines += [(3, None, 10, 2, 1), (4, None, 10, None, 1), (4, None, 30, 1, 0), (5, 8, 10, 2, 0), (6, 9, None, 1, 0)]
+    schema = "order_id bigint, user_id bigint, product_id bigint, add_to_cart_order int, reordered tinyint"
+    buyers = sales.buyer_totals(local_frame(spark, lines, schema))
+
+    assert_same_rows(buyers.users.collect(), [(7, 2), (8, 1)])
+    assert_same_rows(buyers.products.collect(), [(10, 5, 2, 6, 3, 2.0), (20, 1, 1, 1, 0, None), (30, 1, 0, 1, 0, 1.0)])
 
 
 def test_shared_counts_that_fail_hold_up_only_the_reports_that_need_them(gold, store, monkeypatch):
