next_order_rules: shuffle whole steps instead of pair counts

Symptom: The rules shuffled 550 MB for 0.04 GB of input.
Evidence: 316 MB were partial counts of product pairs, most too rare to combine, and 81 MB brought the two baskets of each step together.
Fix: Carry baskets through the customer's sequence so that a step is one row, and send it to the tasks that own its earlier products, which finish their counts in place. Tasks that a best seller would overload are still spread by step, and very large orders stay in a row per product.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1471 -> 1083 s, shuffle 10.48 -> 4.86 GB, spill 0.00 -> 0.00 GB, read 2.26 -> 3.86 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 201 -> 185 MB; at 6 GB of input CPU 7465 -> 4459 s, shuffle 63.02 -> 30.33 GB, spill 0.00 -> 0.00 GB, read 13.36 -> 22.69 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 604 -> 151 MB; with hot keys, at 1 GB of input CPU 1164 -> 1121 s, shuffle 7.41 -> 3.69 GB, spill 0.00 -> 0.00 GB, read 2.71 -> 4.43 GB, longest task 2 -> 5 s, peak JVM execution memory of a task 177 -> 214 MB.

@@ -118,7 +118,7 @@ def aisle_affinity(lines: DataFrame, products: DataFrame, more_than: int = PAIR_
 
 def next_order_rules(orders: DataFrame, lines: DataFrame, more_than: int = PAIR_THRESHOLD) -> DataFrame:
     """Rules 'who buys a buys b in their next order', with confidence and lift. a and b may be the same product."""
-    sequence = basket_sequence(orders, lines)
+    sequence = basket_sequence(orders, lines, with_products=True)
     steps = basket_steps(sequence, lines, as_lists=True)
     sides = materialize(steps.select("order_id", "before", "after").toDF("group", "a", "b"))
 

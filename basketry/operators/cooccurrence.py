@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from basketry.operators.skew import join_many, split_by_keys, split_large_groups, spread
+from basketry.functions.measures import share
+from basketry.operators.skew import join_many, shuffle_partitions, split_by_keys, split_large_groups, spread
 from basketry.sources.scratch import materialize
 
 GROUP_WIDTH = 512
@@ -74,13 +75,17 @@ def count_links(sides: DataFrame, more_than: int, width: int = GROUP_WIDTH) -> D
     """``a, b, shared`` for the left and right items that face each other in more than ``more_than`` groups.
 
     A side may also be a list of items, which is far cheaper to shuffle. The caller bounds the lists of a narrow group.
+    A group that comes whole in one row is not gathered first.
     """
     single = [side for side in "ab" if not isinstance(sides.schema[side].dataType, ArrayType)]
     lists = sides.withColumns({side: F.when(F.isnotnull(side), F.array(side)) for side in single})
-    narrow, wide = split_large_groups(lists, ["group"], width)
-    items = (F.array_distinct(F.flatten(F.collect_list(side))).alias(side) for side in "ab")
-    groups = spread(narrow, "group").groupBy("group").agg(*items)
-    counts = _tally(groups.withColumn("a", F.explode("a")).withColumn("b", F.explode("b")))
+    whole, scattered = split_large_groups(lists, ["group"], 1)
+    groups, wide = whole.select("group", *(F.array_distinct(side).alias(side) for side in "ab")), None
+    if scattered is not None:
+        narrow, wide = split_large_groups(materialize(scattered), ["group"], width)
+        items = (F.array_distinct(F.flatten(F.collect_list(side))).alias(side) for side in "ab")
+        groups = groups.union(materialize(spread(narrow, "group").groupBy("group").agg(*items)))
+    counts = _narrow_links(groups)
     if wide is None:
         return counts.where(F.col("shared") > more_than)
     lefts, rights = (materialize(wide.select("group", F.explode(side).alias(side)).distinct()) for side in "ab")
@@ -103,8 +108,8 @@ def pairs_in_array(rows: DataFrame, items: str, *keep: str) -> DataFrame:
     return firsts.select(*keep, "a", F.explode(later).alias("b"))
 
 
-def _tally(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy("a", "b").agg(F.count("*").alias("shared"))
+def _tally(pairs: DataFrame, *within: str) -> DataFrame:
+    return pairs.groupBy(*within, "a", "b").agg(F.count("*").alias("shared")).drop(*within)
 
 
 def _as_sides(members: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -117,6 +122,36 @@ def _narrow_pairs(members: DataFrame) -> DataFrame:
     return pairs_in_array(groups, "items", "group")
 
 
+def _narrow_links(groups: DataFrame) -> DataFrame:
+    """``a, b, shared`` from one row per ``group``, with its distinct items in the lists ``a`` and ``b``.
+
+    Most pairs are rare, so counting before a shuffle would save few of their rows. Instead, each left item belongs to
+    one task, which gets the right lists that face it and counts its pairs to the end. Where a common item would give a
+    task over twice the mean number of pairs, that task's rows are spread by group.
+    """
+    # Such a task holds both the partial and the final counts, so it gets half of the usual share.
+    tasks = 2 * shuffle_partitions(groups)
+
+    def task_of(item: Column) -> Column:
+        return F.pmod(F.hash(item), F.lit(tasks))
+
+    def own_items(copies: DataFrame) -> DataFrame:
+        return copies.withColumn("a", F.filter("a", lambda _, at: F.get("_owners", at) == F.col("_task")))
+
+    def pairs(lists: DataFrame) -> DataFrame:
+        # No left list is empty. A plain explode would have Spark compute it twice more to make sure of that.
+        return lists.withColumn("a", F.explode_outer("a")).withColumn("b", F.explode("b"))
+
+    facing = groups.dropna()
+    lefts = facing.select("a", F.size("b").alias("pairs")).withColumn("a", F.explode("a"))
+    loads = lefts.groupBy(task_of(F.col("a")).alias("_task")).agg(F.sum("pairs").alias("pairs"))
+    overloaded = loads.withColumn("share", share("pairs")).where(F.col("share") > 2 / tasks).select("_task")
+    owned = facing.withColumn("_owners", F.transform("a", task_of))
+    usual, common = split_by_keys(owned.withColumn("_task", F.explode(F.array_distinct("_owners"))), overloaded)
+    counts = _tally(pairs(own_items(usual).repartitionById(tasks, "_task")), "_task")
+    return counts if common is None else counts.union(_tally(pairs(spread(own_items(common), "group"))))
+
+
 def _with_wide_groups(
     counts: DataFrame, lefts: DataFrame, rights: DataFrame, wanted: Column, more_than: int, width: int
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from basketry.operators.cooccurrence import GROUP_WIDTH
 from basketry.operators.ordering import MAX_WINDOW_ROWS, scan_in_order, scan_large_groups, scan_small_groups
-from basketry.operators.skew import split_large_groups, spread
+from basketry.operators.skew import split_by_keys, split_large_groups, spread
 from basketry.operators.star import GAP
 from basketry.sources.scratch import materialize
 
@@ -34,11 +34,21 @@ def dated_orders(orders: DataFrame) -> DataFrame:
     return materialize(sequence.withColumnsRenamed({f"running_{GAP}": "day", f"total_{GAP}": "last_day"}).drop(GAP))
 
 
-def basket_sequence(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """The stored sequence of the orders that hold a product, with ``previous_order_id`` and ``next_order_id``."""
-    filled = purchases(lines).select("order_id").distinct()
-    baskets = orders.select("order_id", "user_id", "order_number").join(filled, "order_id")
-    return materialize(order_sequence(baskets, neighbours=["order_id"]))
+def basket_sequence(orders: DataFrame, lines: DataFrame, with_products: bool = False) -> DataFrame:
+    """The stored sequence of the orders that hold a product, with ``previous_order_id`` and ``next_order_id``.
+
+    ``with_products`` adds the lists ``products`` and ``previous_products``, null for over ``GROUP_WIDTH`` lines.
+    """
+    headers = orders.select("order_id", "user_id", "order_number")
+    if not with_products:
+        filled = purchases(lines).select("order_id").distinct()
+        return materialize(order_sequence(headers.join(filled, "order_id"), neighbours=["order_id"]))
+    whole, *wide = _product_lists(lines)
+    baskets = headers.join(whole, "order_id")
+    for rows in wide:
+        unlisted = headers.join(rows.select("order_id").distinct(), "order_id")
+        baskets = baskets.unionByName(unlisted, allowMissingColumns=True)
+    return materialize(order_sequence(baskets, neighbours=["order_id", "products"]).drop("next_products"))
 
 
 def basket_steps(sequence: DataFrame, lines: DataFrame, as_lists: bool = False) -> DataFrame:
@@ -46,20 +56,30 @@ def basket_steps(sequence: DataFrame, lines: DataFrame, as_lists: bool = False)
 
     One row per step, named by its later ``order_id``, and product in either basket, with the flags ``before`` and
     ``after``. ``as_lists`` says the same without a shuffle by step, for a caller that groups by step itself: a row then
-    lists up to ``GROUP_WIDTH`` products in either ``before`` or ``after``, and no side of a step has a product twice.
+    lists up to ``GROUP_WIDTH`` products in ``before``, ``after`` or both, and no side of a step has a product twice.
+    A step whose baskets the sequence lists is one row, and needs no lines.
     """
     earlier = F.struct(F.col("next_order_id").alias("step"), F.lit(True).alias("is_earlier"))
     later = F.struct(F.when(F.col("position") > 1, F.col("order_id")).alias("step"), F.lit(False).alias("is_earlier"))
 
     def sides(bought: DataFrame) -> DataFrame:
-        placed = bought.join(sequence, "order_id").select("*", F.inline(F.array(earlier, later)))
+        placed = bought.join(sequence.drop("products"), "order_id").select("*", F.inline(F.array(earlier, later)))
         return placed.where(F.col("step").isNotNull())
 
     step, is_earlier = F.col("step").alias("order_id"), F.col("is_earlier")
-    if as_lists:
-        listed = reduce(DataFrame.union, map(sides, _product_lists(lines)))
+
+    def looked_up(*lists: DataFrame) -> DataFrame:
+        listed = reduce(DataFrame.union, map(sides, lists))
         before, after = (F.when(side, F.col("products")) for side in (is_earlier, ~is_earlier))
         return listed.select(step, "user_id", before.alias("before"), after.alias("after"))
+
+    if as_lists and "products" in sequence.columns:
+        lists = F.col("previous_products").alias("before"), F.col("products").alias("after")
+        carried = sequence.where(F.col("position") > 1).select("order_id", "user_id", *lists)
+        _, unlisted = split_by_keys(purchases(lines), sequence.where(F.isnull("products")).select("order_id"))
+        return carried if unlisted is None else carried.union(looked_up(_lists_of_one(unlisted)))
+    if as_lists:
+        return looked_up(*_product_lists(lines))
     return (
         spread(sides(purchases(lines)), "step", "product_id")
         .groupBy(step, "user_id", "product_id")
@@ -108,6 +128,8 @@ def _product_lists(lines: DataFrame) -> list[DataFrame]:
     """
     narrow, wide = split_large_groups(purchases(lines), ["order_id"], GROUP_WIDTH)
     whole = spread(narrow, "order_id").groupBy("order_id").agg(F.collect_set("product_id").alias("products"))
-    if wide is None:
-        return [whole]
-    return [whole, wide.distinct().select("order_id", F.array("product_id").alias("products"))]
+    return [whole] if wide is None else [whole, _lists_of_one(wide)]
+
+
+def _lists_of_one(bought: DataFrame) -> DataFrame:
+    return bought.distinct().select("order_id", F.array("product_id").alias("products"))

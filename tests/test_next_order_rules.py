@@ -1,16 +1,21 @@
 """Rules between consecutive orders shuffle baskets rather than lines, and stay exact for odd and very large orders."""
 
+import itertools
+import random
+from collections import Counter
+
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from basketry.operators.baskets import next_order_rules
-from basketry.operators.cooccurrence import GROUP_WIDTH
+from basketry.operators.cooccurrence import GROUP_WIDTH, count_links
 from basketry.operators.sequences import basket_sequence, basket_steps
 from basketry.session import local_frame
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, plan_of
 
 ORDERS, LINES = "order_id bigint, user_id bigint, order_number int", "order_id bigint, product_id bigint"
+SIDES = "group bigint, a array<bigint>, b array<bigint>"
 
 
 def shuffled_rows(rows) -> int:
@@ -50,10 +55,30 @@ def test_nulls_empty_orders_and_repeated_lines_change_no_rule(spark, repeats):
     assert_same_rows(rules.collect(), [(10, 10, 1, 0.5, 1.0), (10, 20, 2, 1.0, 1.0), (20, 20, 1, 1.0, 1.0)])
 
 
-def test_lists_say_what_flags_say_and_stay_bounded_for_a_huge_order(spark):
+def test_pairs_are_counted_without_shuffling_a_row_for_each(spark):
+    draw = random.Random(0).sample
+    steps = [(step, draw(range(2000), 30), draw(range(2000), 30)) for step in range(200)]
+    counts = Counter(pair for _, *baskets in steps for pair in itertools.product(*baskets))
+    links = count_links(local_frame(spark, steps, SIDES), more_than=1)
+
+    assert shuffled_rows(links) < len(counts) / 20
+    assert_same_rows(links.collect(), [(*pair, count) for pair, count in counts.items() if count > 1])
+
+
+def test_a_product_in_every_basket_is_spread_by_step(spark):
+    steps = [(step, [0, 0, step % 100], [step % 3, 5, 5]) for step in range(600)] + [(600, [0], None), (601, [], [5])]
+    counts = Counter(pair for _, a, b in steps for pair in itertools.product(set(a), set(b or [])))
+    links = count_links(local_frame(spark, steps, SIDES), more_than=0)
+
+    assert "hashpartitioning(group" in plan_of(links)
+    assert_same_rows(links.collect(), [(*pair, count) for pair, count in counts.items()])
+
+
+@pytest.mark.parametrize("with_products", [False, True])
+def test_lists_say_what_flags_say_and_stay_bounded_for_a_huge_order(spark, with_products):
     held = {1: range(GROUP_WIDTH), 2: range(1, 3 * GROUP_WIDTH), 3: range(GROUP_WIDTH)}
     lines = local_frame(spark, [(order, product) for order in held for product in held[order]], LINES)
-    sequence = basket_sequence(local_frame(spark, [(order, 7, order) for order in held], ORDERS), lines)
+    sequence = basket_sequence(local_frame(spark, [(order, 7, order) for order in held], ORDERS), lines, with_products)
     flags, lists = (basket_steps(sequence, lines, as_lists).collect() for as_lists in (False, True))
 
     for side in ("before", "after"):
