market_basket_incremental: fetch all batches in one scan

Symptom: Catching up on 8 million order lines read 83.6 million rows.
Evidence: Each of the three batches scanned all 8 million lines again to pick out its own span of load time.
Fix: Find the unseen rows once and store them in a folder per batch, without a sort, so that each batch reads only its own. Batches are still applied and published one by one.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1482 -> 1270 s, shuffle 7.96 -> 6.84 GB, spill 0.00 -> 0.00 GB, read 5.48 -> 2.97 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 273 -> 168 MB; at 6 GB of input CPU 7154 -> 5977 s, shuffle 46.17 -> 37.91 GB, spill 0.00 -> 0.00 GB, read 31.51 -> 16.07 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 357 -> 268 MB; with hot keys, at 1 GB of input CPU 1583 -> 1684 s, shuffle 7.64 -> 7.07 GB, spill 0.00 -> 0.00 GB, read 6.03 -> 3.66 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 305 -> 305 MB.

@@ -27,7 +27,7 @@ from basketry.operators.versions import (
 )
 from basketry.plans.silver import quarantine_of
 from basketry.schemas import LOADED_AT
-from basketry.sources.scratch import materialize, scratch_scope
+from basketry.sources.scratch import materialize, materialize_parts, scratch_scope
 from basketry.sources.store import MAX_SEGMENTS, Batch, Store
 
 Step = Callable[..., None]
@@ -49,10 +49,10 @@ def catch_up(store: Store, step: Step, *inputs: DataFrame, batches: int = 3) ->
 
     The store keeps the load time and a hash of every row it has consumed, so a row counts once however late and
     backdated it comes. Loads are compared by their sizes; hashes are read only for a known load that has grown.
+    The unseen rows are fetched in one pass, however many batches they make.
     """
 
     def consume(store: Store, batch: Batch, *arrived: DataFrame) -> None:
-        arrived = [materialize(rows) for rows in arrived]
         step(store, batch, *arrived)
         batch.append(CONSUMED, _row_marks(arrived))
 
@@ -65,7 +65,7 @@ def catch_up(store: Store, step: Step, *inputs: DataFrame, batches: int = 3) ->
         first, last, has_grown = waiting.agg(F.min(LOADED_AT), F.max(LOADED_AT), F.max("old") > 0).first()
         if first is None:
             if not store.tables():
-                apply_once(store, "empty tables", consume, *inputs)
+                apply_once(store, "empty tables", consume, *map(materialize, inputs))
             return store
 
         def unseen(number: int, rows: DataFrame) -> DataFrame:
@@ -77,9 +77,11 @@ def catch_up(store: Store, step: Step, *inputs: DataFrame, batches: int = 3) ->
             return new.select(rows.columns)
 
         span = (last - first) // batches + timedelta.resolution
-        for start in (first + number * span for number in range((last - first) // span + 1)):
-            in_span = loaded_between(start, start + span - timedelta.resolution)
-            arrived = (unseen(number, rows.where(in_span)) for number, rows in enumerate(inputs))
+        starts = (first + number * span for number in range((last - first) // span + 1))
+        spans = [loaded_between(start, start + span - timedelta.resolution) for start in starts]
+        nth_span = F.coalesce(*(F.when(in_span, number) for number, in_span in enumerate(spans)))
+        pending = (unseen(number, rows.where(loaded_between(first, last))) for number, rows in enumerate(inputs))
+        for arrived in zip(*(materialize_parts(rows, nth_span, len(spans)) for rows in pending), strict=True):
             apply_once(store, uuid.uuid4().hex, consume, *arrived)
     return store
 

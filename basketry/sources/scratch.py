@@ -16,11 +16,12 @@ from functools import cache
 from pathlib import Path
 
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from basketry.sources.files import FileSystem, TemporaryFolder, escape_glob
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+OPEN_WRITERS_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
 _application_folders: dict[tuple[str, str], TemporaryFolder] = {}
 _application_folders_lock = threading.Lock()
@@ -53,6 +54,20 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(escape_glob(path))
 
 
+def materialize_parts(rows: DataFrame, part: Column, count: int) -> list[DataFrame]:
+    """:func:`materialize` in a few parts that can be read alone. ``part`` gives each row a number below ``count``."""
+    spark, numbered = rows.sparkSession, rows.withColumn("_part", part)
+    path, writers = scratch_path(spark, "parts"), spark.conf.get(OPEN_WRITERS_SETTING)
+    # Spark sorts all rows of a task by part, unless it may keep more files open than there are parts.
+    spark.conf.set(OPEN_WRITERS_SETTING, count + 1)
+    try:
+        numbered.write.partitionBy("_part").parquet(path)
+    finally:
+        spark.conf.set(OPEN_WRITERS_SETTING, writers)
+    stored = spark.read.schema(numbered.schema).parquet(escape_glob(path))
+    return [stored.where(stored["_part"] == number).drop("_part") for number in range(count)]
+
+
 def materialize_steps(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     """:func:`materialize` what ``build`` returns, and free the tables that it stored on the way."""
     path = scratch_path(spark, "table")

@@ -20,6 +20,7 @@ from basketry.plans import incremental, silver
 from basketry.queries import all_queries, plain_sql, streams
 from basketry.schemas import LOADED_AT
 from basketry.session import local_frame
+from basketry.sources.scratch import OPEN_WRITERS_SETTING
 from basketry.sources.store import MAX_SEGMENTS, Store
 from basketry.sources.tables import TableFolder
 from basketry.streaming import runner
@@ -91,6 +92,32 @@ def test_catching_up_applies_every_row_once_as_the_input_grows(spark, store, awk
     assert_same_rows(itertools.chain(*seen), lines.collect())
 
 
+def test_one_pass_fetches_all_batches_of_null_and_repeated_rows(spark, store, tmp_path, monkeypatch):
+    early = [(1, 10, day(0)), (1, 10, day(0)), (None, 10, day(0)), (1, None, day(1))]
+    late = [(1, 10, day(8)), (None, None, day(9))]
+    folder, schema = str(tmp_path / "lines"), f"order_id bigint, product_id bigint, {LOADED_AT} timestamp_ntz"
+    local_frame(spark, early + late, schema).coalesce(1).write.parquet(folder)
+    lines, seen, reads_lines, write = spark.read.parquet(folder), [], [], DataFrameWriter.parquet
+    writers = spark.conf.get(OPEN_WRITERS_SETTING)
+
+    def remember(writer, path):
+        reads_lines.append(any(folder in name for name in writer._df.inputFiles()))
+        write(writer, path)
+
+    def step(store, batch, new, nothing):
+        seen.append(new.collect())
+        assert nothing.isEmpty() and new.dtypes == nothing.dtypes == lines.dtypes
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", remember)
+    incremental.catch_up(store, step, lines, local_frame(spark, [], schema))
+
+    for rows, expected in zip(seen, [early, [], late], strict=True):
+        assert_same_rows(rows, expected)
+    # Once for the sizes of the loads, and once for their rows.
+    assert sum(reads_lines) == 2
+    assert spark.conf.get(OPEN_WRITERS_SETTING) == writers
+
+
 @pytest.mark.parametrize(
     "name, statement",
     [
